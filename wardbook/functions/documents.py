@@ -50,17 +50,28 @@ def json_has(parsed: str, path: str) -> Column:
     return json_value(parsed, path).isNotNull()
 
 
+def json_scalar(parsed: str, path: str) -> Column:
+    """The text at `path`: a string unquoted, another value as JSON, and null for JSON null."""
+    text = json_as(parsed, path, "string")
+    lost_its_point = text.rlike(r"\A-?[0-9]{1,18}\z") & _is_fraction(parsed, path)
+    return F.concat(text, F.when(lost_its_point, ".0").otherwise(""))
+
+
 def json_text(parsed: str, path: str) -> Column:
-    """The text at `path`: a string unquoted, any other value as JSON, so JSON null as `null`."""
-    return F.coalesce(json_as(parsed, path, "string"), F.when(json_has(parsed, path), "null"))
+    """Like `json_scalar`, but JSON null gives the text `null`, so only an absent path gives null."""
+    return F.coalesce(json_scalar(parsed, path), F.when(json_has(parsed, path), "null"))
 
 
 def json_digits(parsed: str, path: str, most: int = 9) -> Column:
     """The integer at `path` if it is written as one to `most` digits, quoted or not; else null."""
     text = json_as(parsed, path, "string")
-    # A variant prints 72.0 as 72, so the type has to rule fractions out.
-    is_whole = F.schema_of_variant(json_value(parsed, path)).isin("BIGINT", "STRING")
-    return F.when(text.rlike(rf"\A[0-9]{{1,{most}}}\z") & is_whole, text.cast("int"))
+    is_whole = text.rlike(rf"\A[0-9]{{1,{most}}}\z") & ~_is_fraction(parsed, path)
+    return F.when(is_whole, text.cast("int"))
+
+
+def _is_fraction(parsed: str, path: str) -> Column:
+    """A variant prints 72.0 as 72, and only its type still tells the two apart."""
+    return F.schema_of_variant(json_value(parsed, path)).startswith("DECIMAL")
 
 
 def json_is_object(parsed: str, path: str = "") -> Column:
@@ -103,12 +114,21 @@ def json_object(**members: Column) -> Column:
     return as_json(F.struct(*(value.alias(key) for key, value in members.items())))
 
 
+def json_embed(document: Column, key: str, json: Column) -> Column:
+    """The text of a non-empty `json_object` with valid `json` text added verbatim under `key`."""
+    unclosed = F.regexp_replace(document, r"\}\z", "")
+    return F.concat(unclosed, F.lit(f',"{key}":'), F.coalesce(json, F.lit("null")), F.lit("}"))
+
+
 def as_json(value: Column | str) -> Column:
     """A struct, array, map or variant as JSON text, with nulls written out."""
     return F.to_json(value, _KEEP_NULLS)
 
 
 def json_set(parsed: str, members: Column) -> Column:
-    """The document's text with the top-level `members` (a map of variants) added or replaced."""
+    """The document's text with the top-level `members` (a map of variants) added or replaced.
+
+    Values are kept but respelled: keys are sorted and numbers lose their trailing zeros.
+    """
     kept = F.map_filter(json_members(parsed), lambda key, _: ~F.map_contains_key(members, key))
     return as_json(F.map_concat(kept, members))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.documents import json_as, json_has, json_is_object, with_parsed
+from wardbook.functions.documents import json_has, json_is_object, json_scalar, with_parsed
 from wardbook.schema import DELIVERY, Field, Kind, Table
 from wardbook.sources.tables import requests
 
@@ -36,7 +36,7 @@ def offered_text(table: Table, field: Field) -> Column:
         return F.col(field.name).cast("string")
     if not in_payload(table, field):
         return F.col("document" if field.kind is Kind.JSON else "text_key")
-    text = json_as(PAYLOAD, field.name, "string")
+    text = json_scalar(PAYLOAD, field.name)
     if field.default is None:
         return text
     return F.when(json_has(PAYLOAD, field.name), text).otherwise(field.default)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.documents import json_as, with_parsed
+from wardbook.functions.documents import json_scalar, with_parsed
 from wardbook.functions.values import stored_value
 from wardbook.operators.joins import per_key, stack
 from wardbook.operators.merge import latest_per_key, merge
@@ -181,7 +181,7 @@ def apply_transactions(db: Database, log: DataFrame) -> Changes:
     released = resolve_transactions(log)
     released = released.where((F.col("table_name") == APPOINTMENTS.name) & F.isnotnull(key))
     winners = latest_per_key(released, [key], F.struct("commit_id", "change_id"))
-    values = {name: json_as(PAYLOAD, name, "string") for name in APPOINTMENTS.columns[3:]}
+    values = {name: json_scalar(PAYLOAD, name) for name in APPOINTMENTS.columns[3:]}
     day = APPOINTMENTS["appointment_date"]
     values[day.name] = stored_value(day, values[day.name])
     written = with_parsed(winners, "payload", PAYLOAD).withColumns(values)

@@ -12,10 +12,10 @@ from wardbook import rules
 from wardbook.functions.dates import utc_day
 from wardbook.functions.documents import (
     BODY,
-    json_as,
     json_has,
     json_is_object,
     json_members,
+    json_scalar,
     json_set,
     with_parsed,
 )
@@ -88,7 +88,7 @@ def update_patients(db: Database, log: DataFrame) -> Changes:
     wrapped = {name: f"_set_{name}" for name in UPDATABLE_PATIENT_COLUMNS}
     assignments, bad_values = {}, []
     for name, column in wrapped.items():
-        field, text, is_set = PATIENTS[name], json_as(PAYLOAD, name, "string"), json_has(PAYLOAD, name)
+        field, text, is_set = PATIENTS[name], json_scalar(PAYLOAD, name), json_has(PAYLOAD, name)
         assignments[column] = F.when(is_set, F.struct(stored_value(field, text).alias("value")))
         bad_values.append(is_set & misfits(field, text, F.col(f"{column}.value")))
 

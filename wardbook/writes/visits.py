@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardbook import rules
 from wardbook.functions.dates import utc_day
-from wardbook.functions.documents import json_object, json_value, with_parsed
+from wardbook.functions.documents import json_embed, json_object, with_parsed
 from wardbook.functions.generated import with_generated
 from wardbook.functions.text import loose
 from wardbook.functions.values import any_of, stored_value
@@ -207,7 +207,7 @@ def _save_notes(db: Database, calls: DataFrame) -> Changes:
     )
     note_id = F.concat(F.lit(NOTE_ID_PREFIX), F.col(f"{VISIT}.appointment_id").cast("string"))
     columns = {"note_id": note_id, "visit_date": utc_day("called_at"), "document": document}
-    return _save(db, NOTES, outcomes, accepted(outcomes), columns)
+    return _save(db, NOTES, outcomes, columns)
 
 
 def judge_lab_calls(calls: DataFrame) -> DataFrame:
@@ -225,29 +225,23 @@ def judge_lab_calls(calls: DataFrame) -> DataFrame:
 def _save_labs(db: Database, calls: DataFrame) -> Changes:
     outcomes = pin(judge_lab_calls(calls))
     lab = F.col("lab")
+    review = json_object(status=lab["status"], findings=lab["findings"])
     columns = {
         "lab_id": lab["lab_id"],
         "test_type": lab["test_type"],
         "test_date": utc_day("called_at"),
-        "document": json_object(
-            status=lab["status"], findings=lab["findings"], results=json_value(_RESULTS)
-        ),
+        "document": json_embed(review, "results", lab["results_text"]),
     }
-    saves = with_parsed(accepted(outcomes), "lab.results_text", _RESULTS)
-    return _save(db, LABS, outcomes, saves, columns)
+    return _save(db, LABS, outcomes, columns)
 
 
 def _save(
-    db: Database,
-    collection: Table,
-    outcomes: DataFrame,
-    saves: DataFrame,
-    columns: Mapping[str, Column],
+    db: Database, collection: Table, outcomes: DataFrame, columns: Mapping[str, Column]
 ) -> Changes:
     """Upsert documents by loosely compared key; an existing one keeps its key and its owners."""
     name, key = collection.name, collection.key
     values = (value.alias(column) for column, value in columns.items())
-    wanted = saves.select(CALLS.order, f"{VISIT}.*", *values)
+    wanted = accepted(outcomes).select(CALLS.order, f"{VISIT}.*", *values)
     written = upserted_rows(db[name], wanted, loose(key), CALLS.order, [key, *_OWNERS])
     written = pin_as_table(with_generated(written, name))
     merged = merge(db.complete(name), written, key)
