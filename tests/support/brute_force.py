@@ -68,9 +68,9 @@ def audit_stored_values(clinic):
         for key, row in clinic[table.name].items():
             faults = {field.name: _fault(field, row[field.name]) for field in table.fields}
             if table.name == "clinical_notes" and has_bad_heart_rate(row["document"]):
-                faults["heart_rate_bpm"] = "cannot be generated"
+                faults["document"] = "not derivable"
             if table.name in COLLECTIONS[1:] and len(text_at(row["document"], "status") or "") > 40:
-                faults[table.key.replace("_id", "_status")] = "cannot be generated"
+                faults["document"] = "not derivable"
             label = {"table_name": table.name, "row_key": str(key)}
             yield from (label | {"column_name": c, "fault": f} for c, f in faults.items() if f)
 

@@ -64,7 +64,7 @@ def upsert_catalog(clinic):
     return clinic["document_collection_catalog"].values()
 
 
-def _call(clinic, *procedures, follow_bookings=False):
+def run_calls(clinic, *procedures, follow_bookings=False):
     results, booked = [], {}
     for call in (call for call in clinic.calls if call["procedure_name"] in procedures):
         if follow_bookings and call["booking_call_id"] is not None:
@@ -78,19 +78,19 @@ def _call(clinic, *procedures, follow_bookings=False):
 
 
 def book_appointments(clinic):
-    return _call(clinic, "book_appointment")
+    return run_calls(clinic, "book_appointment")
 
 
 def register_and_book(clinic):
-    return _call(clinic, "register_and_book")
+    return run_calls(clinic, "register_and_book")
 
 
 def replay_visit_calls(clinic):
-    return _call(clinic, *PROCEDURES, follow_bookings=True)
+    return run_calls(clinic, *PROCEDURES, follow_bookings=True)
 
 
 def complete_visits(clinic):
-    _call(clinic, "complete_visit")
+    run_calls(clinic, "complete_visit")
     for bill in clinic["billing"].values():
         visit = clinic["appointments"].get(bill["appointment_id"], {})
         yield bill | {"appointment_status": visit.get("status")}
@@ -101,13 +101,13 @@ def _note_texts(note, *paths):
 
 
 def save_clinical_notes(clinic):
-    _call(clinic, "save_clinical_note")
+    run_calls(clinic, "save_clinical_note")
     paths = ("subjective", "vitals.heart_rate_bpm", "follow_up_required", "follow_up_weeks")
     return (note | _note_texts(note, *paths) for note in clinic["clinical_notes"].values())
 
 
 def save_lab_results(clinic):
-    _call(clinic, "save_lab_result")
+    run_calls(clinic, "save_lab_result")
     for lab in clinic["lab_results"].values():
         mismatch = lab.get("meant", lab["appointment_id"]) != lab["appointment_id"]
         yield lab | {"lab_status": text_at(lab["document"], "status"), "owner_mismatch": mismatch}

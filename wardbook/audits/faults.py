@@ -1,28 +1,76 @@
-"""The column-by-column verdict that the value audits of stored and of delivered rows share."""
+"""The cell-by-cell verdict that the value audits of stored and of delivered rows share.
+
+Rows are unpivoted into cells, each with its `text` and a `column` struct that says what the
+declaration asks of it. One expression then judges the cells of every table.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardbook import rules
 from wardbook.functions.documents import BODY, json_is_object
-from wardbook.functions.values import fault, stored_value
+from wardbook.functions.text import loose, loose_literal
+from wardbook.functions.values import FORMATS, parse_as
 from wardbook.schema import Field, Kind
 
+BAD_FORMAT = "bad format"
 
-def column_fault(field: Field, text: Column) -> Column:
-    """The first thing that is wrong with `text` as a value of `field`, or null.
+_COLUMNS = (
+    "array<struct<name: string, kind: string, optional: boolean, width: int, "
+    "choices: array<string>, non_negative: boolean, default: string>>"
+)
 
-    A JSON field is judged by `BODY`, which must hold its parsed text.
-    """
-    if field.kind is Kind.JSON:
-        return fault(field, text, F.col(BODY)).when(~json_is_object(BODY), rules.NOT_AN_OBJECT)
-    value = stored_value(field, text)
-    found = fault(field, text, value)
-    return found.when(value < 0, "negative") if field.name in rules.NON_NEGATIVE else found
+
+def declarations(fields: Iterable[Field]) -> Column:
+    """A constant array with one `column` struct per field."""
+    columns = [
+        {
+            "name": field.name,
+            "kind": field.kind.name,
+            "optional": field.optional,
+            "width": field.width,
+            "choices": [loose_literal(choice) for choice in field.choices],
+            "non_negative": field.name in rules.NON_NEGATIVE,
+            "default": field.default,
+        }
+        for field in fields
+    ]
+    return F.from_json(F.lit(json.dumps(columns)), _COLUMNS)
+
+
+def is_kind(kind: Kind) -> Column:
+    """Whether a cell's column is of `kind`."""
+    return F.col("column.kind") == kind.name
 
 
-def finding(column_name: str, found: Column) -> Column:
-    """A `(column_name, fault)` struct, for an array that is then turned into rows."""
-    return F.struct(F.lit(column_name).alias("column_name"), found.alias("fault"))
+def document_fault() -> Column:
+    """What is wrong with the parsed document `BODY`, or null."""
+    return F.when(F.isnull(BODY), BAD_FORMAT).when(~json_is_object(BODY), rules.NOT_AN_OBJECT)
+
+
+def cell_fault() -> Column:
+    """The first thing that is wrong with a cell, or null. JSON cells go by `document_fault`."""
+    column, text = F.col("column"), F.col("text")
+    fault = (
+        F.when(text.isNull(), F.when(~column["optional"], "missing"))
+        .when(is_kind(Kind.JSON), F.col("document_fault"))
+        .when(is_kind(Kind.TEXT), F.when(F.length(text) > column["width"], "too long"))
+        .when(is_kind(Kind.ENUM) & ~F.array_contains(column["choices"], loose(text)), "not in list")
+    )
+    for kind in FORMATS:
+        fault = fault.when(is_kind(kind) & parse_as(kind, text).isNull(), BAD_FORMAT)
+    in_cents = text.try_cast("decimal(11,2)")
+    return fault.when(column["non_negative"] & (in_cents < 0), "negative")
+
+
+def where_present(cells: DataFrame, name: str) -> DataFrame:
+    """The cells whose column `name` is not null.
+
+    A filter would be pushed below the projections and work every cell's text out again per rule.
+    """
+    return cells.withColumn(name, F.explode(F.array(name))).where(F.isnotnull(name))

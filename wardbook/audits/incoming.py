@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import rules
-from wardbook.audits.faults import column_fault, finding
-from wardbook.functions.documents import BODY, with_parsed
+from wardbook.audits.faults import cell_fault, declarations, document_fault, where_present
+from wardbook.functions.documents import BODY, json_members, scalar_text, with_parsed
 from wardbook.functions.text import loose
 from wardbook.operators.joins import stack
-from wardbook.schema import BUSINESS_TABLES, COLLECTIONS, Field, Table
+from wardbook.schema import BUSINESS_TABLES, Field, Table
 from wardbook.sources.database import Database
-from wardbook.sources.delivery import (
-    PAYLOAD,
-    has_malformed_payload,
-    in_payload,
-    lines_for,
-    offered_text,
-)
+from wardbook.sources.delivery import PAYLOAD, lines_for, offered_text, own_column
 
 
 def audit_incoming_values(delivery: DataFrame) -> DataFrame:
@@ -26,24 +20,29 @@ def audit_incoming_values(delivery: DataFrame) -> DataFrame:
 
     Copies of a line have the same faults, so only the findings are shuffled to remove them.
     """
-    return stack(_value_faults(delivery, table) for table in BUSINESS_TABLES).distinct()
+    table, name = F.col("table_name"), F.col("column.name")
+    lines = delivery.where(table.isin([t.name for t in BUSINESS_TABLES]))
+    lines = with_parsed(with_parsed(lines, "payload", PAYLOAD), "document", BODY)
+    lines = lines.withColumns({"members": json_members(PAYLOAD), "document_fault": document_fault()})
+    columns = (F.when(table == t.name, declarations(t.supplied)) for t in BUSINESS_TABLES)
+    cells = lines.withColumn("column", F.explode(F.coalesce(*columns)))
 
+    fields = [(field.name, own_column(t, field)) for t in BUSINESS_TABLES for field in t.supplied]
+    outside = {field: column for field, column in fields if column}
+    member = F.try_element_at("members", name)
+    text = F.when(member.isNull(), F.col("column.default")).otherwise(scalar_text(member))
+    text = F.when(~name.isin(*outside), text)
+    for field, column in outside.items():
+        text = text.when(name == field, F.col(column).cast("string"))
 
-def _value_faults(delivery: DataFrame, table: Table) -> DataFrame:
-    lines = with_parsed(delivery.where(F.col("table_name") == table.name), "payload", PAYLOAD)
-    if table in COLLECTIONS:
-        lines = with_parsed(lines, "document", BODY)
-    malformed = has_malformed_payload()
-    findings = [finding("payload", F.when(malformed, rules.MALFORMED))]
-    for field in table.supplied:
-        found = column_fault(field, offered_text(table, field))
-        found = F.when(~malformed, found) if in_payload(table, field) else found
-        findings.append(finding(field.name, found))
-    return (
-        lines.select("line_id", "table_name", F.inline(F.array(*findings)))
-        .where(F.isnotnull("fault"))
-        .select("line_id", "column_name", "table_name", "fault")
+    unreadable = F.isnull("members") & ~name.isin(*outside)
+    findings = cells.withColumn("text", text).select(
+        "line_id",
+        F.when(unreadable, "payload").otherwise(name).alias("column_name"),
+        "table_name",
+        F.when(unreadable, rules.MALFORMED).otherwise(cell_fault()).alias("fault"),
     )
+    return where_present(findings, "fault").distinct()
 
 
 def audit_incoming_keys(db: Database, delivery: DataFrame) -> DataFrame:

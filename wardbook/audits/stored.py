@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import rules
-from wardbook.audits.faults import column_fault, finding
+from wardbook.audits.faults import cell_fault, declarations, document_fault, where_present
 from wardbook.functions.documents import BODY, json_has
-from wardbook.functions.generated import GENERATED
 from wardbook.functions.values import comparison_key
 from wardbook.operators.joins import stack, without
 from wardbook.schema import (
@@ -60,21 +59,28 @@ def audit_trigger_rules(db: Database, as_of: dt.date) -> DataFrame:
 
 
 def audit_stored_values(db: Database) -> DataFrame:
-    """One row per stored value that its declared column, or a generated one, would not accept."""
-
-    def faults(table: Table) -> DataFrame:
-        rows = db.documents(table.name) if table in COLLECTIONS else db[table.name]
-        findings = [
-            finding(field.name, column_fault(field, F.col(field.name).cast("string")))
-            for field in table.fields
-        ]
-        if table in COLLECTIONS:
-            broken = F.when(rules.breaks_generated_column(table, BODY), "cannot be generated")
-            findings.append(finding(list(GENERATED[table.name])[-1], broken))
-        found = rows.select(*row_label(table), F.inline(F.array(*findings)))
-        return found.where(F.isnotnull("fault"))
+    """One row per stored value that its declared column would not accept.
+
+    A document is `not derivable` if it holds a value that a generated column could not store.
+    """
 
-    return stack(map(faults, BUSINESS_TABLES))
+    def cells(table: Table) -> DataFrame:
+        rows, verdict = db[table.name], F.lit(None)
+        if table in COLLECTIONS:
+            breaks = rules.breaks_generated_column(table, BODY)
+            rows, verdict = db.documents(table.name), document_fault().when(breaks, "not derivable")
+        texts = F.array(*(F.col(name).cast("string") for name in table.columns))
+        pairs = F.arrays_zip(declarations(table.fields).alias("column"), texts.alias("text"))
+        rows = rows.withColumn("document_fault", verdict)
+        return rows.select(*row_label(table), "document_fault", F.inline(pairs))
+
+    findings = stack(map(cells, BUSINESS_TABLES)).select(
+        "table_name",
+        "row_key",
+        F.col("column.name").alias("column_name"),
+        cell_fault().alias("fault"),
+    )
+    return where_present(findings, "fault")
 
 
 def audit_unique_keys(db: Database) -> DataFrame:

@@ -10,12 +10,16 @@ document has no paths.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The name under which `Database.documents` offers a collection's parsed document.
 BODY = "body"
 
+# A key that no document can be expected to hold.
+_SEAL = f"seal_{secrets.token_hex(6)}"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -23,13 +27,12 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column `name`: the JSON in column `text`, parsed, or null if it is not valid JSON.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of an array whose second element is the text's own hash, which the
-    parser finds in that place only if the text was exactly one value. The array is kept, because
-    unwrapping it would copy the document.
+    parsed as the first element of an array whose second is a seal, which the parser finds in that
+    place only if the text was exactly one value. The array is kept, because unwrapping it would
+    copy the document.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))
+    intact = F.isnotnull(F.try_variant_get(name, f"$[1].{_SEAL}", "variant"))
     # Filters are not pushed through a generator, so they cannot repeat the parse for every path.
     checked = F.explode(F.array(F.when(intact, F.col(name))))
     return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, checked)
@@ -52,9 +55,12 @@ def json_has(parsed: str, path: str) -> Column:
 
 def json_scalar(parsed: str, path: str) -> Column:
     """The text at `path`: a string unquoted, another value as JSON, and null for JSON null."""
-    text = json_as(parsed, path, "string")
-    lost_its_point = text.rlike(r"\A-?[0-9]{1,18}\z") & _is_fraction(parsed, path)
-    return F.concat(text, F.when(lost_its_point, ".0").otherwise(""))
+    return _with_point(json_as(parsed, path, "string"), json_value(parsed, path))
+
+
+def scalar_text(value: Column) -> Column:
+    """`json_scalar` for a variant that has already been taken out of its document."""
+    return _with_point(value.cast("string"), value)
 
 
 def json_text(parsed: str, path: str) -> Column:
@@ -65,13 +71,18 @@ def json_text(parsed: str, path: str) -> Column:
 def json_digits(parsed: str, path: str, most: int = 9) -> Column:
     """The integer at `path` if it is written as one to `most` digits, quoted or not; else null."""
     text = json_as(parsed, path, "string")
-    is_whole = text.rlike(rf"\A[0-9]{{1,{most}}}\z") & ~_is_fraction(parsed, path)
+    is_whole = text.rlike(rf"\A[0-9]{{1,{most}}}\z") & ~_is_fraction(json_value(parsed, path))
     return F.when(is_whole, text.cast("int"))
 
 
-def _is_fraction(parsed: str, path: str) -> Column:
+def _is_fraction(value: Column) -> Column:
     """A variant prints 72.0 as 72, and only its type still tells the two apart."""
-    return F.schema_of_variant(json_value(parsed, path)).startswith("DECIMAL")
+    return F.schema_of_variant(value).startswith("DECIMAL")
+
+
+def _with_point(text: Column, value: Column) -> Column:
+    lost_its_point = text.rlike(r"\A-?[0-9]{1,18}\z") & _is_fraction(value)
+    return F.concat(text, F.when(lost_its_point, ".0").otherwise(""))
 
 
 def json_is_object(parsed: str, path: str = "") -> Column:

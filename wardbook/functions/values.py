@@ -1,4 +1,4 @@
-"""Conversion of offered text to declared column types, and the reasons it can fail."""
+"""Conversion of offered text to declared column types, and the ordering of failed checks."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from wardbook.functions.text import loose, loose_literal
 from wardbook.schema import Field, Kind
 
 # The accepted spellings. Spark's casts are more lenient, so a text has to match before its cast.
-_FORMATS = {
+FORMATS = {
     Kind.ID: r"-?[0-9]+",
     Kind.INT: r"-?[0-9]{1,9}",
     Kind.MONEY: r"-?[0-9]+(\.[0-9]+)?",
@@ -21,8 +21,6 @@ _FORMATS = {
     Kind.TIME: r"([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?",
 }
 
-_FAULTS = {Kind.TEXT: "too long", Kind.ENUM: "not in list"}
-
 
 def stored_value(field: Field, text: Column) -> Column:
     """`text` as `field` would store it, or null if it does not fit.
@@ -36,8 +34,13 @@ def stored_value(field: Field, text: Column) -> Column:
     if field.kind is Kind.ENUM:
         spellings = [F.lit(s) for choice in field.choices for s in (loose_literal(choice), choice)]
         return F.try_element_at(F.create_map(*spellings), loose(text))
-    value = _clock_time(text) if field.kind is Kind.TIME else text.try_cast(field.data_type)
-    return F.when(text.rlike(rf"\A{_FORMATS[field.kind]}\z"), value)
+    return parse_as(field.kind, text)
+
+
+def parse_as(kind: Kind, text: Column) -> Column:
+    """`text` as one of the kinds that have a format, or null if it is not a value of that kind."""
+    value = _clock_time(text) if kind is Kind.TIME else text.try_cast(kind.data_type)
+    return F.when(text.rlike(rf"\A{FORMATS[kind]}\z"), value)
 
 
 def _clock_time(text: Column) -> Column:
@@ -51,12 +54,6 @@ def misfits(field: Field, text: Column, value: Column) -> Column:
     return value.isNull() & text.isNotNull() if field.optional else value.isNull()
 
 
-def fault(field: Field, text: Column, value: Column) -> Column:
-    """A short description of why `text` misfits, or null if it fits."""
-    absent = F.when(text.isNull(), None if field.optional else "missing")
-    return absent.when(value.isNull(), _FAULTS.get(field.kind, "bad format"))
-
-
 def comparison_key(field: Field, value: Column) -> Column:
     """What two values of a key or unique column must share to count as the same."""
     return loose(value) if field.kind is Kind.TEXT else value

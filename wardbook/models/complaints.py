@@ -76,8 +76,9 @@ def discover_complaints(texts: DataFrame, min_share: float) -> list[str]:
     An ending must close at least `min_share` of all clauses, and a clause has only `_MAX_WORDS`
     endings, so the list is never longer than `_MAX_WORDS / min_share`.
     """
+    once_per_note = F.array_distinct(F.split("text", r" \. "))
     clauses = pin(
-        texts.select(F.explode(F.split("text", r" \. ")).alias("clause"), "notes")
+        texts.select(F.explode(once_per_note).alias("clause"), "notes")
         .groupBy(F.regexp_extract_all("clause", F.lit(r"[^ .]+"), 0).alias("words"))
         .agg(F.sum("notes").alias("uses"))
         .where(F.array_size("words") > 0)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ TRAITS = "traits"
 
 # The trait that every case has; its weight is the intercept.
 _BASE = "(base)"
-_MAX_TRAITS = 50_000
+_MAX_TRAITS = 2_048
 _MIN_CASES = 5
 
 
@@ -43,11 +43,11 @@ def fit_scorecard(cases: DataFrame, prior_spread: float) -> DataFrame:
     """Fit `trait` and `weight` to cases with distinct `traits` and a `label` of 0 or 1.
 
     `prior_spread` is the standard deviation expected of the weights; the smaller it is, the more
-    they are drawn to zero. Equal cases are merged into one weighted row before the optimiser
-    iterates, and only the most common traits get a weight, which bounds the model's size.
+    they are drawn to zero. Equal cases are merged into one weighted row, and only the most common
+    traits get a weight. That keeps the model small enough for Newton's method, which needs about
+    five passes over the rows where a gradient method needs a hundred.
     """
-    merged = cases.groupBy(TRAITS, "label").agg(F.count("*").alias("cases"))
-    merged = pin(merged.sortWithinPartitions(TRAITS, "label"))
+    merged = pin(cases.groupBy(TRAITS, "label").agg(F.count("*").alias("cases")))
     common = (
         merged.select(F.explode(F.array_append(TRAITS, _BASE)).alias("trait"), "label", "cases")
         .groupBy("trait")
@@ -61,12 +61,11 @@ def fit_scorecard(cases: DataFrame, prior_spread: float) -> DataFrame:
     weights = {_BASE: math.log((positive + 1) / (total - positive + 1))}
     if vocabulary and 0 < positive < total:
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, TRAITS, "features")
-        regression = LogisticRegression(
-            weightCol="cases",
-            regParam=1 / (prior_spread**2 * total),
-            standardization=False,
-            tol=1e-5,
-        ).fit(vectors.transform(merged))
+        # MLlib multiplies the penalty by the total variance of the labels.
+        penalty = total / (prior_spread**2 * positive * (total - positive))
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="cases", regParam=penalty, tol=0.01
+        ).fit(pin(vectors.transform(merged).drop(TRAITS)))
         weights = {_BASE: regression.intercept, **dict(zip(vocabulary, regression.coefficients))}
     table = pa.table({"trait": list(weights), "weight": [float(w) for w in weights.values()]})
     # As decimals, the weights shed floating-point noise and add up the same in any order.

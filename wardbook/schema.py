@@ -39,13 +39,15 @@ class Kind(Enum):
     ENUM = auto()
     JSON = auto()
 
-
-_NON_STRING_TYPES = {
-    Kind.ID: T.LongType(),
-    Kind.INT: T.IntegerType(),
-    Kind.MONEY: T.DecimalType(8, 2),
-    Kind.DATE: T.DateType(),
-}
+    @property
+    def data_type(self) -> T.DataType:
+        not_strings = {
+            Kind.ID: T.LongType(),
+            Kind.INT: T.IntegerType(),
+            Kind.MONEY: T.DecimalType(8, 2),
+            Kind.DATE: T.DateType(),
+        }
+        return not_strings.get(self, T.StringType())
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Field:
 
     @property
     def data_type(self) -> T.DataType:
-        return _NON_STRING_TYPES.get(self.kind, T.StringType())
+        return self.kind.data_type
 
 
 @dataclass(frozen=True)

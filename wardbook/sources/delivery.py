@@ -25,17 +25,19 @@ def has_malformed_payload() -> Column:
     return ~json_is_object(PAYLOAD)
 
 
-def in_payload(table: Table, field: Field) -> bool:
-    """Whether a field travels in the payload; ids, text keys and documents have own columns."""
-    return field.kind not in (Kind.ID, Kind.JSON) and field.name != table.key
+def own_column(table: Table, field: Field) -> str | None:
+    """The line's column that carries a field, or `None` if the field travels in the payload."""
+    if field.kind is Kind.ID:
+        return field.name
+    if field.kind is Kind.JSON:
+        return "document"
+    return "text_key" if field.name == table.key else None
 
 
 def offered_text(table: Table, field: Field) -> Column:
-    """The text that a line offers for a field. An absent key gives the default, JSON null does not."""
-    if field.kind is Kind.ID:
-        return F.col(field.name).cast("string")
-    if not in_payload(table, field):
-        return F.col("document" if field.kind is Kind.JSON else "text_key")
+    """The text that a line offers for a field. Only an absent key gives the default, not a null."""
+    if column := own_column(table, field):
+        return F.col(column).cast("string")
     text = json_scalar(PAYLOAD, field.name)
     if field.default is None:
         return text

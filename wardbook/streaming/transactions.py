@@ -36,8 +36,9 @@ def release_committed_changes(
         held = matching(snapshot.read(HELD_LOG), touched)
         traced = pin(trace_transactions(held.unionByName(batch)))
         now = traced.where(is_released()).select(CHANGE_COLUMNS)
-        before = matching(snapshot.read(RELEASED), touched).select("change_id")
-        corrections = stack([without(now, before), without(before, now.select("change_id"))])
+        before = matching(snapshot.read(RELEASED), touched).select("change_id", "commit_id")
+        withdrawn = without(before, now.select("change_id"))
+        corrections = stack([without(now, before), withdrawn])
         unseen = without(batch, held.select("change_id")).dropDuplicates(["change_id"])
         return {
             HELD_LOG: Append(unseen),
