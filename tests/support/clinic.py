@@ -210,7 +210,7 @@ class Clinic:
         rate = note.get("heart_rate_bpm")
         short = within(note, blood_pressure=20, subjective=500, doctor_comment=500)
         require(short and rate is not None and rate >= 0, "invalid value")
-        document = {name: note[name] for name in ("subjective", "follow_up_weeks", "doctor_comment")}
+        document = {key: note[key] for key in ("subjective", "follow_up_weeks", "doctor_comment")}
         document["vitals"] = {"blood_pressure": note["blood_pressure"], "heart_rate_bpm": rate}
         document["follow_up_required"] = note["follow_up_required"] == 1
         changes = {"visit_date": call["called_at"].date(), "document": json.dumps(document)}

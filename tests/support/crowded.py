@@ -37,14 +37,18 @@ class _Maker(random.Random):
         return self.rarely(text, text.upper(), f"{text}  ", f" {text}", *accented, chance=0.25)
 
     def some_id(self, table, spare=0.2):
-        hot_or_any = self.rarely(self.randint(1, int(SIZES[table] * (1 + spare))), 1, chance=0.15)
-        return hot_or_any
+        """Mostly any id of the table or a little beyond, and at times the hot id 1."""
+        return self.rarely(self.randint(1, int(SIZES[table] * (1 + spare))), 1, chance=0.15)
 
     def working_doctor(self):
         return self.rarely(self.randint(1, 6), 99, chance=0.05)
 
     def text_key(self, table):
-        prefix = {"clinical_notes": "note_app_", "lab_results": "lab_", "treatment_records": "care_"}
+        prefix = {
+            "clinical_notes": "note_app_",
+            "lab_results": "lab_",
+            "treatment_records": "care_",
+        }
         if table in prefix:
             return self.respelled(f"{prefix[table]}{self.randint(1, 120)}")
         return self.respelled(self.choice(["lab_results", "clinical_notes", "scans", "letters"]))
@@ -57,7 +61,8 @@ class _Maker(random.Random):
         if field.optional and self.random() < 0.2:
             return None
         if field.parent:
-            return self.working_doctor() if field.parent == "doctors" else self.some_id(field.parent)
+            is_doctor = field.parent == "doctors"
+            return self.working_doctor() if is_doctor else self.some_id(field.parent)
         texts = {
             "email": [f"a{self.randint(1, 60)}@example.org"],
             "department_name": [f"Ward {self.randint(1, 20)}"],
@@ -67,13 +72,16 @@ class _Maker(random.Random):
             "treatment_type": ["Medication", "Medication", "Therapy"],
         }
         if field.name == "date_of_birth":
-            return self.rarely(dt.date(1980, 1, self.randint(1, 3)), dt.date(2025, 7, 3), chance=0.2)
+            born = dt.date(1980, 1, self.randint(1, 3))
+            return self.rarely(born, dt.date(2025, 7, 3), chance=0.2)
         return {
             Kind.INT: lambda: self.randint(0, 40),
             Kind.MONEY: lambda: Decimal(self.choice([0, 1050, 1050, 20001, 99999999])) / 100,
             Kind.DATE: self.day,
             Kind.TIME: lambda: f"{self.randint(8, 12):02}:00:00",
-            Kind.ENUM: lambda: self.rarely(self.choice(field.choices), field.choices[0], chance=0.3),
+            Kind.ENUM: lambda: self.rarely(
+                self.choice(field.choices), field.choices[0], chance=0.3
+            ),
             Kind.TEXT: lambda: self.respelled(self.choice(texts.get(field.name, ["a", "e"]))),
         }[field.kind]()
 
@@ -104,7 +112,9 @@ class _Maker(random.Random):
         if table == "treatment_records":
             drugs = self.choices([*_DRUGS, None, 5], k=self.randint(0, 9))
             return {
-                "status": self.rarely(self.respelled("Active"), "Stopped", None, "s" * 41, chance=0.2),
+                "status": self.rarely(
+                    self.respelled("Active"), "Stopped", None, "s" * 41, chance=0.2
+                ),
                 "medications": self.rarely(drugs, {"a": 1, "b": 2, "c": 3}, "Ff", None, chance=0.2),
             }
         readings = {"hgb": self.choice([12, 12.5, -0.25, 1e-7]), "a.b": 1, "a": {"b": [[], {}]}}
@@ -121,7 +131,8 @@ class _Maker(random.Random):
         elif table.name == "billing":
             keys = range(3, 120, 2)
         else:
-            keys = sorted({self.text_key(table.name) for _ in range(90 if table.foreign_keys else 4)})
+            draws = 90 if table.foreign_keys else 4
+            keys = sorted({self.text_key(table.name) for _ in range(draws)})
         visits = self.sample(range(1, 170), len(keys))
         for key, visit in zip(keys, visits):
             row = {table.key: key}
@@ -190,12 +201,14 @@ class _Maker(random.Random):
             "patient_id": self.rarely(self.some_id("patients", spare=1), None, chance=0.03),
             "doctor_id": self.rarely(self.working_doctor(), None, chance=0.03),
             "appointment_id": self.rarely(self.some_id("appointments", spare=0.3), None),
-            "booking_call_id": self.rarely(None, _feed_id(place + self.randint(-30, 3)), chance=0.25),
+            "booking_call_id": self.rarely(
+                None, _feed_id(place + self.randint(-30, 3)), chance=0.25
+            ),
             **{name: self.rarely(struct, None, chance=0.03) for name, struct in structs.items()},
         }
 
     def statement(self):
-        ids = {f"{name[:-1]}_id": self.rarely(self.some_id(name), None, chance=0.04) for name in SIZES}
+        ids = {TABLES[n].key: self.rarely(self.some_id(n), None, chance=0.04) for n in SIZES}
         if self.random() < 0.55:
             return ids | self.transaction_step()
         targets = {
@@ -207,9 +220,13 @@ class _Maker(random.Random):
         }
         op, table = self.choice([(op, name) for op, names in targets.items() for name in names])
         fields = TABLES["patients"].fields[3:]
-        members = self.members(table) if op == "patch" else {f.name: self.offered(f) for f in fields}
+        if op == "patch":
+            members = self.members(table)
+        else:
+            members = {field.name: self.offered(field) for field in fields}
         for name in ("patients", "doctors", "appointments"):
-            ids[f"new_{name[:-1]}_id"] = self.rarely(self.some_id(name, spare=0.4), None, chance=0.04)
+            new_id = self.some_id(name, spare=0.4)
+            ids[f"new_{TABLES[name].key}"] = self.rarely(new_id, None, chance=0.04)
         return ids | {
             "op": op,
             "table_name": self.rarely(table, None, chance=0.02),

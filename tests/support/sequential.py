@@ -9,7 +9,15 @@ from __future__ import annotations
 import copy
 
 from tests.support.clinic import BUSINESS, COLLECTIONS, REQUIRED_KEYS, attempt, run_transactions
-from tests.support.values import ABSENT, as_text, convert, parse, text_at, value_at
+from tests.support.values import (
+    ABSENT,
+    as_text,
+    convert,
+    generated_columns,
+    parse,
+    text_at,
+    value_at,
+)
 from wardbook.schema import TABLES
 
 PROCEDURES = (
@@ -128,7 +136,7 @@ def patch_clinical_notes(clinic):
                 **note,
                 **_note_texts(note, "subjective", "follow_up_weeks", "vitals.blood_pressure"),
                 "updated_comment": text_at(note["document"], "doctor_comment"),
-                "follow_up_required": int(text_at(note["document"], "follow_up_required") == "true"),
+                **generated_columns("clinical_notes", note["document"]),
             }
 
 
@@ -183,7 +191,9 @@ def purge_without_cascade(clinic):
             "table_name": name,
             "rows_removed": size - len(rows),
             "rows_left": len(rows),
-            "orphans_left": sum(any(r[f.name] not in clinic[f.parent] for f in links) for r in rows),
+            "orphans_left": sum(
+                any(row[field.name] not in clinic[field.parent] for field in links) for row in rows
+            ),
         }
 
 

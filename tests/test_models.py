@@ -63,7 +63,7 @@ def test_no_show_scores_rank_better_than_the_reason_alone(spark, sample):
     assert mean == pytest.approx(fmean(missed for _, missed in past), abs=0.02)
 
 
-def test_no_show_scores_ignore_later_outcomes_and_come_from_the_saved_model(spark, sample, tmp_path):
+def test_saved_no_show_model_ignores_later_outcomes(spark, sample, tmp_path):
     data = read_folder(sample)
     db = Database.from_folder(spark, sample)
     no_shows.fit_no_show_model(db, CUTOFF, str(tmp_path / "first"))
@@ -130,7 +130,8 @@ def test_lab_triage_ranks_as_well_as_the_largest_deviation(spark, sample):
 def test_follow_up_suggestions_beat_the_base_rate(spark, sample):
     notes = read_folder(sample)["clinical_notes"]
     used = [note for note in notes if isinstance(value_at(note["document"], "subjective"), str)]
-    flags = [value_at(n["document"], "follow_up_required") for n in used if n["visit_date"] < CUTOFF]
+    past = (note for note in used if note["visit_date"] < CUTOFF)
+    flags = [value_at(note["document"], "follow_up_required") for note in past]
     flags = [flag for flag in flags if isinstance(flag, bool)]
     scored = dicts(queries.suggest_follow_ups(spark, sample))
     assert len(scored) == len(used) - len(flags)

@@ -42,7 +42,7 @@ def assert_batch_answer(result, name, folder):
     if name in restatements():
         return assert_same_rows(result, run_sql(folder, restatements()[name]).to_pylist())
     if name == "stream_billing_upserts":
-        stored = {bill["appointment_id"]: bill["bill_id"] for bill in read_folder(folder)["billing"]}
+        stored = {row["appointment_id"]: row["bill_id"] for row in read_folder(folder)["billing"]}
         ids = {row["appointment_id"]: row["bill_id"] for row in dicts(result)}
         assert len(set(ids.values())) == len(ids) and stored.items() <= ids.items()
         assert all(ids[key] > max(stored.values()) for key in ids.keys() - stored)
@@ -88,7 +88,8 @@ def test_late_rows_and_restarts_change_nothing(spark, crowded, tmp_path, monkeyp
     follow(spark, arrivals.folder)
     arrivals.deliver()
     if name != "stream_document_intake":
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stops = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stops:
             patch.setattr(Snapshot, "_publish", publish_and_stop)
             follow(spark, arrivals.folder)
     arrivals.deliver()

@@ -68,5 +68,5 @@ def test_batch_equals_sequence(check_workflow, folder, name):
 @pytest.mark.parametrize(
     "name", ["register_and_book", "update_patients", "delete_with_restrict", "resolve_transactions"]
 )
-def test_batch_equals_sequence_when_groups_outgrow_a_task(check_workflow, crowded, tiny_tasks, name):
+def test_groups_that_outgrow_a_task_change_nothing(check_workflow, crowded, tiny_tasks, name):
     check_workflow(crowded, name)

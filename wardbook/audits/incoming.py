@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +12,11 @@ from wardbook import rules
 from wardbook.audits.faults import cell_fault, declarations, document_fault, where_present
 from wardbook.functions.documents import BODY, json_members, scalar_text, with_parsed
 from wardbook.functions.text import loose
-from wardbook.operators.joins import stack
+from wardbook.operators.joins import matching, per_key, stack
 from wardbook.schema import BUSINESS_TABLES, Field, Table
 from wardbook.sources.database import Database
 from wardbook.sources.delivery import PAYLOAD, lines_for, offered_text, own_column
+from wardbook.sources.scratch import pin_as_table
 
 
 def audit_incoming_values(delivery: DataFrame) -> DataFrame:
@@ -23,9 +27,9 @@ def audit_incoming_values(delivery: DataFrame) -> DataFrame:
     table, name = F.col("table_name"), F.col("column.name")
     lines = delivery.where(table.isin([t.name for t in BUSINESS_TABLES]))
     lines = with_parsed(with_parsed(lines, "payload", PAYLOAD), "document", BODY)
-    lines = lines.withColumns({"members": json_members(PAYLOAD), "document_fault": document_fault()})
+    per_line = {"members": json_members(PAYLOAD), "document_fault": document_fault()}
     columns = (F.when(table == t.name, declarations(t.supplied)) for t in BUSINESS_TABLES)
-    cells = lines.withColumn("column", F.explode(F.coalesce(*columns)))
+    cells = lines.withColumns(per_line).withColumn("column", F.explode(F.coalesce(*columns)))
 
     fields = [(field.name, own_column(t, field)) for t in BUSINESS_TABLES for field in t.supplied]
     outside = {field: column for field, column in fields if column}
@@ -46,33 +50,39 @@ def audit_incoming_values(delivery: DataFrame) -> DataFrame:
 
 
 def audit_incoming_keys(db: Database, delivery: DataFrame) -> DataFrame:
-    """The key and unique values that a delivery repeats or shares with stored rows."""
+    """The key and unique values that a delivery repeats or shares with stored rows.
+
+    Stored values are first narrowed, by a hash, to those that the delivery may hold.
+    """
 
-    def holding(table: Table, field: Field, text: Column) -> Column:
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            text.alias("text"),
+    def key_values(table: Table, text_of: Callable[[Field], Column]) -> Column:
+        return F.array(
+            *(
+                F.struct(F.lit(field.name).alias("column_name"), text_of(field).alias("text"))
+                for field in table.unique_fields
+            )
         )
 
-    def offered_by_line(table: Table) -> Column:
-        values = (holding(table, f, offered_text(table, f)) for f in table.unique_fields)
-        return F.when(F.col("table_name") == table.name, F.array(*values))
+    def offered_to(table: Table) -> Column:
+        values = key_values(table, partial(offered_text, table))
+        return F.when(F.col("table_name") == table.name, values)
 
     def stored_in(table: Table) -> DataFrame:
-        values = (holding(table, f, F.col(f.name).cast("string")) for f in table.unique_fields)
-        return db[table.name].select(F.inline(F.array(*values)))
+        values = key_values(table, lambda field: F.col(field.name).cast("string"))
+        return db[table.name].select(F.lit(table.name).alias("table_name"), F.inline(values))
 
     value = ["table_name", "column_name", "key"]
-    offered = (
-        lines_for(delivery, BUSINESS_TABLES)
-        .select("line_id", F.inline(F.coalesce(*map(offered_by_line, BUSINESS_TABLES))))
-        .where(F.isnotnull("text"))
-    )
-    stored = stack(map(stored_in, BUSINESS_TABLES)).where(F.isnotnull("text"))
+
+    def keyed(cells: DataFrame) -> DataFrame:
+        cells = cells.where(F.isnotnull("text")).withColumn("key", loose("text"))
+        return cells.withColumn("hash", F.xxhash64(*value))
+
+    cells = F.inline(F.coalesce(*map(offered_to, BUSINESS_TABLES)))
+    offered = lines_for(delivery, BUSINESS_TABLES).select("line_id", "table_name", cells)
+    offered = pin_as_table(keyed(offered))
+    stored = matching(keyed(stack(map(stored_in, BUSINESS_TABLES))), per_key(offered, ["hash"]))
     return (
         stack([offered, stored])
-        .withColumn("key", loose("text"))
         .groupBy(value)
         .agg(
             F.min("text").alias("key_value"),

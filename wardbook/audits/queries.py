@@ -1,4 +1,4 @@
-"""The audits as functions of a session and a plain folder of Parquet tables."""
+"""The audits as functions of a session and a folder, either a plain or a database folder."""
 
 from __future__ import annotations
 
@@ -14,39 +14,39 @@ from wardbook.sources.tables import read_table
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reference that points at no row, over all 14 foreign keys."""
-    return stored.audit_foreign_keys(Database.from_folder(spark, data_dir))
+    return stored.audit_foreign_keys(Database.open(spark, data_dir))
 
 
 def audit_trigger_rules(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The stored rows that the four data-quality rules would have refused."""
-    return stored.audit_trigger_rules(Database.from_folder(spark, data_dir), as_of)
+    return stored.audit_trigger_rules(Database.open(spark, data_dir), as_of)
 
 
 def audit_stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that do not fit their declared or generated column."""
-    return stored.audit_stored_values(Database.from_folder(spark, data_dir))
+    return stored.audit_stored_values(Database.open(spark, data_dir))
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values repeat in each primary key and unique column."""
-    return stored.audit_unique_keys(Database.from_folder(spark, data_dir))
+    return stored.audit_unique_keys(Database.open(spark, data_dir))
 
 
 def audit_document_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents filed under another patient or doctor than their appointment's."""
-    return stored.audit_document_owners(Database.from_folder(spark, data_dir))
+    return stored.audit_document_owners(Database.open(spark, data_dir))
 
 
 def double_booked_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots in which a doctor has more than one appointment."""
-    return stored.double_booked_slots(Database.from_folder(spark, data_dir))
+    return stored.double_booked_slots(Database.open(spark, data_dir))
 
 
 def duplicate_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of patient records that probably belong to one person."""
-    return duplicates.duplicate_patient_groups(Database.from_folder(spark, data_dir))
+    return duplicates.duplicate_patient_groups(Database.open(spark, data_dir))
 
 
 def audit_incoming_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def audit_incoming_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_incoming_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that the delivery repeats or shares with stored rows."""
     delivery = read_table(spark, data_dir, DELIVERY)
-    return incoming.audit_incoming_keys(Database.from_folder(spark, data_dir), delivery)
+    return incoming.audit_incoming_keys(Database.open(spark, data_dir), delivery)

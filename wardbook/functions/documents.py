@@ -64,7 +64,7 @@ def scalar_text(value: Column) -> Column:
 
 
 def json_text(parsed: str, path: str) -> Column:
-    """Like `json_scalar`, but JSON null gives the text `null`, so only an absent path gives null."""
+    """Like `json_scalar`, but JSON null gives the text `null`; only an absent path gives null."""
     return F.coalesce(json_scalar(parsed, path), F.when(json_has(parsed, path), "null"))
 
 

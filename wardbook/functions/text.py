@@ -3,39 +3,47 @@
 The database treats texts as equal when they differ only in case, accents or trailing spaces.
 `loose` folds a text to a plain string key instead of attaching a collation: keys keep hash
 aggregation and hash joins, and can be written to Parquet or held in streaming state.
+Hangul syllables are left composed, so they differ from the same syllable spelled in separate jamo.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from functools import cache
+from itertools import chain, filterfalse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LAST_DECOMPOSABLE_CODE_POINT = 0x2FA1D
+# The code points beyond ASCII among which Unicode has decompositions or combining marks.
+_CODE_POINTS = (range(0x80, 0x20000), range(0x2F800, 0x2FA20), range(0xE0100, 0xE01F0))
 
 
-def _without_marks(text: str) -> str:
-    parts = unicodedata.normalize("NFD", text)
-    return "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character).startswith("M")
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Every lower-case character that decomposes into one base character, and that base."""
-    characters = map(chr, range(0x80, _LAST_DECOMPOSABLE_CODE_POINT + 1))
-    bases = {c: _without_marks(c) for c in characters if unicodedata.decomposition(c)}
-    bases = {c: base for c, base in bases.items() if len(base) == 1 and base != c == c.lower()}
-    return "".join(bases), "".join(bases.values())
+def _unaccenting() -> tuple[str, str, str]:
+    """The lower-case characters that decompose into one base, those bases, and all marks."""
+    bases, marks = {}, []
+    for character in map(chr, chain(*_CODE_POINTS)):
+        if _is_mark(character):
+            marks.append(character)
+        elif unicodedata.decomposition(character) and character == character.lower():
+            base = "".join(filterfalse(_is_mark, unicodedata.normalize("NFD", character)))
+            if len(base) == 1 and base != character:
+                bases[character] = base
+    return "".join(bases), "".join(bases.values()), "".join(marks)
 
 
 def folded(text: Column | str) -> Column:
     """`text` in lower case and without accents."""
+    accented, bases, marks = _unaccenting()
     lowered = F.lower(text)
     is_ascii = F.length(text) == F.octet_length(text)
-    unaccented = F.regexp_replace(F.translate(lowered, *_base_letters()), r"\p{M}", "")
-    return F.when(is_ascii, lowered).otherwise(unaccented)
+    # `translate` drops the characters for which it has no replacement.
+    return F.when(is_ascii, lowered).otherwise(F.translate(lowered, accented + marks, bases))
 
 
 def loose(text: Column | str) -> Column:
@@ -45,9 +53,8 @@ def loose(text: Column | str) -> Column:
 
 def loose_literal(text: str) -> str:
     """`loose` for a constant."""
-    unaccented = text.lower().translate(str.maketrans(*_base_letters()))
-    kept = (c for c in unaccented if not unicodedata.category(c).startswith("M"))
-    return "".join(kept).rstrip(" ")
+    table = {} if text.isascii() else str.maketrans(*_unaccenting())
+    return text.lower().translate(table).rstrip(" ")
 
 
 def loosely_equals(text: Column | str, constant: str) -> Column:

@@ -1,4 +1,4 @@
-"""The models as functions of a session and a plain folder of Parquet tables.
+"""The models as functions of a session and a folder, either a plain or a database folder.
 
 Each learns from the rows before a cutoff and reports on the later ones beside their real outcome,
 so that its quality can be read off the result.
@@ -30,7 +30,7 @@ def predict_no_shows(
     spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """How likely each appointment from the cutoff on is to be missed."""
-    db = Database.from_folder(spark, data_dir)
+    db = Database.open(spark, data_dir)
     model = no_shows.fit_no_show_model(db, cutoff, scratch_folder(spark, "model"))
     return no_shows.predict_no_shows(db, model, cutoff)
 
@@ -39,7 +39,7 @@ def estimate_visit_amounts(
     spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The expected amount of unbilled visits and of those from the cutoff on."""
-    db = Database.from_folder(spark, data_dir)
+    db = Database.open(spark, data_dir)
     model = visit_amounts.fit_amount_model(db, cutoff, scratch_folder(spark, "model"))
     return visit_amounts.estimate_visit_amounts(db, model, cutoff)
 
@@ -48,7 +48,7 @@ def triage_pending_labs(
     spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """How likely each pending or recent lab result is to be abnormal."""
-    db = Database.from_folder(spark, data_dir)
+    db = Database.open(spark, data_dir)
     model = lab_triage.fit_triage_model(db, cutoff, scratch_folder(spark, "model"))
     return lab_triage.triage_labs(db, model, cutoff)
 
@@ -57,23 +57,23 @@ def suggest_follow_ups(
     spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """How likely each unlabelled or recent note is to need a follow-up."""
-    db = Database.from_folder(spark, data_dir)
+    db = Database.open(spark, data_dir)
     model = follow_ups.fit_follow_up_model(db, cutoff, scratch_folder(spark, "model"))
     return follow_ups.suggest_follow_ups(db, model, cutoff)
 
 
 def segment_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients in five groups by how much care they use."""
-    return segments.segment_patients(Database.from_folder(spark, data_dir))
+    return segments.segment_patients(Database.open(spark, data_dir))
 
 
 def forecast_department_demand(
     spark: SparkSession, data_dir: str, first_monday: dt.date = FIRST_FORECAST_MONDAY
 ) -> DataFrame:
     """Each department's appointments forecast for eight weeks, beside what happened."""
-    return demand.forecast_department_demand(Database.from_folder(spark, data_dir), first_monday)
+    return demand.forecast_department_demand(Database.open(spark, data_dir), first_monday)
 
 
 def note_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring complaints in clinical notes, and their share month by month."""
-    return complaints.note_topics(Database.from_folder(spark, data_dir))
+    return complaints.note_topics(Database.open(spark, data_dir))

@@ -51,7 +51,7 @@ def fit_scorecard(cases: DataFrame, prior_spread: float) -> DataFrame:
     common = (
         merged.select(F.explode(F.array_append(TRAITS, _BASE)).alias("trait"), "label", "cases")
         .groupBy("trait")
-        .agg(F.sum("cases").alias("cases"), F.sum(F.col("cases") * F.col("label")).alias("positive"))
+        .agg(F.sum("cases").alias("cases"), F.expr("sum(cases * label)").alias("positive"))
         .where(F.col("cases") >= _MIN_CASES)
         .orderBy(F.desc("cases"), "trait")
         .take(_MAX_TRAITS)
@@ -61,11 +61,15 @@ def fit_scorecard(cases: DataFrame, prior_spread: float) -> DataFrame:
     weights = {_BASE: math.log((positive + 1) / (total - positive + 1))}
     if vocabulary and 0 < positive < total:
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, TRAITS, "features")
-        # MLlib multiplies the penalty by the total variance of the labels.
+        # MLlib starts a heavy row at its own label, from where Newton's method can overshoot.
+        # Weighted by their share, all rows start near one half.
+        share = (F.col("cases") / total).alias("share")
+        rows = pin(vectors.transform(merged).select("features", "label", share))
+        # MLlib multiplies the penalty by the variance of the labels.
         penalty = total / (prior_spread**2 * positive * (total - positive))
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="cases", regParam=penalty, tol=0.01
-        ).fit(pin(vectors.transform(merged).drop(TRAITS)))
+            family="binomial", weightCol="share", regParam=penalty, tol=0.01
+        ).fit(rows)
         weights = {_BASE: regression.intercept, **dict(zip(vocabulary, regression.coefficients))}
     table = pa.table({"trait": list(weights), "weight": [float(w) for w in weights.values()]})
     # As decimals, the weights shed floating-point noise and add up the same in any order.

@@ -47,7 +47,7 @@ def segment_patients(db: Database, segments: int = 5, seed: int = 0) -> DataFram
     point = _standardised(patterns)
     k_means = KMeans(k=segments, seed=seed, weightCol="patients", maxIter=100, tol=1e-3)
     fitted = k_means.fit(patterns.withColumn("features", array_to_vector(F.array(*point))))
-    centres = sorted((centre.round(_PLACES).tolist() for centre in fitted.clusterCenters()), key=sum)
+    centres = sorted((c.round(_PLACES).tolist() for c in fitted.clusterCenters()), key=sum)
     distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return usage.withColumn("segment", nearest.cast("int"))

@@ -90,6 +90,7 @@ def with_running(
     """Add a column per measure, taken over the rows that come before each row in its group.
 
     `keys` must not be null. `hot` comes from `hot_groups`, on all of `keys` or on some of them.
+    Rows that tie on `order` come in any sequence, and a slice may end between them.
     """
 
     def windowed(part: DataFrame, window: WindowSpec, carry: Callable[[str], Column]) -> DataFrame:
@@ -106,7 +107,7 @@ def with_running(
         return result
     sliced = pin(
         matching(rows, hot.keys)
-        .repartitionByRange(hot.slices, *keys, *order)
+        .repartitionByRange(hot.slices, *keys, *order, F.xxhash64(*rows.columns))
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )

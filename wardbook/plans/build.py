@@ -30,7 +30,9 @@ STANDARD_REPORTS = (
 _BUILD = "build"
 
 
-def build_and_report(spark: SparkSession, source: str, target: str) -> Snapshot:
+def build_and_report(
+    spark: SparkSession, source: str, target: str, file_format: str = "parquet"
+) -> Snapshot:
     """Build `<target>/database` from the plain folder `source`, then `<target>/reports` from it.
 
     Loading, generating columns and clustering share one pass over each table. A run that stopped
@@ -39,10 +41,17 @@ def build_and_report(spark: SparkSession, source: str, target: str) -> Snapshot:
     database = Snapshot.latest(spark, f"{target}/database")
     reports = Snapshot.latest(spark, f"{target}/reports")
     build = {"source": source, "version": database.version}
-    if database.marks.get(_BUILD) != build or reports.marks.get(_BUILD) == build:
+    stopped_halfway = database.marks.get(_BUILD) == build != reports.marks.get(_BUILD)
+    if not stopped_halfway:
         build = {"source": source, "version": database.version + 1}
         database = reload_database(
-            spark, source, database.root, generated=True, layout=ACCESS_PATHS, marks={_BUILD: build}
+            spark,
+            source,
+            database.root,
+            file_format=file_format,
+            generated=True,
+            layout=ACCESS_PATHS,
+            marks={_BUILD: build},
         )
     db = Database.from_snapshot(database)
     publish_views(db)

@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardbook.schema import CALLS, CHANGE_LOG, COLLECTIONS, DELIVERY
-from wardbook.sources.database import Changes, Database
+from wardbook.sources.database import Changes
 from wardbook.sources.snapshots import Snapshot
 from wardbook.writes import bookings, deletes, inserts, rekeying, transactions, updates, visits
-from wardbook.writes.commit import apply_feed, commit, read_journal
+from wardbook.writes.commit import apply_feed, change, read_journal
 
 
 def insert_lines(delivery: DataFrame, database: str, table: str, as_of: dt.date) -> Changes:
@@ -114,7 +114,4 @@ def apply_transactions(log: DataFrame, database: str) -> Changes:
 
     This keeps no journal: a transaction that is still open has to be read again with its commit.
     """
-    snapshot = Snapshot.latest(log.sparkSession, database)
-    changes = transactions.apply_transactions(Database.from_snapshot(snapshot), log)
-    commit(snapshot, changes)
-    return changes
+    return change(log.sparkSession, database, partial(transactions.apply_transactions, log=log))

@@ -48,7 +48,7 @@ def reload_database(
 
     Whatever the target held gives way, in one step. No rule is checked, but a missing or mistyped
     column fails the load before anything is written, and JSON that does not parse becomes null.
-    With `generated` and `layout`, the same pass stores the generated columns and clusters the files.
+    With `generated` and `layout`, the same pass adds the generated columns and clusters the files.
     """
     layout = layout or {}
 
@@ -63,8 +63,8 @@ def reload_database(
         return Replace(clustered(rows, keys, table.key) if keys else rows)
 
     writes = dict(zip(TABLES, concurrently(spark, loaded, TABLES.values())))
-    blank = Snapshot(spark, target, Snapshot.latest(spark, target).version)
-    return blank.commit(writes, {LAYOUT: layout, **(marks or {})})
+    marks = {LAYOUT: layout, **(marks or {})}
+    return Snapshot.latest(spark, target).emptied().commit(writes, marks)
 
 
 def _with_valid_json(rows: DataFrame, table: Table, generated: bool) -> DataFrame:
@@ -86,7 +86,7 @@ def link_database(
     found = concurrently(spark, lambda t: (t.name, checked_schema(spark, source, t)), inspect)
     schemas = {name: table.schema for name, table in TABLES.items()} | dict(found)
     links = {name: Link(table_path(source, name), schema) for name, schema in schemas.items()}
-    return Snapshot(spark, target, Snapshot.latest(spark, target).version).commit(links)
+    return Snapshot.latest(spark, target).emptied().commit(links)
 
 
 def trial_database(spark: SparkSession, source: str, inspect: Iterable[Table] = ()) -> str:

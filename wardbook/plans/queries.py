@@ -1,10 +1,12 @@
-"""The loading and publishing plans as functions of a session and a plain folder of tables.
+"""The loading, upkeep and publishing plans as functions of a session and a plain folder.
 
 Each runs its plan into new scratch space and reports on what it reads back from there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from wardbook.functions.documents import as_json
 from wardbook.functions.generated import GENERATED
 from wardbook.operators.joins import stack
 from wardbook.operators.layout import layout_summary
-from wardbook.plans import build, export, loading, views
-from wardbook.schema import CALLS, COLLECTIONS, TABLES
-from wardbook.sources.database import Database
+from wardbook.plans import build, export, loading, upkeep, views
+from wardbook.schema import BUSINESS_TABLES, CALLS, COLLECTIONS, DEFAULT_AS_OF, TABLES
+from wardbook.sources.database import REJECT_REASON, Database, outcome
 from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.tables import read_table
 
@@ -60,6 +62,47 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(views.control_totals(spark.table(name), "view_name", name) for name in views.VIEWS)
 
 
+def revalidate_database(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Copy the stored rows through all rules for new rows; count them by table and outcome."""
+    db = Database.from_folder(spark, data_dir)
+    clean = upkeep.revalidate(db, scratch_folder(spark, "database"), as_of)
+    names = [table.name for table in BUSINESS_TABLES]
+    rows = stack(
+        clean.read(part).withColumn("table_name", F.lit(name)).drop(*TABLES[name].columns)
+        for name in names
+        for part in (name, upkeep.refused_name(name))
+    )
+    return rows.groupBy("table_name", outcome("kept")).agg(F.count("*").alias("records"))
+
+
+def close_stale_appointments(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Mark long-past visits that are still Scheduled as missed; give them as read back."""
+    database = loading.trial_database(spark, data_dir)
+    stale = upkeep.close_stale_appointments(spark, database, as_of).outcomes
+    verdicts = stale.select("appointment_id", REJECT_REASON)
+    return Database.open(spark, database)["appointments"].join(verdicts, "appointment_id")
+
+
+def standardise_lab_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct respelled statuses inside lab documents; give those labs as read back."""
+    database = loading.trial_database(spark, data_dir)
+    respelled = upkeep.standardise_lab_statuses(spark, database, DEFAULT_AS_OF).outcomes
+    labs = Database.open(spark, database)["lab_results"].select("lab_id", "lab_status", "document")
+    return labs.join(respelled.select("lab_id", REJECT_REASON), "lab_id")
+
+
+def expire_cancelled_appointments(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Erase cancelled appointments over a year old; give every removed row and its cause."""
+    database = loading.trial_database(spark, data_dir)
+    return upkeep.expire_cancelled_appointments(spark, database, as_of).details
+
+
 def export_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every profile call with a JSON record; give the records and their key figures."""
     db, calls = Database.from_folder(spark, data_dir), read_table(spark, data_dir, CALLS)

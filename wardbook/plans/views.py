@@ -30,7 +30,7 @@ def publish_views(db: Database) -> None:
 
 
 def control_totals(rows: DataFrame, label: str, name: str) -> DataFrame:
-    """One row: `name` under `label`, the `records`, and `total_eur` if `rows` has a money column."""
+    """One row: `name` under `label`, the `records`, and `total_eur` of any money column."""
     amounts = [column for column in rows.columns if column in _MONEY_COLUMNS]
     total = money(F.sum(amounts[0]), 28) if amounts else F.lit(None).cast("decimal(28,2)")
     return rows.agg(

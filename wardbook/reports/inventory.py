@@ -56,7 +56,7 @@ def document_store_summary(db: Database) -> DataFrame:
 def rows_by_id(
     db: Database, table: str, ids: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The stored rows whose key is in `ids`, a table of any size with a column named like the key."""
+    """The stored rows whose key is in `ids`, a table of any size that has the key's column."""
     key = TABLES[table].fields[0]
     compared = comparison_key(key, F.col(key.name))
     wanted = per_key(ids.select(compared.alias("_id")), ["_id"])
@@ -110,7 +110,9 @@ def document_path_profile(db: Database) -> DataFrame:
         db[table.name].select(F.lit(table.name).alias("collection_name"), "document")
         for table in COLLECTIONS
     )
-    schema = "collection_name string, path string, json_type string, occurrences long, documents long"
+    schema = (
+        "collection_name string, path string, json_type string, occurrences long, documents long"
+    )
     return (
         texts.mapInArrow(tally, schema)
         .groupBy("collection_name", "path", "json_type")

@@ -107,7 +107,7 @@ def labs_with_latest_vitals(db: Database) -> DataFrame:
 
 
 def approx_lab_ranges(db: Database) -> DataFrame:
-    """The median and the central 95% of each analyte, from the labs that were reviewed as normal."""
+    """The median and the central 95% of each analyte, from the labs reviewed as normal."""
     quantiles = {"range_low": 0.025, "range_median": 0.5, "range_high": 0.975}
     sketch = F.percentile_approx("value", list(quantiles.values()), _QUANTILE_ACCURACY)
     normal = db.documents(LABS.name).where(F.col("lab_status") == LAB_NORMAL)

@@ -90,7 +90,7 @@ def heart_rate_stats(db: Database) -> DataFrame:
 
 
 def follow_up_adherence(db: Database, as_of: dt.date) -> DataFrame:
-    """For each requested follow-up: when it fell due, when the patient was next seen, and a verdict.
+    """For each requested follow-up: when it fell due, when the patient came next, and a verdict.
 
     Any completed visit after the note's day and before `as_of` counts, with any doctor.
     """
@@ -100,7 +100,7 @@ def follow_up_adherence(db: Database, as_of: dt.date) -> DataFrame:
     visits = (
         rules.completed(db["appointments"])
         .where(F.col("appointment_date") < as_of)
-        .select("patient_id", F.col("appointment_date").alias("next_visit_date"))
+        .select("patient_id", "appointment_id", F.col("appointment_date").alias("next_visit_date"))
     )
     followed = asof_join(
         flagged.select("note_id", "patient_id", "visit_date", due_date),
@@ -119,4 +119,4 @@ def follow_up_adherence(db: Database, as_of: dt.date) -> DataFrame:
         .when(due < as_of, "overdue")
         .otherwise("open")
     )
-    return followed.withColumn("state", state)
+    return followed.withColumn("state", state).drop("appointment_id")

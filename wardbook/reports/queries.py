@@ -1,4 +1,4 @@
-"""The reports as functions of a session and a plain folder of Parquet tables."""
+"""The reports as functions of a session and a folder, either a plain or a database folder."""
 
 from __future__ import annotations
 
@@ -14,212 +14,212 @@ from wardbook.sources.tables import read_table
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every appointment with its patient, doctor, department and bill."""
-    return visits.patient_timeline(Database.from_folder(spark, data_dir))
+    return visits.patient_timeline(Database.open(spark, data_dir))
 
 
 def latest_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 latest entries of the timeline."""
-    return visits.latest_appointments(Database.from_folder(spark, data_dir))
+    return visits.latest_appointments(Database.open(spark, data_dir))
 
 
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's appointments, numbered from the newest."""
-    return visits.patient_history(Database.from_folder(spark, data_dir))
+    return visits.patient_history(Database.open(spark, data_dir))
 
 
 def doctor_upcoming_appointments(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """All doctors' appointments from today on."""
-    return visits.doctor_upcoming_appointments(Database.from_folder(spark, data_dir), as_of)
+    return visits.doctor_upcoming_appointments(Database.open(spark, data_dir), as_of)
 
 
 def monthly_appointment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments and their outcomes in the earliest 24 months."""
-    return visits.monthly_appointment_trend(Database.from_folder(spark, data_dir))
+    return visits.monthly_appointment_trend(Database.open(spark, data_dir))
 
 
 def return_visit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, how often a visit is followed by another within 30 days."""
-    return visits.return_visit_rates(Database.from_folder(spark, data_dir))
+    return visits.return_visit_rates(Database.open(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per department and month, year and overall."""
-    return visits.approx_distinct_patients(Database.from_folder(spark, data_dir))
+    return visits.approx_distinct_patients(Database.open(spark, data_dir))
 
 
 def department_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors, visits, no-shows and revenue of every department."""
-    return workload.department_performance(Database.from_folder(spark, data_dir))
+    return workload.department_performance(Database.open(spark, data_dir))
 
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 departments with the highest revenue."""
-    return workload.top_departments(Database.from_folder(spark, data_dir))
+    return workload.top_departments(Database.open(spark, data_dir))
 
 
 def doctor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest doctors, with completion rate and revenue."""
-    return workload.doctor_workload(Database.from_folder(spark, data_dir))
+    return workload.doctor_workload(Database.open(spark, data_dir))
 
 
 def visit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per doctor, the completed visits that lack a bill or a note."""
-    return workload.visit_completeness(Database.from_folder(spark, data_dir))
+    return workload.visit_completeness(Database.open(spark, data_dir))
 
 
 def top_patients_by_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 patients with the highest billed total."""
-    return billing.top_patients_by_billing(Database.from_folder(spark, data_dir))
+    return billing.top_patients_by_billing(Database.open(spark, data_dir))
 
 
 def receivables_aging(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Unsettled bills by insurer, payment status and age."""
-    return billing.receivables_aging(Database.from_folder(spark, data_dir), as_of)
+    return billing.receivables_aging(Database.open(spark, data_dir), as_of)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed and paid amounts by department and month, with subtotals and a grand total."""
-    return billing.revenue_rollup(Database.from_folder(spark, data_dir))
+    return billing.revenue_rollup(Database.open(spark, data_dir))
 
 
 def approx_bill_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high bill amounts per specialization and payment method."""
-    return billing.approx_bill_percentiles(Database.from_folder(spark, data_dir))
+    return billing.approx_bill_percentiles(Database.open(spark, data_dir))
 
 
 def sample_bills_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 25 bills from every month and payment method."""
-    return billing.sample_bills_for_audit(Database.from_folder(spark, data_dir))
+    return billing.sample_bills_for_audit(Database.open(spark, data_dir))
 
 
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient summarised across appointments, bills and documents."""
-    return patients.patient_profile(Database.from_folder(spark, data_dir))
+    return patients.patient_profile(Database.open(spark, data_dir))
 
 
 def patient_recent_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three newest clinical notes of every patient."""
-    return patients.patient_recent_notes(Database.from_folder(spark, data_dir))
+    return patients.patient_recent_notes(Database.open(spark, data_dir))
 
 
 def patient_recent_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three newest lab results of every patient."""
-    return patients.patient_recent_labs(Database.from_folder(spark, data_dir))
+    return patients.patient_recent_labs(Database.open(spark, data_dir))
 
 
 def notes_requiring_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole notes whose follow-up flag is set."""
-    return notes.notes_requiring_follow_up(Database.from_folder(spark, data_dir))
+    return notes.notes_requiring_follow_up(Database.open(spark, data_dir))
 
 
 def follow_up_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that call for a follow-up, with patient, doctor and vitals."""
-    return notes.follow_up_queue(Database.from_folder(spark, data_dir))
+    return notes.follow_up_queue(Database.open(spark, data_dir))
 
 
 def latest_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 newest entries of the follow-up queue."""
-    return notes.latest_follow_ups(Database.from_folder(spark, data_dir))
+    return notes.latest_follow_ups(Database.open(spark, data_dir))
 
 
 def follow_up_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty entries of the follow-up queue, for a quick look."""
-    return notes.follow_up_preview(Database.from_folder(spark, data_dir))
+    return notes.follow_up_preview(Database.open(spark, data_dir))
 
 
 def note_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaint, comment and follow-up plan of every note."""
-    return notes.note_details(Database.from_folder(spark, data_dir))
+    return notes.note_details(Database.open(spark, data_dir))
 
 
 def heart_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean and extremes of the heart rates inside the notes."""
-    return notes.heart_rate_stats(Database.from_folder(spark, data_dir))
+    return notes.heart_rate_stats(Database.open(spark, data_dir))
 
 
 def follow_up_adherence(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Whether the patient came back in time for each requested follow-up."""
-    return notes.follow_up_adherence(Database.from_folder(spark, data_dir), as_of)
+    return notes.follow_up_adherence(Database.open(spark, data_dir), as_of)
 
 
 def lab_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result with its patient, status and findings."""
-    return labs.lab_risk_summary(Database.from_folder(spark, data_dir))
+    return labs.lab_risk_summary(Database.open(spark, data_dir))
 
 
 def abnormal_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labs whose status mentions an abnormal result."""
-    return labs.abnormal_labs(Database.from_folder(spark, data_dir))
+    return labs.abnormal_labs(Database.open(spark, data_dir))
 
 
 def labs_needing_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 newest labs that are abnormal or wait for review."""
-    return labs.labs_needing_review(Database.from_folder(spark, data_dir))
+    return labs.labs_needing_review(Database.open(spark, data_dir))
 
 
 def labs_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole labs that were reviewed as abnormal, in any spelling of that status."""
-    return labs.labs_by_status(Database.from_folder(spark, data_dir))
+    return labs.labs_by_status(Database.open(spark, data_dir))
 
 
 def lab_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab results counted by test type and status."""
-    return labs.lab_status_counts(Database.from_folder(spark, data_dir))
+    return labs.lab_status_counts(Database.open(spark, data_dir))
 
 
 def lab_measurement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric reading beside the patient's previous one."""
-    return labs.lab_measurement_trends(Database.from_folder(spark, data_dir))
+    return labs.lab_measurement_trends(Database.open(spark, data_dir))
 
 
 def labs_with_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab with the patient's last recorded vitals as of the test day."""
-    return labs.labs_with_latest_vitals(Database.from_folder(spark, data_dir))
+    return labs.labs_with_latest_vitals(Database.open(spark, data_dir))
 
 
 def approx_lab_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of every reading, from the results reviewed as normal."""
-    return labs.approx_lab_ranges(Database.from_folder(spark, data_dir))
+    return labs.approx_lab_ranges(Database.open(spark, data_dir))
 
 
 def multi_medication_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All medication treatments that list three or more drugs."""
-    return treatments.multi_medication_treatments(Database.from_folder(spark, data_dir))
+    return treatments.multi_medication_treatments(Database.open(spark, data_dir))
 
 
 def active_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's current drugs, and how many doctors prescribe each."""
-    return treatments.active_medications(Database.from_folder(spark, data_dir))
+    return treatments.active_medications(Database.open(spark, data_dir))
 
 
 def frequent_medication_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of drugs that are often prescribed together."""
-    return treatments.frequent_medication_sets(Database.from_folder(spark, data_dir))
+    return treatments.frequent_medication_sets(Database.open(spark, data_dir))
 
 
 def volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each business table holds at least 100 rows."""
-    return inventory.volume_check(Database.from_folder(spark, data_dir))
+    return inventory.volume_check(Database.open(spark, data_dir))
 
 
 def document_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's collections with the number of documents in each."""
-    return inventory.document_store_summary(Database.from_folder(spark, data_dir))
+    return inventory.document_store_summary(Database.open(spark, data_dir))
 
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and value types that the collections really hold."""
-    return inventory.document_path_profile(Database.from_folder(spark, data_dir))
+    return inventory.document_path_profile(Database.open(spark, data_dir))
 
 
 def rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored appointments that the change log mentions."""
     ids = read_table(spark, data_dir, CHANGE_LOG).select("appointment_id")
     columns = ["appointment_id", "patient_id", "appointment_date", "appointment_time", "reason"]
-    return inventory.rows_by_id(Database.from_folder(spark, data_dir), "appointments", ids, columns)
+    return inventory.rows_by_id(Database.open(spark, data_dir), "appointments", ids, columns)

@@ -1,4 +1,4 @@
--- The 20 busiest doctors. Integer division rounds the rate half up.
+-- The 20 busiest doctors. The rate is rounded half up by integer division.
 with workload as (
     select doctor_id, first_name || ' ' || last_name as doctor_name, department_name,
            coalesce(booked, 0) as total_appointments,

@@ -1,6 +1,7 @@
--- Recorded heart rates. Integer division rounds the mean half up.
+-- Recorded heart rates. The mean is rounded half up by integer division.
 with rates as (
-    select try_cast(regexp_extract(body ->> '$.vitals.heart_rate_bpm', '^[0-9]{1,9}$') as int) as bpm
+    select try_cast(regexp_extract(body ->> '$.vitals.heart_rate_bpm', '^[0-9]{1,9}$') as int)
+               as bpm
     from (select *, try_cast(document as json) as body from clinical_notes)
     where json_exists(body, '$.vitals.heart_rate_bpm')
 )

@@ -4,7 +4,8 @@ with timeline as (
            status as appointment_status, reason, doctor_name, department_name,
            amount_eur, payment_status
     from appointments as visit
-    left join (select appointment_id, amount_eur, payment_status from billing) using (appointment_id)
+    left join (select appointment_id, amount_eur, payment_status from billing)
+         using (appointment_id)
     join (select patient_id, first_name || ' ' || last_name as patient_name from patients)
          using (patient_id)
     join (select doctor_id, department_id, first_name || ' ' || last_name as doctor_name

@@ -1,7 +1,8 @@
 -- Unsettled bills by insurer, status and age on the default as-of day.
 with insured as (
     select patient_id, min(insurance_provider) over (partition by insurer_key) as insurer
-    from (select *, rtrim(lower(strip_accents(insurance_provider)), ' ') as insurer_key from patients)
+    from (select *, rtrim(lower(strip_accents(insurance_provider)), ' ') as insurer_key
+          from patients)
     where insurer_key <> ''
 )
 select coalesce(insurer, '') as insurer, payment_status,

@@ -1,4 +1,4 @@
--- Completed visits that another follows within 30 days. Integer division rounds half up.
+-- Completed visits that another follows within 30 days. Ratios are rounded half up.
 with visits as (select * from appointments where status = 'Completed'),
 waits as (
     select visit.doctor_id, later.appointment_date - visit.appointment_date as days

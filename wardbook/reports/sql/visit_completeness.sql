@@ -2,7 +2,8 @@
 with visits as (
     select doctor_id, appointment_id, amount_eur, bill_id,
            (select count(*) from clinical_notes where appointment_id = visit.appointment_id) as n,
-           (select count(*) from treatment_records where appointment_id = visit.appointment_id) as t,
+           (select count(*) from treatment_records
+            where appointment_id = visit.appointment_id) as t,
            (select count(*) from lab_results where appointment_id = visit.appointment_id) as l
     from appointments as visit
     left join billing using (appointment_id)

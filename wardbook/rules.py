@@ -75,6 +75,6 @@ def born_in_future(date_of_birth: Column, today: Column | dt.date) -> Column:
 
 def breaks_generated_column(collection: Table, parsed: str) -> Column:
     """Whether a document holds a value that its collection's generated columns cannot store."""
-    if collection is NOTES:
+    if collection == NOTES:
         return json_has(parsed, HEART_RATE) & json_digits(parsed, HEART_RATE).isNull()
     return F.length(json_text(parsed, "status")) > STATUS_WIDTH

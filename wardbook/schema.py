@@ -110,6 +110,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[str]:
+        return [field.parent for field in self.foreign_keys]
+
 
 _PATIENT = Field("patient_id", Kind.ID, parent="patients")
 _DOCTOR = Field("doctor_id", Kind.ID, parent="doctors")
@@ -211,7 +215,7 @@ TABLES = {table.name: table for table in (*BUSINESS_TABLES, CATALOG)}
 
 def children(parent: Table) -> list[Table]:
     """The tables that refer to `parent`, always through a column named like its key."""
-    return [t for t in BUSINESS_TABLES if any(f.parent == parent.name for f in t.foreign_keys)]
+    return [table for table in BUSINESS_TABLES if parent.name in table.parents]
 
 
 @dataclass(frozen=True)

@@ -84,8 +84,9 @@ class Database:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Database:
-        """The current tables of a database folder."""
-        return cls.from_snapshot(Snapshot.latest(spark, folder))
+        """The current tables of a database folder, or else those of a plain Parquet folder."""
+        snapshot = Snapshot.latest(spark, folder)
+        return cls.from_snapshot(snapshot) if snapshot.version else cls.from_folder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it is stored; a collection may or may not have its generated columns."""

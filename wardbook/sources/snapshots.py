@@ -118,6 +118,10 @@ class Snapshot:
             version += 1
         return self if version == self.version else self._load(_file_name(version))
 
+    def emptied(self) -> Snapshot:
+        """This snapshot without tables or marks, so that its next commit replaces everything."""
+        return replace(self, tables={}, marks={})
+
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
@@ -125,13 +129,17 @@ class Snapshot:
         """Whether a table is as one write left it, with nothing appended or amended since."""
         return len(self.tables[name].parts) <= 1 and not self.tables[name].amendments
 
+    def folders(self, name: str) -> list[str]:
+        """Where a table's files lie, for other tools. Amendments show only after a compaction."""
+        return self._located(self.tables[name].parts)
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         if name not in self:
             raise KeyError(f"{self.root} holds no table {name}")
         entry = self.tables[name]
         schema = T.StructType.fromJson(entry.schema)
-        rows = read_files(self.spark, self._located(entry.parts), schema, entry.file_format)
+        rows = read_files(self.spark, self.folders(name), schema, entry.file_format)
         if not entry.amendments:
             return rows
         tagged = T.StructType([*schema]).add(_VERSION, "long").add(_REMOVED, "boolean")

@@ -18,6 +18,16 @@ FORMATS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
 
 
@@ -59,9 +69,9 @@ def checked_schema(
     """The schema that the files of `table` carry, after checking it against the declared one.
 
     Spark reads a declared column that the files lack as nulls, so a load has to ask first.
-    JSON carries no schema; there a mistyped value fails the read itself.
+    JSON and CSV carry no types; there a mistyped value or a wrong header fails the read itself.
     """
-    if file_format == "json":
+    if file_format in ("json", "csv"):
         return table.schema
     found = spark.read.load(table_path(folder, table.name, file_format), file_format).schema
     types = {field.name: field.dataType for field in found}

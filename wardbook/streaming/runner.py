@@ -45,7 +45,7 @@ def start(
     for setting, value in _STATE_DEFAULTS.items():
         spark.conf.set(setting, spark.conf.get(setting, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{target}/_streams/{job}").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{target}/_streams/{job}")
 
 
 def maintain(

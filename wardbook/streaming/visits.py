@@ -53,7 +53,7 @@ def merge_completions(calls: DataFrame, database: str, every: str | None = None)
         newer = accepted(outcomes).join(snapshot.read(BILL_CALLS), "appointment_id", "left")
         bills = written_bills(db, newer.where("last_call_id is null or call_id > last_call_id"))
         billed = matching(db[APPOINTMENTS.name], bills.select("appointment_id"))
-        completed = billed.where(F.col("status") != COMPLETED).withColumn("status", F.lit(COMPLETED))
+        completed = billed.withColumn("status", F.lit(COMPLETED))
         sources = bills.select("appointment_id", F.col(LAST_REQUEST).alias("last_call_id"))
         return {
             BILLING.name: Amend(bills.select(BILLING.columns), [BILLING.key]),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import without
@@ -74,6 +74,14 @@ def commit(
     return snapshot.commit({**writes, **(also or {})}, verify=verify)
 
 
+def change(spark: SparkSession, database: str, writer: Callable[[Database], Changes]) -> Changes:
+    """Run `writer` on the current tables of the folder `database` and commit what it returns."""
+    snapshot = Snapshot.latest(spark, database)
+    changes = writer(Database.from_snapshot(snapshot))
+    commit(snapshot, changes)
+    return changes
+
+
 def apply_feed(database: str, feed: Feed, rows: DataFrame, writer: Writer) -> Changes:
     """Run `writer` on the requests that the folder `database` has not seen, and commit the result.
 

@@ -90,7 +90,7 @@ def _cascade(db: Database, outcomes: DataFrame, named: Mapping[str, DataFrame])
         removed[table.name] = gone
 
     def verify(written: Database) -> None:
-        left = (matching(written[n], keys).select(row_label(TABLES[n])) for n, keys in named.items())
+        left = (matching(written[n], ids).select(row_label(TABLES[n])) for n, ids in named.items())
         if survivors := stack(left).count():
             raise RuntimeError(f"{survivors} rows that were to be erased are still stored")
 
@@ -139,7 +139,7 @@ def _pointers(db: Database, parent: Table) -> DataFrame:
 
 
 def _with_referrers(db: Database, deletes: DataFrame, parent: Table) -> DataFrame:
-    """The statements on `parent` with the stored `referring_rows`; null if the row is not stored."""
+    """The statements on `parent` with its stored `referring_rows`; null if it is not stored."""
     counts = _pointers(db, parent).groupBy(parent.key).count()
     parents = db[parent.name].select(parent.key, F.lit(0).alias("count"), F.lit(0).alias("_zero"))
     referring = (F.sum("count") + F.max("_zero")).alias("referring_rows")

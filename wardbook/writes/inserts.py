@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,35 +46,48 @@ def insert_lines(db: Database, delivery: DataFrame, table: str, as_of: dt.date)
 def append_rows(db: Database, table: str, rows: DataFrame, order: str, as_of: dt.date) -> Changes:
     """Insert `rows` in the sequence of their unique column `order`.
 
-    Columns may be typed or text. One that is left out takes its default, or else null.
+    Columns may be typed or text. One that is left out takes its default, or else null. Bills are
+    numbered unless they bring their own `bill_id`.
     """
     declared = TABLES[table]
+    if declared.key in rows.columns:
+        key, *others = declared.fields
+        declared = replace(declared, fields=(replace(key, assigned=False), *others))
     absent = {f.name: F.lit(f.default) for f in declared.supplied if f.name not in rows.columns}
     rows = rows.withColumns({name: value.cast("string") for name, value in absent.items()})
     texts = {field.name: F.col(field.name).cast("string") for field in declared.supplied}
     return _admit(db, declared, rows, texts, order, as_of)
 
 
+def parents_first(
+    db: Database, tables: Iterable[Table], insert: Callable[[Database, Table], Changes]
+) -> dict[str, Changes]:
+    """Run `insert` for each table, on a database that has the new rows of the table's parents.
+
+    Tables that do not depend on each other run side by side.
+    """
+    waiting, loaded = {table.name: table for table in tables}, {}
+    while waiting:
+        ready = [t for t in waiting.values() if waiting.keys().isdisjoint(t.parents)]
+        for table, changes in zip(ready, concurrently(db.spark, partial(insert, db), ready)):
+            loaded[table.name], db = changes, db.apply(changes)
+            del waiting[table.name]
+    return loaded
+
+
 def load_delivery(
     db: Database, delivery: DataFrame, as_of: dt.date, tables: Iterable[Table] = BUSINESS_TABLES
 ) -> Changes:
     """Insert a delivery into several tables, parents first.
 
-    A line may refer to a row from any other line, and falls if that line was refused. Tables that
-    do not depend on each other are judged side by side.
+    A line may refer to a row from any other line, and falls if that line was refused.
     """
-    waiting, loaded = list(tables), []
-    while waiting:
-        unloaded = {table.name for table in waiting}
-        ready = [t for t in waiting if not any(f.parent in unloaded for f in t.foreign_keys)]
-        wave = concurrently(db.spark, lambda t: insert_lines(db, delivery, t.name, as_of), ready)
-        for changes in wave:
-            db = db.apply(changes)
-        loaded += wave
-        waiting = [table for table in waiting if table not in ready]
+    loaded = parents_first(
+        db, tables, lambda so_far, table: insert_lines(so_far, delivery, table.name, as_of)
+    )
     return Changes(
-        stack(changes.outcomes.drop(STORED) for changes in loaded),
-        inserted={name: rows for changes in loaded for name, rows in changes.inserted.items()},
+        stack(changes.outcomes.drop(STORED) for changes in loaded.values()),
+        inserted={name: changes.inserted[name] for name, changes in loaded.items()},
     )
 
 
@@ -107,7 +122,7 @@ def _admit(
 ) -> Changes:
     rows = check_values(rows, table, texts, as_of, is_new=True).drop(PAYLOAD)
     parents = table.foreign_keys
-    if table is BILLING:
+    if table.name == BILLING.name:
         rows = require_match(rows, rules.billable(db["appointments"]), rules.UNBILLABLE)
         parents = [table["patient_id"]]
     rows = check_parents(rows, db, table, parents)

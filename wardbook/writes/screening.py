@@ -75,7 +75,7 @@ def check_values(
     if is_new and table.name in rules.REQUIRED_KEYS:
         key, reason = rules.REQUIRED_KEYS[table.name]
         checks.append((~json_has(BODY, key), reason))
-    if table is PATIENTS:
+    if table == PATIENTS:
         checks.append((rules.born_in_future(stored("date_of_birth"), as_of), rules.FUTURE_BIRTH))
     checks += [(stored(name) < 0, why) for name, why in rules.NON_NEGATIVE.items() if name in texts]
     return refuse(with_stored_row(rows, table, texts), *checks).drop(INVALID, BODY)

@@ -94,7 +94,8 @@ def update_patients(db: Database, log: DataFrame) -> Changes:
 
     updates = statements(log, "update", [PATIENTS])
     today, new_birth = utc_day("logged_at"), F.col(f"{wrapped['date_of_birth']}.value")
-    rows = updates.join(db[PATIENTS.name].select("patient_id", "date_of_birth"), "patient_id", "left")
+    births = db[PATIENTS.name].select("patient_id", "date_of_birth")
+    rows = updates.join(births, "patient_id", "left")
     rows = refuse(
         with_parsed(rows, "payload", PAYLOAD).withColumns(assignments),
         (F.isnull("date_of_birth"), rules.UNKNOWN_PATIENT),

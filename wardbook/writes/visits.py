@@ -78,14 +78,16 @@ def replay_visit_calls(
     )
     steps = {COMPLETE: _complete, SAVE_NOTE: _save_notes, SAVE_LAB: _save_labs}
     located = pin(_with_visit_by_then(db, calls_to(calls, *steps), accepted(booked), journal))
-    others = concurrently(
-        db.spark, lambda name: steps[name](db, located.where(F.col("procedure_name") == name)), steps
-    )
-    new_appointments = _marked_completed(bookings.inserted[APPOINTMENTS.name], others[0].details)
+
+    def run(procedure: str) -> Changes:
+        return steps[procedure](db, located.where(F.col("procedure_name") == procedure))
+
+    bills, notes, labs = concurrently(db.spark, run, steps)
+    new_appointments = _marked_completed(bookings.inserted[APPOINTMENTS.name], bills.details)
     return Changes(
-        stack([booked, *(changes.outcomes for changes in others)]),
+        stack([booked, bills.outcomes, notes.outcomes, labs.outcomes]),
         inserted={**bookings.inserted, APPOINTMENTS.name: new_appointments},
-        rewritten={name: rows for changes in others for name, rows in changes.rewritten.items()},
+        rewritten={**bills.rewritten, **notes.rewritten, **labs.rewritten},
     )
 
 
