@@ -1,4 +1,4 @@
-"""Folders of tables that change atomically."""
+"""Folders of tables that change atomically, and scratch space."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardbook.plans.loading import compact
-from wardbook.sources import snapshots
+from wardbook.sources import scratch, snapshots
 from wardbook.sources.snapshots import Amend, Append, Declare, Replace, Snapshot
 
 
@@ -70,3 +70,11 @@ def test_amendments_win_in_order_and_are_folded_in(spark, tmp_path, monkeypatch)
     compacted = compact(spark, snapshot.root)
     assert compacted.is_compact("t") and published(compacted, "t") == [(2, 3), (4, 5)]
     assert [Path(unused).exists() for unused in compacted.superseded()] == [True] * 5
+
+
+def test_only_the_tables_pinned_inside_a_block_are_removed(spark):
+    kept = scratch.pin_as_table(spark.range(3))
+    with scratch.short_lived_tables(spark):
+        files = scratch.pin_as_table(kept).inputFiles()
+    assert all(file.startswith("file:") for file in files) and kept.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)

@@ -2,7 +2,8 @@
 
 One department's weeks are too noisy to show a season. So the total over all departments is
 forecast first, from its recent level and from how the same weeks went in earlier years, and then
-split by each department's share of the demand, in which recent weeks count most.
+split by each department's share of the demand, in which recent weeks count most. The forecast is
+the median count for that expected demand, which is the number with the smallest absolute error.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import datetime as dt
 from collections.abc import Mapping
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.sources.database import Database
@@ -57,11 +58,16 @@ def forecast_department_demand(db: Database, first_monday: dt.date, weeks: int =
             "department_id",
             F.date_add(F.lit(first_monday), F.col("week") * 7).alias("week_start"),
             F.zeroifnull("actual").alias("actual"),
-            F.round(F.zeroifnull("share") * F.col("total"), 3).alias("forecast"),
+            _poisson_median(F.zeroifnull("share") * F.col("total")).alias("forecast"),
         )
     )
 
 
+def _poisson_median(mean: Column) -> Column:
+    """The median of a Poisson count, by Choi's approximation (Proceedings of the AMS, 1994)."""
+    return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0.0))
+
+
 def _expected_total(totals: Mapping[int, int], ahead: int) -> float:
     """The recent level, moved as it moved over the same stretch of the years on record."""
 

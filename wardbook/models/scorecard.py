@@ -57,7 +57,8 @@ def fit_scorecard(cases: DataFrame, prior_spread: float) -> DataFrame:
         .take(_MAX_TRAITS)
     )
     total, positive = (common[0].cases, common[0].positive) if common else (0, 0)
-    vocabulary = [row.trait for row in common if row.trait != _BASE]
+    # A trait that every case has cannot be told from the intercept.
+    vocabulary = [row.trait for row in common if row.cases < total]
     weights = {_BASE: math.log((positive + 1) / (total - positive + 1))}
     if vocabulary and 0 < positive < total:
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, TRAITS, "features")

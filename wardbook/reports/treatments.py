@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.documents import BODY, as_json, json_length, json_strings, json_value
 from wardbook.functions.text import loosely_equals
 from wardbook.operators.itemsets import frequent_itemsets
+from wardbook.operators.joins import per_key
 from wardbook.operators.ranking import first_by_key
 from wardbook.reports.lookups import patient_names
 from wardbook.schema import TREATMENTS
@@ -36,16 +37,15 @@ def multi_medication_treatments(
 
 def active_medications(db: Database) -> DataFrame:
     """Each patient's current drugs, with the number of treatments and doctors behind each."""
-    current = (
+    current = pin(
         db.documents(TREATMENTS.name)
         .where(loosely_equals("treatment_status", "Active"))
         .withColumn("medication", F.explode(json_strings(BODY, "medications")))
         .groupBy("patient_id", "medication")
         .agg(F.count("*").alias("treatments"), F.count_distinct("doctor_id").alias("doctors"))
     )
-    # By now a patient has one row per drug name, however many treatments there were.
-    drugs = F.count("*").over(Window.partitionBy("patient_id"))
-    return current.withColumn("patient_medications", drugs)
+    drugs = per_key(current, ["patient_id"], F.count("*").alias("patient_medications"))
+    return current.join(drugs, "patient_id")
 
 
 def frequent_medication_sets(

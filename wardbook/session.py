@@ -26,6 +26,9 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # One write workflow has more generated classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording a call site for every column expression slows plan building severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **settings,

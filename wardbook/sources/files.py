@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
     """A folder that holds a handful of metadata files."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path(location)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._root = hadoop_path(spark, location)
 
     @property
     def uri(self) -> str:
@@ -29,11 +34,11 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
-        return self._fs.exists(self._path(self._root, name))
+        return self._fs.exists(self._entry(name))
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._fs.open(self._path(self._root, name))
+        stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,8 +46,8 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise `FileExistsError` if it exists."""
-        target = self._path(self._root, name)
-        draft = self._path(self._root, f".{name}.{uuid.uuid4().hex}")
+        target = self._entry(name)
+        draft = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -50,3 +55,6 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

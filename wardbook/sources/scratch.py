@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.sources.files import hadoop_path
+
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`."""
@@ -39,4 +46,22 @@ def pin_as_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _scoped_tables.get([]).append(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `pin_as_table` wrote inside the block, and only those.
+
+    A stream that runs for months would otherwise leave some behind with every batch.
+    """
+    written: list[str] = []
+    outer = _scoped_tables.set(written)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for table in written:
+            file_system, path = hadoop_path(spark, table)
+            file_system.delete(path, True)

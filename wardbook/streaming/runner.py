@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardbook.operators.joins import matching, stack
 from wardbook.schema import Feed, Table
 from wardbook.session import prepare
-from wardbook.sources.scratch import pin_as_table
+from wardbook.sources.scratch import pin_as_table, short_lived_tables
 from wardbook.sources.snapshots import Snapshot, Write
 
 # State without a watermark only grows, so it belongs on disk unless the session says otherwise.
@@ -70,7 +70,8 @@ def maintain(
         nonlocal snapshot
         snapshot = snapshot.refreshed()
         if number > snapshot.marks.get(job, -1):
-            snapshot = snapshot.commit(on_batch(snapshot, batch), {job: number})
+            with short_lived_tables(spark):
+                snapshot = snapshot.commit(on_batch(snapshot, batch), {job: number})
         else:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
