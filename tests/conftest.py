@@ -30,11 +30,13 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up anything that depends on the session's.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone far from UTC shows up anything that depends on the session's.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        # Jobs this short are over before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", **settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import sequential
@@ -140,6 +141,16 @@ def test_clustered_files_stay_in_order_after_a_rewrite(spark, crowded, tmp_path,
         assert sum("Completed" in each for each in statuses) > 2
 
 
+def test_a_layout_run_that_fails_keeps_the_tables_it_finished(spark, crowded, tmp_path):
+    target = loading.link_database(spark, crowded, str(tmp_path)).root
+    with pytest.raises(AnalysisException):
+        loading.cluster_tables(spark, target, {"doctors": ["email"], "billing": ["no_such_column"]})
+    finished = Snapshot.latest(spark, target)
+    resumed = loading.cluster_tables(spark, target, {"doctors": ["email"], "billing": ["bill_id"]})
+    assert resumed.folders("doctors") == finished.folders("doctors")
+    assert resumed.tables["billing"].sorted_by == ["bill_id"]
+
+
 def test_views_answer_sql(spark, folder):
     reports = {"v_clinical_follow_up_queue": "follow_up_queue"}
     expected = [
@@ -204,7 +215,7 @@ def test_stopped_and_overlapping_runs_apply_each_call_once(spark, crowded, tmp_p
     calls, clinic = read_table(spark, crowded, CALLS), Clinic(read_folder(crowded))
     first_half = calls.where(F.col("call_id") < clinic.calls[300]["call_id"])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Snapshot, "_publish", stop)
+        patch.setattr(Snapshot, "publish", stop)
         feeds.book_appointments(calls, target)
     feeds.replay_visit_calls(first_half, target)
     feeds.replay_visit_calls(calls, target)

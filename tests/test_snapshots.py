@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from wardbook import Changes
 from wardbook.plans.loading import compact
 from wardbook.sources import scratch, snapshots
 from wardbook.sources.snapshots import Amend, Append, Declare, Replace, Snapshot
+from wardbook.writes.commit import commit
 
 
 @pytest.fixture
@@ -42,10 +44,10 @@ def test_a_failed_write_publishes_no_table(spark, first):
 
 def test_a_failed_verification_publishes_no_table(spark, first):
     def verify(written):
-        raise ValueError(f"{written.read('a').count()} rows are too many")
+        raise ValueError(f"{written['a'].count()} rows are too many")
 
     with pytest.raises(ValueError, match="5 rows"):
-        first.commit({"a": Replace(spark.range(5))}, verify=verify)
+        commit(first, Changes(spark.range(0), rewritten={"a": spark.range(5)}, verify=verify))
     assert first.refreshed() == first
 
 
@@ -72,6 +74,14 @@ def test_amendments_win_in_order_and_are_folded_in(spark, tmp_path, monkeypatch)
     assert [Path(unused).exists() for unused in compacted.superseded()] == [True] * 5
 
 
+def test_appended_parts_are_merged_once_there_are_many(spark, first, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_PARTS", 2)
+    second = first.commit({"a": Append(spark.range(2, 3))})
+    third = second.commit({"a": Append(spark.range(3, 4))})
+    assert (len(second.folders("a")), len(third.folders("a"))) == (2, 1)
+    assert published(third, "a") == [(0,), (1,), (2,), (3,)]
+
+
 def test_only_the_tables_pinned_inside_a_block_are_removed(spark):
     kept = scratch.pin_as_table(spark.range(3))
     with scratch.short_lived_tables(spark):

@@ -24,7 +24,7 @@ from wardbook.restatements import restatements
 from wardbook.schema import CALLS
 from wardbook.sources.snapshots import Snapshot
 from wardbook.streaming import intake, monitoring, queries, transactions
-from wardbook.streaming.runner import read_stream
+from wardbook.streaming.runner import maintain, read_stream
 
 FEED_OF = {
     "stream_bookings": "procedure_calls",
@@ -78,10 +78,10 @@ def test_late_rows_and_restarts_change_nothing(spark, crowded, tmp_path, monkeyp
     link_database(spark, crowded, target)
     monkeypatch.setattr(queries, "scratch_folder", lambda *_: target)
     monkeypatch.setattr(queries, "trial_database", lambda *_: target)
-    follow, publish = getattr(queries, name), Snapshot._publish
+    follow, publish = getattr(queries, name), Snapshot.publish
 
-    def publish_and_stop(snapshot):
-        publish(snapshot)
+    def publish_and_stop(*arguments):
+        publish(*arguments)
         raise OSError("stopped before Spark recorded the batch")
 
     arrivals.deliver()
@@ -90,7 +90,7 @@ def test_late_rows_and_restarts_change_nothing(spark, crowded, tmp_path, monkeyp
     if name != "stream_document_intake":
         stops = pytest.raises(StreamingQueryException, match="stopped")
         with monkeypatch.context() as patch, stops:
-            patch.setattr(Snapshot, "_publish", publish_and_stop)
+            patch.setattr(Snapshot, "publish", publish_and_stop)
             follow(spark, arrivals.folder)
     arrivals.deliver()
     assert_batch_answer(follow(spark, arrivals.folder), name, crowded)
@@ -122,3 +122,15 @@ def test_table_is_current_after_each_batch_of_a_running_query(spark, crowded, tm
             assert seen == len(read_folder(crowded)[CALLS.name]) * delivered // 2
     finally:
         query.stop()
+
+
+def test_batches_of_a_stateless_stream_run_with_adaptive_execution(spark, crowded, tmp_path):
+    plans = []
+
+    def on_batch(_, batch):
+        plans.append(batch.groupBy("patient_id").count()._jdf.queryExecution().simpleString())
+        return {}
+
+    calls = read_stream(spark, crowded, CALLS)
+    maintain(calls, str(tmp_path), "probe", on_batch, {}, None).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import rules
 from wardbook.audits.faults import cell_fault, declarations, document_fault, where_present
 from wardbook.functions.documents import BODY, json_has
-from wardbook.functions.values import comparison_key
+from wardbook.functions.values import comparison_key, row_label
 from wardbook.operators.joins import stack, without
 from wardbook.schema import (
     BILLING,
@@ -25,11 +25,6 @@ from wardbook.schema import (
 from wardbook.sources.database import Database
 
 
-def row_label(table: Table) -> list[Column]:
-    """`table_name` and `row_key`, which name a row of any table in a common shape."""
-    return [F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key")]
-
-
 def audit_foreign_keys(db: Database) -> DataFrame:
     """Every reference that points at no row. All references to one parent share a single join."""
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def clustered(rows: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
-    """`rows` in sorted partitions whose key ranges overlap only at their ends.
+def sort_order(keys: Sequence[str], unique: str) -> list[str]:
+    """`keys` followed by a `unique` column, which lets a hot key spread over several files."""
+    return list(dict.fromkeys([*keys, unique]))
 
-    The `unique` column extends the range key, so a hot key is spread over several partitions.
-    """
-    order = [*keys] if unique in keys else [*keys, unique]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`rows` in sorted partitions that continue each other; unchanged if `order` is empty."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
 
 
 def layout_summary(files: DataFrame, keys: Sequence[str]) -> DataFrame:

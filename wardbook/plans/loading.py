@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,13 @@ from wardbook.functions.documents import BODY, with_parsed
 from wardbook.functions.generated import missing_generated, with_body
 from wardbook.functions.numbers import money
 from wardbook.operators.joins import stack
-from wardbook.operators.layout import clustered
+from wardbook.operators.layout import clustered, sort_order
 from wardbook.schema import COLLECTIONS, TABLES, Field, Kind, Table
 from wardbook.session import concurrently
 from wardbook.sources.database import Database
 from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.snapshots import Link, Replace, Snapshot
 from wardbook.sources.tables import checked_schema, read_table, table_path
-from wardbook.writes.commit import LAYOUT
 
 Layout = Mapping[str, Sequence[str]]
 
@@ -50,23 +50,26 @@ def reload_database(
     column fails the load before anything is written, and JSON that does not parse becomes null.
     With `generated` and `layout`, the same pass adds the generated columns and clusters the files.
     """
-    layout = layout or {}
 
     def loaded(table: Table) -> Replace:
         checked_schema(spark, source, table, file_format)
         rows = read_table(spark, source, table, file_format)
-        keys = layout.get(table.name, ())
-        # Range partitioning reads its input twice, so parse afterwards unless the key needs it.
-        if keys and set(keys) <= set(table.columns):
-            return Replace(_with_valid_json(clustered(rows, keys, table.key), table, generated))
-        rows = _with_valid_json(rows, table, generated)
-        return Replace(clustered(rows, keys, table.key) if keys else rows)
+        order = _orders(layout or {}).get(table.name, [])
+        # Range partitioning reads its input twice, so parse afterwards unless the order needs it.
+        if set(order) <= set(table.columns):
+            rows = _with_valid_json(clustered(rows, order), table, generated)
+        else:
+            rows = clustered(_with_valid_json(rows, table, generated), order)
+        return Replace(rows, sorted_by=order)
 
     writes = dict(zip(TABLES, concurrently(spark, loaded, TABLES.values())))
-    marks = {LAYOUT: layout, **(marks or {})}
     return Snapshot.latest(spark, target).emptied().commit(writes, marks)
 
 
+def _orders(layout: Layout) -> dict[str, list[str]]:
+    return {name: sort_order(keys, TABLES[name].key) for name, keys in layout.items()}
+
+
 def _with_valid_json(rows: DataFrame, table: Table, generated: bool) -> DataFrame:
     for name in (field.name for field in table.fields if field.kind is Kind.JSON):
         derives = generated and table in COLLECTIONS
@@ -127,39 +130,33 @@ def add_generated_columns(spark: SparkSession, database: str) -> Snapshot:
     snapshot = Snapshot.latest(spark, database)
     db = Database.from_snapshot(snapshot)
     lacking = [table.name for table in COLLECTIONS if missing_generated(db[table.name], table.name)]
-    return _rewrite(snapshot, {name: db.complete(name) for name in lacking})
+    return snapshot.commit({name: Replace(db.complete(name)) for name in lacking})
 
 
 def cluster_tables(spark: SparkSession, database: str, layout: Layout = ACCESS_PATHS) -> Snapshot:
     """Rewrite tables sorted by the given columns, so that a lookup by them reads few files.
 
-    A table that is laid out that way, and has had nothing added since, is skipped.
+    A table that is laid out that way, and has had nothing added since, is skipped. Each table is
+    published as soon as it is written, so a run that stops keeps the tables it has finished.
     """
-    snapshot = Snapshot.latest(spark, database)
-    current = snapshot.marks.get(LAYOUT, {})
-    due = [
-        name
-        for name, keys in layout.items()
-        if current.get(name) != list(keys) or not snapshot.is_compact(name)
-    ]
-    return _rewrite(snapshot, {name: snapshot.read(name) for name in due}, layout)
+    before, publishing = Snapshot.latest(spark, database), Lock()
+    latest = before
+
+    def lay_out(name: str) -> None:
+        nonlocal latest
+        order = _orders(layout)[name]
+        if before.tables[name].sorted_by != order or not before.is_compact(name):
+            laid_out = Replace(clustered(before.read(name), order), sorted_by=order)
+            written = before.write({name: laid_out})
+            with publishing:
+                latest = latest.publish(written)
+
+    concurrently(spark, lay_out, layout)
+    return latest
 
 
 def compact(spark: SparkSession, folder: str) -> Snapshot:
     """Rewrite each table that has grown by appends or amendments as one set of files."""
     snapshot = Snapshot.latest(spark, folder)
     due = [name for name in snapshot.tables if not snapshot.is_compact(name)]
-    return _rewrite(snapshot, {name: snapshot.read(name).hint("rebalance") for name in due})
-
-
-def _rewrite(
-    snapshot: Snapshot, tables: Mapping[str, DataFrame], new_layout: Layout | None = None
-) -> Snapshot:
-    if not tables:
-        return snapshot
-    layout = {**snapshot.marks.get(LAYOUT, {}), **(new_layout or {})}
-    writes = {
-        name: Replace(clustered(rows, layout[name], TABLES[name].key) if name in layout else rows)
-        for name, rows in tables.items()
-    }
-    return snapshot.commit(writes, {LAYOUT: layout})
+    return snapshot.commit({name: Replace(snapshot.read(name).hint("rebalance")) for name in due})

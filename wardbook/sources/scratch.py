@@ -37,15 +37,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_as_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def pin_as_table(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None
+) -> DataFrame:
     """Like `pin`, but as Parquet, read back in `spark` (by default the session of `rows`).
 
     A checkpoint inherits the size estimate of its plan, which every join inflates; a table has its
     true size. That lets Spark broadcast a short key list instead of shuffling the large table it
-    is joined to, and keeps estimates from compounding in a loop.
+    is joined to, and keeps estimates from compounding in a loop. A filter on the column
+    `split_by` reads only the matching part of the table.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     _scoped_tables.get([]).append(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 

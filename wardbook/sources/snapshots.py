@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardbook.operators.layout import clustered
 from wardbook.operators.merge import latest_per_key
 from wardbook.session import concurrently
 from wardbook.sources.files import Folder
@@ -32,8 +33,8 @@ from wardbook.sources.tables import FORMATS, read_files
 
 _VERSION, _REMOVED = "_version", "_removed"
 
-# A table is rewritten, with its amendments merged in, once it has gathered this many.
-MAX_AMENDMENTS = 16
+# A table is rewritten in one piece once it has gathered this many amendments or parts.
+MAX_AMENDMENTS, MAX_PARTS = 16, 256
 # Keeps a file small enough for one task, whatever the partition that produced it.
 _MAX_FILE_ROWS = 5_000_000
 
@@ -47,10 +48,15 @@ class Declare:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table."""
+    """Make `rows` the whole table.
+
+    `sorted_by` says that the rows are already clustered by these columns. Without it, they are
+    clustered as the table was before, if it was.
+    """
 
     rows: DataFrame
     file_format: str = "parquet"
+    sorted_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -84,12 +90,13 @@ Write = Declare | Replace | Append | Amend | Link
 
 
 @dataclass(frozen=True)
-class _Entry:
+class TableFiles:
     """What a snapshot records about one table. Paths are relative to the root unless linked."""
 
     schema: dict[str, Any]
     parts: list[str] = field(default_factory=list)
     file_format: str = "parquet"
+    sorted_by: list[str] = field(default_factory=list)
     amendments: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -101,7 +108,7 @@ class Snapshot:
     spark: SparkSession
     root: str
     version: int = 0
-    tables: Mapping[str, _Entry] = field(default_factory=dict)
+    tables: Mapping[str, TableFiles] = field(default_factory=dict)
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
@@ -146,28 +153,31 @@ class Snapshot:
         amended = read_files(self.spark, self._located(entry.amendments), tagged)
         if len(entry.amendments) > 1:
             amended = latest_per_key(amended, entry.key, _VERSION)
-        return _amend(rows, amended, entry.key)
+        return _amended(rows, amended, entry.key)
 
     def commit(
-        self,
-        writes: Mapping[str, Write],
-        marks: Mapping[str, Any] | None = None,
-        verify: Callable[[Snapshot], None] | None = None,
+        self, writes: Mapping[str, Write], marks: Mapping[str, Any] | None = None
+    ) -> Snapshot:
+        """`write`, then `publish`. With nothing to record, this snapshot stays the latest."""
+        return self.publish(self.write(writes), marks) if writes or marks else self
+
+    def write(self, writes: Mapping[str, Write]) -> dict[str, TableFiles]:
+        """Carry out `writes` side by side. Nobody sees the new files before they are published."""
+        written = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
+        return dict(zip(writes, written))
+
+    def preview(self, written: Mapping[str, TableFiles]) -> Snapshot:
+        """The snapshot that publishing `written` would give, for checking it first."""
+        return replace(self, version=self.version + 1, tables={**self.tables, **written})
+
+    def publish(
+        self, written: Mapping[str, TableFiles], marks: Mapping[str, Any] | None = None
     ) -> Snapshot:
-        """Carry out `writes` side by side, then publish and return the snapshot that has them all.
-
-        `verify` sees the written tables first and can keep them from being published by raising.
-        """
-        entries = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
-        following = replace(
-            self,
-            version=self.version + 1,
-            tables={**self.tables, **dict(zip(writes, entries))},
-            marks={**self.marks, **(marks or {})},
-        )
-        if verify:
-            verify(following)
-        following._publish()
+        """Make `written` and `marks` current in one step, and return the new snapshot."""
+        following = replace(self.preview(written), marks={**self.marks, **(marks or {})})
+        tables = {name: asdict(entry) for name, entry in following.tables.items()}
+        record = {"version": following.version, "tables": tables, "marks": following.marks}
+        self._history().create(_file_name(following.version), json.dumps(record))
         return following
 
     def superseded(self) -> list[str]:
@@ -181,26 +191,44 @@ class Snapshot:
                     unused.append(f"{name}/{part}")
         return self._located(unused)
 
-    def _write(self, name: str, write: Write) -> _Entry:
-        if isinstance(write, Declare):
-            return _Entry(T.StructType.fromDDL(write.ddl).jsonValue())
-        if isinstance(write, Link):
-            return _Entry(write.schema.jsonValue(), [Folder(self.spark, write.path).uri])
-        blank = _Entry(write.rows.schema.toNullable().jsonValue())
-        if isinstance(write, Replace):
-            part = self._save(name, write.rows, write.file_format)
-            return replace(blank, parts=[part], file_format=write.file_format)
-        entry = self.tables.get(name, blank)
-        if isinstance(write, Append):
-            part = self._save(name, write.rows, entry.file_format)
-            return replace(entry, parts=[*entry.parts, part])
+    def _write(self, name: str, write: Write) -> TableFiles:
+        match write:
+            case Declare(ddl):
+                return TableFiles(T.StructType.fromDDL(ddl).jsonValue())
+            case Link(path, schema):
+                return TableFiles(schema.jsonValue(), [Folder(self.spark, path).uri])
+            case Append(rows) if name in self:
+                return self._append(name, rows)
+            case Append(rows):
+                return self._replace(name, Replace(rows))
+            case Amend():
+                return self._amend(name, write)
+        return self._replace(name, write)
+
+    def _replace(self, name: str, write: Replace) -> TableFiles:
+        rows, order = write.rows, write.sorted_by
+        if not order and name in self and (order := self.tables[name].sorted_by):
+            rows = clustered(rows, order)
+        part = self._save(name, rows, write.file_format)
+        return TableFiles(rows.schema.toNullable().jsonValue(), [part], write.file_format, order)
+
+    def _append(self, name: str, rows: DataFrame) -> TableFiles:
+        entry = self.tables[name]
+        if len(entry.parts) < MAX_PARTS:
+            return replace(entry, parts=[*entry.parts, self._save(name, rows, entry.file_format)])
+        stored = self.read(name)
+        whole = stored.unionByName(rows.select(stored.columns)).hint("rebalance")
+        return self._replace(name, Replace(whole, entry.file_format))
+
+    def _amend(self, name: str, write: Amend) -> TableFiles:
+        entry = self.tables[name]
         removed = F.coalesce(F.lit(write.removed), F.lit(False))
         version = F.lit(self.version).cast("long")
         tagged = write.rows.withColumns({_VERSION: version, _REMOVED: removed})
-        if len(entry.amendments) >= MAX_AMENDMENTS:
-            return self._write(name, Replace(_amend(self.read(name), tagged, write.key)))
-        part = self._save(name, tagged, "parquet")
-        return replace(entry, amendments=[*entry.amendments, part], key=write.key)
+        if len(entry.amendments) < MAX_AMENDMENTS:
+            part = self._save(name, tagged, "parquet")
+            return replace(entry, amendments=[*entry.amendments, part], key=write.key)
+        return self._replace(name, Replace(_amended(self.read(name), tagged, write.key)))
 
     def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
         part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
@@ -208,14 +236,9 @@ class Snapshot:
         writer.save(f"{self.root}/{part}", file_format)
         return part
 
-    def _publish(self) -> None:
-        tables = {name: asdict(entry) for name, entry in self.tables.items()}
-        text = json.dumps({"version": self.version, "tables": tables, "marks": self.marks})
-        self._history().create(_file_name(self.version), text)
-
     def _load(self, file_name: str) -> Snapshot:
         stored = json.loads(self._history().read(file_name))
-        tables = {name: _Entry(**entry) for name, entry in stored["tables"].items()}
+        tables = {name: TableFiles(**entry) for name, entry in stored["tables"].items()}
         return replace(self, version=stored["version"], tables=tables, marks=stored["marks"])
 
     def _history(self) -> Folder:
@@ -229,6 +252,6 @@ def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _amend(rows: DataFrame, amended: DataFrame, key: list[str]) -> DataFrame:
+def _amended(rows: DataFrame, amended: DataFrame, key: list[str]) -> DataFrame:
     untouched = rows.join(amended, key, "left_anti").select(rows.columns)
     return untouched.unionByName(amended.where(~F.col(_REMOVED)).select(rows.columns))

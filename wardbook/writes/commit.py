@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import without
-from wardbook.operators.layout import clustered
-from wardbook.schema import TABLES, Feed
+from wardbook.schema import Feed
 from wardbook.sources.database import ASSIGNED_ID, REJECT_REASON, Changes, Database, rejected
 from wardbook.sources.snapshots import Append, Replace, Snapshot, Write
 
 Writer = Callable[[Database, DataFrame], Changes]
 
-# The snapshot mark that maps each clustered table to the columns it is laid out by.
-LAYOUT = "layout"
-
 
 def journal_name(feed: Feed) -> str:
     """The table that records which of a feed's requests were decided."""
@@ -61,17 +57,12 @@ def commit(
     Inserts only add files. A table that has to be rewritten keeps its clustering.
     """
     after = Database.from_snapshot(snapshot).apply(changes)
-    layout = snapshot.marks.get(LAYOUT, {})
     writes = {name: Append(rows) for name, rows in changes.inserted.items()}
-    for name in changes.rewritten:
-        rows, keys = after[name], layout.get(name)
-        writes[name] = Replace(clustered(rows, keys, TABLES[name].key) if keys else rows)
-
-    def verify(written: Snapshot) -> None:
-        if changes.verify:
-            changes.verify(Database.from_snapshot(written))
-
-    return snapshot.commit({**writes, **(also or {})}, verify=verify)
+    writes |= {name: Replace(after[name]) for name in changes.rewritten}
+    written = snapshot.write({**writes, **(also or {})})
+    if changes.verify:
+        changes.verify(Database.from_snapshot(snapshot.preview(written)))
+    return snapshot.publish(written)
 
 
 def change(spark: SparkSession, database: str, writer: Callable[[Database], Changes]) -> Changes:

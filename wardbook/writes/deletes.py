@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.audits.stored import row_label
 from wardbook.functions.text import loose
-from wardbook.functions.values import first_failure
+from wardbook.functions.values import first_failure, row_label
 from wardbook.operators.joins import matching, per_key, stack, with_match, without
 from wardbook.operators.ordered import count_before, hot_groups, with_running
 from wardbook.schema import (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -22,7 +22,7 @@ from wardbook.schema import BILLING, BUSINESS_TABLES, CATALOG, DELIVERY, TABLES,
 from wardbook.session import concurrently
 from wardbook.sources.database import ASSIGNED_ID, REJECT_REASON, Changes, Database, accepted
 from wardbook.sources.delivery import PAYLOAD, has_malformed_payload, lines_for, offered_text
-from wardbook.sources.scratch import pin
+from wardbook.sources.scratch import pin, pin_as_table
 from wardbook.writes.screening import (
     INVALID,
     STORED,
@@ -76,14 +76,17 @@ def parents_first(
 
 
 def load_delivery(
-    db: Database, delivery: DataFrame, as_of: dt.date, tables: Iterable[Table] = BUSINESS_TABLES
+    db: Database, delivery: DataFrame, as_of: dt.date, tables: Sequence[Table] = BUSINESS_TABLES
 ) -> Changes:
     """Insert a delivery into several tables, parents first.
 
-    A line may refer to a row from any other line, and falls if that line was refused.
+    A line may refer to a row from any other line, and falls if that line was refused. The
+    delivery is split by table first, so that it is not read in full once per table.
     """
+    wanted = delivery.where(F.col("table_name").isin([table.name for table in tables]))
+    lines = pin_as_table(wanted, split_by="table_name")
     loaded = parents_first(
-        db, tables, lambda so_far, table: insert_lines(so_far, delivery, table.name, as_of)
+        db, tables, lambda so_far, table: insert_lines(so_far, lines, table.name, as_of)
     )
     return Changes(
         stack(changes.outcomes.drop(STORED) for changes in loaded.values()),

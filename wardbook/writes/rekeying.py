@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.audits.stored import row_label
+from wardbook.functions.values import row_label
 from wardbook.operators.components import connected_components
 from wardbook.operators.contention import BLOCKED_BY, condition, settle
 from wardbook.operators.joins import per_key, stack, with_match
@@ -41,21 +41,32 @@ def change_keys(db: Database, moves: DataFrame, order: str, tables: Sequence[Tab
     """
     outcomes = pin(_judged(db, moves, order, tables))
     net = pin_as_table(_net_moves(accepted(outcomes), order))
-    rewritten, cells = {}, []
-    for table in BUSINESS_TABLES:
-        parents = [parent for parent in tables if parent.key in table.columns]
-        if not parents:
-            continue
-        rows = db[table.name]
-        for parent in parents:
-            column = parent.key
-            mapping = net.where(is_on(parent)).select(F.col("old_id").alias(column), "new_id")
-            rows = rows.join(mapping, column, "left")
-            rows = rows.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
-            cell = (F.lit(column).alias("column_name"), F.col(column).alias("old_id"), "new_id")
-            cells.append(db[table.name].join(mapping, column).select(*row_label(table), *cell))
-        rewritten[table.name] = rows.select(db[table.name].columns)
-    return Changes(outcomes, rewritten=rewritten, details=stack(cells))
+    moved = {table.key: net.where(is_on(table)).drop("table_name") for table in tables}
+    affected = [table for table in BUSINESS_TABLES if not moved.keys().isdisjoint(table.columns)]
+    rewritten = {table.name: _renumbered(db[table.name], moved) for table in affected}
+    return Changes(outcomes, rewritten=rewritten, details=_changed_cells(db, affected, moved))
+
+
+def _renumbered(rows: DataFrame, moved: Mapping[str, DataFrame]) -> DataFrame:
+    """`rows` after the net moves, which are given by the name of the id column."""
+    columns = rows.columns
+    for column in (name for name in columns if name in moved):
+        new_id = F.coalesce("new_id", column).alias(column)
+        rows = rows.join(moved[column], F.col(column) == F.col("old_id"), "left")
+        rows = rows.select(*(new_id if name == column else name for name in columns))
+    return rows
+
+
+def _changed_cells(
+    db: Database, tables: Sequence[Table], moved: Mapping[str, DataFrame]
+) -> DataFrame:
+    def id_cells(table: Table) -> DataFrame:
+        columns = [name for name in table.columns if name in moved]
+        return db[table.name].unpivot(row_label(table), columns, "column_name", "old_id")
+
+    moves = stack(ids.withColumn("column_name", F.lit(column)) for column, ids in moved.items())
+    changed = stack(map(id_cells, tables)).join(moves, ["column_name", "old_id"])
+    return changed.select("table_name", "row_key", "column_name", "old_id", "new_id")
 
 
 def _key(id_column: str) -> Column:
