@@ -10,11 +10,13 @@ from statistics import fmean, median, pstdev
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.folders import database, dicts, read_folder
 from tests.support.values import text_at, value_at
 from wardbook import Database
 from wardbook.models import complaints, demand, no_shows, queries
+from wardbook.models.scorecard import fit_scorecard, score, trait
 from wardbook.sources.snapshots import Snapshot
 
 CUTOFF = dt.date(2025, 1, 1)
@@ -82,6 +84,16 @@ def test_saved_no_show_model_ignores_later_outcomes(spark, sample, tmp_path):
     assert scores(db, saved) == scores(blind, refitted)
 
 
+def test_a_scorecard_stays_sound_when_cases_come_in_large_groups_of_copies(spark):
+    group = F.col("id") % 64
+    traits = F.array(*(trait(f"bit{bit}", F.bit_get(group, F.lit(bit))) for bit in range(6)))
+    label = ((F.bit_count(group) >= 5) | (group == 0)).cast("int")
+    cases = spark.range(64_000).select("id", traits.alias("traits"), label.alias("label"))
+    scored = score(cases, fit_scorecard(cases, prior_spread=0.5), "probability")
+    expected, observed = scored.agg(F.avg("probability"), F.avg("label")).first()
+    assert expected == pytest.approx(observed, abs=0.001)
+
+
 def test_amount_estimates_beat_the_median_of_the_reason(spark, sample):
     data = read_folder(sample)
     bills = {bill["appointment_id"]: float(bill["amount_eur"]) for bill in data["billing"]}

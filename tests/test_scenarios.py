@@ -134,6 +134,13 @@ def test_a_delete_spares_rows_that_are_referred_to_or_whose_predicate_is_null(db
     assert deletes.delete_where(db, "doctors", F.col("phone") != "1").outcomes.isEmpty()
 
 
+def test_the_path_profile_reaches_any_depth(spark):
+    note = {"note_id": "deep", "document": '{"a":[' * 200 + '{"k": 1, "k": "last"}' + "]}" * 200}
+    paths = inventory.document_path_profile(database(spark, clinical_notes=[note])).collect()
+    assert len(paths) == 402
+    assert max(paths)[1:] == ("$" + ".a[*]" * 200 + ".k", "string", 1, 1)
+
+
 def test_departments_swap_keys_and_their_doctors_follow(spark, db):
     moves = spark.sql(
         "select 'departments' as table_name, * "

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardbook import rules
 from wardbook.functions.documents import BODY, json_is_object
 from wardbook.functions.text import loose, loose_literal
-from wardbook.functions.values import FORMATS, parse_as
+from wardbook.functions.values import parse_as
 from wardbook.schema import Field, Kind
 
 BAD_FORMAT = "bad format"
@@ -62,7 +62,8 @@ def cell_fault() -> Column:
         .when(is_kind(Kind.TEXT), F.when(F.length(text) > column["width"], "too long"))
         .when(is_kind(Kind.ENUM) & ~F.array_contains(column["choices"], loose(text)), "not in list")
     )
-    for kind in FORMATS:
+    # Ids arrive as numbers, in deliveries too, so they need no such check.
+    for kind in (Kind.INT, Kind.MONEY, Kind.DATE, Kind.TIME):
         fault = fault.when(is_kind(kind) & parse_as(kind, text).isNull(), BAD_FORMAT)
     in_cents = text.try_cast("decimal(11,2)")
     return fault.when(column["non_negative"] & (in_cents < 0), "negative")

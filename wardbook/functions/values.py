@@ -13,7 +13,7 @@ from wardbook.functions.text import loose, loose_literal
 from wardbook.schema import Field, Kind, Table
 
 # The accepted spellings. Spark's casts are more lenient, so a text has to match before its cast.
-FORMATS = {
+_FORMATS = {
     Kind.ID: r"-?[0-9]+",
     Kind.INT: r"-?[0-9]{1,9}",
     Kind.MONEY: r"-?[0-9]+(\.[0-9]+)?",
@@ -40,7 +40,7 @@ def stored_value(field: Field, text: Column) -> Column:
 def parse_as(kind: Kind, text: Column) -> Column:
     """`text` as one of the kinds that have a format, or null if it is not a value of that kind."""
     value = _clock_time(text) if kind is Kind.TIME else text.try_cast(kind.data_type)
-    return F.when(text.rlike(rf"\A{FORMATS[kind]}\z"), value)
+    return F.when(text.rlike(rf"\A{_FORMATS[kind]}\z"), value)
 
 
 def _clock_time(text: Column) -> Column:

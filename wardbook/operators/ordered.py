@@ -47,7 +47,14 @@ def hot_groups(keys: DataFrame) -> HotGroups | None:
 
 @dataclass(frozen=True)
 class Running:
-    """A summary of earlier rows that can be put together from the summaries of their slices."""
+    """A summary of earlier rows that can be put together from the summaries of their slices.
+
+    Attributes:
+        value: What each row contributes.
+        over_window: Summarises values, or slices' summaries, as a window function.
+        over_slice: Summarises a slice's values as an aggregate.
+        combine: Joins an earlier summary and a later one, either of which may be null.
+    """
 
     value: Column
     over_window: Callable[[Column], Column]
@@ -92,19 +99,11 @@ def with_running(
     `keys` must not be null. `hot` comes from `hot_groups`, on all of `keys` or on some of them.
     Rows that tie on `order` come in any sequence, and a slice may end between them.
     """
-
-    def windowed(part: DataFrame, window: WindowSpec, carry: Callable[[str], Column]) -> DataFrame:
-        return part.withColumns(
-            {
-                name: measure.combine(carry(name), measure.over_window(measure.value).over(window))
-                for name, measure in measures.items()
-            }
-        )
-
-    whole_groups = rows if hot is None else without(rows, hot.keys)
-    result = windowed(whole_groups, _earlier_rows(keys, order), lambda _: F.lit(None))
     if hot is None:
-        return result
+        return _windowed(rows, _earlier_rows(keys, order), measures, carry=None)
+    # Both kinds of group, and the sample that places the cuts, read the rows.
+    rows = pin(rows)
+    ordinary = with_running(without(rows, hot.keys), keys, order, measures, hot=None)
     sliced = pin(
         matching(rows, hot.keys)
         .repartitionByRange(hot.slices, *keys, *order, F.xxhash64(*rows.columns))
@@ -113,9 +112,19 @@ def with_running(
     )
     # Only a slice's first group can have begun earlier, so there is at most one carry per slice.
     carried = sliced.join(F.broadcast(_carries(sliced, keys, measures)), [*keys, _SLICE], "left")
-    in_slice = _earlier_rows([*keys, _SLICE], [_PLACE])
-    split_groups = windowed(carried, in_slice, lambda name: F.col("_carry")[name])
-    return result.unionByName(split_groups.select(result.columns))
+    split = _windowed(carried, _earlier_rows([*keys, _SLICE], [_PLACE]), measures, F.col("_carry"))
+    return ordinary.unionByName(split.select(ordinary.columns))
+
+
+def _windowed(
+    rows: DataFrame, window: WindowSpec, measures: Mapping[str, Running], carry: Column | None
+) -> DataFrame:
+    columns = {}
+    for name, measure in measures.items():
+        before_window = F.lit(None) if carry is None else carry[name]
+        in_window = measure.over_window(measure.value).over(window)
+        columns[name] = measure.combine(before_window, in_window)
+    return rows.withColumns(columns)
 
 
 def _earlier_rows(keys: list[str], order: list[Column | str]) -> WindowSpec:

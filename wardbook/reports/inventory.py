@@ -16,14 +16,16 @@ from wardbook.operators.joins import matching, per_key, stack
 from wardbook.schema import BUSINESS_TABLES, CATALOG, COLLECTIONS, TABLES, Table
 from wardbook.sources.database import Database
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+# A JSON value without its contents: its type, and the path step to and shape of each part.
+Shape = tuple[str, tuple[tuple[str, "Shape"], ...]]
+
+_SCALAR_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+_PROFILE_COLUMNS = {
+    "collection_name": "string",
+    "path": "string",
+    "json_type": "string",
+    "occurrences": "bigint",
+    "documents": "bigint",
 }
 
 
@@ -67,52 +69,48 @@ def rows_by_id(
 def document_path_profile(db: Database) -> DataFrame:
     """Every path and value type in the collections, with how many values and documents have it.
 
-    Spark has no expression that descends to an unknown depth, so each task walks its documents in
-    Python, once, and hands on only its tallies.
+    Spark has no expression that descends to an unknown depth, so a Python step reduces each
+    document to its shape, which many documents share, and lists the paths of each shape once.
     """
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def typed_paths(text: str | None, decoder: json.JSONDecoder) -> list[tuple[str, str]]:
-        try:
-            values = [("$", decoder.decode(text or ""))]
-        except (ValueError, RecursionError):
-            return [("$", "invalid")]
-        for path, value in values:
-            if isinstance(value, dict):
-                values.extend((f"{path}.{key}", member) for key, member in value.items())
-            elif isinstance(value, list):
-                values.extend((f"{path}[*]", element) for element in value)
-        return [(path, _JSON_TYPES[type(value)]) for path, value in values]
+    def shape(value: object) -> Shape:
+        if isinstance(value, dict):
+            return "object", tuple([("." + key, shape(member)) for key, member in value.items()])
+        if isinstance(value, list):
+            return "array", tuple([("[*]", shape(element)) for element in value])
+        return _SCALAR_TYPES[type(value)], ()
+
+    def typed_paths(root: Shape) -> Counter[tuple[str, str]]:
+        nodes = [("$", root)]
+        for path, (_, parts) in nodes:
+            nodes.extend((path + step, part) for step, part in parts)
+        # An escape can spell half a surrogate pair, which Arrow cannot hold.
+        return Counter((path.encode(errors="replace").decode(), kind) for path, (kind, _) in nodes)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_constant=refuse)
+        decode = json.JSONDecoder(parse_constant=refuse).decode
         for batch in filter(len, batches):
-            occurrences, documents = Counter(), Counter()
-            for collection, text in zip(*(column.to_pylist() for column in batch.columns)):
-                found = [(collection, *typed) for typed in typed_paths(text, decoder)]
-                occurrences.update(found)
-                documents.update(set(found))
-            collections, paths, types = zip(*occurrences)
-            yield pa.record_batch(
-                {
-                    "collection_name": collections,
-                    # An escape can spell half a surrogate pair, which Arrow cannot hold.
-                    "path": [path.encode(errors="replace").decode() for path in paths],
-                    "json_type": types,
-                    "occurrences": list(occurrences.values()),
-                    "documents": [documents[entry] for entry in occurrences],
-                }
-            )
+            shapes: Counter[tuple[str, Shape]] = Counter()
+            for name, text in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)):
+                try:
+                    shapes[name, shape(decode(text or ""))] += 1
+                except (ValueError, RecursionError):
+                    shapes[name, ("invalid", ())] += 1
+            found = [
+                (name, path, kind, values * documents, documents)
+                for (name, root), documents in shapes.items()
+                for (path, kind), values in typed_paths(root).items()
+            ]
+            yield pa.record_batch(dict(zip(_PROFILE_COLUMNS, zip(*found))))
 
     texts = stack(
         db[table.name].select(F.lit(table.name).alias("collection_name"), "document")
         for table in COLLECTIONS
     )
-    schema = (
-        "collection_name string, path string, json_type string, occurrences long, documents long"
-    )
+    schema = ", ".join(map(" ".join, _PROFILE_COLUMNS.items()))
     return (
         texts.mapInArrow(tally, schema)
         .groupBy("collection_name", "path", "json_type")
