@@ -122,6 +122,15 @@ def test_an_update_changes_only_the_rows_that_stay_valid(db, table, column, valu
     assert dicts(db.apply(changes)[table].orderBy(key)) == wanted
 
 
+def test_an_update_neither_checks_nor_respells_the_other_columns(spark):
+    visit = {"appointment_id": 1, "patient_id": 1, "doctor_id": 1, "status": "Scheduled"}
+    visit |= {"appointment_date": TODAY, "appointment_time": "9:15", "reason": "x" * 300}
+    db = database(spark, appointments=[visit])
+    missed = {"status": F.lit("NO-SHOW")}
+    after = db.apply(updates.update_where(db, "appointments", F.lit(True), missed, TODAY))
+    assert dicts(after["appointments"]) == [visit | {"status": "No-show"}]
+
+
 def test_keys_cannot_be_assigned(db):
     with pytest.raises(ValueError, match="cannot assign to patient_id"):
         updates.update_where(db, "patients", F.lit(True), {"patient_id": F.lit(3)}, TODAY)

@@ -18,6 +18,14 @@ from wardbook.sources.database import Database
 from wardbook.sources.delivery import PAYLOAD, lines_for, offered_text, own_column
 from wardbook.sources.scratch import pin_as_table
 
+# The declared columns that do not travel in the payload, each with the line's column that has it.
+_OWN_COLUMNS = {
+    field.name: own_column(table, field)
+    for table in BUSINESS_TABLES
+    for field in table.supplied
+    if own_column(table, field)
+}
+
 
 def audit_incoming_values(delivery: DataFrame) -> DataFrame:
     """One row per line and faulty column. An unreadable payload stands for all columns in it.
@@ -30,17 +38,8 @@ def audit_incoming_values(delivery: DataFrame) -> DataFrame:
     per_line = {"members": json_members(PAYLOAD), "document_fault": document_fault()}
     columns = (F.when(table == t.name, declarations(t.supplied)) for t in BUSINESS_TABLES)
     cells = lines.withColumns(per_line).withColumn("column", F.explode(F.coalesce(*columns)))
-
-    fields = [(field.name, own_column(t, field)) for t in BUSINESS_TABLES for field in t.supplied]
-    outside = {field: column for field, column in fields if column}
-    member = F.try_element_at("members", name)
-    text = F.when(member.isNull(), F.col("column.default")).otherwise(scalar_text(member))
-    text = F.when(~name.isin(*outside), text)
-    for field, column in outside.items():
-        text = text.when(name == field, F.col(column).cast("string"))
-
-    unreadable = F.isnull("members") & ~name.isin(*outside)
-    findings = cells.withColumn("text", text).select(
+    unreadable = F.isnull("members") & ~name.isin(*_OWN_COLUMNS)
+    findings = cells.withColumn("text", _cell_text()).select(
         "line_id",
         F.when(unreadable, "payload").otherwise(name).alias("column_name"),
         "table_name",
@@ -49,6 +48,17 @@ def audit_incoming_values(delivery: DataFrame) -> DataFrame:
     return where_present(findings, "fault").distinct()
 
 
+def _cell_text() -> Column:
+    """What a line offers for the cell's column, from its payload's `members` or its own columns."""
+    name = F.col("column.name")
+    member = F.try_element_at("members", name)
+    from_payload = F.when(member.isNull(), F.col("column.default")).otherwise(scalar_text(member))
+    text = F.when(~name.isin(*_OWN_COLUMNS), from_payload)
+    for field, column in _OWN_COLUMNS.items():
+        text = text.when(name == field, F.col(column).cast("string"))
+    return text
+
+
 def audit_incoming_keys(db: Database, delivery: DataFrame) -> DataFrame:
     """The key and unique values that a delivery repeats or shares with stored rows.
 

@@ -25,7 +25,7 @@ from wardbook.functions.values import any_of, comparison_key, misfits, stored_va
 from wardbook.operators.joins import matching, per_key
 from wardbook.operators.merge import merge
 from wardbook.operators.ordered import hot_groups, last_before, with_running
-from wardbook.schema import CHANGE_LOG, COLLECTIONS, NOTES, PATIENTS, TABLES
+from wardbook.schema import CHANGE_LOG, COLLECTIONS, NOTES, PATIENTS, TABLES, Field
 from wardbook.sources.database import REJECT_REASON, Changes, Database, accepted
 from wardbook.sources.delivery import PAYLOAD, has_malformed_payload
 from wardbook.sources.scratch import pin, pin_as_table
@@ -41,6 +41,9 @@ from wardbook.writes.statements import statements
 
 UPDATABLE_PATIENT_COLUMNS = ("phone", "address", "insurance_provider", "date_of_birth")
 
+# Each holds a struct around the assigned value, which tells "set to null" from "not mentioned".
+_ASSIGNED = {name: f"_set_{name}" for name in UPDATABLE_PATIENT_COLUMNS}
+
 
 def update_where(
     db: Database, table: str, predicate: Column, assignments: Mapping[str, Column], as_of: dt.date
@@ -57,24 +60,27 @@ def update_where(
         raise ValueError(f"cannot assign to {', '.join(sorted(unknown))} of {table}")
     fields = [declared[name] for name in assignments]
     current = db.documents(table) if declared in COLLECTIONS else db[table]
-    before = F.struct(*declared.columns).alias("_before")
     new_values = (assignments.get(name, F.col(name)).alias(name) for name in declared.columns)
-    rows = current.where(predicate).select(*new_values, before)
+    rows = current.where(predicate).select(*new_values, F.struct(*assignments).alias("_before"))
 
-    texts = {name: F.col(name).cast("string") for name in declared.columns}
+    # Other columns stay as they are, fitting or not, but the birth-date rule sees every update.
+    checked = [name for name in declared.columns if name in (*assignments, "date_of_birth")]
+    texts = {name: F.col(name).cast("string") for name in checked}
     rows = check_values(rows, declared, texts, as_of, is_new=False)
     rows = check_parents(rows, db, declared, (field for field in fields if field.parent))
-    claims = {
-        f.name: F.nullif(*(comparison_key(f, v) for v in (stored(f.name), rows._before[f.name])))
-        for f in fields
-        if f.unique
-    }
-    if claims:
+    if claims := {field.name: _newly_claimed(field) for field in fields if field.unique}:
         rows = check_unique(rows, db, declared, claims, declared.key)
+
     outcomes = pin_as_table(rows.drop("_before"))
-    changed = with_generated(accepted(outcomes).select(f"{STORED}.*"), table)
-    rewritten = {table: merge(db.complete(table), changed, declared.key)}
-    return Changes(outcomes.drop(STORED), rewritten=rewritten)
+    changed = accepted(outcomes).withColumns({name: stored(name) for name in assignments})
+    merged = merge(db.complete(table), with_generated(changed, table), declared.key)
+    return Changes(outcomes.drop(STORED), rewritten={table: merged})
+
+
+def _newly_claimed(field: Field) -> Column:
+    """The new value's comparison key; null if the row held that key before."""
+    before = comparison_key(field, F.col(f"_before.{field.name}"))
+    return F.nullif(comparison_key(field, stored(field.name)), before)
 
 
 def update_patients(db: Database, log: DataFrame) -> Changes:
@@ -84,53 +90,57 @@ def update_patients(db: Database, log: DataFrame) -> Changes:
     all updates until one corrects it or the day is reached. `details` has `updates_applied` for
     every patient with an accepted statement.
     """
-    # Each assignment is wrapped in a struct, which tells "set to null" from "not mentioned".
-    wrapped = {name: f"_set_{name}" for name in UPDATABLE_PATIENT_COLUMNS}
+    judged = _judged_updates(db, statements(log, "update", [PATIENTS]))
+    outcomes = pin_as_table(judged.select(*log.columns, REJECT_REASON, *_ASSIGNED.values()))
+
+    def last_assigned(column: str) -> Column:
+        return F.max_by(column, F.when(F.isnotnull(column), F.col(CHANGE_LOG.order))).alias(column)
+
+    measures = (F.count("*").alias("updates_applied"), *map(last_assigned, _ASSIGNED.values()))
+    net = per_key(accepted(outcomes), ["patient_id"], *measures)
+    final = {
+        name: F.when(F.isnull(column), F.col(name)).otherwise(F.col(f"{column}.value"))
+        for name, column in _ASSIGNED.items()
+    }
+    patients = db[PATIENTS.name].join(net, "patient_id", "left").withColumns(final)
+    return Changes(
+        outcomes.drop(*_ASSIGNED.values()),
+        rewritten={PATIENTS.name: patients.select(db[PATIENTS.name].columns)},
+        details=net.select("patient_id", "updates_applied"),
+    )
+
+
+def _judged_updates(db: Database, updates: DataFrame) -> DataFrame:
+    """Add `reject_reason` and the `_ASSIGNED` columns to update statements."""
     assignments, bad_values = {}, []
-    for name, column in wrapped.items():
+    for name, column in _ASSIGNED.items():
         field, text, is_set = PATIENTS[name], json_scalar(PAYLOAD, name), json_has(PAYLOAD, name)
         assignments[column] = F.when(is_set, F.struct(stored_value(field, text).alias("value")))
         bad_values.append(is_set & misfits(field, text, F.col(f"{column}.value")))
 
-    updates = statements(log, "update", [PATIENTS])
-    today, new_birth = utc_day("logged_at"), F.col(f"{wrapped['date_of_birth']}.value")
+    today, new_birth = utc_day("logged_at"), F.col(f"{_ASSIGNED['date_of_birth']}.value")
     births = db[PATIENTS.name].select("patient_id", "date_of_birth")
-    rows = updates.join(births, "patient_id", "left")
+    rows = with_parsed(updates.join(births, "patient_id", "left"), "payload", PAYLOAD)
     rows = refuse(
-        with_parsed(rows, "payload", PAYLOAD).withColumns(assignments),
+        rows.withColumns(assignments),
         (F.isnull("date_of_birth"), rules.UNKNOWN_PATIENT),
         (has_malformed_payload(), rules.MALFORMED),
         (any_of(bad_values), rules.INVALID_VALUE),
         (rules.born_in_future(new_birth, today), rules.FUTURE_BIRTH),
     )
+
     # A statement that sets the birth date stands or falls by itself; the others go by the last one.
-    rows = rows.drop(PAYLOAD).withColumn("_patient", F.struct("patient_id"))
+    # Inside a struct, a null patient id is a key like any other.
+    patient = F.struct("patient_id").alias("_patient")
     rows = with_running(
-        rows,
+        rows.drop(PAYLOAD).select("*", patient),
         ["_patient"],
         [CHANGE_LOG.order],
         {"_corrected": last_before(F.when(F.isnull(REJECT_REASON), new_birth))},
-        hot_groups(updates.select(F.struct("patient_id").alias("_patient"))),
+        hot_groups(updates.select(patient)),
     )
     birth = F.coalesce(new_birth, "_corrected", "date_of_birth")
-    rows = refuse(rows, (rules.born_in_future(birth, today), rules.FUTURE_BIRTH))
-    outcomes = pin_as_table(rows.select(*log.columns, REJECT_REASON, *wrapped.values()))
-
-    def last_set(column: str) -> Column:
-        return F.max_by(column, F.when(F.isnotnull(column), F.col(CHANGE_LOG.order))).alias(column)
-
-    applied = F.count("*").alias("updates_applied")
-    net = per_key(accepted(outcomes), ["patient_id"], applied, *map(last_set, wrapped.values()))
-    final = {
-        name: F.when(F.isnull(column), F.col(name)).otherwise(F.col(f"{column}.value"))
-        for name, column in wrapped.items()
-    }
-    patients = db[PATIENTS.name].join(net, "patient_id", "left").withColumns(final)
-    return Changes(
-        outcomes.drop(*wrapped.values()),
-        rewritten={PATIENTS.name: patients.select(db[PATIENTS.name].columns)},
-        details=net.select("patient_id", "updates_applied"),
-    )
+    return refuse(rows, (rules.born_in_future(birth, today), rules.FUTURE_BIRTH))
 
 
 def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
@@ -141,7 +151,7 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
     """
     patches = statements(log, "patch", [NOTES]).withColumn("_note", loose("text_key"))
     notes = db[NOTES.name].select(*NOTES.columns, loose(NOTES.key).alias("_note"))
-    targets = matching(notes, per_key(patches, ["_note"]))
+    targets = matching(notes, pin_as_table(per_key(patches, ["_note"])))
     targets = pin(with_parsed(targets, "document", BODY))
     patchable = per_key(targets, ["_note"], F.bool_or(json_is_object(BODY)).alias("_patchable"))
     outcomes = pin(
@@ -153,12 +163,26 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
             (~F.col("_patchable"), rules.NOT_AN_OBJECT),
         )
     )
+    patched = (
+        targets.where(json_is_object(BODY))
+        .join(_net_patches(accepted(outcomes)), "_note")
+        .withColumn("document", json_set(BODY, F.col("_members")))
+        .select(*NOTES.columns, "patches_applied")
+    )
+    patched = pin_as_table(with_generated(patched, NOTES.name))
+    return Changes(
+        outcomes.select(*log.columns, REJECT_REASON),
+        rewritten={NOTES.name: merge(db.complete(NOTES.name), patched, NOTES.key)},
+        details=patched,
+    )
+
 
+def _net_patches(patches: DataFrame) -> DataFrame:
+    """Per note, `patches_applied` and in `_members` the last value that each key was given."""
     # An empty patch yields one row without a key, so that it still counts as applied.
     member = F.posexplode_outer(json_members(PAYLOAD)).alias("place", "key", "value")
     last_values = (
-        accepted(outcomes)
-        .select("_note", CHANGE_LOG.order, member)
+        patches.select("_note", CHANGE_LOG.order, member)
         .groupBy("_note", "key")
         .agg(
             F.max_by("value", CHANGE_LOG.order).alias("value"),
@@ -166,21 +190,9 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
         )
     )
     entries = F.collect_list(F.when(F.isnotnull("key"), F.struct("key", "value")))
-    net = per_key(
+    return per_key(
         last_values,
         ["_note"],
         F.map_from_entries(entries).alias("_members"),
         F.sum("patches").alias("patches_applied"),
     )
-    patched = (
-        targets.where(json_is_object(BODY))
-        .join(net, "_note")
-        .withColumn("document", json_set(BODY, F.col("_members")))
-        .select(*NOTES.columns, "patches_applied")
-    )
-    patched = pin_as_table(with_generated(patched, NOTES.name))
-    return Changes(
-        outcomes.select(*log.columns, REJECT_REASON),
-        rewritten={NOTES.name: merge(db.complete(NOTES.name), patched, NOTES.key)},
-        details=patched,
-    )
