@@ -80,6 +80,25 @@ def test_settle_resolves_a_long_chain_beside_a_hot_key(spark, configure, limit):
     assert sorted(row.seq for row in verdicts if row.blocked_by is None) == expected
 
 
+def test_settle_replays_many_chains_of_moves_side_by_side(spark, configure):
+    configure(MAX_GROUP_ROWS, 500)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw = random.Random(5)
+    moves = [[f"{n % 20}:{key}" for key in draw.sample("abcd", 2)] for n in range(4000)]
+    held, expected = {f"{group}:{key}" for group in range(20) for key in "ab"}, []
+    for turn, (old, new) in enumerate(moves):
+        if old in held and new not in held:
+            held ^= {old, new}
+            expected.append(turn)
+
+    old, new = F.col("old"), F.col("new")
+    requests = table(spark, seq=range(4000), **dict(zip(("old", "new"), zip(*moves))))
+    needs = [condition(old, old.rlike("[ab]")), condition(new, new.rlike("[cd]"))]
+    verdicts = settle(requests, "seq", needs).collect()
+    assert len(verdicts) == 4000
+    assert sorted(row.seq for row in verdicts if row.blocked_by is None) == expected
+
+
 @pytest.mark.parametrize("limit", [40, 100_000])
 def test_components_of_a_path_a_star_and_pairs(spark, configure, limit):
     configure(MAX_GROUP_ROWS, limit)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,18 @@ def test_only_the_tables_pinned_inside_a_block_are_removed(spark):
         files = scratch.pin_as_table(kept).inputFiles()
     assert all(file.startswith("file:") for file in files) and kept.count() == 3
     assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    session = Mock()
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = session.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(session, "table")
+
+
+def test_pinned_rows_need_nothing_that_an_executor_holds(spark):
+    pinned = scratch.pin(spark.range(100).groupBy((F.col("id") % 5).alias("key")).count())
+    lineage = pinned._jdf.queryExecution().toRdd().toDebugString()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage

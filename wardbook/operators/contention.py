@@ -8,18 +8,24 @@ failed. `settle` resolves such chains exactly, whatever their length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.components import connected_components
 from wardbook.operators.joins import per_key, stack, without
+from wardbook.operators.ordered import count_before, hot_groups, with_running
 from wardbook.session import max_group_rows
 from wardbook.sources.scratch import pin, pin_as_table
 
 BLOCKED_BY = "blocked_by"
 
+# A pass that leaves more than this share of its requests undecided has met long chains.
+_SLOW_SHRINKING = 0.75
+
 
 def condition(key: Column, met: Column | bool, flips: Column | bool = True) -> Column:
     """One thing that a request needs of a key, which is either taken or free.
@@ -37,32 +43,35 @@ def settle(requests: DataFrame, order: str, conditions: list[Column]) -> DataFra
 
     A parallel pass decides every request that no undecided earlier one can affect. That settles
     most of a batch at once, and all rivals for a hot key in the pass after its winner. What is left
-    are the tails of chains, which are sequential by nature. Once they fit a task, or stop
-    shrinking, the earliest of them are replayed in order, a task's worth at a time.
+    are the tails of chains, which are sequential by nature. Once they fit a task, they are replayed
+    in order there. If they are larger and shrink only slowly, each chain is replayed on its own,
+    side by side with the others and a task's worth at a time.
 
     `order` must be unique, and every request needs a condition with a key.
     """
     task_rows = max_group_rows(requests.sparkSession)
     undecided = requests.select(F.col(order).alias("turn"), F.inline(F.array(*conditions)))
     undecided = undecided.where(F.isnotnull("key"))
-    verdicts, left_before = [], None
+    verdicts, chains, left_before = [], None, math.inf
     while True:
         passed = pin(_parallel_pass(undecided))
         decided, waiting = passed.where("decided"), passed.where("not decided")
         verdicts.append(decided)
-        left = waiting.count()
-        if left == 0:
+        if (left := waiting.count()) == 0:
+            break
+        if left <= task_rows:
+            tails = _queued(_after(waiting, decided)).withColumn("chain", F.lit(0)).repartition(1)
+            verdicts.append(_replayed(tails))
             break
-        undecided = _after(waiting, decided)
-        if left <= task_rows or (left_before is not None and left_before - left < task_rows):
-            queue = undecided.groupBy("turn").agg(_gathered_conditions())
-            replayed = pin(_replay_in_order(queue.orderBy("turn").limit(task_rows)))
+        undecided = pin_as_table(_after(waiting, decided))
+        if chains is None and left > _SLOW_SHRINKING * left_before:
+            chains = _chains(undecided)
+        if chains is not None:
+            queue = pin(_queued(undecided).join(chains, F.xxhash64("turn") == F.col("node")))
+            replayed = _replayed(_heads(queue, task_rows).repartition("chain"))
             verdicts.append(replayed)
-            if left <= task_rows:
-                break
-            undecided = _after(without(queue, replayed.select("turn")), replayed)
-            left -= task_rows
-        undecided, left_before = pin_as_table(undecided), left
+            undecided = pin_as_table(_after(without(queue, replayed.select("turn")), replayed))
+        left_before = left
     return stack(v.select(F.col("turn").alias(order), "conditions", BLOCKED_BY) for v in verdicts)
 
 
@@ -109,22 +118,45 @@ def _after(waiting: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
-def _replay_in_order(queue: DataFrame) -> DataFrame:
-    """Decide a bounded, sorted, single-partition run of requests one after the other."""
+def _queued(undecided: DataFrame) -> DataFrame:
+    return undecided.groupBy("turn").agg(_gathered_conditions())
+
+
+def _chains(undecided: DataFrame) -> DataFrame:
+    """The `chain` of requests linked by keys, under the hash of each one's turn as `node`.
+
+    Should two hashes collide, two chains are merely replayed together.
+    """
+    links = undecided.select(F.xxhash64("turn"), F.xxhash64(F.lit("key"), "key"))
+    return connected_components(links).withColumnRenamed("component", "chain")
+
+
+def _heads(queue: DataFrame, length: int) -> DataFrame:
+    """The first `length` requests of every chain."""
+    hot = hot_groups(queue.select("chain"))
+    ranked = with_running(queue, ["chain"], ["turn"], {"ahead": count_before()}, hot)
+    return ranked.where(F.col("ahead") < length)
+
+
+def _replayed(queue: DataFrame) -> DataFrame:
+    """Decide requests one after the other. Each `chain` must be bounded and in one partition."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flipped: set[str] = set()
+        current, flipped = None, set()
         for batch in batches:
             blockers = []
-            for needs in batch["conditions"].to_pylist():
+            for chain, needs in zip(batch["chain"].to_pylist(), batch["conditions"].to_pylist()):
+                if chain != current:
+                    current, flipped = chain, set()
                 unmet = [need["key"] for need in needs if need["met"] == (need["key"] in flipped)]
                 if not unmet:
                     flipped ^= {need["key"] for need in needs if need["flips"]}
                 blockers.append(min(unmet, default=None))
             yield batch.append_column(BLOCKED_BY, pa.array(blockers, pa.string()))
 
-    schema = queue.withColumn(BLOCKED_BY, F.lit(None).cast("string")).schema
-    return queue.mapInArrow(replay, schema)
+    in_order = queue.select("chain", "turn", "conditions").sortWithinPartitions("chain", "turn")
+    schema = in_order.withColumn(BLOCKED_BY, F.lit(None).cast("string")).schema
+    return pin(in_order.mapInArrow(replay, schema))
 
 
 def taken(key: str) -> str:
