@@ -64,6 +64,15 @@ def test_setting_keys_keeps_the_others_and_their_types(spark):
     assert json.loads(after) == {"a": None, "b": ["1", 1, False], "c": {"d": 1}}
 
 
+def test_rewriting_a_document_keeps_fractions_apart_from_integers(spark):
+    numbers = [72, 72.0, -0.5, 1.05, 100.0, 1e-07, 123456789.0]
+    before = {"long": 'say \\"1.0". ' * 20_000, "n": numbers, "v1.0": "2.0", "z": 3.0}
+    rows = spark.createDataFrame(pa.table({"text": [json.dumps(before)]}))
+    nothing = F.parse_json(F.lit("{}")).cast("map<string,variant>")
+    rows = documents.with_editable(rows, "text", "body").select(documents.json_set("body", nothing))
+    assert repr(json.loads(rows.first()[0])) == repr(before)
+
+
 def test_built_documents_write_nulls_and_embed_json_verbatim(spark):
     head = documents.json_object(status=F.lit(None).cast("string"), findings=F.lit('"}'))
     built = evaluate(spark, ['{"k": 4.0}', None], documents.json_embed(head, "r", F.col("text")))

@@ -22,6 +22,12 @@ BODY = "body"
 _SEAL = f"seal_{secrets.token_hex(6)}"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# JSON text up to the end of the next number like 72.0, passing over strings, other fractions and
+# numbers too long for a double.
+_UP_TO_WHOLE_FRACTION = (
+    r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE]))|(?<=[0-9]{16})\.)*+\.0++'
+)
+
 
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column `name`: the JSON in column `text`, parsed, or null if it is not valid JSON.
@@ -38,6 +44,15 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, checked)
 
 
+def with_editable(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """`with_parsed` for JSON that will be written out again.
+
+    A variant would write 72.0 as 72. Given an exponent, it is read as a double and keeps its point.
+    """
+    marked = rows.withColumn(name, F.regexp_replace(text, _UP_TO_WHOLE_FRACTION, "$0e0"))
+    return with_parsed(marked, name, name)
+
+
 def json_as(parsed: str, path: str, data_type: str) -> Column:
     """The value at `path` cast to a Spark type; null for JSON null or if the cast fails."""
     return F.try_variant_get(parsed, f"$[0].{path}" if path else "$[0]", data_type)
@@ -139,7 +154,7 @@ def as_json(value: Column | str) -> Column:
 def json_set(parsed: str, members: Column) -> Column:
     """The document's text with the top-level `members` (a map of variants) added or replaced.
 
-    Values are kept but respelled: keys are sorted and numbers lose their trailing zeros.
+    Values keep their meaning but not their spelling. Parse the document by `with_editable`.
     """
     kept = F.map_filter(json_members(parsed), lambda key, _: ~F.map_contains_key(members, key))
     return as_json(F.map_concat(kept, members))

@@ -17,6 +17,7 @@ from wardbook.functions.documents import (
     json_members,
     json_scalar,
     json_set,
+    with_editable,
     with_parsed,
 )
 from wardbook.functions.generated import with_generated
@@ -59,7 +60,8 @@ def update_where(
     if unknown := set(assignments) - set(declared.columns[1:]):
         raise ValueError(f"cannot assign to {', '.join(sorted(unknown))} of {table}")
     fields = [declared[name] for name in assignments]
-    current = db.documents(table) if declared in COLLECTIONS else db[table]
+    current = db.complete(table)
+    current = with_editable(current, "document", BODY) if declared in COLLECTIONS else current
     new_values = (assignments.get(name, F.col(name)).alias(name) for name in declared.columns)
     rows = current.where(predicate).select(*new_values, F.struct(*assignments).alias("_before"))
 
@@ -152,11 +154,11 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
     patches = statements(log, "patch", [NOTES]).withColumn("_note", loose("text_key"))
     notes = db[NOTES.name].select(*NOTES.columns, loose(NOTES.key).alias("_note"))
     targets = matching(notes, pin_as_table(per_key(patches, ["_note"])))
-    targets = pin(with_parsed(targets, "document", BODY))
+    targets = pin(with_editable(targets, "document", BODY))
     patchable = per_key(targets, ["_note"], F.bool_or(json_is_object(BODY)).alias("_patchable"))
     outcomes = pin(
         refuse(
-            with_parsed(patches.join(patchable, "_note", "left"), "payload", PAYLOAD),
+            with_editable(patches.join(patchable, "_note", "left"), "payload", PAYLOAD),
             (has_malformed_payload(), rules.MALFORMED),
             (rules.breaks_generated_column(NOTES, PAYLOAD), rules.INVALID_VALUE),
             (F.isnull("_patchable"), rules.UNKNOWN_DOCUMENT),
