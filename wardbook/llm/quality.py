@@ -1,8 +1,9 @@
 """A quality classifier learned from graded ratings: ordinal regression on hashed text.
 
-A text has two kinds of feature. Each word that occurs in it counts once, so that a few words can
-decide a long text. And each manner of writing a word (its case, its punctuation, whether it repeats
-the word or the phrase before) counts by its share of the text.
+A text has three kinds of feature. Each word that occurs in it counts once, so that a few words can
+decide a long text. Each stem, which unites the forms of an inflected word, counts by how densely it
+occurs. And each manner of writing a word (its case, its punctuation, whether it repeats the word
+before or an earlier phrase) counts by its share of the text.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from wardbook.sources.scratch import pin_as_table
 BUCKETS = 1 << 24
 _LETTERS = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 _REPEATED_WORD, _REPEATED_PHRASE = 1, 2
-_PHRASE_WORDS = 5
+_PHRASE_WORDS, _STEM_LETTERS = 5, 4
+# A stem's value approaches `_STEM_VALUE`, and is half of that at this share of the words.
+_STEM_VALUE, _DENSE_SHARE = 3.0, 0.01
 # Shares are shrunk as if a text had this many more words, because a short text proves little.
 _PRIOR_WORDS = 10
 # The value of a manner that all words share. A word's is 1, so the penalty prefers manners.
@@ -46,7 +49,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, ratings: DataFrame, max_examples: int = 6000, sparsity: float = 0.06
+        cls, docs: DataFrame, ratings: DataFrame, max_examples: int = 4000, sparsity: float = 0.03
     ) -> QualityModel:
         """Learn from `ratings(doc_id, grade)` on at most `max_examples` documents, chosen by hash.
 
@@ -143,11 +146,11 @@ def _describer() -> TextReader:
 
 
 def _feature_reader() -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
-    hashed = Memo(_word_and_manner)
+    hashed = Memo(_token_buckets)
 
     def features_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.frombuffer(b"".join(map(hashed.__getitem__, text.split())), np.int32)
-        words, manners = pairs[::2], pairs[1::2]
+        tokens = np.frombuffer(b"".join(map(hashed.__getitem__, text.split())), np.int32)
+        words, stems, manners = tokens.reshape(-1, 3).T
         if not len(words):
             return words, np.zeros(0, np.float32)
         phrases = np.zeros(max(len(words) - _PHRASE_WORDS + 1, 0), np.int64)
@@ -155,20 +158,22 @@ def _feature_reader() -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
             phrases = phrases * 0x100000001B3 + words[at : at + len(phrases)]
         repeats = [np.count_nonzero(np.diff(row) == 0) for row in (words, np.sort(phrases))]
         present, _ = np.unique(words, return_counts=True)
+        stems, uses = np.unique(stems, return_counts=True)
         manners, counts = np.unique(manners, return_counts=True)
+        density = uses / (uses + 1 + _DENSE_SHARE * len(words))
         shares = np.append(counts, repeats) / (len(words) + _PRIOR_WORDS)
-        return (
-            np.concatenate([present, manners, [_REPEATED_WORD, _REPEATED_PHRASE]], dtype=np.int32),
-            np.concatenate([np.ones(len(present)), _MANNER_VALUE * shares], dtype=np.float32),
-        )
+        buckets = [present, stems, manners, [_REPEATED_WORD, _REPEATED_PHRASE]]
+        values = [np.ones(len(present)), _STEM_VALUE * density, _MANNER_VALUE * shares]
+        return np.concatenate(buckets, dtype=np.int32), np.concatenate(values, dtype=np.float32)
 
     return features_of
 
 
-def _word_and_manner(token: str) -> bytes:
-    """The buckets of a token's letters in lower case, and of how it is written."""
+def _token_buckets(token: str) -> bytes:
+    """The buckets of a token's word in lower case, of its stem, and of how it is written."""
     found = _LETTERS.search(token)
     word = found[0] if found else token
     case = "a" if word.islower() else "Aa" if word.istitle() else "A" if word.isupper() else "0"
     manner = f" {token[: found.start()]}{case}{token[found.end() :]}" if found else f" {token}"
-    return struct.pack("=2i", *(xxh32_intdigest(s.encode()) % BUCKETS for s in (word.lower(), manner)))
+    names = (word.lower(), f"{word[:_STEM_LETTERS].lower()} ", manner)
+    return struct.pack("=3i", *[xxh32_intdigest(name.encode()) % BUCKETS for name in names])
