@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from wardbook.llm.frames import slot
-from wardbook.llm.tasks import Memo, TextReader, map_texts
-from wardbook.llm.vocabulary import PreTokens, added_strings, load_tokenizer
+from wardbook.llm.tasks import BatchReader, Memo, map_text_batches
+from wardbook.llm.vocabulary import MARKS, PreTokens, load_tokenizer
 from wardbook.sources.scratch import pin_as_table
 
 _ID_BYTES = 4
@@ -69,7 +70,7 @@ def cut_pieces(
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     columns = "start long, length long, doc_tokens long, ids binary"
-    return map_texts(docs, partial(_cutter, shared, end_id, capacity), columns)
+    return map_text_batches(docs, partial(_cutter, shared, end_id, capacity), columns)
 
 
 def assign_sequences(
@@ -158,37 +159,47 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    """Encodes texts; word by word with a memo, if the tokenizer gives the same ids that way."""
-    pre_tokens, specials = PreTokens(tokenizer), added_strings(tokenizer)
-    merge = tokenizer.model.tokenize
-    merged = Memo(lambda pre_token: _as_bytes([token.id for token in merge(pre_token)]))
-
-    def as_a_whole(text: str) -> bytes:
-        return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def one_word(utf8: bytes) -> bytes:
-        word = utf8.decode()
-        if specials.search(word):
-            return as_a_whole(word)
-        return b"".join(map(merged.__getitem__, pre_tokens(word)))
-
-    words = Memo(one_word)
-
-    def word_by_word(text: str) -> bytes:
-        return b"".join(map(words.__getitem__, text.encode().split()))
-
-    return word_by_word if word_by_word(_PROBE) == as_a_whole(_PROBE) else as_a_whole
-
-
-def _cutter(shared: Broadcast, end_id: int, capacity: int) -> TextReader:
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
+    """Encodes many texts; by their distinct words, if the tokenizer gives the same ids that way."""
+    cut = PreTokens(tokenizer)
+    merge, spelling = tokenizer.model.tokenize, cut.spelling
+    merged = Memo(lambda word: _as_bytes([token.id for token in merge(word.translate(spelling))]))
+    encoded = Memo(lambda text: _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids))
+
+    def each_once(memo: Memo, strings: pa.Array) -> pa.Array:
+        distinct = strings.dictionary_encode()
+        ids = map(memo.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(list(ids), pa.binary()).take(distinct.indices)
+
+    def by_words(texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        distinct = split.flatten().dictionary_encode()
+        words = distinct.dictionary
+        endings = pc.utf8_ltrim(words, cut.letters)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, MARKS), "")
+        ids = pc.binary_join_element_wise(
+            each_once(merged, pc.if_else(is_plain, pc.ascii_rtrim(words, MARKS), "")),
+            each_once(encoded, pc.if_else(is_plain, endings, words)),
+            b"",
+        )
+        in_order = pa.ListArray.from_arrays(split.offsets, ids.take(distinct.indices))
+        return pc.binary_join(in_order, b"").to_pylist()
+
+    def by_texts(texts: pa.Array) -> list[bytes]:
+        return each_once(encoded, texts).to_pylist()
+
+    specials = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([_PROBE, *specials])
+    return by_words if by_words(probe) == by_texts(probe) else by_texts
+
+
+def _cutter(shared: Broadcast, end_id: int, capacity: int) -> BatchReader:
     encode, end = _encoder(shared.value), _as_bytes([end_id])
 
-    def cut(text: str) -> Iterator[tuple]:
-        ids = encode(text) + end
+    def cut(ids: bytes) -> Iterator[tuple]:
         tokens = len(ids) // _ID_BYTES
         for start in range(0, tokens, capacity):
             piece = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
             yield start, len(piece) // _ID_BYTES, tokens, piece
 
-    return cut
+    return lambda texts: (cut(ids + end) for ids in encode(texts))

@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wardbook.llm.expressions import whole_text
 
 TextReader = Callable[[str], Iterable[tuple]]
+BatchReader = Callable[[pa.Array], Iterable[Iterable[tuple]]]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_OUTPUT_ROWS = 1024
+_TEXTS_AT_ONCE = 2048
 _MEMO_ENTRIES, _MEMO_KEY_LENGTH = 500_000, 64
 
 
@@ -46,6 +47,21 @@ def map_texts(
     `start_task` is called once per task and gives the function that reads one text. A null text
     is read as an empty one. Nothing is shuffled.
     """
+
+    def one_by_one() -> BatchReader:
+        read = start_task()
+        return lambda texts: (read(text.as_py()) for text in texts)
+
+    return map_text_batches(docs, one_by_one, columns, carried)
+
+
+def map_text_batches(
+    docs: DataFrame,
+    start_task: Callable[[], BatchReader],
+    columns: str,
+    carried: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """`map_texts` for a reader that takes many texts at once and gives the rows of each."""
     settings = docs.sparkSession.conf
     settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
     source = docs.select(*(docs[f"`{name}`"] for name in carried), whole_text())
@@ -56,9 +72,9 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = start_task()
         for batch in batches:
-            for first in range(0, batch.num_rows, _OUTPUT_ROWS):
-                *given, texts = batch.slice(first, _OUTPUT_ROWS).columns
-                rows = [(at, *row) for at, text in enumerate(texts) for row in read(text.as_py())]
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                *given, texts = batch.slice(first, _TEXTS_AT_ONCE).columns
+                rows = [(at, *row) for at, own in enumerate(read(texts)) for row in own]
                 if rows:
                     origins, *made = map(pa.array, zip(*rows), [pa.int32(), *types])
                     yield pa.record_batch([c.take(origins) for c in given] + made, names=names)

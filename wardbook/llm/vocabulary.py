@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 
 from tokenizers import Tokenizer
 
 _LATIN = map(chr, range(0x41, 0x250))
 _LATIN_LETTERS = "".join(filter(str.isalpha, _LATIN))
+# An apostrophe may begin a contraction; any run of the other marks is one pre-token.
+MARKS = string.punctuation.replace("'", "")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,20 +30,21 @@ def load_tokenizer(path: str) -> Tokenizer:
 class PreTokens:
     """Normalises a word and cuts it into pre-tokens, spelled as the vocabulary spells them.
 
-    Most words are Latin letters with a space before or a punctuation mark after. The tokenizer is
-    asked once how it spells each such letter, and only the other words are handed to it.
+    Most words are Latin letters with a space before or some `MARKS` after. The tokenizer is asked
+    once for the `spelling` of each of those `letters`, and only the other words are handed to it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._normalizer, self._cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
         between = {letter: self._by_tokenizer(f"a{letter}a") for letter in _LATIN_LETTERS}
         spelled = {letter: cut[0][1:-1] for letter, cut in between.items() if len(cut) == 1}
-        self._plain = re.compile(f"( ?[{''.join(spelled)}]+)([.,;:!?]*)")
-        self._spelling = str.maketrans({**spelled, " ": self._by_tokenizer(" a")[0][:-1]})
+        self.letters = "".join(spelled)
+        self._plain = re.compile(f"( ?[{self.letters}]+)([{re.escape(MARKS)}]*)")
+        self.spelling = str.maketrans({**spelled, " ": self._by_tokenizer(" a")[0][:-1]})
 
     def __call__(self, word: str) -> list[str]:
         if plain := self._plain.fullmatch(word):
-            letters = plain[1].translate(self._spelling)
+            letters = plain[1].translate(self.spelling)
             return [letters, plain[2]] if plain[2] else [letters]
         return self._by_tokenizer(word)
 
