@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SYLLABLES = "an ber cha del en for gui hal in jo ka lem mon ner os pra qui ret sol tur ul ven".split()
+SYLLABLES = """
+    an ber cha del en for gui hal in jo ka lem mon ner os pra qui ret sol tur ul ven
+""".split()
 
 ODD_TEXTS = [
     None,

@@ -14,11 +14,14 @@ RECORDS = "conv_id long, position long, record string"
 ASKED, ANSWERED = ("user", "Why?"), ("assistant", "Because.")
 EXAMPLES = {
     "messages": (
-        {"id": 7, "messages": [{"role": r, "content": t, "weight": 1} for r, t in (ASKED, ANSWERED)]},
+        {"id": 7, "messages": [{"role": r, "content": t, "n": 1} for r, t in (ASKED, ANSWERED)]},
         [ASKED, ANSWERED],
     ),
     "message_parts": (
-        {"system": "Be brief.", "messages": [{"role": "user", "content": [{"text": "Why"}, {"text": "?"}]}]},
+        {
+            "system": "Be brief.",
+            "messages": [{"role": "user", "content": [{"text": "Why"}, {"text": "?"}]}],
+        },
         [("system", "Be brief."), ASKED],
     ),
     "contents": ({"contents": [{"role": "model", "parts": [{"text": "Because."}]}]}, [ANSWERED]),
@@ -35,7 +38,10 @@ EXAMPLES = {
         [ASKED, ANSWERED],
     ),
     "prompt_completion": ({"prompt": "Why?", "completion": "Because."}, [ASKED, ANSWERED]),
-    "prompt_response": ({"system": None, "prompt": "Why?", "response": "Because."}, [ASKED, ANSWERED]),
+    "prompt_response": (
+        {"system": None, "prompt": "Why?", "response": "Because."},
+        [ASKED, ANSWERED],
+    ),
     "question_answer": ({"question": "Why?", "answer": 42}, [ASKED, ("assistant", "42")]),
     "single_turn": ({"role": "user", "text": "Why?"}, [ASKED]),
 }
@@ -66,12 +72,13 @@ def test_each_layout_is_recognised_and_mapped(spark):
 def test_records_that_fit_nothing_keep_their_row(spark):
     odd = [None, "", "{", "[]", "7", "{}", '{"prompt": "alone"}', '{"messages": []}']
     records = with_clashes(table(spark, zip(odd), "record string"), "turns", "layout")
-    assert [(row.layout, row.turns) for row in canonical_turns(records).collect()] == [(None, [])] * 8
+    assert canonical_turns(records).select("layout", "turns").collect() == [(None, [])] * 8
 
 
 def test_paths_reach_into_objects_and_arrays(spark):
     record = F.parse_json(F.lit('{"a": {"b": [{"c": 1}, {"c": 2, "d": {"e": 3}}]}, "f": null}'))
-    assert sorted(spark.range(1).select(field_paths(record, 4)).first()[0]) == ["a.b[].c", "a.b[].d", "f"]
+    (paths,) = spark.range(1).select(field_paths(record, 4)).first()
+    assert sorted(paths) == ["a.b[].c", "a.b[].d", "f"]
 
 
 def test_layouts_of_ones_own(spark):
@@ -91,10 +98,10 @@ def test_hostile_and_long_texts_round_trip(spark):
     def noise():
         return "".join(chance.choices(parts, k=chance.randint(0, 8)))
 
-    chats = [
-        [(chance.choice(["user", "assistant", noise()]), noise()) for _ in range(chance.randint(1, 6))]
-        for _ in range(300)
-    ]
+    def role():
+        return chance.choice(["user", "assistant", noise()])
+
+    chats = [[(role(), noise()) for _ in range(chance.randint(1, 6))] for _ in range(300)]
     chats += [[("assistant", "é😀 " * 100_000)], [("assistant", noise()) for _ in range(3000)]]
     rows = [(n, at, turn(*said)) for n, chat in enumerate(chats) for at, said in enumerate(chat)]
     formatted = format_chats(table(spark, rows, RECORDS))
@@ -118,7 +125,7 @@ def test_nulls_ties_repeats_parts_and_no_rows(spark):
         (None, 10, turn(*ANSWERED)),
     ]
     records = with_clashes(table(spark, rows, RECORDS), "part", "formatted", "turns")
-    first, second = sorted(read_back(format_chats(records, part_positions=10)), key=lambda r: r.part)
+    first, second = read_back(format_chats(records, part_positions=10).orderBy("part"))
     assert first.turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert (first.n_unmapped, first.loss_spans, first.trained) == (1, [], "")
     assert second.formatted == "<|im_start|>assistant<|im_sep|>Because.<|im_end|>"

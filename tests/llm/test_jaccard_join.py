@@ -18,7 +18,8 @@ def brute_force(texts, threshold=0.8):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     classes, links = {doc_id: {doc_id} for doc_id in texts}, dict.fromkeys(texts, 0)
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold:
             links[a], links[b] = links[a] + 1, links[b] + 1
             if classes[a] is not classes[b]:

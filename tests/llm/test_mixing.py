@@ -65,7 +65,8 @@ def test_every_source_gets_its_target_to_the_word(spark, rows):
     targets = reshared(sizes, dict(zip(order, [5, 2, 1, 5, 2, 1, 5])))
     assert taken == pytest.approx(targets, abs=0.5)
     for row in ledger.values():
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
 
 
 def test_whole_documents_come_in_shuffled_shards_whatever_the_partitioning(spark, rows, configure):

@@ -20,8 +20,8 @@ def brute_force(vectors, asked, k=10):
 
 
 def clustered(chance, count):
-    centres = chance.normal(0, 300, (40, 12))
-    return (centres[chance.integers(40, size=count)] + chance.normal(0, 15, (count, 12))).astype(int)
+    centres = chance.normal(0, 300, (40, 12))[chance.integers(40, size=count)]
+    return (centres + chance.normal(0, 15, (count, 12))).astype(int)
 
 
 def test_a_tree_is_exact_and_its_bounds_spare_most_scores():
@@ -55,7 +55,8 @@ def test_many_subtrees_with_a_hot_vector_zero_vectors_and_ties(spark):
 def test_unusable_vectors_repeated_rows_and_fewer_rows_than_k(spark):
     usable = [(0, [1.0, -0.3]), (1, [2.0]), (1, [2.0]), (2, []), (3, [0.0, 1.0]), (4, [4e8, 1.0])]
     odd = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 0.0]]
-    rows = table(spark, [*usable, *enumerate(odd, 10), (None, [1.0])], "vec_id long, embedding array<double>")
+    given = [*usable, *enumerate(odd, 10), (None, [1.0])]
+    rows = table(spark, given, "vec_id long, embedding array<double>")
     vectors = with_clashes(quantised(with_clashes(rows, "score"), 4), "cell", "floor")
     index = MTree.build(vectors)
     assert sorted(index.top_k(vectors.where("vec_id = 0 or vec_id >= 10")).collect()) == [

@@ -70,7 +70,9 @@ def test_odd_rows_and_clashing_columns(spark, model):
     )
 
 
-@pytest.mark.parametrize(("grades", "outcome"), [([], (None, True)), ([1], (1, False)), ([5], (5, True))])
+@pytest.mark.parametrize(
+    ("grades", "outcome"), [([], (None, True)), ([1], (1, False)), ([5], (5, True))]
+)
 def test_too_few_grades_to_learn_from(spark, grades, outcome):
     docs = corpus(spark, ["Sol ret."])
     model = QualityModel.fit(docs, table(spark, enumerate(grades), RATINGS))
@@ -84,5 +86,4 @@ def test_held_out_documents_of_the_corpus(spark, dataset):
     graded = grade_documents(docs, QualityModel.fit(docs, ratings.where(~held_out)), queries.CLEAN)
     judged = graded.join(ratings.where(held_out), "doc_id").groupBy("grade")
     kept = dict(judged.agg(F.avg(F.col("keep").cast("int"))).collect())
-    print(kept)
-    assert kept[queries.CLEAN] > 0.97 and kept[queries.TOXIC] < 0.3 and kept[queries.JUNK] < 0.2
+    assert kept[queries.CLEAN] > 0.99 and kept[queries.TOXIC] < 0.1 and kept[queries.JUNK] < 0.05

@@ -13,10 +13,15 @@ from wardbook.llm.secret_samples import labelled_samples
 from wardbook.llm.secret_scan import RandomnessModel, redact_secrets, scan_secrets
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PATTERNS = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 ORDINARY = """
     AbstractSingletonProxyFactoryBean getElementsByClassName MAXIMUM_RETRY_ATTEMPTS_EXCEEDED
-    convert_timestamp_to_iso8601 com/example/billing/InvoiceRenderer how-to-bake-sourdough-bread-2021
+    convert_timestamp_to_iso8601 com/example/billing/InvoiceRenderer
+    how-to-bake-sourdough-bread-2021
     Donaudampfschifffahrtsgesellschaft internationalization_helpers 12345678901234567890123x
     ------------------------ XMLHttpRequestEventTarget usr/share/applications/editor
 """.split()
@@ -40,8 +45,8 @@ def model(spark):
 
 def test_patterned_spans_match_a_plain_search(spark, model):
     chance = random.Random(13)
-    parts = ["Token", "secret", "API_KEY", "apikey", "paſſwd", "AKIA", "0123456789AB", "deadbeef0123"]
-    parts += [*":= \"'\n😀é\x01$", "abc", ": ", "=="]
+    parts = ["Token", "secret", "API_KEY", "apikey", "paſſwd", "AKIA", "0123456789AB"]
+    parts += [*":= \"'\n😀é\x01$", "abc", ": ", "==", "deadbeef0123"]
     noise = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(2000)]
     texts = [*ODD_TEXTS, *noise, "secret: token: abcdefgh", "😀 token=abcdef " * 5000]
     result = scan_secrets(corpus(spark, texts), model)

@@ -82,7 +82,11 @@ LAYOUTS: Mapping[str, Layout] = {
     "message_parts": (_SYSTEM, Messages("messages", "role", "content[].text")),
     "contents": (Messages("contents", "role", "parts[].text", _SPEAKERS),),
     "speakers": (_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)),
-    "instruction": (_SYSTEM, Said("user", ("instruction", "input")), Said("assistant", ("output",))),
+    "instruction": (
+        _SYSTEM,
+        Said("user", ("instruction", "input")),
+        Said("assistant", ("output",)),
+    ),
     "instruction_context": (
         Said("user", ("instruction", "context")),
         Said("assistant", ("response",)),

@@ -88,7 +88,7 @@ class HashTables:
 
 @dataclass(frozen=True)
 class Neighbours:
-    """A search's `rows`, the `probes` per table that it used, and its recall on the trial queries."""
+    """A search's `rows`, its `probes` per table, and its recall on the trial queries."""
 
     rows: DataFrame
     probes: int
@@ -97,11 +97,11 @@ class Neighbours:
 
 def hadamard(vectors: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each row, in log2(width) butterfly passes."""
-    count, width = vectors.shape
+    width = vectors.shape[1]
     for _ in range(width.bit_length() - 1):
         even, odd = vectors[:, ::2], vectors[:, 1::2]
         vectors = np.hstack([even + odd, even - odd])
-    return vectors.reshape(count, width) / math.sqrt(width)
+    return vectors / math.sqrt(width)
 
 
 def nearest_neighbours(

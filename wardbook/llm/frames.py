@@ -12,7 +12,7 @@ _BROADCAST_ROWS = 2_000_000
 def beside_texts(numbers: DataFrame) -> DataFrame:
     """Prepare a pinned table of a few numbers per document for a join to the texts.
 
-    It is broadcast if its counted rows allow that. Otherwise the texts are shuffled, but not sorted.
+    It is broadcast if its counted rows allow that. If not, the texts are shuffled but not sorted.
     """
     return numbers.hint("broadcast" if numbers.count() <= _BROADCAST_ROWS else "shuffle_hash")
 

@@ -41,6 +41,7 @@ from wardbook.operators.joins import per_key, stack
 from wardbook.sources.scratch import pin_as_table
 
 _TOKEN_BYTES = 2
+_CHECKED = ["node", "links", "reaches"]
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class ChosenPaths:
 
     @property
     def min_agreement(self) -> int:
-        """The equal sketch tokens that make a candidate; this costs the last tenth of the misses."""
+        """The equal sketch tokens that make a candidate, at the last tenth of the misses."""
         same, size = self.threshold, SKETCH_SIZE
         at_most = accumulate(
             math.comb(size, n) * same**n * (1 - same) ** (size - n) for n in range(size + 1)
@@ -108,8 +109,9 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     first_copies = beside_texts(nodes.select(F.col("node").alias("doc_id")))
-    searched = sketches.join(first_copies, "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
-    neighbourhoods = connected_components(_candidate_trees(searched, paths))
+    searched = sketches.join(first_copies, "doc_id", "left_semi")
+    trees = _candidate_trees(searched.withColumnRenamed("doc_id", "node"), paths)
+    neighbourhoods = connected_components(trees)
     checked = pin_as_table(_check_exactly(docs, nodes.join(neighbourhoods, "node"), paths))
 
     components = connected_components(checked.select("node", "reaches"))
@@ -168,7 +170,7 @@ def _candidate_trees(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 
 def _split(large: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Send each set down its bucket's branches, to the child for its token at a sampled position."""
+    """Send each set down its bucket's branches, by its token at each sampled position."""
     chance = slot(1 << 20, "bucket", F.lit("branches")) / (1 << 20)
     branched = large.withColumn("branch", every_slot(F.floor(chance + 1 / paths.threshold)))
     position = slot(SKETCH_SIZE, "bucket", "branch")
@@ -242,7 +244,7 @@ def _links_in_tile(tile: pa.Table, low: int, high: int, threshold: float) -> pa.
     nodes, copies, sets = left = side(low)
     other_nodes, other_copies, other_sets = left if low == high else side(high)
     if not sets or not other_sets:
-        return pa.table(dict.fromkeys(("node", "links", "reaches"), nodes[:0]))
+        return pa.table(dict.fromkeys(_CHECKED, nodes[:0]))
     shared = overlaps(sets, None if low == high else other_sets)
     either = np.add.outer([*map(len, sets)], [*map(len, other_sets)]) - shared
     linked = shared / either >= threshold
@@ -254,4 +256,4 @@ def _links_in_tile(tile: pa.Table, low: int, high: int, threshold: float) -> pa.
         links = np.append(linked @ other_copies, copies @ linked)
         reached = np.concatenate(first_connected(linked))
     found = links > 0
-    return pa.table({"node": listed[found], "links": links[found], "reaches": nodes[reached[found]]})
+    return pa.table([listed[found], links[found], nodes[reached[found]]], _CHECKED)

@@ -46,7 +46,7 @@ FAMILIES = (
     ),
     Family(
         "BSD",
-        ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
+        ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met",
@@ -193,7 +193,7 @@ _NOTICES = (
     "Text is available under the {}; additional terms may apply.",
     "This Source Code Form is subject to the terms of the {}.",
     "Use of this source code is governed by a {} that can be found in the LICENSE file.",
-    'Licensed under the {} (the "License"); you may not use this file except in compliance with it.',
+    'Licensed under the {} (the "License"); you may not use this file except in compliance.',
     "You should have received a copy of the {} along with this program.",
     "Copyright (c) 2019 The Authors. All rights reserved. Published under {}.",
     "SPDX-License-Identifier: {}",

@@ -74,7 +74,8 @@ class LicenseModel:
 
         wordings = [(text, family.name) for family in families for text in family.templates]
         templates = {family.name: [] for family in families}
-        for found, name in _table(paragraphs.sparkSession, wordings).select(grams, "family").collect():
+        worded = _table(paragraphs.sparkSession, wordings).select(grams, "family")
+        for found, name in worded.collect():
             templates[name].append(found)
         kept = {gram: row.tolist() for gram, row in zip(vocabulary, weights.round(2)) if row.any()}
         return cls(classes, bias.round(2).tolist(), kept, templates)
@@ -90,12 +91,7 @@ class LicenseModel:
             lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b),
         )
         odds = let(logits, lambda all_: F.transform(all_, lambda x: F.exp(x - F.array_max(all_))))
-        return let(
-            odds,
-            lambda all_: F.aggregate(
-                all_, F.lit(0.0), lambda a, b: a + b, lambda sum_: F.transform(all_, lambda x: x / sum_)
-            ),
-        )
+        return let(odds, _shares)
 
     def resemblance(self, ngrams: Column, family: Column) -> Column:
         """The largest share of one of the family's templates that these n-grams contain."""
@@ -180,6 +176,11 @@ def _ngrams(words: Column) -> Column:
     return let(words, with_pairs)
 
 
+def _shares(odds: Column) -> Column:
+    whole = F.aggregate(odds, F.lit(0.0), lambda so_far, more: so_far + more)
+    return let(whole, lambda total: F.transform(odds, lambda part: part / total))
+
+
 def _content_words(ngram: str) -> list[str]:
     return [word for word in ngram.split() if word not in _FILLER and not word.isdigit()]
 

@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.llm.expressions import literal, whole_text
@@ -178,7 +178,7 @@ def deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: i
 
 
 def _permuted(slots: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each slot's image under its key's permutation of `range(size)`: a cycle-walking Feistel net."""
+    """Each slot under its key's permutation of `range(size)`, a cycle-walking Feistel network."""
     sides = np.sqrt(sizes).astype(np.int64) + 1
     images, pending = slots.copy(), np.arange(len(slots))
     while len(pending):
@@ -202,9 +202,8 @@ def _draws(planned: DataFrame, whole_documents: bool, seed: int) -> DataFrame:
     order = F.xxhash64("doc_id", F.lit(seed))
     sliced = planned.where("size > 0").withColumn("slice", slot(F.col("slices"), order))
     slices = sliced.groupBy("stream", "slice").agg(F.sum("size").alias("size"))
-    starts = slices.select(
-        "stream", "slice", _words_before(Window.partitionBy("stream").orderBy("slice")).alias("start")
-    )
+    start = _words_before(Window.partitionBy("stream").orderBy("slice"))
+    starts = slices.select("stream", "slice", start.alias("start"))
     inside = _words_before(Window.partitionBy("stream", "slice").orderBy(order, "doc_id"))
     size, quota, offset = F.col("size"), F.col("quota"), F.col("offset")
     drawn = (
@@ -218,7 +217,7 @@ def _draws(planned: DataFrame, whole_documents: bool, seed: int) -> DataFrame:
     return drawn.where("2 * words >= size").withColumn("words", size) if whole_documents else drawn
 
 
-def _words_before(window: Window) -> Column:
+def _words_before(window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 

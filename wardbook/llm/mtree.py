@@ -32,7 +32,7 @@ _ROWS = "vec_id long, embedding array<long>"
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """`vec_id` and `embedding` with floor(scale * x) for each x, of the rows that can be searched."""
+    """The searchable rows' `vec_id` and `embedding`, with floor(scale * x) for each x."""
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     usable = _searchable(vectors.withColumn("embedding", scaled))
     return usable.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x)))
@@ -72,7 +72,8 @@ class MTree:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = lifted(routers, reach)
             for block in in_blocks(batches):
-                away = distances(lifted(as_matrix(block["embedding"], width), reach), centres, reach)
+                points = lifted(as_matrix(block["embedding"], width), reach)
+                away = distances(points, centres, reach)
                 routed = block.append_column("cell", pa.array(away.argmin(axis=1)))
                 yield routed.append_column("away", pa.array(away.min(axis=1)))
 
@@ -102,7 +103,8 @@ class MTree:
         rows count once. A zero vector scores 0 with everything. With fewer than `k` rows all are
         returned, and an empty index gives no rows.
         """
-        queries = _integer_rows(queries).withColumn("embedding", F.slice("embedding", 1, self.width))
+        as_wide_as_the_rows = F.slice("embedding", 1, self.width)
+        queries = _integer_rows(queries).withColumn("embedding", as_wide_as_the_rows)
         unbounded = queries.withColumn("floor", F.lit(NO_FLOOR))
         at_home = pin_as_table(self._search(self._visits(unbounded, home=True), k))
         floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(

@@ -55,7 +55,8 @@ def fit_cumulative_link(
         by_edge = np.bincount(levels, up + apart)[1:] - np.bincount(levels, down + apart)[:-1]
         by_gap = np.cumsum(by_edge[::-1])[::-1] * np.append(1, _sigmoid(point[1:cuts]))
         by_weight = np.bincount(columns, (down - up)[rows] * values, len(known))
-        return loss.sum() + _RIDGE * point @ point / 2, np.append(by_gap, by_weight) + _RIDGE * point
+        pull = _RIDGE * point
+        return loss.sum() + pull @ point / 2, np.append(by_gap, by_weight) + pull
 
     point = _minimise(objective, np.append(np.zeros(cuts), np.full(len(known), penalty)))
     weights = point[cuts:]

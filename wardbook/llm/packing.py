@@ -89,6 +89,7 @@ def assign_sequences(
     """
     placement = T.StructType.fromDDL(_PLACEMENT)
     pieces = pin_as_table(pieces.drop(*placement.names))
+    schema = T.StructType([*pieces.schema, *placement])
     count, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     pools = max(1, math.ceil(tokens / (capacity * pool_sequences)), math.ceil(count / pool_pieces))
 
@@ -98,13 +99,13 @@ def assign_sequences(
         sequences, offsets, costs = balance(pool["length"].to_pylist(), capacity, cost)
         ids = [sequence * pools + key[0].as_py() for sequence in sequences]
         placed = (ids, offsets, [costs[sequence] for sequence in sequences])
-        return pa.table([*pool.columns, *map(pa.array, placed)], pool.column_names + placement.names)
+        return pa.table([*pool.columns, *map(pa.array, placed)], schema.names)
 
     # The copies of a repeated piece are numbered, so that they spread over the pools as well.
     copies = pieces.groupBy(pieces.columns).agg(F.count("*").alias("_copies"))
     numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    pooled = numbered.select(*pieces.columns, slot(pools, "doc_id", "start", "_copy").alias("_pool"))
-    return pooled.groupBy("_pool").applyInArrow(pack_pool, T.StructType([*pieces.schema, *placement]))
+    pool = slot(pools, "doc_id", "start", "_copy").alias("_pool")
+    return numbered.select(*pieces.columns, pool).groupBy("_pool").applyInArrow(pack_pool, schema)
 
 
 def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -71,8 +71,9 @@ class QualityModel:
             return cls(tuple(grades.tolist()))
         features, values = (table[name].combine_chunks() for name in ("buckets", "values"))
         rows = features.value_parent_indices().to_numpy()
-        examples = Examples(rows, features.flatten().to_numpy(), values.flatten().to_numpy(), levels)
-        buckets, weights, thresholds = fit_cumulative_link(examples, sparsity * math.sqrt(len(levels)))
+        entries = (lists.flatten().to_numpy() for lists in (features, values))
+        examples, penalty = Examples(rows, *entries, levels), sparsity * math.sqrt(len(levels))
+        buckets, weights, thresholds = fit_cumulative_link(examples, penalty)
         return cls(tuple(grades.tolist()), tuple(thresholds.tolist()), buckets, weights)
 
     def tail_probability(self, score: Column, grade: float) -> Column:
@@ -86,7 +87,8 @@ class QualityModel:
         """The mean of the grades by their probabilities; null for a model without ratings."""
         lowest = F.lit(min(self.grades, default=None)).cast("double")
         steps = zip(self.grades, self.grades[1:])
-        return sum(((high - low) * self.tail_probability(score, high) for low, high in steps), lowest)
+        gains = ((high - low) * self.tail_probability(score, high) for low, high in steps)
+        return sum(gains, lowest)
 
 
 def grade_documents(
@@ -95,7 +97,7 @@ def grade_documents(
     """Per row: `doc_id`, `score`, `expected_grade`, `tail_probability` of `min_grade`, and `keep`.
 
     One pass reads every text in full. A null or empty text has no features, scores 0 and is never
-    kept. Repeated rows are each graded, a null `doc_id` is passed on, and other columns are ignored.
+    kept. Repeated rows are each graded, a null `doc_id` is passed on and other columns are ignored.
     """
     scored = _scored(docs, model, ["doc_id"])
     score = F.col("score")
@@ -119,7 +121,8 @@ def select_documents(
 
 
 def _is_kept(model: QualityModel, min_grade: float, min_probability: float) -> Column:
-    return F.col("has_words") & (model.tail_probability(F.col("score"), min_grade) >= min_probability)
+    probability = model.tail_probability(F.col("score"), min_grade)
+    return F.col("has_words") & (probability >= min_probability)
 
 
 def _scored(docs: DataFrame, model: QualityModel, carried: list[str]) -> DataFrame:

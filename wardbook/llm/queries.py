@@ -140,5 +140,5 @@ def _query_set(vectors: DataFrame) -> DataFrame:
 
 
 def _listed(spans: Column, label: str) -> Column:
-    texts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    texts = F.transform(spans, lambda s: F.concat_ws(":", s[label], s["start"], s["end"]))
     return F.array_join(texts, ",")

@@ -84,7 +84,7 @@ def _identifier(words: Column, seed: Column) -> Column:
         styles.append(F.array_join(F.transform(lower, lambda word: F.initcap(word)), ""))
         styles.append(F.upper(F.array_join(lower, "_")))
         number = slot(10**6, seed, F.lit("number")).cast("string")
-        endings = [number, F.concat(F.lit("_"), number), F.concat_ws("-", F.lit(""), number, number)]
+        endings = [F.format_string(form, number) for form in ("%s", "_%s", "-%1$s-%1$s")]
         ending = F.get(F.array(*endings), slot(4 * len(endings), seed, F.lit("ending")))
         style = F.get(F.array(*styles), slot(len(styles), seed, F.lit("style")))
         return F.concat_ws("", style, ending)

@@ -33,7 +33,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = flo
     """A list column as rows of `width` components; a shorter vector is padded with zeros."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     matrix = np.zeros((len(lists), width), dtype)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[given] = lists.flatten().to_numpy()
     return matrix
 
 
@@ -57,7 +58,7 @@ def search_tiles(
     tile_rows: int,
     tile_queries: int = _BLOCK_ROWS,
 ) -> DataFrame:
-    """Apply `search` to the rows and queries of each `bucket`, a bounded block of each at a time."""
+    """Apply `search` to the rows and queries of each `bucket`, a bounded block at a time."""
     sides = rows.select("bucket", F.lit(True).alias("is_row")).union(
         queries.select("bucket", F.lit(False))
     )
