@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import defaultdict
 from statistics import fmean, median, pstdev
 
@@ -94,6 +95,36 @@ def test_a_scorecard_stays_sound_when_cases_come_in_large_groups_of_copies(spark
     assert expected == pytest.approx(observed, abs=0.001)
 
 
+def test_six_thousand_reasons_all_count(spark, tmp_path):
+    draw = random.Random(1)
+    risks = [draw.choice([0.05, 0.4]) for _ in range(6000)]
+    visits = [
+        {"appointment_id": n, "patient_id": n % 5000, "appointment_time": "09:00:00"}
+        | {"appointment_date": CUTOFF - dt.timedelta(days=n % 7), "reason": f"reason {n % 6000}"}
+        | {"status": "No-show" if draw.random() < risks[n % 6000] else "Completed"}
+        for n in range(140_000)
+    ]
+    db = database(spark, appointments=visits)
+    model = no_shows.fit_no_show_model(db, CUTOFF, str(tmp_path))
+    scored = dicts(no_shows.predict_no_shows(db, model, CUTOFF))
+    earlier = (a for a in visits if a["appointment_date"] < CUTOFF)
+    past = [(a["reason"], a["status"] == "No-show") for a in earlier]
+    labels, baseline = [row["label"] for row in scored], by_reason(past, fmean)
+    ours = area_under_curve(labels, [row["no_show_probability"] for row in scored])
+    theirs = area_under_curve(labels, [baseline(visits[row["appointment_id"]]) for row in scored])
+    assert ours > theirs - 0.01 > 0.7
+
+
+def test_thirty_thousand_words_that_each_decide_all_count(spark):
+    word = F.col("id") % 30_000
+    cases = spark.range(150_000).select(
+        "id", F.array(trait("word", word)).alias("traits"), F.pmod(F.hash(word), 2).alias("label")
+    )
+    scorecard = fit_scorecard(cases.where("id >= 30000"), prior_spread=0.5)
+    scored = score(cases.where("id < 30000"), scorecard, "probability")
+    assert scored.selectExpr("avg(pow(probability - label, 2))").first()[0] < 0.75 * 0.25
+
+
 def test_amount_estimates_beat_the_median_of_the_reason(spark, sample):
     data = read_folder(sample)
     bills = {bill["appointment_id"]: float(bill["amount_eur"]) for bill in data["billing"]}
@@ -167,6 +198,12 @@ def test_segments_are_a_settled_clustering(spark, sample):
     assert distances[np.arange(len(points)), segment].sum() < by_visits
 
 
+def test_segments_do_not_depend_on_the_partitioning(spark, sample, configure):
+    first = sorted(queries.segment_patients(spark, sample).collect())
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert sorted(queries.segment_patients(spark, sample).collect()) == first
+
+
 def test_forecast_beats_the_recent_mean_and_ignores_later_weeks(spark, sample):
     data = read_folder(sample)
     department = {doctor["doctor_id"]: doctor["department_id"] for doctor in data["doctors"]}
@@ -207,6 +244,21 @@ def test_complaints_are_found_whole_and_counted_anywhere_in_a_note(spark):
     ]
 
 
+def test_long_complaints_and_those_in_the_middle_of_a_clause_are_found(spark):
+    # These notes are made up for the test.
+    lead_ins = ("Comes in with", "Mentions", "Is bothered by", "Describes")
+    long = "a sharp pain in the lower left side that spreads to the back when lying down at night"
+    texts = [f"{lead_ins[n % 4]} {long}." for n in range(40)]
+    texts += [f"{lead_ins[n % 4]} a dry cough {n} times a day." for n in range(40)] + ["Is well."]
+    notes = [
+        {"note_id": str(n), "visit_date": CUTOFF, "document": f'{{"subjective": "{text}"}}'}
+        for n, text in enumerate(texts)
+    ]
+    topics = complaints.note_topics(database(spark, clinical_notes=notes))
+    found = dict(topics.select("complaint", "notes").collect())
+    assert {long: 40, "a dry cough": 40, complaints.NO_COMPLAINT: 1}.items() <= found.items()
+
+
 @pytest.mark.parametrize(
     ("name", "highest"),
     [

@@ -1,7 +1,7 @@
 """Recurring complaints, discovered in the free text of notes without a medical vocabulary.
 
 Doctors lead into a complaint in many ways ("comes in with", "mentions", "is bothered by") but word
-the complaint itself alike. So a complaint shows as a frequent clause ending that follows varied
+the complaint itself alike. So a complaint shows as a frequent phrase that follows varied
 words, whereas a fragment of one, or a stock remark, always follows the same word or none. This is
 the accessor variety of Feng, Chen, Deng and Zheng (Computational Linguistics, 2004).
 """
@@ -10,32 +10,43 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_label, month_start
 from wardbook.functions.documents import BODY, is_string, json_as, json_value
+from wardbook.operators.joins import per_key, with_match
 from wardbook.schema import NOTES
 from wardbook.sources.database import Database
 from wardbook.sources.scratch import pin
 
-_MAX_WORDS = 6
+# Phrases of up to this many words are counted first, and each further pass doubles the length.
+_FIRST_PASS_WORDS = 8
 _MIN_LEAD_INS = 3
 _MAX_SHARE_OF_ONE_LEAD_IN = 0.8
+_MIN_SHARE_COMPLETE = 0.2
 _MIN_MENTIONS = 4
 
+# The entry under which a month's notes without any known complaint are counted.
+NO_COMPLAINT = "(none found)"
+
 
 def note_topics(db: Database, min_share: float = 0.002) -> DataFrame:
-    """Each complaint's notes and share per month, its overall share, and the ratio of the two."""
+    """Each complaint's notes and share per month, its overall share, and the ratio of the two.
+
+    A phrase recurs if it is in `min_share` of all clauses. Notes with none count as `NO_COMPLAINT`.
+    """
     texts = pin(_texts(db))
     complaints = discover_complaints(texts, min_share)
     # Longer phrases come first, so that they win over the phrases inside them.
     alternatives = "|".join(sorted(complaints, key=len, reverse=True)) or "(?!)"
     found = F.regexp_extract_all("text", F.lit(f"(?<![^ .])(?:{alternatives})(?![^ .])"), 0)
     # The null entry stands for the note itself, so that one aggregate gives the totals as well.
-    entries = F.array_append(F.array_distinct(found), F.lit(None).cast("string"))
+    named = F.when(F.size("found") > 0, F.col("found")).otherwise(F.lit([NO_COMPLAINT]))
+    entries = F.array_append(named, F.lit(None).cast("string"))
     counts = (
-        texts.select("month", "notes", F.explode(entries).alias("complaint"))
+        texts.withColumn("found", F.array_distinct(found))
+        .select("month", "notes", F.explode(entries).alias("complaint"))
         .groupBy("month", "complaint")
         .agg(F.sum("notes").alias("notes"))
         .withColumn("notes_in_month", F.max("notes").over(Window.partitionBy("month")))
@@ -71,10 +82,10 @@ def _texts(db: Database) -> DataFrame:
 
 
 def discover_complaints(texts: DataFrame, min_share: float) -> list[str]:
-    """The clause endings that are frequent and follow varied words.
+    """The phrases, of any length and at any place, that are frequent and follow varied words.
 
-    An ending must close at least `min_share` of all clauses, and a clause has only `_MAX_WORDS`
-    endings, so the list is never longer than `_MAX_WORDS / min_share`.
+    From each word a phrase grows for as long as it stays frequent. A word thus starts at most one
+    complete phrase, so the list is never longer than the words of an average clause / `min_share`.
     """
     once_per_note = F.array_distinct(F.split("text", r" \. "))
     clauses = pin(
@@ -84,25 +95,66 @@ def discover_complaints(texts: DataFrame, min_share: float) -> list[str]:
         .where(F.array_size("words") > 0)
     )
     total = clauses.agg(F.zeroifnull(F.sum("uses"))).first()[0]
-    lengths = F.sequence(F.lit(1), F.least(F.array_size("words"), F.lit(_MAX_WORDS)))
-    length = F.col("length")
-    endings = (
-        clauses.withColumn("length", F.explode(lengths))
-        .groupBy(
-            F.array_join(F.slice("words", -length, length), " ").alias("ending"),
-            F.try_element_at("words", -length - 1).alias("lead_in"),
+    min_uses = max(_MIN_MENTIONS, math.ceil(min_share * total))
+    complaints, counted, stems = [], 0, None
+    while stems is None or not stems.isEmpty():
+        longest = max(_FIRST_PASS_WORDS, 2 * counted)
+        starts = _starts(clauses, longest)
+        if stems is not None:
+            starts = starts.join(stems, _phrase(F.lit(counted)) == F.col("phrase"), "left_semi")
+        phrases = pin(_varied_phrases(starts, counted + 1, longest, min_uses))
+        whole = phrases.where(
+            (F.col("complete") >= F.greatest(F.lit(min_uses), _MIN_SHARE_COMPLETE * F.col("uses")))
+            & (F.col("commonest") <= _MAX_SHARE_OF_ONE_LEAD_IN * F.col("complete"))
         )
+        complaints += [row.phrase for row in whole.select("phrase").collect()]
+        stems = phrases.where(f"length = {longest} and grows").select("phrase")
+        counted = longest
+    return sorted(complaints)
+
+
+def _starts(clauses: DataFrame, longest: int) -> DataFrame:
+    """Per word of a clause: the `lead_in` before it, and `longest` + 1 `words` from it on."""
+    at = F.col("at")
+    return clauses.select("*", F.posexplode("words").alias("at", "word")).select(
+        "uses",
+        F.get("words", at - 1).alias("lead_in"),
+        F.slice("words", at + 1, longest + 1).alias("words"),
+    )
+
+
+def _phrase(length: Column) -> Column:
+    return F.array_join(F.slice("words", 1, length), " ")
+
+
+def _varied_phrases(starts: DataFrame, shortest: int, longest: int, min_uses: int) -> DataFrame:
+    """The frequent phrases of these lengths that have varied lead-ins.
+
+    A use is `complete` if the clause ends there, or if it has several words and cannot grow.
+    `commonest` is the most complete uses after any one lead-in.
+    """
+    length = F.col("length")
+    lengths = F.sequence(F.lit(shortest), F.least(F.array_size("words"), F.lit(longest)))
+    uses = pin(
+        starts.where(F.array_size("words") >= shortest)
+        .withColumn("length", F.explode(lengths))
+        .withColumns({"phrase": _phrase(length), "next": F.get("words", length)})
+        .groupBy("phrase", "length", "lead_in", "next")
         .agg(F.sum("uses").alias("uses"))
-        .groupBy("ending")
+    )
+    longer = per_key(uses, ["phrase", "next"], F.sum("uses").alias("uses"))
+    uses = with_match(uses, "grows", longer.where(F.col("uses") >= min_uses).drop("uses"))
+    is_complete = F.isnull("next") | (~F.col("grows") & (length > 1))
+    sums = (F.sum("uses").alias("uses"), F.bool_or("grows").alias("grows"))
+    return (
+        uses.groupBy("phrase", "length", "lead_in")
+        .agg(*sums, F.sum(F.when(is_complete, F.col("uses"))).alias("complete"))
+        .groupBy("phrase", "length")
         .agg(
-            F.sum("uses").alias("uses"),
+            *sums,
+            F.sum("complete").alias("complete"),
+            F.max("complete").alias("commonest"),
             F.count("*").alias("lead_ins"),
-            F.max("uses").alias("commonest"),
-        )
-        .where(
-            (F.col("uses") >= max(_MIN_MENTIONS, math.ceil(min_share * total)))
-            & (F.col("lead_ins") >= _MIN_LEAD_INS)
-            & (F.col("commonest") <= _MAX_SHARE_OF_ONE_LEAD_IN * F.col("uses"))
         )
+        .where((F.col("uses") >= min_uses) & (F.col("lead_ins") >= _MIN_LEAD_INS))
     )
-    return sorted(row.ending for row in endings.select("ending").collect())

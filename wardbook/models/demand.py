@@ -20,7 +20,6 @@ from wardbook.sources.scratch import pin
 
 _WEEKS_PER_YEAR = 52
 _LEVEL_WEEKS = 8
-_SEASON_YEARS = 3
 # A past week is averaged with this many on either side when the season is read from it.
 _SEASON_SMOOTHING = 2
 # Appointments added to both sides of a seasonal ratio, which draws a thin one towards 1.
@@ -75,10 +74,8 @@ def _expected_total(totals: Mapping[int, int], ahead: int) -> float:
         return fmean(totals.get(week, 0) for week in range(first, first + count))
 
     before = after = _SEASON_PRIOR
-    for years in range(1, _SEASON_YEARS + 1):
-        origin = -years * _WEEKS_PER_YEAR
-        on_record = min(totals, default=0) < origin - _LEVEL_WEEKS
-        if on_record and origin + ahead + _SEASON_SMOOTHING < 0:
+    for origin in range(-_WEEKS_PER_YEAR, min(totals, default=0) + _LEVEL_WEEKS, -_WEEKS_PER_YEAR):
+        if origin + ahead + _SEASON_SMOOTHING < 0:
             before += average(origin - _LEVEL_WEEKS, _LEVEL_WEEKS)
             after += average(origin + ahead - _SEASON_SMOOTHING, 2 * _SEASON_SMOOTHING + 1)
     return average(-_LEVEL_WEEKS, _LEVEL_WEEKS) * after / before

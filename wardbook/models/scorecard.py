@@ -1,24 +1,24 @@
-"""A logistic model over named yes-or-no traits, kept as a table of one weight per trait."""
+"""A logistic model over named yes-or-no traits, kept as a table of weights by their hash."""
 
 from __future__ import annotations
 
 import math
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import folded
+from wardbook.operators.layout import canonically_partitioned
 from wardbook.sources.scratch import pin
 
 TRAITS = "traits"
 
-# The trait that every case has; its weight is the intercept.
-_BASE = "(base)"
-_MAX_TRAITS = 2_048
-_MIN_CASES = 5
+# Every trait, however rare, is hashed into one of these buckets, which bound a scorecard's size.
+_BUCKETS = 1 << 20
+_INTERCEPT = -1
 
 
 def trait(name: str, value: Column) -> Column:
@@ -40,51 +40,58 @@ def word_traits(text: Column) -> Column:
 
 
 def fit_scorecard(cases: DataFrame, prior_spread: float) -> DataFrame:
-    """Fit `trait` and `weight` to cases with distinct `traits` and a `label` of 0 or 1.
+    """Fit `bucket` and `weight` to cases with distinct `traits` and a `label` of 0 or 1.
 
-    `prior_spread` is the standard deviation expected of the weights; the smaller it is, the more
-    they are drawn to zero. Equal cases are merged into one weighted row, and only the most common
-    traits get a weight. That keeps the model small enough for Newton's method, which needs about
-    five passes over the rows where a gradient method needs a hundred.
+    `prior_spread` is the standard deviation expected of the weights, unless the cases show a larger
+    one. The smaller it is, the more the weights are drawn to zero, those of rare traits most. Equal
+    cases are merged into one weighted row.
     """
-    merged = pin(cases.groupBy(TRAITS, "label").agg(F.count("*").alias("cases")))
-    common = (
-        merged.select(F.explode(F.array_append(TRAITS, _BASE)).alias("trait"), "label", "cases")
-        .groupBy("trait")
-        .agg(F.sum("cases").alias("cases"), F.expr("sum(cases * label)").alias("positive"))
-        .where(F.col("cases") >= _MIN_CASES)
-        .orderBy(F.desc("cases"), "trait")
-        .take(_MAX_TRAITS)
-    )
-    total, positive = (common[0].cases, common[0].positive) if common else (0, 0)
-    # A trait that every case has cannot be told from the intercept.
-    vocabulary = [row.trait for row in common if row.cases < total]
-    weights = {_BASE: math.log((positive + 1) / (total - positive + 1))}
-    if vocabulary and 0 < positive < total:
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, TRAITS, "features")
-        # MLlib starts a heavy row at its own label, from where Newton's method can overshoot.
-        # Weighted by their share, all rows start near one half.
-        share = (F.col("cases") / total).alias("share")
-        rows = pin(vectors.transform(merged).select("features", "label", share))
-        # MLlib multiplies the penalty by the variance of the labels.
-        penalty = total / (prior_spread**2 * positive * (total - positive))
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="share", regParam=penalty, tol=0.01
-        ).fit(rows)
-        weights = {_BASE: regression.intercept, **dict(zip(vocabulary, regression.coefficients))}
-    table = pa.table({"trait": list(weights), "weight": [float(w) for w in weights.values()]})
+    buckets = F.array_sort(F.transform(TRAITS, _bucket)).cast("array<string>").alias("buckets")
+    merged = pin(cases.groupBy(buckets, "label").agg(F.count("*").alias("cases")))
+    sums = (F.zeroifnull(F.expr(f"sum({n})")) for n in ("cases", "cases * label", "size(buckets)"))
+    total, positive, traits = merged.agg(*sums).first()
+    weights = {_INTERCEPT: math.log((positive + 1) / (total - positive + 1))}
+    if traits and 0 < positive < total:
+        rows = pin(canonically_partitioned(merged, "buckets", "label"))
+        vectors = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=_BUCKETS)
+        vectors = vectors.fit(rows)
+        variance = _variance_of_effects(rows, positive / total, prior_spread**2)
+        regression = LogisticRegression(
+            weightCol="cases", regParam=1 / (variance * total), standardization=False
+        ).fit(vectors.transform(rows))
+        weights = dict(zip(map(int, vectors.vocabulary), regression.coefficients.toArray()))
+        weights[_INTERCEPT] = regression.intercept
+    table = pa.table({"bucket": list(weights), "weight": [float(w) for w in weights.values()]})
     # As decimals, the weights shed floating-point noise and add up the same in any order.
     scorecard = cases.sparkSession.createDataFrame(table)
     return scorecard.withColumn("weight", F.col("weight").cast("decimal(12,5)")).coalesce(1)
 
 
+def _variance_of_effects(rows: DataFrame, rate: float, expected: float) -> float:
+    """How far the traits' own log-odds scatter beyond chance, by the method of moments."""
+    traits = (
+        rows.select(F.explode("buckets").alias("bucket"), "label", "cases")
+        .groupBy("bucket")
+        .agg(F.sum("cases").alias("cases"), F.expr("sum(cases * label)").alias("positive"))
+    )
+    information = F.col("cases") * rate * (1 - rate)
+    excess = ((F.col("positive") - F.col("cases") * rate) ** 2 - information) / information**2
+    weight = (1 / information + expected) ** -2
+    return max(expected, round(traits.agg(F.sum(weight * excess) / F.sum(weight)).first()[0], 2))
+
+
 def score(cases: DataFrame, scorecard: DataFrame, name: str) -> DataFrame:
     """Replace `traits` with the probability `name`; the other columns must identify a case."""
     others = [column for column in cases.columns if column != TRAITS]
+    buckets = F.array_append(F.transform(TRAITS, _bucket), F.lit(_INTERCEPT).cast("long"))
     log_odds = F.sum("weight").cast("double")
     return (
-        cases.select(*others, F.explode(F.array_append(TRAITS, _BASE)).alias("trait"))
-        .join(F.broadcast(scorecard), "trait")
+        cases.select(*others, F.explode(buckets).alias("bucket"))
+        .join(F.broadcast(scorecard), "bucket")
         .groupBy(others)
         .agg((1 / (1 + F.exp(-log_odds))).alias(name))
     )
+
+
+def _bucket(name: Column) -> Column:
+    return F.pmod(F.xxhash64(name), _BUCKETS)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import stack
+from wardbook.operators.layout import canonically_partitioned
 from wardbook.schema import COMPLETED, NO_SHOW
 from wardbook.sources.database import Database
 from wardbook.sources.scratch import pin
@@ -37,11 +38,11 @@ def segment_patients(db: Database, segments: int = 5, seed: int = 0) -> DataFram
     """Cluster patients by their standardised log usage; segment 0 uses the least care.
 
     K-means runs on the distinct usage patterns, weighted by their patients, and there are far fewer
-    of those than patients.
+    of those than patients. The segments depend on the data and `seed` alone.
     """
     usage = pin(care_usage(db))
-    patterns = usage.groupBy(USAGE).agg(F.count("*").alias("patients"))
-    patterns = pin(patterns.sortWithinPartitions(USAGE))
+    patterns = pin(usage.groupBy(USAGE).agg(F.count("*").alias("patients")))
+    patterns = pin(canonically_partitioned(patterns, *USAGE))
     if patterns.isEmpty():
         return usage.withColumn("segment", F.lit(0))
     point = _standardised(patterns)

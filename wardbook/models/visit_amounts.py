@@ -22,7 +22,8 @@ from wardbook.sources.snapshots import Snapshot
 _STEPS_PER_LOG_UNIT = 200
 # `overall` has a single level. The reasons are fitted again once specializations are known.
 _SWEEPS = ("overall", "reason", "specialization", "reason")
-_MIN_BILLS = 3
+# An effect is drawn towards zero as if its level had this many more bills without any effect.
+_PRIOR_BILLS = 0.5
 
 
 def _visits(db: Database) -> DataFrame:
@@ -49,11 +50,12 @@ def _median_residuals(cells: DataFrame, factor: str) -> DataFrame:
     histogram = cells.groupBy(factor, residual).agg(F.sum("bills").alias("bills"))
     level = Window.partitionBy(factor)
     total, so_far = F.sum("bills").over(level), F.sum("bills").over(level.orderBy("residual"))
+    shrunk = F.round(F.col("residual") * total / (total + _PRIOR_BILLS)).cast("int")
     return (
-        histogram.withColumn("in_upper_half", (2 * so_far >= total) & (total >= _MIN_BILLS))
+        histogram.withColumns({"in_upper_half": 2 * so_far >= total, "shrunk": shrunk})
         .where("in_upper_half")
         .groupBy(factor)
-        .agg(F.min("residual").alias("effect"))
+        .agg(F.min("shrunk").alias("effect"))
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.session import max_group_rows
+
 
 def sort_order(keys: Sequence[str], unique: str) -> list[str]:
     """`keys` followed by a `unique` column, which lets a hot key spread over several files."""
@@ -18,6 +20,15 @@ def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
 
 
+def canonically_partitioned(rows: DataFrame, *key: str) -> DataFrame:
+    """Pinned `rows` in partitions and an order that follow from their unique `key` alone.
+
+    MLlib samples and sums partition by partition, so this makes a fit the same on any cluster.
+    """
+    partitions = rows.count() // max_group_rows(rows.sparkSession) + 1
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def layout_summary(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row about a Parquet scan: `records`, `distinct_keys`, `unsorted_rows` and `files`."""
     placed = files.select(
