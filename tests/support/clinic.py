@@ -280,6 +280,54 @@ class Clinic:
         for row in (self[name][new], *self.referring(name, old)):
             row[column] = new
 
+    def erase(self, name, key):
+        """Delete a row and all that refers to it, and count them."""
+        del self[name][key]
+        column, erased = TABLES[name].key, 1
+        for child in (other for other in BUSINESS if name in TABLES[other].parents):
+            for own in [own for own, row in self[child].items() if row[column] == key]:
+                erased += self.erase(child, own)
+        return erased
+
+    def run_statement(self, statement):
+        """The rows that a stand-alone statement affects; `None` if it finds no target."""
+        name, op = statement["table_name"], statement["op"]
+        column = TABLES[name].key
+        if name in COLLECTIONS:
+            keys = [row[column] for row in self.holders(name, column, statement["text_key"])]
+        else:
+            keys = [statement[column]] if statement[column] in self[name] else []
+        if not keys:
+            return None
+        if op == "delete":
+            restricted = name in ("doctors", "departments") and self.referring(name, keys[0])
+            return 0 if restricted else sum(self.erase(name, key) for key in keys)
+        if op == "patch":
+            rows, request = sum(is_object(self[name][k]["document"]) for k in keys), self.patch_note
+        elif op == "rekey":
+            rows, request = 1 + len(self.referring(name, keys[0])), self.rekey
+        else:
+            rows, request = 1, self.update_patient
+        return 0 if attempt(request, statement)[0] else rows
+
+    def store_committed(self, change):
+        name, inserts = change["table_name"], change["op"] == "insert"
+        table, texts = TABLES[name], offered(TABLES[name], change)
+        require(is_object(change["payload"]), "malformed")
+        require(all(fits(table[column], text) for column, text in texts.items()), "invalid value")
+        row = {column: convert(table[column], text) for column, text in texts.items()}
+        key, today = row[table.key], change["logged_at"].date()
+        require(inserts or key in self[name], "not found")
+        require(row.get("date_of_birth", today) <= today, FUTURE_BIRTH)
+        for field in table.foreign_keys:
+            unknown = f"{field.name.removesuffix('_id')} does not exist"
+            require(row[field.name] in self[field.parent], unknown)
+        require(not inserts or key not in self[name], "duplicate key")
+        if row.get("email") is not None:
+            others = (loose(other["email"]) for own, other in self[name].items() if own != key)
+            require(loose(row["email"]) not in others, "duplicate email")
+        self[name][key] = row
+
     def purge(self):
         patients = {s["patient_id"] for s in self.statements("purge", "patients")}
         visits = {s["appointment_id"] for s in self.statements("purge", "appointments")}

@@ -274,3 +274,16 @@ def crowded_clinic(seed: int) -> dict[str, list[dict]]:
         "incoming_rows": make.feed([make.line() for _ in range(800)], "line_id"),
         "change_log": make.feed(log, "change_id", "logged_at"),
     }
+
+
+def registration_log(seed: int) -> list[dict]:
+    """Interleaved transactions whose patients and appointments compete for few ids and emails."""
+    make, steps = _Maker(seed), []
+    for _ in range(500):
+        table = TABLES[make.choice(["patients", "appointments"])]
+        ids = {TABLES[name].key: make.some_id(name, spare=0.6) for name in SIZES}
+        values = {f.name: make.offered(f) for f in table.fields if f.kind is not Kind.ID}
+        change = {"op": make.choice(["insert", "update"]), "payload": make.as_json(values, skip=0)}
+        steps.append(ids | change | {"txn_id": make.randint(1, 30), "table_name": table.name})
+    ends = [{"txn_id": txn_id, "op": "commit"} for txn_id in make.sample(range(1, 31), 27)]
+    return make.feed(steps + ends, "change_id", "logged_at")

@@ -67,9 +67,17 @@ def _comparable(column, value):
     return repr(value) if isinstance(value, dict | list) else value
 
 
-def assert_same_rows(actual: DataFrame, expected) -> None:
-    """Compare on the columns of `actual`, in any row order; JSON may differ in spelling."""
-    columns = actual.columns
+def assert_same_rows(actual: DataFrame, expected, columns=None) -> None:
+    """Compare in any row order; JSON may differ in spelling.
+
+    `actual` must have exactly `columns`, given as a list or with spaces between. By default these
+    are the keys of the expected rows. A key that a row lacks is null.
+    """
+    expected = list(expected)
+    if columns is None:
+        columns = {key for row in expected for key in row} or actual.columns
+    columns = columns.split() if isinstance(columns, str) else list(columns)
+    assert sorted(actual.columns) == sorted(columns)
 
     def tally(rows):
         return Counter(tuple(_comparable(c, row.get(c)) for c in columns) for row in rows)

@@ -262,3 +262,38 @@ def stream_document_intake(clinic):
     for (name, outcome), ids in groups.items():
         counts = {"lines": len(ids), "first_line_id": min(ids), "last_line_id": max(ids)}
         yield {"table_name": name, "outcome": outcome, **counts}
+
+
+def commit_patients_and_appointments(clinic):
+    released = sorted(resolve_transactions(clinic), key=lambda c: (c["commit_id"], c["change_id"]))
+    for change in (c for c in released if c["table_name"] in ("patients", "appointments")):
+        reason, _ = attempt(clinic.store_committed, change)
+        row_id = change[TABLES[change["table_name"]].key]
+        yield change | {"row_id": row_id, "outcome": reason or "applied", "reject_reason": reason}
+
+
+def replay_maintenance_log(clinic):
+    targets = {
+        "update": ["patients"],
+        "patch": ["clinical_notes"],
+        "delete": set(BUSINESS) - {"billing"},
+        "rekey": ["patients", "doctors", "appointments"],
+    }
+    for statement in (row for row in clinic.log if row["txn_id"] is None):
+        if statement["table_name"] in targets.get(statement["op"], ()):
+            rows = clinic.run_statement(statement)
+            outcome = "not found" if rows is None else "applied" if rows else "refused"
+            yield statement | {"outcome": outcome, "rows_affected": rows or 0}
+
+
+def change_department_keys(clinic, step=100):
+    moves = []
+    for old in sorted(clinic["departments"]):
+        move = {"table_name": "departments", "department_id": old, "new_department_id": old + step}
+        department, (reason, _) = clinic["departments"][old], attempt(clinic.rekey, move)
+        moves.append((old, department, "refused" if reason else "moved"))
+    for old, department, outcome in moves:
+        doctors = clinic.referring("departments", department["department_id"])
+        staff = [doctor["doctor_id"] for doctor in doctors]
+        counts = {"doctors": len(staff), "first_doctor_id": min(staff, default=None)}
+        yield department | counts | {"old_department_id": old, "outcome": outcome}

@@ -29,6 +29,9 @@ def test_only_exactly_one_json_value_is_readable(spark):
     broken = [None, "", " ", "{", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '"\t"']
     readable = evaluate(spark, valid + junk_after + broken, F.isnotnull("body"))
     assert readable == [True] * len(valid) + [False] * len(junk_after + broken)
+    odd = ["S", "[V]", "[]]", "[[]", '{"a" "b"}', "{1: 2}", "[1,]", "-", "1.", '"\\x"', "[-1e5, 0]"]
+    judged = evaluate(spark, valid + junk_after + broken + odd, documents.is_valid_json("text"))
+    assert list(map(bool, judged)) == readable + [False] * 10 + [True]
 
 
 def test_text_at_a_path_keeps_null_and_absent_apart(spark):
@@ -60,17 +63,16 @@ def test_length_and_strings_of_a_value(spark):
 def test_setting_keys_keeps_the_others_and_their_types(spark):
     patch = F.parse_json(F.lit('{"a": null, "c": {"d": 1}}')).cast("map<string,variant>")
     before = '{"a": 1, "b": ["1", 1, false], "c": {"e": 2}}'
-    (after,) = evaluate(spark, [before], documents.json_set("body", patch))
+    (after,) = evaluate(spark, [before], documents.json_set("text", patch))
     assert json.loads(after) == {"a": None, "b": ["1", 1, False], "c": {"d": 1}}
 
 
-def test_rewriting_a_document_keeps_fractions_apart_from_integers(spark):
-    numbers = [72, 72.0, -0.5, 1.05, 100.0, 1e-07, 123456789.0]
-    before = {"long": 'say \\"1.0". ' * 20_000, "n": numbers, "v1.0": "2.0", "z": 3.0}
-    rows = spark.createDataFrame(pa.table({"text": [json.dumps(before)]}))
-    nothing = F.parse_json(F.lit("{}")).cast("map<string,variant>")
-    rows = documents.with_editable(rows, "text", "body").select(documents.json_set("body", nothing))
-    assert repr(json.loads(rows.first()[0])) == repr(before)
+def test_rewriting_a_document_keeps_every_number_as_it_is_written(spark):
+    numbers = f"[72,72.0,-0.5,37.50,1e-07,1E+999,-0,{'9' * 42},0.{'1' * 50}]"
+    long = json.dumps('say \\"1.0". ' * 20_000)
+    before = f'{{"long":{long},"n":{numbers},"v1.0":"2.0","z":3.0}}'
+    patched = documents.json_set("text", documents.verbatim_members(F.lit('{"zz": 1.10}')))
+    assert evaluate(spark, [before], patched) == [before[:-1] + ',"zz":1.10}']
 
 
 def test_built_documents_write_nulls_and_embed_json_verbatim(spark):
@@ -81,13 +83,15 @@ def test_built_documents_write_nulls_and_embed_json_verbatim(spark):
 
 
 def test_loose_key_is_canonical_decomposition_without_marks_or_case(spark):
-    characters = (chr(point) for point in range(0x20, 0x3100))
+    characters = (chr(point) for point in (*range(0x20, 0x3100), *range(0xAC00, 0xD7A4, 9)))
     texts = [f"x{c} " for c in characters if unicodedata.category(c) != "Cn"]
     texts += [unicodedata.normalize("NFD", each) for each in texts]
     texts += ["", "  ", " a", "a\t", "a ", "ΟΔΟΣ", "İ", "🙂 "]
     expected = [plain.loose(each) for each in texts]
     assert evaluate(spark, texts, text.loose("text")) == expected
     assert [text.loose_literal(each) for each in texts[::50]] == expected[::50]
+    text.define_sql_functions(spark)
+    assert evaluate(spark, texts, F.expr("loose(text)")) == expected
 
 
 @pytest.mark.parametrize(

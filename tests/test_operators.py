@@ -18,8 +18,9 @@ from wardbook.operators.contention import condition, settle
 from wardbook.operators.itemsets import frequent_itemsets
 from wardbook.operators.joins import per_key
 from wardbook.operators.ranking import number_rows
+from wardbook.operators.replay import replay
 from wardbook.session import MAX_GROUP_ROWS
-from wardbook.writes.transactions import is_released, trace_transactions
+from wardbook.writes.transactions import is_released, later_ranges, trace_transactions
 
 
 def table(spark, **columns):
@@ -144,6 +145,38 @@ def test_savepoints_resolve_across_blocks_of_a_long_transaction(spark):
     assert_same_rows(released.select("change_id"), expected)
 
 
+def test_nested_savepoints_make_nearly_linear_work(spark):
+    def probes(savepoints):
+        marks = spark.range(savepoints).selectExpr("0L as first", "id div 512 as last")
+        return later_ranges(marks).count()
+
+    assert probes(1_000_000) < 5 * probes(250_000) < 12_000_000
+
+
+def test_a_hot_group_gets_as_many_slices_as_it_needs(spark, tiny_tasks):
+    assert ordered.hot_groups(spark.range(600).select(F.lit(1).alias("key"))).slices == 50
+
+
+@pytest.mark.parametrize("limit", [150, 100_000])
+def test_replay_carries_state_through_long_chains_and_many_short_ones(spark, configure, limit):
+    configure(MAX_GROUP_ROWS, limit)
+    draw = random.Random(6)
+    groups = [0 if turn % 3 == 0 else draw.randint(1, 60) for turn in range(1200)]
+    transfers = [[f"{group}{side}" for side in draw.sample("abc", 2)] for group in groups]
+
+    def transfer(request, accounts):
+        payer, payee = (accounts.setdefault(key, {"coins": 0}) for key in request["keys"])
+        paid = (payer["coins"] + 1) // 2
+        payer["coins"], payee["coins"] = payer["coins"] - paid, payee["coins"] + paid
+        return paid
+
+    accounts = {f"{group}a": {"coins": 1000 + group} for group in range(80)}
+    state = table(spark, key=accounts, value=accounts.values())
+    verdicts = replay(table(spark, turn=range(1200), keys=transfers), state, transfer, "long")
+    expected = [transfer({"keys": keys}, accounts) for keys in transfers]
+    assert sorted(verdicts.collect()) == list(enumerate(expected))
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,14 +12,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import sequential
+from tests.support import brute_force, sequential
 from tests.support.clinic import BUSINESS, COLLECTIONS, TODAY, Clinic, attempt
 from tests.support.folders import assert_same_rows, dicts, read_folder, run_sql, write_folder
 from tests.support.values import ABSENT, generated_columns, loose, parse, text_at
 from wardbook import Database, cli
 from wardbook.plans import build, export, feeds, loading, queries, upkeep
 from wardbook.restatements import restatements
-from wardbook.schema import CALLS, DELIVERY, TABLES, Kind
+from wardbook.schema import CALLS, CHANGE_LOG, DELIVERY, TABLES, Kind
 from wardbook.sources.snapshots import Snapshot
 from wardbook.sources.tables import FORMATS, SchemaMismatch, read_table, table_path
 
@@ -42,6 +41,15 @@ def control_totals(folder, name):
     return {"records": len(result), "total_eur": sum(amounts[0]) if amounts else None}
 
 
+def assert_stored(snapshot, clinic, name):
+    """The table is as in `clinic`; a collection has its generated columns, and they are current."""
+    rows, columns = clinic[name].values(), TABLES[name].columns
+    if name in COLLECTIONS:
+        rows = [row | generated_columns(name, row["document"]) for row in rows]
+        columns += generated_columns(name, "{}")
+    assert_same_rows(snapshot.read(name), rows, columns)
+
+
 def stop(*_):
     raise OSError("stopped")
 
@@ -134,11 +142,15 @@ def test_clustered_files_stay_in_order_after_a_rewrite(spark, crowded, tmp_path,
     assert_same_rows(laid_out.read("appointments"), read_folder(crowded)["appointments"])
 
     upkeep.close_stale_appointments(spark, target, TODAY)
-    for snapshot in (laid_out, laid_out.refreshed()):
-        files = sorted(Path(*snapshot.folders("appointments")).glob("*.parquet"))
+    updated = laid_out.refreshed()
+    for snapshot in (laid_out, updated, loading.cluster_tables(spark, target, layout)):
+        files = sorted(snapshot.read("appointments").inputFiles())
         statuses = [pq.read_table(file)["status"].to_pylist() for file in files]
-        assert sum(statuses, []) == sorted(sum(statuses, []))
+        assert all(each == sorted(each) for each in statuses)
+        assert snapshot == updated or sum(statuses, []) == sorted(sum(statuses, []))
         assert sum("Completed" in each for each in statuses) > 2
+    before, after = (set(each.read("appointments").inputFiles()) for each in (laid_out, updated))
+    assert 0 < len(before - after) < len(before) / 2
 
 
 def test_a_layout_run_that_fails_keeps_the_tables_it_finished(spark, crowded, tmp_path):
@@ -198,16 +210,18 @@ def test_export_nests_the_three_patient_reports(spark, folder):
                 ids[f"{kind[:-1]}_ids"] = ",".join(row[f"{kind[:-1]}_id"] for row in record[kind])
             text = {"record": json.dumps(record, default=plain)}
             expected.append(call | record["profile"] | ids | text)
-    assert_same_rows(queries.export_patient_records(spark, folder), expected)
+    columns = "call_id patient_id record total_appointments total_billed_eur note_ids lab_ids"
+    assert_same_rows(queries.export_patient_records(spark, folder), expected, columns)
 
 
 def test_a_second_export_replaces_the_lines_of_the_first(spark, crowded, tmp_path):
     db, calls = Database.open(spark, crowded), read_table(spark, crowded, CALLS)
     export.export_patient_records(db, calls, str(tmp_path))
     answered = export.export_patient_records(db, calls.where("patient_id = 1"), str(tmp_path))
-    files = Path(*Snapshot.latest(spark, str(tmp_path)).folders(export.RECORDS)).glob("*.json")
+    files = (tmp_path / export.RECORDS).rglob("*.json")
     lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert len(lines) == answered.count() and {line["patient_id"] for line in lines} == {1}
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True).count() == len(lines)
 
 
 def test_stopped_and_overlapping_runs_apply_each_call_once(spark, crowded, tmp_path, monkeypatch):
@@ -225,10 +239,158 @@ def test_stopped_and_overlapping_runs_apply_each_call_once(spark, crowded, tmp_p
 
     outcomes = sequential.replay_visit_calls(clinic)
     for name in ("patients", "appointments", "billing", "clinical_notes", "lab_results"):
-        assert_same_rows(written.read(name).select(TABLES[name].columns), clinic[name].values())
+        assert_stored(written, clinic, name)
     refused = (o | {"reject_reason": o["outcome"]} for o in outcomes if o["outcome"] != "accepted")
     quarantine = written.read("procedure_calls_quarantine").drop("appointment_id", "patient_id")
-    assert_same_rows(quarantine, refused)
+    columns = {*CALLS.schema.names, "reject_reason"} - {"appointment_id", "patient_id"}
+    assert_same_rows(quarantine, refused, columns)
+
+
+def test_the_cycle_resumes_and_applies_each_feed_once(spark, crowded, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
+    for stage in ("apply_delivery", "commit_patients_and_appointments"):
+        store = getattr(feeds, stage)
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(feeds, stage, lambda *arguments, store=store: stop(store(*arguments)))
+            queries.apply_feeds_and_report(spark, crowded)
+    totals = queries.apply_feeds_and_report(spark, crowded)
+
+    stages = {
+        "stored": [],
+        "delivery": [sequential.upsert_catalog, sequential.load_incoming_batch],
+        "calls": [sequential.replay_visit_calls],
+        "transactions": [sequential.commit_patients_and_appointments],
+        "statements": [sequential.replay_maintenance_log],
+    }
+    clinic, expected = Clinic(read_folder(crowded)), []
+    for stage, workflows in stages.items():
+        for workflow in workflows:
+            list(workflow(clinic))
+        tables = {name: list(clinic[name].values()) for name in TABLES}
+        clinic = Clinic(read_folder(crowded) | tables)
+        for name, rows in tables.items():
+            total = sum(row["amount_eur"] for row in rows) if name == "billing" else None
+            figures = {"records": len(rows), "total_eur": total}
+            expected.append({"stage": stage, "name": name} | figures)
+    final = write_folder(tmp_path / "final", tables)
+    for name in (report.__name__ for report in build.STANDARD_REPORTS):
+        expected.append({"stage": "reports", "name": name} | control_totals(final, name))
+    assert_same_rows(totals, expected)
+    assert_same_rows(queries.apply_feeds_and_report(spark, crowded), expected)
+
+
+def test_a_second_run_of_the_maintenance_log_changes_nothing(spark, crowded, tmp_path):
+    target = loading.link_database(spark, crowded, str(tmp_path)).root
+    log, clinic = read_table(spark, crowded, CHANGE_LOG), Clinic(read_folder(crowded))
+    first_half = log.where(F.col("change_id") < clinic.log[450]["change_id"])
+    feeds.replay_maintenance_log(first_half, target)
+    feeds.replay_maintenance_log(log, target)
+    list(sequential.replay_maintenance_log(clinic))
+    for name in BUSINESS[:6]:
+        assert_stored(Snapshot.latest(spark, target), clinic, name)
+
+
+@pytest.mark.parametrize(
+    ("workflow", "table", "columns"),
+    [
+        ("complete_visits", "billing", "appointment_id amount_eur payment_method billing_date"),
+        ("save_clinical_notes", "clinical_notes", "note_id visit_date document"),
+        ("save_lab_results", "lab_results", "test_type test_date document"),
+    ],
+)
+def test_older_calls_in_a_later_run_lose(spark, crowded, tmp_path, workflow, table, columns):
+    target = loading.link_database(spark, crowded, str(tmp_path)).root
+    calls, clinic = read_table(spark, crowded, CALLS), Clinic(read_folder(crowded))
+    getattr(feeds, workflow)(calls.where(F.col("call_id") > clinic.calls[300]["call_id"]), target)
+    getattr(feeds, workflow)(calls, target)
+    stored = Snapshot.latest(spark, target).read(table).select(columns.split())
+    assert_same_rows(stored, getattr(sequential, workflow)(clinic), columns)
+
+
+def test_a_run_that_accepts_nothing_writes_no_business_table(spark, crowded, tmp_path):
+    target = loading.link_database(spark, crowded, str(tmp_path)).root
+    calls = read_table(spark, crowded, CALLS).where("appointment_id is null")
+    assert not feeds.complete_visits(calls, target).outcomes.isEmpty()
+    assert not feeds.save_lab_results(calls, target).outcomes.isEmpty()
+    assert not any((tmp_path / name).exists() for name in TABLES)
+
+
+def test_a_new_purge_pattern_takes_effect_without_new_statements(spark, crowded, tmp_path):
+    target = loading.link_database(spark, crowded, str(tmp_path)).root
+    log = read_table(spark, crowded, CHANGE_LOG)
+    feeds.purge_without_cascade(log, target)
+    assert not Database.open(spark, target)["clinical_notes"].isEmpty()
+    feeds.purge_without_cascade(log, target, note_pattern="%")
+    assert Database.open(spark, target)["clinical_notes"].isEmpty()
+
+
+def test_duplicates_merge_into_their_smallest_id_once(spark, folder, tmp_path, monkeypatch):
+    target = loading.link_database(spark, folder, str(tmp_path)).root
+    monkeypatch.setattr(loading, "trial_database", lambda *_: target)
+    data = read_folder(folder)
+    real = [p for p in data["patients"] if p["date_of_birth"] != dt.date(1900, 1, 1)]
+    real = [p | {"phone": None} if p["phone"] == "000" else p for p in real]
+    groups = brute_force.duplicate_patient_groups(Clinic(data | {"patients": real}))
+    clinic, absorbed = Clinic(data), []
+    for member in (member for member in groups if member["patient_id"] != member["group_id"]):
+        for row in clinic.referring("patients", member["patient_id"]):
+            row["patient_id"] = member["group_id"]
+        record = clinic["patients"].pop(member["patient_id"])
+        absorbed.append(record | {"survivor_id": member["group_id"]})
+
+    def summary(key):
+        own = {n: [r for r in clinic[n].values() if r["patient_id"] == key] for n in BUSINESS[3:]}
+        return {name: len(own[name]) for name in COLLECTIONS} | {
+            "patient_id": key,
+            "records_merged": sum(record["survivor_id"] == key for record in absorbed),
+            "total_appointments": len(own["appointments"]),
+            "total_billed_eur": sum(bill["amount_eur"] for bill in own["billing"]),
+        }
+
+    expected = map(summary, clinic["patients"])
+    assert_same_rows(queries.merge_duplicate_patients(spark, folder), expected)
+    merged = Snapshot.latest(spark, target)
+    assert_same_rows(merged.read(upkeep.MERGED_PATIENTS), absorbed)
+    for name in BUSINESS[2:]:
+        assert_same_rows(merged.read(name), clinic[name].values())
+    upkeep.merge_duplicate_patients(spark, target)
+    assert merged.refreshed() == merged
+
+
+@pytest.mark.parametrize("generated", [False, True])
+def test_everyday_questions_compare_text_loosely(spark, crowded, tmp_path, generated):
+    folder = loading.reload_database(spark, crowded, str(tmp_path), generated=generated).root
+    answers = {
+        "patient timeline": [
+            r for r in sql_rows(crowded, "patient_timeline") if r["patient_id"] == 1
+        ],
+        "doctor upcoming": [
+            r for r in sql_rows(crowded, "doctor_upcoming_appointments") if r["doctor_id"] == 5
+        ],
+        "follow-up notes": sql_rows(crowded, "notes_requiring_follow_up"),
+        "labs by status": sql_rows(crowded, "labs_by_status"),
+        "abnormal labs": sql_rows(crowded, "abnormal_labs"),
+    }
+    assert all(answers.values())
+    expected = (
+        {
+            "question": question,
+            "row_key": str(row.get("note_id") or row.get("lab_id") or row["appointment_id"]),
+            "patient_id": row["patient_id"],
+            "status": row.get("appointment_status") or row.get("status") or row.get("lab_status"),
+        }
+        for question, rows in answers.items()
+        for row in rows
+    )
+    assert_same_rows(queries.query_published_database(spark, folder), expected)
+
+
+def test_a_load_keeps_valid_json_of_any_depth(spark, tmp_path):
+    deep = '{"a": [' * 1100 + "1" + "]}" * 1100
+    notes = [{"note_id": "whole", "document": deep}, {"note_id": "cut", "document": deep[:-1]}]
+    source = write_folder(tmp_path / "source", {"clinical_notes": notes})
+    loaded = loading.reload_database(spark, source, str(tmp_path / "db")).read("clinical_notes")
+    assert dict(loaded.select("note_id", "document").collect()) == {"whole": deep, "cut": None}
 
 
 def test_revalidation_equals_inserting_every_row_anew(spark, crowded):
@@ -248,7 +410,8 @@ def test_revalidation_equals_inserting_every_row_anew(spark, crowded):
 def test_stale_appointments_become_no_shows(spark, folder):
     visits = read_folder(folder)["appointments"]
     old = (a for a in visits if a["appointment_date"] < dt.date(2025, 6, 1))
-    expected = (a | {"status": "No-show"} for a in old if a["status"] == "Scheduled")
+    missed = {"status": "No-show", "reject_reason": None}
+    expected = (a | missed for a in old if a["status"] == "Scheduled")
     assert_same_rows(queries.close_stale_appointments(spark, folder), expected)
 
 
@@ -260,7 +423,8 @@ def test_respelled_lab_statuses_are_corrected_inside_the_document(spark, folder)
         if (corrected := standard.get(loose(status), status)) != status:
             document = json.dumps(parse(lab["document"]) | {"status": corrected})
             expected.append(lab | {"lab_status": corrected, "document": document})
-    assert_same_rows(queries.standardise_lab_statuses(spark, folder), expected)
+    columns = "lab_id lab_status document reject_reason"
+    assert_same_rows(queries.standardise_lab_statuses(spark, folder), expected, columns)
 
 
 def test_expired_appointments_take_their_dependants_along(spark, folder):

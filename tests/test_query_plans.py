@@ -9,8 +9,8 @@ import pytest
 
 from wardbook import Database
 from wardbook.audits import queries as audits
-from wardbook.plans import loading
-from wardbook.reports import labs, notes, visits
+from wardbook.plans import loading, views
+from wardbook.reports import labs, notes, patients, visits
 from wardbook.reports import queries as reports
 from wardbook.restatements import restatements
 
@@ -27,7 +27,8 @@ def plan_of(configure):
 def test_reports_stay_in_the_jvm_and_parse_a_scan_once(spark, crowded, plan_of, name):
     plan = plan_of(QUERIES[name](spark, crowded))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
-    assert plan.count("parseJson") <= len(re.findall("ReadSchema: .*document:", plan))
+    before_any_top_k = plan.rpartition("TakeOrderedAndProject")[2]
+    assert before_any_top_k.count("parseJson") <= len(re.findall("ReadSchema: .*document:", plan))
 
 
 def test_a_profile_never_reads_the_documents(spark, crowded, plan_of):
@@ -49,3 +50,20 @@ def test_filters_on_stored_columns_reach_the_scan(spark, crowded, tmp_path, plan
     assert "EqualTo(follow_up_required,1)" in plan_of(notes.follow_up_queue(db))
     assert "In(lab_status" in plan_of(labs.labs_needing_review(db))
     assert "document:" not in plan_of(labs.lab_status_counts(db))
+    assert "PushedFilters: [In(lab_status" in plan_of(labs.labs_by_status(db))
+    assert sorted(labs.labs_by_status(db).collect()) == sorted(
+        reports.labs_by_status(spark, crowded).collect()
+    )
+    for report in (labs.labs_needing_review, notes.latest_follow_ups):
+        assert "parseJson" not in plan_of(report(db)).partition("TakeOrderedAndProject")[2]
+    for wanted in ("count(*) from v_lab_risk_summary", "note_id from v_clinical_follow_up_queue"):
+        assert "document:" not in plan_of(views.ask(spark, loaded.root, f"select {wanted}"))
+
+
+def test_a_patient_id_reaches_every_scan_of_a_lookup(spark, crowded, plan_of):
+    profile = patients.patient_profile(Database.open(spark, crowded), [3])
+    assert plan_of(profile).count("EqualTo(patient_id,3)") == 6
+    assert profile.first() in reports.patient_profile(spark, crowded).collect()
+    statement = "select * from v_patient_timeline where patient_id = :id"
+    timeline = views.ask(spark, crowded, statement, id=3)
+    assert plan_of(timeline).count("EqualTo(patient_id,3)") == 2

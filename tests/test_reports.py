@@ -7,9 +7,11 @@ import pytest
 from tests.support import brute_force
 from tests.support.clinic import Clinic
 from tests.support.folders import assert_same_rows, read_folder, run_sql
+from tests.support.values import loose
 from wardbook.audits import queries as audits
 from wardbook.reports import queries as reports
 from wardbook.restatements import restatements
+from wardbook.session import MAX_GROUP_ROWS
 
 QUERIES = vars(reports) | vars(audits)
 SQL = {name: sql for name, sql in restatements().items() if name in QUERIES}
@@ -51,3 +53,20 @@ def test_matches_brute_force(spark, folder, name):
 )
 def test_splitting_a_hot_patient_changes_nothing(spark, crowded, tiny_tasks, name):
     assert_same_rows(QUERIES[name](spark, crowded), run_sql(crowded, SQL[name]).to_pylist())
+
+
+def test_duplicate_groups_that_outgrow_a_task_stay_the_same(spark, crowded, configure):
+    configure(MAX_GROUP_ROWS, 2)
+    expected = brute_force.duplicate_patient_groups(Clinic(read_folder(crowded)))
+    assert_same_rows(audits.duplicate_patient_groups(spark, crowded), expected)
+
+
+def test_lab_counts_come_by_test_type_and_then_largest_first(spark, folder):
+    rows = reports.lab_status_counts(spark, folder).collect()
+    assert rows == sorted(rows, key=lambda row: (loose(row.test_type), -row.total_results))
+
+
+@pytest.mark.parametrize("name", ["latest_follow_ups", "labs_needing_review", "top_departments"])
+def test_a_ranking_comes_in_its_order(spark, crowded, name):
+    positions = [row.position for row in QUERIES[name](spark, crowded).collect()]
+    assert positions == list(range(1, len(positions) + 1))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tests.support.folders import database, dicts, frame
 from wardbook.audits.stored import audit_foreign_keys
 from wardbook.reports import inventory, labs, notes, patients, visits, workload
+from wardbook.reports.paths import document_path_profile
 from wardbook.schema import DEPARTMENTS
 from wardbook.writes import deletes, inserts, rekeying, transactions, updates
+from wardbook.writes.committed import commit_patients_and_appointments
+from wardbook.writes.duplicates import merge_patients
 from wardbook.writes.visits import replay_visit_calls
 
 TODAY = dt.date(2025, 7, 1)
@@ -143,11 +146,42 @@ def test_a_delete_spares_rows_that_are_referred_to_or_whose_predicate_is_null(db
     assert deletes.delete_where(db, "doctors", F.col("phone") != "1").outcomes.isEmpty()
 
 
-def test_the_path_profile_reaches_any_depth(spark):
-    note = {"note_id": "deep", "document": '{"a":[' * 200 + '{"k": 1, "k": "last"}' + "]}" * 200}
-    paths = inventory.document_path_profile(database(spark, clinical_notes=[note])).collect()
-    assert len(paths) == 402
-    assert max(paths)[1:] == ("$" + ".a[*]" * 200 + ".k", "string", 1, 1)
+@pytest.mark.parametrize(("depth", "needs_python"), [(200, False), (1100, True)])
+def test_the_path_profile_reaches_any_depth(spark, depth, needs_python):
+    deep = {"note_id": "deep", "document": '{"a":[' * depth + '{"k": 1, "k": "z"}' + "]}" * depth}
+    profile = document_path_profile(database(spark, clinical_notes=[deep, {"document": "{"}]))
+    paths = profile.collect()
+    assert len(paths) == 2 * depth + 3
+    assert max(paths)[1:] == ("$" + ".a[*]" * depth + ".k", "string", 1, 1)
+    assert ("InArrow" in profile._jdf.queryExecution().simpleString()) == needs_python
+
+
+def test_a_patient_is_committed_with_the_appointment_before_the_savepoint(spark, db):
+    def insert(table, values, **ids):
+        payload = json.dumps(values, default=str)
+        return {"op": "insert", "table_name": table, "payload": payload} | ids
+
+    visit, mark = SLOT | {"status": "Scheduled"}, {"savepoint_name": "half"}
+    steps = (
+        insert("patients", PERSON | {"registration_date": TODAY}, patient_id=9),
+        insert("appointments", visit, appointment_id=50, patient_id=9, doctor_id=1),
+        mark | {"op": "savepoint"},
+        insert("appointments", visit, appointment_id=51, patient_id=9, doctor_id=1),
+        mark | {"op": "rollback_to"},
+        insert("appointments", visit, appointment_id=52, patient_id=8, doctor_id=1),
+        {"op": "commit"},
+    )
+    log = log_of(spark, *(step | {"txn_id": 1} for step in steps))
+    changes = commit_patients_and_appointments(db, log)
+    assert reasons(changes, "change_id") == {0: None, 1: None, 5: "patient does not exist"}
+    timeline = visits.patient_timeline(db.apply(changes)).select("patient_id", "appointment_id")
+    assert sorted(timeline.collect()) == [(1, 40), (9, 50)]
+
+
+def test_a_reviewed_list_replaces_the_default_groups(spark, db):
+    nobody = spark.sql("select * from values (0L, 5), (2L, 5) as listed(patient_id, group_id)")
+    assert merge_patients(db, nobody).outcomes.isEmpty()
+    assert merge_patients(db).outcomes.select("patient_id", "survivor_id").collect() == [(2, 1)]
 
 
 def test_departments_swap_keys_and_their_doctors_follow(spark, db):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardbook import Changes
+from wardbook.operators.merge import Merge
 from wardbook.plans.loading import compact
-from wardbook.sources import scratch, snapshots
-from wardbook.sources.snapshots import Amend, Append, Declare, Replace, Snapshot
+from wardbook.sources import scratch
+from wardbook.sources.snapshots import Append, Declare, Replace, Snapshot
 from wardbook.writes.commit import commit
 
 
@@ -47,8 +48,9 @@ def test_a_failed_verification_publishes_no_table(spark, first):
     def verify(written):
         raise ValueError(f"{written['a'].count()} rows are too many")
 
+    merged = {"a": Merge.of(spark.range(5), "id")}
     with pytest.raises(ValueError, match="5 rows"):
-        commit(first, Changes(spark.range(0), rewritten={"a": spark.range(5)}, verify=verify))
+        commit(first, Changes(spark.range(0), merged=merged, verify=verify))
     assert first.refreshed() == first
 
 
@@ -59,28 +61,35 @@ def test_an_overtaken_writer_fails(spark, first):
     assert published(first, "a") == [(0,)]
 
 
-def test_amendments_win_in_order_and_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_AMENDMENTS", 3)
+def test_merges_win_in_order_and_compaction_keeps_the_rows(spark, tmp_path):
     snapshot = Snapshot.latest(spark, str(tmp_path)).commit({"t": Declare("k int, v int")})
     expected = {}
-    for batch in ({1: 1, 2: 1}, {2: None, 3: 2}, {2: 3, 1: None}, {3: None, 4: 4}, {4: 5}):
+    for batch in ({1: 1, 2: 1}, {2: None, 3: 2}, {2: 3, 1: None}, {3: None, 4: 4}, {5: 5}):
         rows = spark.createDataFrame(list(batch.items()), "k int, v int")
-        snapshot = snapshot.commit({"t": Amend(rows, ["k"], removed=F.isnull("v"))})
+        snapshot = snapshot.commit({"t": Merge.of(scratch.pin(rows), "k", removed=F.isnull("v"))})
         expected |= batch
         assert published(snapshot, "t") == sorted(item for item in expected.items() if item[1])
-    assert len(snapshot.tables["t"].amendments) == 1
 
     compacted = compact(spark, snapshot.root)
-    assert compacted.is_compact("t") and published(compacted, "t") == [(2, 3), (4, 5)]
+    assert compacted.is_compact("t") and published(compacted, "t") == [(2, 3), (4, 4), (5, 5)]
     assert [Path(unused).exists() for unused in compacted.superseded()] == [True] * 5
 
 
-def test_appended_parts_are_merged_once_there_are_many(spark, first, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_PARTS", 2)
-    second = first.commit({"a": Append(spark.range(2, 3))})
-    third = second.commit({"a": Append(spark.range(3, 4))})
-    assert (len(second.folders("a")), len(third.folders("a"))) == (2, 1)
-    assert published(third, "a") == [(0,), (1,), (2,), (3,)]
+def test_twenty_one_row_merges_each_rewrite_one_file(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=4).withColumn("v", F.lit(0))
+    snapshot = Snapshot.latest(spark, str(tmp_path / "a b%20c")).commit({"t": Replace(rows)})
+    first_file, *other_files = sorted(snapshot.read("t").inputFiles())
+    for key in range(20):
+        changed = spark.range(key, key + 1, numPartitions=1).withColumn("v", F.lit(1))
+        snapshot = snapshot.commit({"t": Merge.of(changed, "id")})
+    assert set(other_files) < set(snapshot.read("t").inputFiles())
+    assert published(snapshot, "t") == [(key, int(key < 20)) for key in range(400)]
+    unused = {Path(path).name for path in snapshot.superseded()}
+    assert Path(first_file).name in unused and not {Path(f).name for f in other_files} & unused
+
+
+def test_writes_that_change_no_row_publish_nothing(spark, first):
+    assert first.commit({"a": Merge(spark.range(7, 9)), "b": Append(spark.range(0))}) == first
 
 
 def test_only_the_tables_pinned_inside_a_block_are_removed(spark):

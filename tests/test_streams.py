@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tests.support.folders import (
     SOURCES,
     arrow_table,
     assert_same_rows,
+    database,
     dicts,
     read_folder,
     run_sql,
@@ -23,8 +25,9 @@ from wardbook.plans.loading import link_database
 from wardbook.restatements import restatements
 from wardbook.schema import CALLS
 from wardbook.sources.snapshots import Snapshot
-from wardbook.streaming import intake, monitoring, queries, transactions
+from wardbook.streaming import intake, monitoring, queries, transactions, visits
 from wardbook.streaming.runner import maintain, read_stream
+from wardbook.writes.transactions import CHANGE_COLUMNS
 
 FEED_OF = {
     "stream_bookings": "procedure_calls",
@@ -36,6 +39,14 @@ FEED_OF = {
     "stream_committed_changes": "change_log",
     "stream_document_intake": "incoming_rows",
 }
+COLUMNS = {
+    "stream_billing_upserts": "appointment_id patient_id amount_eur payment_method payment_status "
+    "billing_date last_call_id",
+    "stream_lab_review_queue": "lab_id patient_id test_type test_date lab_status last_call_id",
+    "stream_committed_changes": "txn_id state end_change_id changes_logged changes_undone "
+    "changes_released",
+    "stream_document_intake": "table_name outcome lines first_line_id last_line_id",
+}
 
 
 def assert_batch_answer(result, name, folder):
@@ -47,7 +58,8 @@ def assert_batch_answer(result, name, folder):
         assert len(set(ids.values())) == len(ids) and stored.items() <= ids.items()
         assert all(ids[key] > max(stored.values()) for key in ids.keys() - stored)
         result = result.drop("bill_id")
-    return assert_same_rows(result, getattr(sequential, name)(Clinic(read_folder(folder))))
+    expected = getattr(sequential, name)(Clinic(read_folder(folder)))
+    return assert_same_rows(result, expected, COLUMNS[name])
 
 
 class Arrivals:
@@ -97,18 +109,40 @@ def test_late_rows_and_restarts_change_nothing(spark, crowded, tmp_path, monkeyp
 
     kept, clinic = Snapshot.latest(spark, target), Clinic(read_folder(crowded))
     if name == "stream_committed_changes":
-        assert_same_rows(kept.read(transactions.RELEASED), sequential.resolve_transactions(clinic))
+        released = sequential.resolve_transactions(clinic)
+        assert_same_rows(kept.read(transactions.RELEASED), released, CHANGE_COLUMNS)
     if name == "stream_billing_upserts":
         calls = sequential.run_calls(clinic, "complete_visit")
         refused = [c | {"reject_reason": c["outcome"]} for c in calls if c["outcome"] != "accepted"]
         quarantine = kept.read("procedure_calls_quarantine").select("call_id", "reject_reason")
-        assert_same_rows(quarantine, refused)
-        assert_same_rows(kept.read("appointments"), clinic["appointments"].values())
+        assert_same_rows(quarantine, refused, "call_id reject_reason")
+        visited = clinic["appointments"].values()
+        assert_same_rows(kept.read("appointments"), visited, SOURCES["appointments"].columns)
     if name == "stream_document_intake":
         routes = {path.name.removeprefix("route=") for path in Path(target).glob("lines/route=*")}
         assert routes == {"clinical_notes", "treatment_records", "lab_results", intake.QUARANTINE}
 
 
+@pytest.mark.parametrize("arrival", [(20, 10, 30), (30, 20, 10)])
+def test_a_late_call_that_respells_a_lab_neither_doubles_nor_strands_it(spark, tmp_path, arrival):
+    saves = {20: ("ZZ_NEW", "Pending Review"), 10: ("zz_new", "Pending Review")}
+    saves[30] = ("Zz_New", "Normal - Reviewed")
+    db = database(spark, appointments=[{"appointment_id": 1, "patient_id": 1, "doctor_id": 1}])
+    inbox, target, seen = tmp_path / f"{CALLS.name}.parquet", str(tmp_path / "out"), []
+    inbox.mkdir()
+    for call_id in arrival:
+        lab = dict(zip(("lab_id", "status"), saves[call_id]), test_type="Panel")
+        call = {"call_id": call_id, "procedure_name": "save_lab_result", "appointment_id": 1}
+        call |= {"called_at": dt.datetime(2025, 7, 1, tzinfo=dt.UTC), "lab": lab}
+        pq.write_table(arrow_table(CALLS.name, [call]), inbox / f"{call_id}.parquet")
+        calls = read_stream(spark, str(tmp_path), CALLS)
+        visits.track_lab_reviews(calls, db, target).awaitTermination()
+        seen.append(call_id)
+        queue = Snapshot.latest(spark, target).read(visits.REVIEW_QUEUE)
+        expected = [] if 30 in seen else [(saves[min(seen)][0], max(seen))]
+        assert queue.select("lab_id", "last_call_id").collect() == expected
+
+
 def test_table_is_current_after_each_batch_of_a_running_query(spark, crowded, tmp_path):
     arrivals, target = Arrivals(crowded, CALLS.name, tmp_path / "in", 2), str(tmp_path / "out")
     calls = read_stream(spark, arrivals.folder, CALLS, files_per_batch=1)

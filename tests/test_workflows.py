@@ -6,56 +6,90 @@ import pytest
 
 from tests.support import sequential
 from tests.support.clinic import COLLECTIONS, Clinic
-from tests.support.folders import assert_same_rows, read_folder
+from tests.support.crowded import registration_log
+from tests.support.folders import assert_same_rows, read_folder, write_folder
 from tests.support.values import generated_columns
-from wardbook import Database
 from wardbook.plans import loading, trials
-from wardbook.schema import TABLES
-
-WORKFLOWS = [
-    "insert_departments",
-    "insert_doctors",
-    "insert_patients",
-    "insert_appointments",
-    "insert_bills",
-    "insert_documents",
-    "load_incoming_batch",
-    "upsert_catalog",
-    "book_appointments",
-    "register_and_book",
-    "complete_visits",
-    "save_clinical_notes",
-    "save_lab_results",
-    "replay_visit_calls",
-    "update_patients",
-    "patch_clinical_notes",
-    "delete_documents",
-    "delete_with_cascade",
-    "delete_with_restrict",
-    "purge_without_cascade",
-    "change_keys_with_cascade",
-    "resolve_transactions",
-    "apply_transactions",
-]
+from wardbook.schema import CHANGE_LOG, DELIVERY, TABLES
+from wardbook.session import MAX_GROUP_ROWS
+from wardbook.sources.snapshots import Snapshot
+from wardbook.writes.commit import quarantine_name
+
+_DOCUMENT = "patient_id doctor_id appointment_id document"
+WORKFLOWS = {
+    "insert_departments": "line_id department_id outcome department_name",
+    "insert_doctors": "line_id doctor_id outcome years_experience",
+    "insert_patients": "line_id patient_id outcome date_of_birth gender",
+    "insert_appointments": "line_id appointment_id outcome appointment_date appointment_time "
+    "status",
+    "insert_bills": "line_id outcome bill_id amount_eur payment_method payment_status",
+    "insert_documents": "line_id table_name text_key outcome",
+    "load_incoming_batch": "line_id table_name inserted reject_reason",
+    "upsert_catalog": "collection_name business_reason example_document modelling_choice "
+    "last_line_id",
+    "book_appointments": "call_id outcome appointment_id",
+    "register_and_book": "call_id outcome appointment_id",
+    "complete_visits": "bill_id patient_id appointment_id amount_eur payment_method "
+    "payment_status billing_date appointment_status",
+    "save_clinical_notes": f"note_id {_DOCUMENT} visit_date subjective heart_rate_bpm "
+    "follow_up_required follow_up_weeks last_call_id",
+    "save_lab_results": f"lab_id {_DOCUMENT} test_type test_date lab_status last_call_id "
+    "owner_mismatch",
+    "replay_visit_calls": "call_id procedure_name outcome appointment_id patient_id",
+    "update_patients": "patient_id phone address insurance_provider date_of_birth updates_applied",
+    "patch_clinical_notes": "note_id patches_applied subjective updated_comment follow_up_weeks "
+    "blood_pressure follow_up_required",
+    "delete_documents": "change_id table_name text_key rows_deleted rows_left",
+    "delete_with_cascade": "table_name row_key cause",
+    "delete_with_restrict": "change_id table_name row_id outcome referring_rows",
+    "purge_without_cascade": "table_name rows_removed rows_left orphans_left",
+    "change_keys_with_cascade": "table_name row_key column_name old_id new_id",
+    "change_department_keys": "old_department_id department_id department_name outcome doctors "
+    "first_doctor_id",
+    "replay_maintenance_log": "change_id op table_name outcome rows_affected",
+    "resolve_transactions": "change_id txn_id commit_id op table_name patient_id appointment_id "
+    "payload",
+    "apply_transactions": "appointment_id patient_id doctor_id appointment_date appointment_time "
+    "status reason last_change_id",
+    "commit_patients_and_appointments": "change_id txn_id table_name row_id outcome",
+}
+# The quarantines whose rows are checked, by the workflow that fills them.
+QUARANTINES = {
+    "load_incoming_batch": DELIVERY,
+    "commit_patients_and_appointments": CHANGE_LOG,
+    "replay_maintenance_log": CHANGE_LOG,
+}
+
+
+def documents(rows):
+    return {(key, row["document"]) for key, row in rows.items()}
 
 
 @pytest.fixture
 def check_workflow(spark, tmp_path, monkeypatch):
     """Compares a workflow's result, and every table that it leaves, with the sequential run."""
 
-    def check(folder: str, name: str) -> None:
+    def check(folder: str, name: str, *arguments) -> None:
         database = loading.link_database(spark, folder, str(tmp_path)).root
         monkeypatch.setattr(trials, "trial_database", lambda *_: database)
         before, clinic = Clinic(read_folder(folder)), Clinic(read_folder(folder))
-        assert_same_rows(getattr(trials, name)(spark, folder), getattr(sequential, name)(clinic))
+        expected = list(getattr(sequential, name)(clinic, *arguments))
+        result = getattr(trials, name)(spark, folder, *arguments)
+        assert_same_rows(result, expected, WORKFLOWS[name])
 
-        written = Database.open(spark, database)
+        written = Snapshot.latest(spark, database)
         for table in TABLES:
             if clinic[table] != before[table] or (tmp_path / table).exists():
-                rows = clinic[table].values()
-                if table in COLLECTIONS:
+                rows, columns = clinic[table].values(), TABLES[table].columns
+                if table in COLLECTIONS and documents(clinic[table]) - documents(before[table]):
                     rows = [row | generated_columns(table, row["document"]) for row in rows]
-                assert_same_rows(written[table], rows)
+                    columns += generated_columns(table, "{}")
+                assert_same_rows(written.read(table), rows, columns)
+        if feed := QUARANTINES.get(name):
+            refused = [row for row in expected if row["outcome"] not in ("inserted", "applied")]
+            columns = [*feed.schema.names, *{"reject_reason"}.intersection(*refused)]
+            quarantine = written.read(quarantine_name(feed)).dropna(subset=["reject_reason"])
+            assert_same_rows(quarantine.select(columns), refused, columns)
 
     return check
 
@@ -65,8 +99,31 @@ def test_batch_equals_sequence(check_workflow, folder, name):
     check_workflow(folder, name)
 
 
+def test_department_moves_that_collide_and_adopt_orphans(check_workflow, crowded):
+    check_workflow(crowded, "change_department_keys", 3)
+
+
 @pytest.mark.parametrize(
-    "name", ["register_and_book", "update_patients", "delete_with_restrict", "resolve_transactions"]
+    "name",
+    [
+        "register_and_book",
+        "update_patients",
+        "delete_with_restrict",
+        "resolve_transactions",
+        "insert_patients",
+        "change_keys_with_cascade",
+        "replay_visit_calls",
+    ],
 )
 def test_groups_that_outgrow_a_task_change_nothing(check_workflow, crowded, tiny_tasks, name):
     check_workflow(crowded, name)
+
+
+@pytest.mark.parametrize("task_rows", [70, 200_000])
+def test_committed_patients_trade_emails_in_long_chains(
+    check_workflow, crowded, tmp_path_factory, configure, task_rows
+):
+    configure(MAX_GROUP_ROWS, task_rows)
+    data = read_folder(crowded) | {"change_log": registration_log(seed=2)}
+    folder = write_folder(tmp_path_factory.mktemp("registrations"), data)
+    check_workflow(folder, "commit_patients_and_appointments")

@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.audits import queries as audit_queries
 from wardbook.models import queries as model_queries
-from wardbook.plans import build, feeds, loading, trials, upkeep, views
+from wardbook.plans import build, cycle, feeds, loading, trials, upkeep, views
 from wardbook.plans import queries as plan_queries
 from wardbook.reports import queries as report_queries
-from wardbook.schema import APPOINTMENTS, BUSINESS_TABLES, CALLS, CHANGE_LOG, DELIVERY
+from wardbook.schema import (
+    APPOINTMENTS,
+    BUSINESS_TABLES,
+    CALLS,
+    CHANGE_LOG,
+    DELIVERY,
+    DEPARTMENT_MOVES,
+)
 from wardbook.session import build_session
 from wardbook.sources.database import Database, outcome
 from wardbook.sources.tables import FORMATS, read_table
@@ -47,6 +54,7 @@ WORKFLOWS = _by_name(
     upkeep.close_stale_appointments,
     upkeep.standardise_lab_statuses,
     upkeep.expire_cancelled_appointments,
+    upkeep.merge_duplicate_patients,
 )
 STREAMS = _by_name(
     appointments.track_slot_holders,
@@ -60,7 +68,13 @@ STREAMS = _by_name(
 )
 
 # A job names the input that it wants by its parameter.
-_INPUTS = {"calls": CALLS, "delivery": DELIVERY, "log": CHANGE_LOG, "appointments": APPOINTMENTS}
+_INPUTS = {
+    "calls": CALLS,
+    "delivery": DELIVERY,
+    "log": CHANGE_LOG,
+    "moves": DEPARTMENT_MOVES,
+    "appointments": APPOINTMENTS,
+}
 
 
 def _call(job: Callable[..., Any], read: Callable[..., DataFrame], **available: Any) -> Any:
@@ -89,13 +103,17 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         print(name, *reports.folders(name))
 
 
+def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
+    totals = _call(cycle.apply_feeds_and_report, read_table, spark=spark, **vars(options))
+    totals.show(totals.count(), truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(_call(QUERIES[options.name], read_table, spark=spark, **vars(options)), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    views.publish_views(Database.open(spark, options.data_dir))
-    _present(spark.sql(options.statement), options)
+    _present(views.ask(spark, options.data_dir, options.statement), options)
 
 
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
     building = command(_build, "make a database and its standard reports", "source", "target")
     building.add_argument("--format", choices=FORMATS, default="parquet")
+    cycling = command(_cycle, "load a database, apply all feeds and report", "source", "target")
     query = command(_query, "run a report, audit, model or trial", "data_dir", jobs=sorted(QUERIES))
     sql = command(_sql, "run Spark SQL on the tables and views", "data_dir", "statement")
     apply = command(_apply, "change a database folder", "database", jobs=sorted(WORKFLOWS))
@@ -139,14 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "follow a feed", "database", jobs=sorted(STREAMS))
     stream.add_argument("--target", help="the folder for the tables that the stream keeps")
     stream.add_argument("--every", help='poll at this interval, such as "1 minute", and never stop')
-    command(_compact, "merge small parts, then list the subfolders no longer in use", "folder")
+    command(_compact, "merge small parts, then list the files no longer in use", "folder")
 
     for each in (query, sql):
         each.add_argument("--out", help="write Parquet to this new folder instead of showing rows")
         each.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    for each in (query, apply):
+    for each in (query, apply, cycling):
         each.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
-    for each in (apply, stream):
+    for each in (apply, stream, cycling):
         each.add_argument("--feeds", help="the plain folder that holds the feeds")
     return parser
 

@@ -22,35 +22,48 @@ BODY = "body"
 _SEAL = f"seal_{secrets.token_hex(6)}"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
-# JSON text up to the end of the next number like 72.0, passing over strings, other fractions and
-# numbers too long for a double.
-_UP_TO_WHOLE_FRACTION = (
-    r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE]))|(?<=[0-9]{16})\.)*+\.0++'
-)
+# Valid JSON up to and including its next number, which is group 2.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'
 
+# The grammar of JSON (RFC 8259), for texts in which a string has become S and another value V.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_CONTAINER = r"\[(?:[SV](?:,[SV])*+)?\]|\{(?:S:[SV](?:,S:[SV])*+)?\}"
 
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+
+def with_parsed(rows: DataFrame, text: str, name: str, prunable: bool = False) -> DataFrame:
     """Add column `name`: the JSON in column `text`, parsed, or null if it is not valid JSON.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the first element of an array whose second is a seal, which the parser finds in that
     place only if the text was exactly one value. The array is kept, because unwrapping it would
-    copy the document.
+    copy the document. JSON that nests about 1,000 deep is beyond the parser and also gives null.
+
+    A `prunable` column costs nothing if it goes unused, but a filter on it would parse again.
     """
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))
     intact = F.isnotnull(F.try_variant_get(name, f"$[1].{_SEAL}", "variant"))
+    checked = F.when(intact, F.col(name))
     # Filters are not pushed through a generator, so they cannot repeat the parse for every path.
-    checked = F.explode(F.array(F.when(intact, F.col(name))))
+    checked = checked if prunable else F.explode(F.array(checked))
     return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, checked)
 
 
-def with_editable(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """`with_parsed` for JSON that will be written out again.
+def is_valid_json(text: str) -> Column:
+    """Whether a text is one JSON value, however deep. Slow: it is for what the parser refuses.
 
-    A variant would write 72.0 as 72. Given an exponent, it is read as a double and keeps its point.
+    Innermost arrays and objects are replaced by a letter, over and over, until one letter is left.
     """
-    marked = rows.withColumn(name, F.regexp_replace(text, _UP_TO_WHOLE_FRACTION, "$0e0"))
-    return with_parsed(marked, name, name)
+    tokens = F.regexp_replace(F.translate(text, "SV", "??"), _STRING, "S")
+    tokens = F.translate(F.regexp_replace(tokens, _SCALAR, "V"), " \t\r\n", "")
+    passes = F.sequence(F.lit(0), F.regexp_count(tokens, F.lit(r"[\[{]")))
+
+    def reduced(rest: Column, _: Column) -> Column:
+        # Of a text that is stuck, two characters are enough to show that it is no single value.
+        stuck = F.when(~rest.rlike(_CONTAINER), F.substring(rest, 1, 2))
+        return stuck.otherwise(F.regexp_replace(rest, _CONTAINER, "V"))
+
+    return F.aggregate(passes, tokens, reduced).isin("S", "V")
 
 
 def json_as(parsed: str, path: str, data_type: str) -> Column:
@@ -151,10 +164,20 @@ def as_json(value: Column | str) -> Column:
     return F.to_json(value, _KEEP_NULLS)
 
 
-def json_set(parsed: str, members: Column) -> Column:
-    """The document's text with the top-level `members` (a map of variants) added or replaced.
+def verbatim_members(text: Column | str) -> Column:
+    """The members of a valid JSON object for `json_set`, with every number kept as it is written.
+
+    A variant would round a long number and respell others, so they travel as sealed strings.
+    """
+    sealed = F.try_parse_json(F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SEAL}$2"'))
+    return F.try_variant_get(sealed, "$", "map<string,variant>")
+
+
+def json_set(document: Column | str, members: Column) -> Column:
+    """An object's text with the top-level `members` (a map of variants) added or replaced.
 
-    Values keep their meaning but not their spelling. Parse the document by `with_editable`.
+    All other values stay what they are, numbers digit for digit. Key order and escapes may change.
     """
-    kept = F.map_filter(json_members(parsed), lambda key, _: ~F.map_contains_key(members, key))
-    return as_json(F.map_concat(kept, members))
+    stored = verbatim_members(document)
+    kept = F.map_filter(stored, lambda key, _: ~F.map_contains_key(members, key))
+    return F.regexp_replace(as_json(F.map_concat(kept, members)), f'"{_SEAL}([^"]*)"', "$1")

@@ -40,10 +40,13 @@ def missing_generated(rows: DataFrame, table: str) -> list[str]:
     return [name for name in GENERATED.get(table, ()) if name not in rows.columns]
 
 
-def with_body(rows: DataFrame, table: str) -> DataFrame:
-    """Add the parsed document as `BODY`, and from it the generated columns that are missing."""
+def with_body(rows: DataFrame, table: str, prunable: bool = False) -> DataFrame:
+    """Add the parsed document as `BODY`, and from it the generated columns that are missing.
+
+    If none is missing and `prunable` is set, a plan that uses no path never reads the document.
+    """
     missing = {name: GENERATED[table][name]() for name in missing_generated(rows, table)}
-    return with_parsed(rows, "document", BODY).withColumns(missing)
+    return with_parsed(rows, "document", BODY, prunable and not missing).withColumns(missing)
 
 
 def with_generated(rows: DataFrame, table: str) -> DataFrame:

@@ -3,7 +3,6 @@
 The database treats texts as equal when they differ only in case, accents or trailing spaces.
 `loose` folds a text to a plain string key instead of attaching a collation: keys keep hash
 aggregation and hash joins, and can be written to Parquet or held in streaming state.
-Hangul syllables are left composed, so they differ from the same syllable spelled in separate jamo.
 """
 
 from __future__ import annotations
@@ -12,12 +11,19 @@ import unicodedata
 from functools import cache
 from itertools import chain, filterfalse
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The code points beyond ASCII among which Unicode has decompositions or combining marks.
 _CODE_POINTS = (range(0x80, 0x20000), range(0x2F800, 0x2FA20), range(0xE0100, 0xE01F0))
 
+# Hangul syllables are numbered by their leading consonant, their vowel and their final consonant.
+_SYLLABLE = "[\uac00-\ud7a3]"
+_LEADS, _VOWELS, _FINALS = (
+    "".join(map(chr, points))
+    for points in (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3))
+)
+
 
 def _is_mark(character: str) -> bool:
     return unicodedata.category(character).startswith("M")
@@ -38,12 +44,24 @@ def _unaccenting() -> tuple[str, str, str]:
 
 
 def folded(text: Column | str) -> Column:
-    """`text` in lower case and without accents."""
+    """`text` in lower case, without accents and with Hangul syllables spelled out."""
     accented, bases, marks = _unaccenting()
     lowered = F.lower(text)
-    is_ascii = F.length(text) == F.octet_length(text)
     # `translate` drops the characters for which it has no replacement.
-    return F.when(is_ascii, lowered).otherwise(F.translate(lowered, accented + marks, bases))
+    unaccented = F.translate(lowered, accented + marks, bases)
+    return (
+        F.when(F.length(text) == F.octet_length(text), lowered)
+        .when(~lowered.rlike(_SYLLABLE), unaccented)
+        .otherwise(F.array_join(F.transform(F.split(unaccented, ""), _jamo), ""))
+    )
+
+
+def _jamo(character: Column) -> Column:
+    number = F.ascii(character) - 0xAC00
+    lead = F.substr(F.lit(_LEADS), (number / 588).cast("int") + 1, F.lit(1))
+    vowel = F.substr(F.lit(_VOWELS), (number % 588 / 28).cast("int") + 1, F.lit(1))
+    final = F.substr(F.lit(_FINALS), number % 28, F.least(number % 28, F.lit(1)))
+    return F.when(character.rlike(_SYLLABLE), F.concat(lead, vowel, final)).otherwise(character)
 
 
 def loose(text: Column | str) -> Column:
@@ -54,7 +72,23 @@ def loose(text: Column | str) -> Column:
 def loose_literal(text: str) -> str:
     """`loose` for a constant."""
     table = {} if text.isascii() else str.maketrans(*_unaccenting())
-    return text.lower().translate(table).rstrip(" ")
+    return unicodedata.normalize("NFD", text.lower().translate(table)).rstrip(" ")
+
+
+def define_sql_functions(spark: SparkSession) -> None:
+    """Make `folded(text)` and `loose(text)` available to the session's SQL."""
+    accented, bases, marks = _unaccenting()
+    number = f"(ascii(c) - {0xAC00})"
+    jamo = f"""if(c not rlike '{_SYLLABLE}', c, concat(
+        substr('{_LEADS}', int({number} / 588) + 1, 1),
+        substr('{_VOWELS}', int({number} % 588 / 28) + 1, 1),
+        substr('{_FINALS}', {number} % 28, least({number} % 28, 1))))"""
+    characters = f"split(translate(lower(text), '{accented}{marks}', '{bases}'), '')"
+    body = f"""if(length(text) = octet_length(text), lower(text),
+        array_join(transform({characters}, c -> {jamo}), ''))"""
+    for name, result in (("folded", body), ("loose", f"rtrim({body})")):
+        signature = f"{name}(text string) returns string"
+        spark.sql(f"create or replace temporary function {signature} return {result}")
 
 
 def loosely_equals(text: Column | str, constant: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,27 @@ from wardbook.operators.joins import per_key, without
 FIRST_REQUEST, LAST_REQUEST = "first_request", "last_request"
 
 
+@dataclass(frozen=True)
+class Merge:
+    """A change to a table: its rows that agree with one of `keys` go, and `rows` come.
+
+    Both may be read more than once, so they should derive from pinned rows.
+    """
+
+    keys: DataFrame
+    rows: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *key: str, removed: Column | None = None) -> Merge:
+        """Let `rows` replace those with the same `key`, or just drop them where `removed` holds."""
+        return cls(rows.select(*key), rows if removed is None else rows.where(~removed))
+
+    def __call__(self, stored: DataFrame) -> DataFrame:
+        """`stored` after the change. It may be any part of the table that has all rows to go."""
+        kept = without(stored, self.keys)
+        return kept if self.rows is None else kept.unionByName(self.rows.select(stored.columns))
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
     """Each key's row with the largest `order`. Every task reduces its rows before the shuffle."""
     others = F.struct(*(column for column in rows.columns if column not in keys))
@@ -41,8 +64,3 @@ def upserted_rows(
         .withColumn("_kept", F.coalesce("_stored", "_first"))
         .select("_kept.*", "_last.*", FIRST_REQUEST, LAST_REQUEST)
     )
-
-
-def merge(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """`stored` with the rows of `changed` replacing those of the same `key` or being added."""
-    return without(stored, changed.select(key)).unionByName(changed.select(stored.columns))

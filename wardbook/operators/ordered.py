@@ -35,14 +35,12 @@ def hot_groups(keys: DataFrame) -> HotGroups | None:
     The table need not be the one that is ordered later: any cheap stand-in will do in which the
     large groups are large, such as a key column before the joins.
     """
-    spark = keys.sparkSession
-    limit = max_group_rows(spark)
+    limit = max_group_rows(keys.sparkSession)
     sizes = keys.groupBy(keys.columns).count().where(F.col("count") > limit)
     hot_rows = sizes.agg(F.sum("count")).first()[0]
     if hot_rows is None:
         return None
-    width = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return HotGroups(pin_as_table(sizes.drop("count")), min(math.ceil(hot_rows / limit), width))
+    return HotGroups(pin_as_table(sizes.drop("count")), math.ceil(hot_rows / limit))
 
 
 @dataclass(frozen=True)
@@ -64,11 +62,13 @@ class Running:
 
 def count_before(condition: Column | bool = True) -> Running:
     """The number of earlier rows for which `condition` holds."""
+    return sum_before(F.lit(condition).cast("long"))
+
+
+def sum_before(value: Column) -> Running:
+    """The sum of the earlier values; 0 if there are none."""
     return Running(
-        F.lit(condition).cast("long"),
-        F.sum,
-        F.sum,
-        lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
+        value, F.sum, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later)
     )
 
 
@@ -112,6 +112,7 @@ def with_running(
     )
     # Only a slice's first group can have begun earlier, so there is at most one carry per slice.
     carried = sliced.join(F.broadcast(_carries(sliced, keys, measures)), [*keys, _SLICE], "left")
+    carried = carried.repartitionById(hot.slices, F.col(_SLICE))
     split = _windowed(carried, _earlier_rows([*keys, _SLICE], [_PLACE]), measures, F.col("_carry"))
     return ordinary.unionByName(split.select(ordinary.columns))
 

@@ -53,7 +53,12 @@ def build_and_report(
             layout=ACCESS_PATHS,
             marks={_BUILD: build},
         )
+    return write_reports(database, reports.root, {_BUILD: build})
+
+
+def write_reports(database: Snapshot, target: str, marks: dict | None = None) -> Snapshot:
+    """Publish the views over `database`, and replace the standard reports in `target`."""
     db = Database.from_snapshot(database)
     publish_views(db)
-    writes = concurrently(spark, lambda r: (r.__name__, Replace(r(db))), STANDARD_REPORTS)
-    return reports.commit(dict(writes), {_BUILD: build})
+    writes = concurrently(db.spark, lambda r: (r.__name__, Replace(r(db))), STANDARD_REPORTS)
+    return Snapshot.latest(db.spark, target).commit(dict(writes), marks)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 
 from wardbook.operators.joins import per_key
 from wardbook.reports.patients import patient_records
 from wardbook.sources.database import Database
+from wardbook.sources.files import Folder
 from wardbook.sources.scratch import pin_as_table
-from wardbook.sources.snapshots import Replace, Snapshot
+from wardbook.sources.tables import FORMATS, read_files
 from wardbook.writes.bookings import calls_to
 
 RECORDS = "patient_records"
@@ -18,13 +22,17 @@ def export_patient_records(db: Database, calls: DataFrame, target: str) -> DataF
     """Write a JSON line for every `patient_profile` call on a stored patient, and read them back.
 
     A line has `call_id`, `patient_id` and `record`. A patient's record is built once, however many
-    calls ask for it. The lines replace those of an earlier export to `target` in one step, and are
-    read under the schema that was declared with them.
+    calls ask for it. `<target>/patient_records` holds the latest export alone, for any reader of
+    JSON lines. The export that it replaces is kept under `<target>/_earlier`.
     """
     asked = calls_to(calls, "patient_profile").select("call_id", "patient_id")
     patients = pin_as_table(per_key(asked, ["patient_id"]))
     # Rebalancing gives the join a fresh shuffle, in which a much-requested patient can be split.
     records = patient_records(db, patients).hint("rebalance")
     answers = asked.join(records, "patient_id").select("call_id", "patient_id", "record")
-    exported = Snapshot.latest(db.spark, target).commit({RECORDS: Replace(answers, "json")})
-    return exported.read(RECORDS)
+    folder, draft = Folder(db.spark, target), f"_draft-{uuid.uuid4().hex}"
+    answers.write.options(**FORMATS["json"]).json(f"{target}/{draft}")
+    if folder.has(RECORDS):
+        folder.move(RECORDS, f"_earlier/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}")
+    folder.move(draft, RECORDS)
+    return read_files(db.spark, [f"{target}/{RECORDS}"], answers.schema, "json")

@@ -7,14 +7,25 @@ refusals are handled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardbook.schema import CALLS, CHANGE_LOG, COLLECTIONS, DELIVERY
+from wardbook.schema import CALLS, CHANGE_LOG, COLLECTIONS, DELIVERY, DEPARTMENT_MOVES
 from wardbook.sources.database import Changes
 from wardbook.sources.snapshots import Snapshot
-from wardbook.writes import bookings, deletes, inserts, rekeying, transactions, updates, visits
+from wardbook.writes import (
+    bookings,
+    committed,
+    deletes,
+    inserts,
+    maintenance,
+    rekeying,
+    transactions,
+    updates,
+    visits,
+)
 from wardbook.writes.commit import apply_feed, change, read_journal
 
 
@@ -40,6 +51,11 @@ def upsert_catalog(delivery: DataFrame, database: str) -> Changes:
     return apply_feed(database, DELIVERY, delivery, inserts.upsert_catalog)
 
 
+def apply_delivery(delivery: DataFrame, database: str, as_of: dt.date) -> Changes:
+    """Apply the delivery's lines for all nine tables in one step."""
+    return apply_feed(database, DELIVERY, delivery, partial(inserts.apply_delivery, as_of=as_of))
+
+
 def book_appointments(calls: DataFrame, database: str) -> Changes:
     """Book appointments for known patients."""
     return apply_feed(database, CALLS, calls, bookings.book_appointments)
@@ -52,23 +68,27 @@ def register_and_book(calls: DataFrame, database: str) -> Changes:
 
 def complete_visits(calls: DataFrame, database: str) -> Changes:
     """Mark visits Completed and write their bills."""
-    return apply_feed(database, CALLS, calls, visits.complete_visits)
+    return _apply_calls(calls, database, visits.complete_visits)
 
 
 def save_clinical_notes(calls: DataFrame, database: str) -> Changes:
     """Create or replace the notes of visits."""
-    return apply_feed(database, CALLS, calls, visits.save_clinical_notes)
+    return _apply_calls(calls, database, visits.save_clinical_notes)
 
 
 def save_lab_results(calls: DataFrame, database: str) -> Changes:
     """Create or replace lab results."""
-    return apply_feed(database, CALLS, calls, visits.save_lab_results)
+    return _apply_calls(calls, database, visits.save_lab_results)
 
 
 def replay_visit_calls(calls: DataFrame, database: str) -> Changes:
     """Run all five procedures in call order; a call may name a booking of an earlier batch."""
+    return _apply_calls(calls, database, visits.replay_visit_calls)
+
+
+def _apply_calls(calls: DataFrame, database: str, writer: Callable[..., Changes]) -> Changes:
     journal = read_journal(Snapshot.latest(calls.sparkSession, database), CALLS)
-    return apply_feed(database, CALLS, calls, partial(visits.replay_visit_calls, journal=journal))
+    return apply_feed(database, CALLS, calls, partial(writer, journal=journal))
 
 
 def update_patients(log: DataFrame, database: str) -> Changes:
@@ -109,6 +129,24 @@ def change_keys_with_cascade(log: DataFrame, database: str) -> Changes:
     return apply_feed(database, CHANGE_LOG, log, rekeying.change_keys_with_cascade)
 
 
+def change_department_keys(moves: DataFrame, database: str) -> Changes:
+    """Renumber departments and their doctors by a table of `move_id`, `old_id` and `new_id`."""
+    return apply_feed(database, DEPARTMENT_MOVES, moves, rekeying.change_department_keys)
+
+
+def replay_maintenance_log(log: DataFrame, database: str) -> Changes:
+    """Run the logged updates, patches, deletes and key changes in their one true order."""
+    return apply_feed(database, CHANGE_LOG, log, maintenance.replay_maintenance_log)
+
+
+def commit_patients_and_appointments(log: DataFrame, database: str) -> Changes:
+    """Store the patients and appointments of committed transactions together, under all rules.
+
+    Only released changes enter the journal, so a transaction that is still open is read again.
+    """
+    return apply_feed(database, CHANGE_LOG, log, committed.commit_patients_and_appointments)
+
+
 def apply_transactions(log: DataFrame, database: str) -> Changes:
     """Merge the log's committed appointment rows, all transactions in one step.
 

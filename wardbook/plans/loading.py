@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.documents import BODY, with_parsed
+from wardbook.functions.documents import BODY, is_valid_json, with_parsed
 from wardbook.functions.generated import missing_generated, with_body
 from wardbook.functions.numbers import money
 from wardbook.operators.joins import stack
@@ -47,7 +47,7 @@ def reload_database(
     """Copy the nine tables of the plain folder `source` into the database folder `target`.
 
     Whatever the target held gives way, in one step. No rule is checked, but a missing or mistyped
-    column fails the load before anything is written, and JSON that does not parse becomes null.
+    column fails the load before anything is written, and JSON that is not valid becomes null.
     With `generated` and `layout`, the same pass adds the generated columns and clusters the files.
     """
 
@@ -74,7 +74,8 @@ def _with_valid_json(rows: DataFrame, table: Table, generated: bool) -> DataFram
     for name in (field.name for field in table.fields if field.kind is Kind.JSON):
         derives = generated and table in COLLECTIONS
         rows = with_body(rows, table.name) if derives else with_parsed(rows, name, BODY)
-        rows = rows.withColumn(name, F.when(F.isnotnull(BODY), F.col(name))).drop(BODY)
+        is_valid = F.isnotnull(BODY) | is_valid_json(name)
+        rows = rows.withColumn(name, F.when(is_valid, F.col(name))).drop(BODY)
     return rows
 
 
@@ -156,7 +157,7 @@ def cluster_tables(spark: SparkSession, database: str, layout: Layout = ACCESS_P
 
 
 def compact(spark: SparkSession, folder: str) -> Snapshot:
-    """Rewrite each table that has grown by appends or amendments as one set of files."""
+    """Rewrite each table that has grown by appends or merges as one set of files."""
     snapshot = Snapshot.latest(spark, folder)
     due = [name for name in snapshot.tables if not snapshot.is_compact(name)]
     return snapshot.commit({name: Replace(snapshot.read(name).hint("rebalance")) for name in due})

@@ -14,10 +14,20 @@ from wardbook.functions.documents import as_json
 from wardbook.functions.generated import GENERATED
 from wardbook.operators.joins import stack
 from wardbook.operators.layout import layout_summary
-from wardbook.plans import build, export, loading, upkeep, views
-from wardbook.schema import BUSINESS_TABLES, CALLS, COLLECTIONS, DEFAULT_AS_OF, TABLES
+from wardbook.plans import build, cycle, export, loading, upkeep, views
+from wardbook.reports.patients import patient_profile
+from wardbook.schema import (
+    BUSINESS_TABLES,
+    CALLS,
+    CHANGE_LOG,
+    COLLECTIONS,
+    DEFAULT_AS_OF,
+    DELIVERY,
+    TABLES,
+)
 from wardbook.sources.database import REJECT_REASON, Database, outcome
 from wardbook.sources.scratch import scratch_folder
+from wardbook.sources.snapshots import Snapshot
 from wardbook.sources.tables import read_table
 
 
@@ -27,6 +37,14 @@ def build_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(views.control_totals(reports.read(n), "report_name", n) for n in reports.tables)
 
 
+def apply_feeds_and_report(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Apply all three feeds and write the reports; give control totals after every stage."""
+    feeds = (read_table(spark, data_dir, feed) for feed in (DELIVERY, CALLS, CHANGE_LOG))
+    return cycle.apply_feeds_and_report(data_dir, *feeds, scratch_folder(spark, "cycle"), as_of)
+
+
 def reload_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine tables into a database folder; give control totals per column."""
     loaded = loading.reload_database(spark, data_dir, scratch_folder(spark, "database"))
@@ -62,6 +80,34 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(views.control_totals(spark.table(name), "view_name", name) for name in views.VIEWS)
 
 
+def query_published_database(
+    spark: SparkSession,
+    data_dir: str,
+    patient_id: int = 1,
+    doctor_id: int = 5,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Answer the five everyday questions by SQL on the published names alone."""
+    wanted = {"patient_id": patient_id, "doctor_id": doctor_id, "as_of": as_of}
+    return views.ask(spark, data_dir, views.EVERYDAY_QUESTIONS, **wanted)
+
+
+def merge_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge patients who were registered twice; give what every patient then has on record."""
+    database = loading.trial_database(spark, data_dir)
+    upkeep.merge_duplicate_patients(spark, database)
+    after = Snapshot.latest(spark, database)
+    absorbed = after.read(upkeep.MERGED_PATIENTS).groupBy(F.col("survivor_id").alias("patient_id"))
+    profiles = patient_profile(Database.from_snapshot(after))
+    return profiles.join(absorbed.count(), "patient_id", "left").select(
+        "patient_id",
+        F.zeroifnull("count").alias("records_merged"),
+        "total_appointments",
+        *(table.name for table in COLLECTIONS),
+        "total_billed_eur",
+    )
+
+
 def revalidate_database(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from wardbook.plans import feeds
 from wardbook.plans.loading import trial_database
 from wardbook.reports.inventory import row_counts
 from wardbook.reports.notes import note_details
+from wardbook.rules import NOT_FOUND
 from wardbook.schema import (
     APPOINTMENTS,
     BILLING,
@@ -30,6 +31,7 @@ from wardbook.schema import (
     COLLECTIONS,
     DEFAULT_AS_OF,
     DELIVERY,
+    DEPARTMENTS,
     LABS,
     NOTES,
     PATIENTS,
@@ -41,6 +43,7 @@ from wardbook.sources.database import ASSIGNED_ID, REJECT_REASON, Changes, Datab
 from wardbook.sources.tables import read_table
 from wardbook.writes import transactions
 from wardbook.writes.screening import STORED
+from wardbook.writes.statements import target_id
 from wardbook.writes.visits import VISIT
 
 
@@ -244,6 +247,48 @@ def change_keys_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.details
 
 
+def change_department_keys(spark: SparkSession, data_dir: str, step: int = 100) -> DataFrame:
+    """Every department and its doctors after raising the keys by `step`, smallest key first."""
+    database, key = trial_database(spark, data_dir), F.col(DEPARTMENTS.key)
+    moves = read_table(spark, data_dir, DEPARTMENTS).select(
+        key.alias("move_id"), key.alias("old_id"), F.try_add(key, F.lit(step)).alias("new_id")
+    )
+    is_moved = F.isnull(REJECT_REASON)
+    verdicts = feeds.change_department_keys(moves, database).outcomes.select(
+        F.col("old_id").alias("old_department_id"),
+        F.when(is_moved, F.col("new_id")).otherwise(F.col("old_id")).alias(DEPARTMENTS.key),
+        F.when(is_moved, "moved").otherwise("refused").alias("outcome"),
+    )
+    after = Database.open(spark, database)
+    staff = after["doctors"].groupBy(key).agg(
+        F.count("*").alias("doctors"), F.min("doctor_id").alias("first_doctor_id")
+    )
+    departments = verdicts.join(after[DEPARTMENTS.name], DEPARTMENTS.key)
+    return departments.join(staff, DEPARTMENTS.key, "left").select(
+        "old_department_id",
+        key,
+        "department_name",
+        "outcome",
+        F.zeroifnull("doctors").alias("doctors"),
+        "first_doctor_id",
+    )
+
+
+def replay_maintenance_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged update, patch, delete and key change did when all ran in one sequence."""
+    changes, _ = _trial(spark, data_dir, CHANGE_LOG, feeds.replay_maintenance_log)
+    refused = F.when(F.col(REJECT_REASON) != NOT_FOUND, "refused")
+    verdict = F.coalesce(refused, REJECT_REASON, F.lit("applied")).alias("outcome")
+    return changes.outcomes.select("change_id", "op", "table_name", verdict, "rows_affected")
+
+
+def commit_patients_and_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each committed change to a patient or an appointment."""
+    changes, _ = _trial(spark, data_dir, CHANGE_LOG, feeds.commit_patients_and_appointments)
+    row_id = target_id((PATIENTS, APPOINTMENTS)).alias("row_id")
+    return changes.outcomes.select("change_id", "txn_id", "table_name", row_id, outcome("applied"))
+
+
 def resolve_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged changes that took effect, given commits, rollbacks and savepoints."""
     log = read_table(spark, data_dir, CHANGE_LOG)

@@ -1,4 +1,4 @@
-"""Housekeeping on a database folder: updates and deletes by predicate, and a strict copy.
+"""Housekeeping on a database folder: updates and deletes by predicate, merges and a strict copy.
 
 A second run of any of these finds nothing more to change.
 """
@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.documents import BODY, json_set
+from wardbook.functions.documents import json_set
 from wardbook.functions.values import stored_value
 from wardbook.schema import (
     APPOINTMENTS,
@@ -27,12 +27,15 @@ from wardbook.schema import (
     Kind,
 )
 from wardbook.sources.database import REJECT_REASON, Changes, Database, rejected
-from wardbook.sources.snapshots import Replace, Snapshot
-from wardbook.writes.commit import change
+from wardbook.sources.snapshots import Append, Replace, Snapshot
+from wardbook.writes.commit import change, commit
 from wardbook.writes.deletes import delete_where
+from wardbook.writes.duplicates import merge_patients
 from wardbook.writes.inserts import append_rows, parents_first
 from wardbook.writes.updates import update_where
 
+MERGED_PATIENTS = "merged_patients"
+
 _LAB_STATUS = Field("status", Kind.ENUM, choices=(LAB_NORMAL, LAB_ABNORMAL, LAB_PENDING))
 
 
@@ -54,7 +57,8 @@ def standardise_lab_statuses(spark: SparkSession, database: str, as_of: dt.date)
     """
     standard = stored_value(_LAB_STATUS, F.col("lab_status"))
     respelled = standard != F.col("lab_status")
-    patched = {"document": json_set(BODY, F.create_map(F.lit("status"), standard.cast("variant")))}
+    status = F.create_map(F.lit("status"), standard.cast("variant"))
+    patched = {"document": json_set("document", status)}
     return change(
         spark, database, lambda db: update_where(db, LABS.name, respelled, patched, as_of)
     )
@@ -69,6 +73,19 @@ def expire_cancelled_appointments(
     return change(spark, database, lambda db: delete_where(db, APPOINTMENTS.name, expired))
 
 
+def merge_duplicate_patients(
+    spark: SparkSession, database: str, groups: DataFrame | None = None
+) -> Changes:
+    """Merge each group of records into its smallest id; a reviewed list may replace the default.
+
+    The table `merged_patients` keeps every removed record with its `survivor_id`.
+    """
+    snapshot = Snapshot.latest(spark, database)
+    changes = merge_patients(Database.from_snapshot(snapshot), groups)
+    commit(snapshot, changes, {MERGED_PATIENTS: Append(changes.details)})
+    return changes
+
+
 def refused_name(table: str) -> str:
     """The table in which `revalidate` keeps the rows of `table` that did not pass."""
     return f"{table}_refused"

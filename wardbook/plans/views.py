@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import money
+from wardbook.functions.text import define_sql_functions
 from wardbook.reports import inventory, labs, notes, visits, workload
 from wardbook.schema import TABLES
 from wardbook.sources.database import Database
@@ -18,17 +19,47 @@ VIEWS = {
     "v_document_store_summary": inventory.document_store_summary,
 }
 
+# What the front desk and the lab ask most, as one list of questions and the rows that answer them.
+EVERYDAY_QUESTIONS = """
+select 'patient timeline' as question, string(appointment_id) as row_key, patient_id,
+       appointment_status as status
+from v_patient_timeline where patient_id = :patient_id
+union all
+select 'doctor upcoming', string(appointment_id), patient_id, status
+from appointments where doctor_id = :doctor_id and appointment_date >= :as_of
+union all
+select 'follow-up notes', note_id, patient_id, null
+from clinical_notes where follow_up_required = 1
+union all
+select 'labs by status', lab_id, patient_id, lab_status
+from lab_results where loose(lab_status) = loose('Abnormal - Reviewed')
+union all
+select 'abnormal labs', lab_id, patient_id, lab_status
+from v_lab_risk_summary where folded(lab_status) like '%abnormal%'
+"""
+
 _MONEY_COLUMNS = ("amount_eur", "revenue_eur", "total_billed_eur")
 
 
 def publish_views(db: Database) -> None:
-    """Register the nine tables and the five views in the session, replacing any of those names."""
+    """Register the nine tables and the five views in the session, replacing any of those names.
+
+    The collections show their generated columns, stored or not. For comparing text as the database
+    does, `loose(text)` drops case, accents and trailing spaces, and `folded(text)` the first two.
+    """
+    define_sql_functions(db.spark)
     for name in TABLES:
-        db[name].createOrReplaceTempView(name)
+        db.complete(name).createOrReplaceTempView(name)
     for name, view in VIEWS.items():
         view(db).createOrReplaceTempView(name)
 
 
+def ask(spark: SparkSession, folder: str, statement: str, **parameters: object) -> DataFrame:
+    """Run SQL on the published names of a database or plain folder; `:name` is a parameter."""
+    publish_views(Database.open(spark, folder))
+    return spark.sql(statement, parameters)
+
+
 def control_totals(rows: DataFrame, label: str, name: str) -> DataFrame:
     """One row: `name` under `label`, the `records`, and `total_eur` of any money column."""
     amounts = [column for column in rows.columns if column in _MONEY_COLUMNS]

@@ -1,12 +1,9 @@
-"""What the database holds: row counts, lookups by key and the paths inside its documents."""
+"""What the database holds: row counts and lookups by key."""
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +13,6 @@ from wardbook.operators.joins import matching, per_key, stack
 from wardbook.schema import BUSINESS_TABLES, CATALOG, COLLECTIONS, TABLES, Table
 from wardbook.sources.database import Database
 
-# A JSON value without its contents: its type, and the path step to and shape of each part.
-Shape = tuple[str, tuple[tuple[str, "Shape"], ...]]
-
-_SCALAR_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-_PROFILE_COLUMNS = {
-    "collection_name": "string",
-    "path": "string",
-    "json_type": "string",
-    "occurrences": "bigint",
-    "documents": "bigint",
-}
-
 
 def row_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
     """`table_name` and `records` for each of `tables`; an empty table counts 0."""
@@ -64,55 +49,3 @@ def rows_by_id(
     wanted = per_key(ids.select(compared.alias("_id")), ["_id"])
     found = matching(db[table].withColumn("_id", compared), wanted)
     return found.select(*(columns or db[table].columns))
-
-
-def document_path_profile(db: Database) -> DataFrame:
-    """Every path and value type in the collections, with how many values and documents have it.
-
-    Spark has no expression that descends to an unknown depth, so a Python step reduces each
-    document to its shape, which many documents share, and lists the paths of each shape once.
-    """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def shape(value: object) -> Shape:
-        if isinstance(value, dict):
-            return "object", tuple([("." + key, shape(member)) for key, member in value.items()])
-        if isinstance(value, list):
-            return "array", tuple([("[*]", shape(element)) for element in value])
-        return _SCALAR_TYPES[type(value)], ()
-
-    def typed_paths(root: Shape) -> Counter[tuple[str, str]]:
-        nodes = [("$", root)]
-        for path, (_, parts) in nodes:
-            nodes.extend((path + step, part) for step, part in parts)
-        # An escape can spell half a surrogate pair, which Arrow cannot hold.
-        return Counter((path.encode(errors="replace").decode(), kind) for path, (kind, _) in nodes)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_constant=refuse).decode
-        for batch in filter(len, batches):
-            shapes: Counter[tuple[str, Shape]] = Counter()
-            for name, text in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)):
-                try:
-                    shapes[name, shape(decode(text or ""))] += 1
-                except (ValueError, RecursionError):
-                    shapes[name, ("invalid", ())] += 1
-            found = [
-                (name, path, kind, values * documents, documents)
-                for (name, root), documents in shapes.items()
-                for (path, kind), values in typed_paths(root).items()
-            ]
-            yield pa.record_batch(dict(zip(_PROFILE_COLUMNS, zip(*found))))
-
-    texts = stack(
-        db[table.name].select(F.lit(table.name).alias("collection_name"), "document")
-        for table in COLLECTIONS
-    )
-    schema = ", ".join(map(" ".join, _PROFILE_COLUMNS.items()))
-    return (
-        texts.mapInArrow(tally, schema)
-        .groupBy("collection_name", "path", "json_type")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
-    )

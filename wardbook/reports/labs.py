@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.documents import BODY, is_number, json_members, json_text
-from wardbook.functions.generated import BLOOD_PRESSURE
+from wardbook.functions.documents import BODY, is_number, json_members, json_text, with_parsed
+from wardbook.functions.generated import BLOOD_PRESSURE, missing_generated
 from wardbook.functions.text import loose, loosely_contains, loosely_equals
 from wardbook.operators.joins import stack
 from wardbook.operators.ordered import asof_join, hot_groups, last_before, with_running
-from wardbook.operators.ranking import first_by_key, top
+from wardbook.operators.ranking import POSITION, first_by_key, top
 from wardbook.reports.lookups import patient_names
 from wardbook.schema import LAB_ABNORMAL, LAB_NORMAL, LAB_PENDING, LABS, NOTES
 from wardbook.sources.database import Database
 
 NEEDS_REVIEW = (LAB_ABNORMAL, LAB_PENDING)
 
+_SUMMARY = ("lab_id", "patient_id", "patient_name", "test_type", "test_date", "lab_status")
+_PUSHED_SPELLINGS = 100
 # A quantile's rank is off by at most the group's size over this number.
 _QUANTILE_ACCURACY = 5_000
 
 
 def lab_risk_summary(db: Database) -> DataFrame:
     """Every lab result of a known patient, in any status, with that status and its findings."""
-    labs = db.documents(LABS.name).withColumn("findings", json_text(BODY, "findings"))
-    return labs.join(patient_names(db), "patient_id").select(
-        "lab_id", "patient_id", "patient_name", "test_type", "test_date", "lab_status", "findings"
-    )
+    labs = db.documents(LABS.name, prunable=True).select("*", _findings())
+    return labs.join(patient_names(db), "patient_id").select(*_SUMMARY, "findings")
+
+
+def _findings() -> Column:
+    return json_text(BODY, "findings").alias("findings")
 
 
 def abnormal_labs(db: Database, limit: int | None = None) -> DataFrame:
@@ -37,13 +41,24 @@ def abnormal_labs(db: Database, limit: int | None = None) -> DataFrame:
 
 def labs_needing_review(db: Database, k: int = 15) -> DataFrame:
     """The `k` newest labs of known patients whose status is exactly abnormal or pending."""
-    waiting = lab_risk_summary(db).where(F.col("lab_status").isin(*NEEDS_REVIEW))
-    return top(waiting, k, F.desc("test_date"), "lab_id")
+    waiting = db.complete(LABS.name).where(F.col("lab_status").isin(*NEEDS_REVIEW))
+    newest = top(waiting.join(patient_names(db), "patient_id"), k, F.desc("test_date"), "lab_id")
+    return with_parsed(newest, "document", BODY).select(POSITION, *_SUMMARY, _findings())
 
 
 def labs_by_status(db: Database, status: str = LAB_ABNORMAL) -> DataFrame:
-    """The whole rows of the labs in `status`, ignoring case, accents and trailing spaces."""
-    return db.complete(LABS.name).where(loosely_equals("lab_status", status))
+    """The whole rows of the labs in `status`, ignoring case, accents and trailing spaces.
+
+    A scan cannot compare loosely. So where the status is stored, its few spellings are looked up
+    first, in that small column alone, and the scan of the whole rows asks for exactly those.
+    """
+    labs = db.complete(LABS.name).where(loosely_equals("lab_status", status))
+    if missing_generated(db[LABS.name], LABS.name):
+        return labs
+    spellings = labs.select("lab_status").distinct().take(_PUSHED_SPELLINGS + 1)
+    if len(spellings) > _PUSHED_SPELLINGS:
+        return labs
+    return db[LABS.name].where(F.col("lab_status").isin([row.lab_status for row in spellings]))
 
 
 def lab_status_counts(db: Database) -> DataFrame:

@@ -13,12 +13,23 @@ from wardbook.functions.generated import BLOOD_PRESSURE, HEART_RATE, with_body
 from wardbook.functions.numbers import ratio
 from wardbook.operators.joins import matching, stack
 from wardbook.operators.ordered import asof_join, hot_groups
-from wardbook.operators.ranking import first_by_key, top
+from wardbook.operators.ranking import POSITION, first_by_key, top
 from wardbook.reports.lookups import doctor_names, patient_names
 from wardbook.schema import NOTES
 from wardbook.sources.database import Database
 
 _NEEDS_FOLLOW_UP = "follow_up_required = 1"
+_QUEUE = (
+    "note_id",
+    "patient_id",
+    "patient_name",
+    "visit_date",
+    "doctor_name",
+    "blood_pressure",
+    "heart_rate_bpm",
+    "follow_up_weeks",
+    "doctor_comment",
+)
 
 
 def notes_requiring_follow_up(db: Database) -> DataFrame:
@@ -28,33 +39,24 @@ def notes_requiring_follow_up(db: Database) -> DataFrame:
 
 def follow_up_queue(db: Database) -> DataFrame:
     """The notes that ask for a follow-up and whose patient and doctor exist, with their vitals."""
-    flagged = db.documents(NOTES.name).where(_NEEDS_FOLLOW_UP)
-    paths = {
-        "blood_pressure": BLOOD_PRESSURE,
-        "follow_up_weeks": "follow_up_weeks",
-        "doctor_comment": "doctor_comment",
-    }
-    return (
-        flagged.withColumns({name: json_text(BODY, path) for name, path in paths.items()})
-        .join(patient_names(db), "patient_id")
-        .join(doctor_names(db), "doctor_id")
-        .select(
-            "note_id",
-            "patient_id",
-            "patient_name",
-            "visit_date",
-            "doctor_name",
-            "blood_pressure",
-            "heart_rate_bpm",
-            "follow_up_weeks",
-            "doctor_comment",
-        )
-    )
+    flagged = db.documents(NOTES.name, prunable=True).where(_NEEDS_FOLLOW_UP)
+    return _with_names(db, _with_plan(flagged)).select(*_QUEUE)
+
+
+def _with_plan(notes: DataFrame) -> DataFrame:
+    paths = (BLOOD_PRESSURE, "follow_up_weeks", "doctor_comment")
+    return notes.withColumns({path.rpartition(".")[2]: json_text(BODY, path) for path in paths})
+
+
+def _with_names(db: Database, notes: DataFrame) -> DataFrame:
+    return notes.join(patient_names(db), "patient_id").join(doctor_names(db), "doctor_id")
 
 
 def latest_follow_ups(db: Database, k: int = 15) -> DataFrame:
-    """The `k` newest entries of the follow-up queue."""
-    return top(follow_up_queue(db), k, F.desc("visit_date"), "note_id")
+    """The `k` newest entries of the follow-up queue. Only their documents' paths are read."""
+    flagged = _with_names(db, notes_requiring_follow_up(db))
+    newest = top(flagged, k, F.desc("visit_date"), "note_id")
+    return _with_plan(with_body(newest, NOTES.name)).select(POSITION, *_QUEUE)
 
 
 def follow_up_preview(db: Database, k: int = 20) -> DataFrame:

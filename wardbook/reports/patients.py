@@ -1,11 +1,14 @@
 """The all-round view of a patient: a summary, the newest notes and the newest labs.
 
-Each report covers all patients, or those in an optional table with a `patient_id` column. Rows
-belong to a patient by their own `patient_id`, whatever their appointment says.
+Each report covers all patients, those in a table with a `patient_id` column, or those in a short
+list of ids. A list reaches the Parquet scans, which then skip most of a table laid out by patient.
+Rows belong to a patient by their own `patient_id`, whatever their appointment says.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +21,19 @@ from wardbook.reports.lookups import patient_names
 from wardbook.schema import LABS, NOTES, Table
 from wardbook.sources.database import Database
 
+PatientIds = DataFrame | Collection[int] | None
+
 
-def _restricted(db: Database, patient_ids: DataFrame | None) -> Database:
+def _restricted(db: Database, patient_ids: PatientIds) -> Database:
     """The patient-owned tables cut down to the listed patients, before anything is aggregated."""
     if patient_ids is None:
         return db
-    return Database(db.spark, lambda name: matching(db[name], patient_ids.select("patient_id")))
+    if isinstance(patient_ids, DataFrame):
+        return Database(db.spark, lambda name: matching(db[name], patient_ids.select("patient_id")))
+    return Database(db.spark, lambda name: db[name].where(F.col("patient_id").isin(*patient_ids)))
 
 
-def patient_profile(db: Database, patient_ids: DataFrame | None = None) -> DataFrame:
+def patient_profile(db: Database, patient_ids: PatientIds = None) -> DataFrame:
     """Each patient's details, activity counts, billed total and latest note and lab dates."""
     db = _restricted(db, patient_ids)
     one = F.lit(1)
@@ -61,7 +68,7 @@ def _newest(db: Database, collection: Table, date: str, k: int) -> DataFrame:
 
 
 def patient_recent_notes(
-    db: Database, patient_ids: DataFrame | None = None, k: int = 3
+    db: Database, patient_ids: PatientIds = None, k: int = 3
 ) -> DataFrame:
     """The `k` newest notes under each patient id, with their main fields as text."""
     return _newest(_restricted(db, patient_ids), NOTES, "visit_date", k).select(
@@ -77,7 +84,7 @@ def patient_recent_notes(
 
 
 def patient_recent_labs(
-    db: Database, patient_ids: DataFrame | None = None, k: int = 3
+    db: Database, patient_ids: PatientIds = None, k: int = 3
 ) -> DataFrame:
     """The `k` newest lab results under each patient id, with status and findings."""
     return _newest(_restricted(db, patient_ids), LABS, "test_date", k).select(
@@ -91,7 +98,7 @@ def patient_recent_labs(
     )
 
 
-def patient_records(db: Database, patient_ids: DataFrame | None = None) -> DataFrame:
+def patient_records(db: Database, patient_ids: PatientIds = None) -> DataFrame:
     """The three reports above nested into one `record` struct per patient."""
     profiles = patient_profile(db, patient_ids)
     records = profiles.select("patient_id", F.struct(*profiles.columns).alias("profile"))

@@ -6,7 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.reports import billing, inventory, labs, notes, patients, treatments, visits, workload
+from wardbook.reports import (
+    billing,
+    inventory,
+    labs,
+    notes,
+    paths,
+    patients,
+    treatments,
+    visits,
+    workload,
+)
 from wardbook.schema import CHANGE_LOG, DEFAULT_AS_OF
 from wardbook.sources.database import Database
 from wardbook.sources.tables import read_table
@@ -215,7 +225,7 @@ def document_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and value types that the collections really hold."""
-    return inventory.document_path_profile(Database.open(spark, data_dir))
+    return paths.document_path_profile(Database.open(spark, data_dir))
 
 
 def rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ MALFORMED = "malformed"
 INVALID_VALUE = "invalid value"
 INVALID_JSON = "invalid JSON"
 NOT_AN_OBJECT = "not an object"
+NOT_FOUND = "not found"
 DUPLICATE_KEY = "duplicate key"
 DUPLICATE_NAME = "duplicate name"
 DUPLICATE_EMAIL = "duplicate email"

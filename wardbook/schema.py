@@ -1,4 +1,4 @@
-"""The declared shape of the clinic database and of the three feeds that change it."""
+"""The declared shape of the clinic database and of the feeds that change it."""
 
 from __future__ import annotations
 
@@ -268,3 +268,6 @@ CHANGE_LOG = Feed(
     payload string
     """,
 )
+DEPARTMENT_MOVES = Feed(
+    "department_moves", "move_id", "move_id bigint, old_id bigint, new_id bigint"
+)

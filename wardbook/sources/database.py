@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.generated import with_body, with_generated
+from wardbook.functions.generated import missing_generated, with_body, with_generated
+from wardbook.operators.merge import Merge
 from wardbook.schema import TABLES
 from wardbook.session import prepare
 from wardbook.sources.snapshots import Snapshot
@@ -16,6 +17,7 @@ from wardbook.sources.tables import empty_table, read_table
 
 REJECT_REASON = "reject_reason"
 ASSIGNED_ID = "assigned_id"
+WRITTEN_KEY = "written_key"
 
 
 @dataclass(frozen=True)
@@ -24,19 +26,24 @@ class Changes:
 
     Attributes:
         outcomes: Every request, with `reject_reason` null if it was accepted. A writer that
-            numbers its requests adds `assigned_id`.
-        inserted: New rows by table. They are added after `rewritten` has taken effect.
-        rewritten: The whole new contents of the tables whose stored rows change.
+            numbers its requests adds `assigned_id`, and one that overwrites rows `written_key`.
+        inserted: New rows by table. They are added after `merged` has taken effect.
+        merged: By table, the stored rows that go and the rows that come in their place.
         details: The writer's own account of the rows that it touched, if it gives one.
         verify: Raises if the database, as written, is not what the writer meant.
     """
 
     outcomes: DataFrame
     inserted: Mapping[str, DataFrame] = field(default_factory=dict)
-    rewritten: Mapping[str, DataFrame] = field(default_factory=dict)
+    merged: Mapping[str, Merge] = field(default_factory=dict)
     details: DataFrame | None = None
     verify: Callable[[Database], None] | None = None
 
+    def new_rows(self, table: str) -> list[DataFrame]:
+        """The rows that come into `table`, merged or inserted."""
+        merged = self.merged[table].rows if table in self.merged else None
+        return [rows for rows in (merged, self.inserted.get(table)) if rows is not None]
+
 
 def accepted(outcomes: DataFrame) -> DataFrame:
     """The requests that took effect."""
@@ -98,15 +105,23 @@ class Database:
         """A table with its generated columns, which are computed only if they are not stored."""
         return with_generated(self[name], name)
 
-    def documents(self, name: str) -> DataFrame:
-        """A collection with its generated columns and its parsed document, `BODY`."""
-        return with_body(self[name], name)
+    def documents(self, name: str, prunable: bool = False) -> DataFrame:
+        """A collection with its generated columns and its parsed document (see `with_body`)."""
+        return with_body(self[name], name, prunable)
+
+    def gains_columns(self, name: str, changes: Changes) -> bool:
+        """Whether `changes` bring generated columns to a collection that still lacks them."""
+        lacking = set(missing_generated(self[name], name))
+        new_rows = changes.new_rows(name)
+        return any(lacking & set(rows.columns) and not rows.isEmpty() for rows in new_rows)
 
     def apply(self, changes: Changes) -> Database:
         """The database as it would be after `changes`; this one stays as it is."""
 
         def open_table(name: str) -> DataFrame:
-            rows = changes.rewritten[name] if name in changes.rewritten else self[name]
+            rows = self.complete(name) if self.gains_columns(name, changes) else self[name]
+            if name in changes.merged:
+                rows = changes.merged[name](rows)
             if name in changes.inserted:
                 rows = rows.unionByName(changes.inserted[name].select(rows.columns))
             return rows

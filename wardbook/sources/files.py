@@ -46,14 +46,19 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise `FileExistsError` if it exists."""
-        target = self._entry(name)
-        draft = self._entry(f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry; raise `FileExistsError` if the new name is in use."""
+        target = self._entry(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
             raise FileExistsError(target.toString())
 
     def _entry(self, name: str) -> JavaObject:

@@ -2,39 +2,38 @@
 
 Spark cannot replace several Parquet folders in one step, nor overwrite a folder it is reading. So
 a job writes new subfolders and then publishes one small file that lists, for every table, the
-subfolders that make it up::
+subfolders and single files that make it up::
 
     <root>/_snapshots/0000000002.json
     <root>/billing/v1-3f9c0a1b/part-....parquet
     <root>/billing/v2-77d0e4c2/part-....parquet
 
-A job that stops before publishing has changed nothing. Nothing is ever deleted here;
-`superseded` lists what a retention job may remove. One writer at a time is assumed, and a writer
-that finds it has been overtaken fails instead of publishing.
+A table is exactly the rows of its listed files. A job that stops before publishing has changed
+nothing. Nothing is ever deleted here; `superseded` lists what a retention job may remove. One
+writer at a time is assumed, and a writer that finds it has been overtaken fails instead of
+publishing.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wardbook.operators.joins import looked_up
 from wardbook.operators.layout import clustered
-from wardbook.operators.merge import latest_per_key
+from wardbook.operators.merge import Merge
 from wardbook.session import concurrently
 from wardbook.sources.files import Folder
 from wardbook.sources.tables import FORMATS, read_files
 
-_VERSION, _REMOVED = "_version", "_removed"
-
-# A table is rewritten in one piece once it has gathered this many amendments or parts.
-MAX_AMENDMENTS, MAX_PARTS = 16, 256
 # Keeps a file small enough for one task, whatever the partition that produced it.
 _MAX_FILE_ROWS = 5_000_000
 
@@ -66,18 +65,6 @@ class Append:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class Amend:
-    """Set the rows with these keys, or drop those where `removed` holds, without a rewrite.
-
-    This suits frequent small changes. Readers pay for it with a join until the next rewrite.
-    """
-
-    rows: DataFrame
-    key: list[str]
-    removed: Column | bool = False
-
-
 @dataclass(frozen=True)
 class Link:
     """Let the table stand for Parquet files that lie elsewhere; they are only ever read."""
@@ -86,7 +73,7 @@ class Link:
     schema: T.StructType
 
 
-Write = Declare | Replace | Append | Amend | Link
+Write = Declare | Replace | Append | Merge | Link
 
 
 @dataclass(frozen=True)
@@ -97,8 +84,6 @@ class TableFiles:
     parts: list[str] = field(default_factory=list)
     file_format: str = "parquet"
     sorted_by: list[str] = field(default_factory=list)
-    amendments: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -133,11 +118,11 @@ class Snapshot:
         return name in self.tables
 
     def is_compact(self, name: str) -> bool:
-        """Whether a table is as one write left it, with nothing appended or amended since."""
-        return len(self.tables[name].parts) <= 1 and not self.tables[name].amendments
+        """Whether a table is as one write left it, with nothing appended or merged since."""
+        return len(self.tables[name].parts) <= 1
 
     def folders(self, name: str) -> list[str]:
-        """Where a table's files lie, for other tools. Amendments show only after a compaction."""
+        """The subfolders and single files that hold a table, for other tools."""
         return self._located(self.tables[name].parts)
 
     def read(self, name: str) -> DataFrame:
@@ -146,20 +131,13 @@ class Snapshot:
             raise KeyError(f"{self.root} holds no table {name}")
         entry = self.tables[name]
         schema = T.StructType.fromJson(entry.schema)
-        rows = read_files(self.spark, self.folders(name), schema, entry.file_format)
-        if not entry.amendments:
-            return rows
-        tagged = T.StructType([*schema]).add(_VERSION, "long").add(_REMOVED, "boolean")
-        amended = read_files(self.spark, self._located(entry.amendments), tagged)
-        if len(entry.amendments) > 1:
-            amended = latest_per_key(amended, entry.key, _VERSION)
-        return _amended(rows, amended, entry.key)
+        return read_files(self.spark, self.folders(name), schema, entry.file_format)
 
     def commit(
         self, writes: Mapping[str, Write], marks: Mapping[str, Any] | None = None
     ) -> Snapshot:
-        """`write`, then `publish`. With nothing to record, this snapshot stays the latest."""
-        return self.publish(self.write(writes), marks) if writes or marks else self
+        """`write`, then `publish`."""
+        return self.publish(self.write(writes), marks)
 
     def write(self, writes: Mapping[str, Write]) -> dict[str, TableFiles]:
         """Carry out `writes` side by side. Nobody sees the new files before they are published."""
@@ -173,22 +151,29 @@ class Snapshot:
     def publish(
         self, written: Mapping[str, TableFiles], marks: Mapping[str, Any] | None = None
     ) -> Snapshot:
-        """Make `written` and `marks` current in one step, and return the new snapshot."""
+        """Make `written` and `marks` current in one step; without news, this snapshot stays."""
         following = replace(self.preview(written), marks={**self.marks, **(marks or {})})
+        if (following.tables, following.marks) == (self.tables, self.marks):
+            return self
         tables = {name: asdict(entry) for name, entry in following.tables.items()}
         record = {"version": following.version, "tables": tables, "marks": following.marks}
         self._history().create(_file_name(following.version), json.dumps(record))
         return following
 
     def superseded(self) -> list[str]:
-        """Subfolders that earlier snapshots or stopped jobs left and that this one does not use."""
+        """Subfolders and files that earlier snapshots or stopped jobs left and this one lacks."""
         unused = []
         for name, entry in self.tables.items():
-            for part in Folder(self.spark, f"{self.root}/{name}").names():
-                written_for = part.removeprefix("v").partition("-")[0]
-                is_older = written_for.isdigit() and int(written_for) <= self.version
-                if is_older and f"{name}/{part}" not in (*entry.parts, *entry.amendments):
-                    unused.append(f"{name}/{part}")
+            listed = set(entry.parts)
+            partly_listed = {part.rpartition("/")[0] for part in listed}
+            for subfolder in Folder(self.spark, f"{self.root}/{name}").names():
+                written_for = subfolder.removeprefix("v").partition("-")[0]
+                part = f"{name}/{subfolder}"
+                if part in partly_listed:
+                    files = Folder(self.spark, f"{self.root}/{part}").names()
+                    unused += sorted({f"{part}/{f}" for f in files if f[0] != "_"} - listed)
+                elif part not in listed and written_for.isdigit():
+                    unused += [part] if int(written_for) <= self.version else []
         return self._located(unused)
 
     def _write(self, name: str, write: Write) -> TableFiles:
@@ -201,8 +186,8 @@ class Snapshot:
                 return self._append(name, rows)
             case Append(rows):
                 return self._replace(name, Replace(rows))
-            case Amend():
-                return self._amend(name, write)
+            case Merge():
+                return self._merge(name, write)
         return self._replace(name, write)
 
     def _replace(self, name: str, write: Replace) -> TableFiles:
@@ -214,21 +199,41 @@ class Snapshot:
 
     def _append(self, name: str, rows: DataFrame) -> TableFiles:
         entry = self.tables[name]
-        if len(entry.parts) < MAX_PARTS:
-            return replace(entry, parts=[*entry.parts, self._save(name, rows, entry.file_format)])
-        stored = self.read(name)
-        whole = stored.unionByName(rows.select(stored.columns)).hint("rebalance")
-        return self._replace(name, Replace(whole, entry.file_format))
-
-    def _amend(self, name: str, write: Amend) -> TableFiles:
-        entry = self.tables[name]
-        removed = F.coalesce(F.lit(write.removed), F.lit(False))
-        version = F.lit(self.version).cast("long")
-        tagged = write.rows.withColumns({_VERSION: version, _REMOVED: removed})
-        if len(entry.amendments) < MAX_AMENDMENTS:
-            part = self._save(name, tagged, "parquet")
-            return replace(entry, amendments=[*entry.amendments, part], key=write.key)
-        return self._replace(name, Replace(_amended(self.read(name), tagged, write.key)))
+        if rows.isEmpty():
+            return entry
+        return replace(entry, parts=[*entry.parts, self._save(name, rows, entry.file_format)])
+
+    def _merge(self, name: str, merge: Merge) -> TableFiles:
+        """Rewrite the files that hold one of the merge's keys, and list the others as they are."""
+        entry, stored = self.tables[name], self.read(name)
+        touched = set()
+        if entry.parts:
+            placed = stored.select(*merge.keys.columns, "_metadata.file_path")
+            found = looked_up(placed, merge.keys).select("file_path").distinct()
+            touched = {_path_of(unquote(file)) for (file,) in found.collect()}
+        if not touched and (merge.rows is None or merge.rows.isEmpty()):
+            return entry
+        kept, stale = self._without_files(entry.parts, stored.inputFiles(), touched)
+        rows = merge(read_files(self.spark, self._located(stale), stored.schema, entry.file_format))
+        part = self._save(name, clustered(rows, entry.sorted_by), entry.file_format)
+        return replace(entry, parts=[*kept, part])
+
+    def _without_files(
+        self, parts: list[str], files: list[str], touched: set[str]
+    ) -> tuple[list[str], list[str]]:
+        """What is left of `parts` without the `touched` ones of their `files`, and those files."""
+        root = Folder(self.spark, self.root).uri
+        named = {_path_of(part if ":/" in part else f"{root}/{part}"): part for part in parts}
+        opened = {path.rpartition("/")[0] for path in touched}
+        kept, stale = {}, {}
+        for path in (_path_of(unquote(file)) for file in files):
+            folder, _, file_name = path.rpartition("/")
+            if path in named or folder not in opened:
+                part = named.get(path) or named[folder]
+            else:
+                part = f"{named[folder]}/{file_name}"
+            (stale if path in touched else kept)[part] = None
+        return list(kept), list(stale)
 
     def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
         part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
@@ -252,6 +257,6 @@ def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _amended(rows: DataFrame, amended: DataFrame, key: list[str]) -> DataFrame:
-    untouched = rows.join(amended, key, "left_anti").select(rows.columns)
-    return untouched.unionByName(amended.where(~F.col(_REMOVED)).select(rows.columns))
+def _path_of(location: str) -> str:
+    """A location without its scheme and host, which Spark spells in more than one way."""
+    return re.sub(r"\A[\w+.-]+:(//[^/]*)?", "", location)

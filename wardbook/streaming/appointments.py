@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook import rules
 from wardbook.functions.dates import month_label, month_start
 from wardbook.operators.joins import stack
+from wardbook.operators.merge import Merge
 from wardbook.reports.visits import outcome_counts
 from wardbook.sources.database import Database
-from wardbook.sources.scratch import pin_as_table
-from wardbook.sources.snapshots import Amend, Declare, Replace, Snapshot, Write
+from wardbook.sources.snapshots import Declare, Replace, Snapshot, Write
 from wardbook.streaming.runner import accumulated, maintain
 from wardbook.writes.bookings import BOOK, contenders
 
@@ -38,12 +38,10 @@ def track_slot_holders(
     )
 
     def on_batch(snapshot: Snapshot, batch: DataFrame) -> dict[str, Write]:
-        # A stateful query's session runs without adaptive execution, which the lookups need.
-        valid = contenders(db, pin_as_table(batch, db.spark))
-        bids = valid.select("doctor_id", "booking.*", "call_id", "patient_id")
+        bids = contenders(db, batch).select("doctor_id", "booking.*", "call_id", "patient_id")
         best = bids.withColumn("calls_refused", F.lit(0)).groupBy(rules.SLOT).agg(*merged)
         holders = accumulated(snapshot.read(SLOT_HOLDERS), best, rules.SLOT, *merged)
-        return {SLOT_HOLDERS: Amend(holders, rules.SLOT)}
+        return {SLOT_HOLDERS: Merge.of(holders, *rules.SLOT)}
 
     bookings = (
         calls.where(F.col("procedure_name") == BOOK)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.dates import hour_label, utc_hour
-from wardbook.sources.snapshots import Amend, Declare, Snapshot, Write
+from wardbook.operators.merge import Merge
+from wardbook.sources.snapshots import Declare, Snapshot, Write
 from wardbook.streaming.runner import maintain
 
 HOURLY_CALLS = "hourly_calls"
@@ -34,7 +35,7 @@ def track_hourly_calls(calls: DataFrame, target: str, every: str | None = None)
             "calls",
             (F.col("rows") - F.col("calls")).alias("redeliveries"),
         )
-        return {HOURLY_CALLS: Amend(hours, ["hour_start", "procedure_name"])}
+        return {HOURLY_CALLS: Merge.of(hours, "hour_start", "procedure_name")}
 
     columns = Declare("hour_start string, procedure_name string, calls bigint, redeliveries bigint")
     return maintain(counts, target, HOURLY_CALLS, on_batch, {HOURLY_CALLS: columns}, every)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.plans.loading import trial_database
-from wardbook.schema import APPOINTMENTS, BILLING, CALLS, CHANGE_LOG, DELIVERY
+from wardbook.schema import APPOINTMENTS, CALLS, CHANGE_LOG, DELIVERY
 from wardbook.sources.database import Database, outcome
 from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.snapshots import Snapshot
@@ -38,8 +38,8 @@ def stream_billing_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bills after the streamed visit completions, with the last call behind each."""
     database = trial_database(spark, data_dir)
     visits.merge_completions(read_stream(spark, data_dir, CALLS), database).awaitTermination()
-    merged = Snapshot.latest(spark, database)
-    return merged.read(BILLING.name).join(merged.read(visits.BILL_CALLS), "appointment_id", "left")
+    bills = visits.bills_with_last_call(Snapshot.latest(spark, database))
+    return bills.select("appointment_id", *bills.drop("appointment_id").columns)
 
 
 def stream_lab_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_lab_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, target = read_stream(spark, data_dir, CALLS), scratch_folder(spark, "stream")
     db = Database.from_folder(spark, data_dir)
     visits.track_lab_reviews(calls, db, target).awaitTermination()
-    return Snapshot.latest(spark, target).read(visits.REVIEW_QUEUE)
+    return Snapshot.latest(spark, target).read(visits.REVIEW_QUEUE).drop("lab_key")
 
 
 def stream_visits_missing_note(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardbook.operators.joins import matching, stack
+from wardbook.operators.joins import looked_up, stack
 from wardbook.schema import Feed, Table
 from wardbook.session import prepare
 from wardbook.sources.scratch import pin_as_table, short_lived_tables
@@ -71,7 +71,9 @@ def maintain(
         snapshot = snapshot.refreshed()
         if number > snapshot.marks.get(job, -1):
             with short_lived_tables(spark):
-                snapshot = snapshot.commit(on_batch(snapshot, batch), {job: number})
+                # The batch is read many times, and its own session may lack adaptive execution.
+                rows = pin_as_table(batch, spark)
+                snapshot = snapshot.commit(on_batch(snapshot, rows), {job: number})
         else:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
@@ -82,5 +84,6 @@ def maintain(
 
 def accumulated(table: DataFrame, partial: DataFrame, key: list[str], *merged: Column) -> DataFrame:
     """The rows of `table` that a batch's `partial` aggregates touch, `merged` with them."""
-    partial = pin_as_table(partial, table.sparkSession)
-    return stack([matching(table, partial.select(key)), partial]).groupBy(key).agg(*merged)
+    partial = pin_as_table(partial)
+    both = stack([looked_up(table, partial.select(key)), partial])
+    return pin_as_table(both.groupBy(key).agg(*merged))

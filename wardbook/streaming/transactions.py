@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardbook.operators.joins import matching, stack, without
+from wardbook.operators.joins import looked_up, stack, without
+from wardbook.operators.merge import Merge
 from wardbook.schema import CHANGE_LOG
 from wardbook.sources.scratch import pin, pin_as_table
-from wardbook.sources.snapshots import Amend, Append, Declare, Snapshot, Write
+from wardbook.sources.snapshots import Append, Declare, Snapshot, Write
 from wardbook.streaming.runner import maintain
 from wardbook.writes.transactions import (
     CHANGE_COLUMNS,
@@ -28,22 +29,23 @@ def release_committed_changes(
 
     A late savepoint or rollback can overturn a transaction that looked finished, so the rows are
     kept in `held_log` and each batch resolves the transactions it touches anew. They lie in a table
-    rather than in per-key state because one transaction may be far larger than a task.
+    rather than in per-key state because one transaction may be far larger than a task. Of that
+    table, a batch reads only the files and pages within its own range of transaction ids.
     """
 
     def on_batch(snapshot: Snapshot, batch: DataFrame) -> dict[str, Write]:
-        touched = pin_as_table(batch.select("txn_id").distinct(), snapshot.spark)
-        held = matching(snapshot.read(HELD_LOG), touched)
+        touched = pin_as_table(batch.select("txn_id").distinct())
+        held = looked_up(snapshot.read(HELD_LOG), touched)
         traced = pin(trace_transactions(held.unionByName(batch)))
         now = traced.where(is_released()).select(CHANGE_COLUMNS)
-        before = matching(snapshot.read(RELEASED), touched).select("change_id", "commit_id")
+        before = looked_up(snapshot.read(RELEASED), touched).select("change_id", "commit_id")
         withdrawn = without(before, now.select("change_id"))
-        corrections = stack([without(now, before), withdrawn])
+        corrections = pin_as_table(stack([without(now, before), withdrawn]))
         unseen = without(batch, held.select("change_id")).dropDuplicates(["change_id"])
         return {
-            HELD_LOG: Append(unseen),
-            TRANSACTIONS: Amend(transaction_summary(traced), ["txn_id"]),
-            RELEASED: Amend(corrections, ["change_id"], removed=F.isnull("txn_id")),
+            HELD_LOG: Append(unseen.sortWithinPartitions("txn_id")),
+            TRANSACTIONS: Merge.of(pin_as_table(transaction_summary(traced)), "txn_id"),
+            RELEASED: Merge.of(corrections, "change_id", removed=F.isnull("txn_id")),
         }
 
     initial = {

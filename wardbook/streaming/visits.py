@@ -10,28 +10,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.dates import utc_day
 from wardbook.functions.text import loose
-from wardbook.operators.joins import matching
-from wardbook.operators.merge import LAST_REQUEST
+from wardbook.operators.joins import within_range
+from wardbook.operators.merge import Merge
 from wardbook.reports.labs import NEEDS_REVIEW
-from wardbook.schema import APPOINTMENTS, BILLING, CALLS, COMPLETED, LABS
-from wardbook.sources.database import Database, accepted
-from wardbook.sources.scratch import pin, pin_as_table
-from wardbook.sources.snapshots import Amend, Declare, Replace, Snapshot, Write
+from wardbook.schema import APPOINTMENTS, BILLING, CALLS, LABS
+from wardbook.sources.database import WRITTEN_KEY, Database, accepted
+from wardbook.sources.scratch import pin_as_table
+from wardbook.sources.snapshots import Declare, Replace, Snapshot, Write
 from wardbook.streaming.runner import accumulated, maintain
-from wardbook.writes.bookings import calls_to
-from wardbook.writes.commit import bookkeeping, undecided
+from wardbook.writes.commit import bookkeeping, read_journal, undecided
 from wardbook.writes.visits import (
     COMPLETE,
     SAVE_LAB,
     SAVE_NOTE,
     VISIT,
-    judge_completions,
+    complete_visits,
     judge_lab_calls,
+    last_writers,
     with_visit,
-    written_bills,
+    written_key,
 )
 
-BILL_CALLS = "bill_calls"
 LAB_CALLS, REVIEW_QUEUE = "lab_calls", "lab_review_queue"
 NOTE_ALERTS = "note_alerts"
 
@@ -41,30 +40,31 @@ _MICROSECOND = dt.timedelta(microseconds=1)
 def merge_completions(calls: DataFrame, database: str, every: str | None = None) -> StreamingQuery:
     """Apply `complete_visit` calls to the billing and appointments of a database folder.
 
-    The table `bill_calls` remembers the `last_call_id` behind each bill, so that an older call
-    which arrives late does not overwrite a newer one. Journal and quarantine are those of the batch
-    workflows, so neither applies a call that the other has.
+    Each batch is a run of `complete_visits`, with the same journal and quarantine. So neither
+    applies a call that the other has, and an older call that arrives late overwrites no newer one.
     """
 
     def on_batch(snapshot: Snapshot, batch: DataFrame) -> dict[str, Write]:
-        db = Database.from_snapshot(snapshot)
-        fresh = calls_to(undecided(snapshot, CALLS, batch), COMPLETE)
-        outcomes = pin(judge_completions(with_visit(db, fresh)))
-        newer = accepted(outcomes).join(snapshot.read(BILL_CALLS), "appointment_id", "left")
-        bills = written_bills(db, newer.where("last_call_id is null or call_id > last_call_id"))
-        billed = matching(db[APPOINTMENTS.name], bills.select("appointment_id"))
-        completed = billed.withColumn("status", F.lit(COMPLETED))
-        sources = bills.select("appointment_id", F.col(LAST_REQUEST).alias("last_call_id"))
-        return {
-            BILLING.name: Amend(bills.select(BILLING.columns), [BILLING.key]),
-            APPOINTMENTS.name: Amend(completed, [APPOINTMENTS.key]),
-            BILL_CALLS: Amend(sources, ["appointment_id"]),
-            **bookkeeping(CALLS, outcomes),
-        }
+        nearby = within_range(snapshot.read(APPOINTMENTS.name), batch.select("appointment_id"))
+        tables = {APPOINTMENTS.name: nearby, BILLING.name: snapshot.read(BILLING.name)}
+        changes = complete_visits(
+            Database.from_frames(snapshot.spark, tables),
+            undecided(snapshot, CALLS, batch),
+            read_journal(snapshot, CALLS),
+        )
+        return {**changes.merged, **bookkeeping(CALLS, changes.outcomes)}
 
-    initial = {BILL_CALLS: Declare("appointment_id bigint, last_call_id bigint")}
     completions = calls.where(F.col("procedure_name") == COMPLETE)
-    return maintain(completions, database, BILL_CALLS, on_batch, initial, every)
+    return maintain(completions, database, "completions", on_batch, {}, every)
+
+
+def bills_with_last_call(snapshot: Snapshot) -> DataFrame:
+    """The bills of a database folder, each with the `last_call_id` that wrote it, if any did."""
+    bills = snapshot.read(BILLING.name)
+    if (journal := read_journal(snapshot, CALLS)) is None:
+        return bills.withColumn("last_call_id", F.lit(None).cast("long"))
+    keyed = bills.withColumn(WRITTEN_KEY, written_key(BILLING, F.col("appointment_id")))
+    return keyed.join(last_writers(journal), WRITTEN_KEY, "left").drop(WRITTEN_KEY)
 
 
 def track_lab_reviews(
@@ -74,6 +74,7 @@ def track_lab_reviews(
 
     `lab_calls` holds each lab's earliest valid call, which names a new lab and its patient, and
     its latest, which sets the result. A correction to another status takes a lab off the queue.
+    Both tables go by `lab_key`, the loosely compared id, because a late call can respell a new lab.
     """
     queue_columns = ["lab_id", "patient_id", "test_type", "test_date", "lab_status"]
     needs_review = F.col("lab_status").isin(*NEEDS_REVIEW).eqNullSafe(True)
@@ -87,9 +88,10 @@ def track_lab_reviews(
             F.struct("call_id", *result).alias("latest"),
         )
         partial = saves.groupBy("lab_key").agg(*merged)
-        saved = pin_as_table(accumulated(snapshot.read(LAB_CALLS), partial, ["lab_key"], *merged))
+        saved = accumulated(snapshot.read(LAB_CALLS), partial, ["lab_key"], *merged)
         stored = db[LABS.name].select(loose("lab_id").alias("lab_key"), "lab_id", "patient_id")
         entries = saved.join(stored, "lab_key", "left").select(
+            "lab_key",
             *(F.coalesce(name, f"earliest.{name}").alias(name) for name in queue_columns[:2]),
             "latest.test_type",
             "latest.test_date",
@@ -97,11 +99,12 @@ def track_lab_reviews(
             F.col("latest.call_id").alias("last_call_id"),
         )
         return {
-            LAB_CALLS: Amend(saved, ["lab_key"]),
-            REVIEW_QUEUE: Amend(entries, ["lab_id"], removed=~needs_review),
+            LAB_CALLS: Merge.of(saved, "lab_key"),
+            REVIEW_QUEUE: Merge.of(pin_as_table(entries), "lab_key", removed=~needs_review),
         }
 
-    waiting = db.complete(LABS.name).where(needs_review).select(queue_columns)
+    waiting = db.complete(LABS.name).where(needs_review)
+    waiting = waiting.select(loose("lab_id").alias("lab_key"), *queue_columns)
     initial = {
         REVIEW_QUEUE: Replace(waiting.withColumn("last_call_id", F.lit(None).cast("long"))),
         LAB_CALLS: Declare(
@@ -144,7 +147,7 @@ def track_missing_notes(
             state.alias("state"),
             F.floor(delay / 1_000_000).alias("delay_seconds"),
         )
-        return {NOTE_ALERTS: Amend(alerts, ["appointment_id"], removed=F.isnull("state"))}
+        return {NOTE_ALERTS: Merge.of(alerts, "appointment_id", removed=F.isnull("state"))}
 
     columns = Declare("appointment_id bigint, call_id bigint, state string, delay_seconds bigint")
     return maintain(firsts, target, NOTE_ALERTS, on_batch, {NOTE_ALERTS: columns}, every)

@@ -93,8 +93,8 @@ def _with_stored_facts(
     db: Database, rows: DataFrame, reoccupied: DataFrame | None = None
 ) -> DataFrame:
     """Look up the patient, the doctor and the slot of each call in the stored tables."""
-    # The calendar bounds the requested days, and they rule out nearly all past appointments.
-    days = F.broadcast(rows.select("booking.appointment_date").distinct())
+    # The requested days rule out nearly all past appointments.
+    days = rows.select("booking.appointment_date").distinct()
     occupied = matching(rules.occupying(db[APPOINTMENTS.name]), days)
     occupied = occupied.select(*rules.SLOT, F.lit(_BEFORE_ALL_CALLS).alias("since"))
     if reoccupied is not None:

@@ -12,9 +12,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import without
+from wardbook.operators.joins import stack, within_range, without
+from wardbook.operators.merge import Merge
 from wardbook.schema import Feed
-from wardbook.sources.database import ASSIGNED_ID, REJECT_REASON, Changes, Database, rejected
+from wardbook.sources.database import (
+    ASSIGNED_ID,
+    REJECT_REASON,
+    WRITTEN_KEY,
+    Changes,
+    Database,
+    rejected,
+)
 from wardbook.sources.snapshots import Append, Replace, Snapshot, Write
 
 Writer = Callable[[Database, DataFrame], Changes]
@@ -37,14 +45,18 @@ def read_journal(snapshot: Snapshot, feed: Feed) -> DataFrame | None:
 
 def undecided(snapshot: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
     """The rows of a feed that the journal does not know."""
-    journal = read_journal(snapshot, feed)
-    return rows if journal is None else without(rows, journal.select(feed.order))
+    if (journal := read_journal(snapshot, feed)) is None:
+        return rows
+    return without(rows, within_range(journal, rows.select(feed.order)).select(feed.order))
 
 
 def bookkeeping(feed: Feed, outcomes: DataFrame) -> dict[str, Write]:
     """The journal and quarantine entries for `outcomes`."""
-    assigned = F.col(ASSIGNED_ID) if ASSIGNED_ID in outcomes.columns else F.lit(None).cast("long")
-    entries = outcomes.select(feed.order, REJECT_REASON, assigned.alias(ASSIGNED_ID))
+    noted = (
+        (F.col(name) if name in outcomes.columns else F.lit(None).cast(kind)).alias(name)
+        for name, kind in ((ASSIGNED_ID, "long"), (WRITTEN_KEY, "string"))
+    )
+    entries = outcomes.select(feed.order, REJECT_REASON, *noted)
     refused = rejected(outcomes).select(*feed.schema.names, REJECT_REASON)
     return {journal_name(feed): Append(entries), quarantine_name(feed): Append(refused)}
 
@@ -54,11 +66,20 @@ def commit(
 ) -> Snapshot:
     """Write `changes`, and `also` any other tables, as the snapshot that follows `snapshot`.
 
-    Inserts only add files. A table that has to be rewritten keeps its clustering.
+    Inserts only add files, and other changes rewrite only the files that hold a changed row. The
+    one exception is a collection that gains its generated columns, which is rewritten once.
     """
-    after = Database.from_snapshot(snapshot).apply(changes)
-    writes = {name: Append(rows) for name, rows in changes.inserted.items()}
-    writes |= {name: Replace(after[name]) for name in changes.rewritten}
+    db = Database.from_snapshot(snapshot)
+
+    def write(name: str) -> Write:
+        if db.gains_columns(name, changes):
+            return Replace(db.apply(changes)[name])
+        if name not in changes.merged:
+            return Append(changes.inserted[name])
+        new_rows = [rows.select(db[name].columns) for rows in changes.new_rows(name)]
+        return Merge(changes.merged[name].keys, stack(new_rows) if new_rows else None)
+
+    writes = {name: write(name) for name in {**changes.inserted, **changes.merged}}
     written = snapshot.write({**writes, **(also or {})})
     if changes.verify:
         changes.verify(Database.from_snapshot(snapshot.preview(written)))
@@ -77,10 +98,9 @@ def apply_feed(database: str, feed: Feed, rows: DataFrame, writer: Writer) -> Ch
     """Run `writer` on the requests that the folder `database` has not seen, and commit the result.
 
     The tables, the journal and the quarantine change in one step. The returned outcomes cover this
-    run's requests only; if there were none, nothing is written.
+    run's requests only. A run that decides nothing and changes no row writes nothing.
     """
     snapshot = Snapshot.latest(rows.sparkSession, database)
     changes = writer(Database.from_snapshot(snapshot), undecided(snapshot, feed, rows))
-    if journal_name(feed) not in snapshot or not changes.outcomes.isEmpty():
-        commit(snapshot, changes, bookkeeping(feed, changes.outcomes))
+    commit(snapshot, changes, bookkeeping(feed, changes.outcomes))
     return changes

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import loose
-from wardbook.functions.values import first_failure, row_label
-from wardbook.operators.joins import matching, per_key, stack, with_match, without
+from wardbook.functions.values import any_of, first_failure, row_label
+from wardbook.operators.joins import matching, per_key, stack, with_match
+from wardbook.operators.merge import Merge
 from wardbook.operators.ordered import count_before, hot_groups, with_running
+from wardbook.rules import NOT_FOUND
 from wardbook.schema import (
     APPOINTMENTS,
     BILLING,
@@ -25,12 +27,13 @@ from wardbook.schema import (
     Table,
     children,
 )
+from wardbook.session import concurrently
 from wardbook.sources.database import Changes, Database, accepted
 from wardbook.sources.scratch import pin, pin_as_table
 from wardbook.writes.screening import refuse
 from wardbook.writes.statements import is_on, statements, target_id
 
-DELETED, RESTRICTED, NOT_FOUND = "deleted", "restricted", "not found"
+DELETED, RESTRICTED = "deleted", "restricted"
 
 # The LIKE pattern of the note ids that a purge takes for temporary; `_` is any one character.
 TEMPORARY_NOTES = "note_app_%"
@@ -68,7 +71,7 @@ def delete_with_cascade(db: Database, log: DataFrame) -> Changes:
 
 def _cascade(db: Database, outcomes: DataFrame, named: Mapping[str, DataFrame]) -> Changes:
     """Remove the rows with the `named` distinct keys, then, parents first, their dependants."""
-    removed, remaining = {}, {}
+    removed = {}
     for table in TABLES.values():
         causes = {_NAMED: named[table.name]} if table.name in named else {}
         for field in table.foreign_keys:
@@ -81,12 +84,7 @@ def _cascade(db: Database, outcomes: DataFrame, named: Mapping[str, DataFrame])
             rows = with_match(rows, cause, keys)
         first_cause = first_failure((F.col(cause), cause) for cause in causes).alias("cause")
         gone = rows.select(table.key, first_cause).where(F.isnotnull("cause"))
-        if table.cascades:
-            gone = pin_as_table(gone)
-            remaining[table.name] = without(db[table.name], gone.select(table.key))
-        else:
-            remaining[table.name] = without(db[table.name], *causes.values())
-        removed[table.name] = gone
+        removed[table.name] = pin_as_table(gone)
 
     def verify(written: Database) -> None:
         left = (matching(written[n], ids).select(row_label(TABLES[n])) for n, ids in named.items())
@@ -94,7 +92,8 @@ def _cascade(db: Database, outcomes: DataFrame, named: Mapping[str, DataFrame])
             raise RuntimeError(f"{survivors} rows that were to be erased are still stored")
 
     details = stack(gone.select(*row_label(TABLES[n]), "cause") for n, gone in removed.items())
-    return Changes(outcomes, rewritten=remaining, details=details, verify=verify)
+    merged = {name: Merge(gone.drop("cause")) for name, gone in removed.items()}
+    return Changes(outcomes, merged=merged, details=details, verify=verify)
 
 
 def delete_with_restrict(db: Database, log: DataFrame) -> Changes:
@@ -126,11 +125,8 @@ def delete_with_restrict(db: Database, log: DataFrame) -> Changes:
     decided = decided.select(*log.columns, row_id, "outcome", "referring_rows")
     outcomes = pin_as_table(refuse(decided, (F.col("outcome") == RESTRICTED, RESTRICTED)))
     gone = outcomes.where(F.col("outcome") == DELETED)
-    rewritten = {
-        table.name: without(db[table.name], gone.where(is_on(table)).select(table.key))
-        for table in (DOCTORS, DEPARTMENTS)
-    }
-    return Changes(outcomes, rewritten=rewritten)
+    merged = {t.name: Merge(gone.where(is_on(t)).select(t.key)) for t in (DOCTORS, DEPARTMENTS)}
+    return Changes(outcomes, merged=merged)
 
 
 def _pointers(db: Database, parent: Table) -> DataFrame:
@@ -166,58 +162,65 @@ def delete_documents(db: Database, log: DataFrame) -> Changes:
     Outcomes have `rows_deleted`, which is 0 for an unknown key and for all but the first mention.
     """
     target = ["table_name", "_document"]
-
-    def keyed(table: Table) -> DataFrame:
-        return db[table.name].withColumn("_document", loose(table.key))
-
     deletes = statements(log, "delete", COLLECTIONS).withColumn("_document", loose("text_key"))
     firsts = pin_as_table(per_key(deletes, target, F.min(CHANGE_LOG.order).alias(CHANGE_LOG.order)))
     documents = stack(
-        keyed(table).select(F.lit(table.name).alias("table_name"), "_document")
+        db[table.name].select(*row_label(table), loose(table.key).alias("_document"))
         for table in COLLECTIONS
     )
-    hits = documents.join(firsts, target).groupBy(CHANGE_LOG.order).count()
+    gone = pin_as_table(documents.join(firsts, target))
+    hits = gone.groupBy(CHANGE_LOG.order).count()
     outcomes = deletes.join(hits, CHANGE_LOG.order, "left").select(
         *log.columns, F.zeroifnull("count").alias("rows_deleted")
     )
-    rewritten = {
-        t.name: without(keyed(t), firsts.where(is_on(t)).select("_document")).drop("_document")
-        for t in COLLECTIONS
+    merged = {
+        table.name: Merge(gone.where(is_on(table)).select(F.col("row_key").alias(table.key)))
+        for table in COLLECTIONS
     }
-    return Changes(pin(refuse(outcomes)), rewritten=rewritten)
+    return Changes(pin(refuse(outcomes)), merged=merged)
 
 
-def purged_tables(
+def purged_keys(
     db: Database,
     patients: DataFrame,
     appointments: DataFrame,
     labs: DataFrame,
     note_pattern: str = TEMPORARY_NOTES,
 ) -> dict[str, DataFrame]:
-    """Five tables without the listed rows and those of the listed patients. Nothing cascades.
+    """The keys, in five tables, of the listed rows and the listed patients'. Nothing cascades.
 
     The lists have the one column `patient_id`, `appointment_id` and `lab_id`; their keys need not
     exist. Bills also go with their appointment, and notes if their id is like `note_pattern` in
     any case. Treatments all stay, so a purge can leave orphans.
     """
     booked = matching(db[APPOINTMENTS.name], patients).select("appointment_id")
-    keyed_labs = db[LABS.name].withColumn("_lab", loose(LABS.key))
-    listed_labs = labs.select(loose(LABS.key).alias("_lab"))
-    kept_notes = db[NOTES.name].where(~F.col(NOTES.key).ilike(note_pattern))
+    billed = per_key(appointments.unionByName(booked), ["appointment_id"])
+    lab_keys = per_key(labs.select(loose(LABS.key).alias("_lab")), ["_lab"])
+
+    def listed(table: Table, *lists: DataFrame, also: Column | bool = False) -> DataFrame:
+        rows = db[table.name]
+        rows = rows.withColumn("_lab", loose(LABS.key)) if table == LABS else rows
+        flags = {f"_listed_{at}": keys for at, keys in enumerate((patients, *lists))}
+        for flag, keys in flags.items():
+            rows = with_match(rows, flag, keys)
+        return rows.where(any_of(map(F.col, flags)) | also).select(table.key)
+
     return {
-        PATIENTS.name: without(db[PATIENTS.name], patients),
-        APPOINTMENTS.name: without(db[APPOINTMENTS.name], patients, appointments),
-        BILLING.name: without(db[BILLING.name], patients, appointments.unionByName(booked)),
-        NOTES.name: without(kept_notes, patients),
-        LABS.name: without(keyed_labs, patients, listed_labs).drop("_lab"),
+        PATIENTS.name: patients,
+        APPOINTMENTS.name: billed,
+        BILLING.name: listed(BILLING, billed),
+        NOTES.name: listed(NOTES, also=F.col(NOTES.key).ilike(note_pattern)),
+        LABS.name: listed(LABS, lab_keys),
     }
 
 
 def purge_without_cascade(
     db: Database, log: DataFrame, note_pattern: str = TEMPORARY_NOTES
 ) -> Changes:
-    """Reset the temporary records that the log's `purge` statements list (see `purged_tables`)."""
+    """Reset the temporary records that the log's `purge` statements list (see `purged_keys`)."""
     purges = pin_as_table(refuse(statements(log, "purge", (PATIENTS, APPOINTMENTS, LABS))))
     keyed = purges.withColumn(LABS.key, F.col("text_key"))
     lists = (per_key(keyed.where(is_on(t)), [t.key]) for t in (PATIENTS, APPOINTMENTS, LABS))
-    return Changes(purges, rewritten=purged_tables(db, *lists, note_pattern))
+    purged = purged_keys(db, *lists, note_pattern)
+    pinned = concurrently(db.spark, pin_as_table, purged.values())
+    return Changes(purges, merged=dict(zip(purged, map(Merge, pinned))))

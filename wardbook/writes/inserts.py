@@ -16,7 +16,7 @@ from wardbook.functions.generated import with_generated
 from wardbook.functions.text import loose
 from wardbook.functions.values import comparison_key
 from wardbook.operators.joins import stack
-from wardbook.operators.merge import merge, upserted_rows
+from wardbook.operators.merge import Merge, upserted_rows
 from wardbook.operators.ranking import next_id, number_rows
 from wardbook.schema import BILLING, BUSINESS_TABLES, CATALOG, DELIVERY, TABLES, Table
 from wardbook.session import concurrently
@@ -106,8 +106,16 @@ def upsert_catalog(db: Database, delivery: DataFrame) -> Changes:
     entries = accepted(outcomes).select(DELIVERY.order, f"{STORED}.*")
     catalog = db[CATALOG.name]
     written = upserted_rows(catalog, entries, loose(CATALOG.key), DELIVERY.order, [CATALOG.key])
-    merged = merge(catalog, written, CATALOG.key)
-    return Changes(outcomes, rewritten={CATALOG.name: merged}, details=written)
+    written = pin_as_table(written)
+    merge = Merge.of(written, CATALOG.key)
+    return Changes(outcomes, merged={CATALOG.name: merge}, details=written)
+
+
+def apply_delivery(db: Database, delivery: DataFrame, as_of: dt.date) -> Changes:
+    """`upsert_catalog` and `load_delivery` as one change."""
+    described, loaded = upsert_catalog(db, delivery), load_delivery(db, delivery, as_of)
+    outcomes = stack([described.outcomes.drop(STORED), loaded.outcomes])
+    return Changes(outcomes, inserted=loaded.inserted, merged=described.merged)
 
 
 def _readable_lines(delivery: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Column]]:

@@ -11,8 +11,19 @@ from wardbook.functions.values import row_label
 from wardbook.operators.components import connected_components
 from wardbook.operators.contention import BLOCKED_BY, condition, settle
 from wardbook.operators.joins import per_key, stack, with_match
+from wardbook.operators.merge import Merge
 from wardbook.operators.ordered import hot_groups, last_before, with_running
-from wardbook.schema import APPOINTMENTS, BUSINESS_TABLES, CHANGE_LOG, DOCTORS, PATIENTS, Table
+from wardbook.schema import (
+    APPOINTMENTS,
+    BUSINESS_TABLES,
+    CHANGE_LOG,
+    DEPARTMENT_MOVES,
+    DEPARTMENTS,
+    DOCTORS,
+    PATIENTS,
+    Table,
+)
+from wardbook.session import concurrently
 from wardbook.sources.database import REJECT_REASON, Changes, Database, accepted
 from wardbook.sources.scratch import pin, pin_as_table
 from wardbook.writes.screening import refuse
@@ -22,6 +33,8 @@ UNKNOWN_OLD_KEY = "old key does not exist"
 MISSING_NEW_KEY = "new key is missing"
 TAKEN_NEW_KEY = "new key is taken"
 
+IS_MOVED = "_is_moved"
+
 
 def change_keys_with_cascade(db: Database, log: DataFrame) -> Changes:
     """Apply the log's `rekey` statements on patients, doctors and appointments."""
@@ -31,29 +44,52 @@ def change_keys_with_cascade(db: Database, log: DataFrame) -> Changes:
     return change_keys(db, moves, CHANGE_LOG.order, tables)
 
 
+def change_department_keys(db: Database, moves: DataFrame) -> Changes:
+    """Apply `moves` of `move_id`, `old_id` and `new_id` to the departments and their doctors."""
+    moves = moves.dropDuplicates([DEPARTMENT_MOVES.order])
+    on_departments = moves.withColumn("table_name", F.lit(DEPARTMENTS.name))
+    return change_keys(db, on_departments, DEPARTMENT_MOVES.order, [DEPARTMENTS])
+
+
 def change_keys(db: Database, moves: DataFrame, order: str, tables: Sequence[Table]) -> Changes:
     """Apply `moves` of `table_name`, `old_id` and `new_id` by their unique bigint column `order`.
 
     A move needs the old key to be stored and the new one free at its turn, so keys can travel in
     chains, swap through a spare one or be reused. The moves are first reduced to one net change per
-    key, so that every table is rewritten once. `details` lists each changed cell as `table_name`,
+    key, so that every row is rewritten once. `details` lists each changed cell as `table_name`,
     `row_key` (the row's key before), `column_name`, `old_id` and `new_id`.
     """
     outcomes = pin(_judged(db, moves, order, tables))
     net = pin_as_table(_net_moves(accepted(outcomes), order))
     moved = {table.key: net.where(is_on(table)).drop("table_name") for table in tables}
     affected = [table for table in BUSINESS_TABLES if not moved.keys().isdisjoint(table.columns)]
-    rewritten = {table.name: _renumbered(db[table.name], moved) for table in affected}
-    return Changes(outcomes, rewritten=rewritten, details=_changed_cells(db, affected, moved))
+    merged = renumbering(db, affected, moved)
+    return Changes(outcomes, merged=merged, details=_changed_cells(db, affected, moved))
+
+
+def renumbering(
+    db: Database, tables: Sequence[Table], moved: Mapping[str, DataFrame]
+) -> dict[str, Merge]:
+    """The rows that net moves change; `moved` has `old_id` and `new_id` by id column."""
+
+    def changed_rows(table: Table) -> tuple[str, Merge]:
+        rows = renumbered(db[table.name].withColumn("_key", F.col(table.key)), moved)
+        rows = pin_as_table(rows.where(IS_MOVED))
+        return table.name, Merge(rows.select(F.col("_key").alias(table.key)), rows)
+
+    return dict(concurrently(db.spark, changed_rows, tables))
 
 
-def _renumbered(rows: DataFrame, moved: Mapping[str, DataFrame]) -> DataFrame:
-    """`rows` after the net moves, which are given by the name of the id column."""
-    columns = rows.columns
-    for column in (name for name in columns if name in moved):
-        new_id = F.coalesce("new_id", column).alias(column)
+def renumbered(rows: DataFrame, moved: Mapping[str, DataFrame]) -> DataFrame:
+    """`rows` after the net moves, with `IS_MOVED` telling whether any of a row's ids changed."""
+    rows = rows.withColumn(IS_MOVED, F.lit(False))
+    for column in (name for name in rows.columns if name in moved):
+        after = {
+            column: F.coalesce("new_id", column),
+            IS_MOVED: F.col(IS_MOVED) | F.isnotnull("new_id"),
+        }
         rows = rows.join(moved[column], F.col(column) == F.col("old_id"), "left")
-        rows = rows.select(*(new_id if name == column else name for name in columns))
+        rows = rows.withColumns(after).drop("old_id", "new_id")
     return rows
 
 

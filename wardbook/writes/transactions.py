@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.documents import json_scalar, with_parsed
 from wardbook.functions.values import stored_value
 from wardbook.operators.joins import per_key, stack
-from wardbook.operators.merge import latest_per_key, merge
+from wardbook.operators.merge import Merge, latest_per_key
 from wardbook.operators.ordered import (
     HotGroups,
     count_before,
@@ -115,6 +115,47 @@ def _spans_by_block(rollbacks: DataFrame) -> DataFrame:
     return rollbacks.groupBy("txn_id", "block").agg(spans)
 
 
+def later_ranges(marks: DataFrame) -> DataFrame:
+    """Each mark once per aligned range of 2^`level` blocks that it crosses after its `first`.
+
+    The ranges double in size, so a mark that crosses n blocks has at most log2(n) + 1 of them.
+    """
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.col("last") + 1)).cast("int"))
+    return (
+        marks.withColumn("level", F.explode(levels))
+        .withColumn("range", F.expr("shiftright(first, level) + 1"))
+        .where("range % 2 = 1 and shiftleft(range, level) <= last")
+    )
+
+
+def _dropped_marks(marks: DataFrame, folded: DataFrame) -> DataFrame:
+    """For each mark, the earliest of its blocks `first` to `last` in which a span goes past it.
+
+    In a block after the mark's own, that is any span which starts before the mark. With the blocks
+    of a range ordered by their earliest start, a running minimum gives the first such block.
+    """
+    own_block = marks.withColumnRenamed("first", "block").join(folded, ["txn_id", "block"])
+    in_own_block = own_block.where(_covered(F.col("spans"), F.col("start")))
+
+    probes, place = later_ranges(marks), ["txn_id", "level", "range"]
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.col("block") + 1)).cast("int"))
+    reaches = (
+        folded.select("txn_id", "block", F.array_min("spans.start").alias("start"))
+        .withColumn("level", F.explode(levels))
+        .withColumn("range", F.expr("shiftright(block, level)"))
+    )
+    swept = with_running(
+        stack([probes, reaches]),
+        place,
+        ["start", F.isnotnull("block")],
+        {"earliest": min_before(F.col("block"))},
+        hot_groups(probes.select(place)),
+    )
+    later = swept.where("earliest <= last").withColumn("block", F.col("earliest"))
+    hits = stack(rows.select("txn_id", "start", "block") for rows in (in_own_block, later))
+    return per_key(hits, ["txn_id", "start"], F.min("block").alias("dropped_in"))
+
+
 def _undone_spans(rollbacks: DataFrame) -> DataFrame:
     """The spans of the rollbacks that took effect: `txn_id`, `start` and `end`.
 
@@ -125,15 +166,12 @@ def _undone_spans(rollbacks: DataFrame) -> DataFrame:
     folded = _spans_by_block(rollbacks)
     reaching_back = rollbacks.where("start_block < block")
     if not reaching_back.isEmpty():
-        crossed = F.sequence(F.min("start_block"), F.max("block") - 1).alias("block")
-        crossings = reaching_back.groupBy("txn_id", "start").agg(crossed)
-        crossings = pin_as_table(crossings.withColumn("block", F.explode("block")))
+        blocks = (F.min("start_block").alias("first"), (F.max("block") - 1).alias("last"))
+        marks = pin_as_table(reaching_back.groupBy("txn_id", "start").agg(*blocks))
         assumed = None
         while True:
-            hits = crossings.join(folded, ["txn_id", "block"])
-            hits = hits.where(_covered(F.col("spans"), F.col("start")))
-            dropped = per_key(hits, ["txn_id", "start"], F.min("block").alias("dropped_in"))
-            dropped = pin_as_table(dropped)
+            folded = pin_as_table(folded)
+            dropped = pin_as_table(_dropped_marks(marks, folded))
             both = dropped if assumed is None else dropped.unionByName(assumed)
             if both.groupBy(both.columns).count().where("count = 1").isEmpty():
                 break
@@ -186,5 +224,5 @@ def apply_transactions(db: Database, log: DataFrame) -> Changes:
     values[day.name] = stored_value(day, values[day.name])
     written = with_parsed(winners, "payload", PAYLOAD).withColumns(values)
     written = pin_as_table(written.select(*APPOINTMENTS.columns, "change_id"))
-    merged = merge(db[APPOINTMENTS.name], written, key)
-    return Changes(refuse(released), rewritten={APPOINTMENTS.name: merged}, details=written)
+    merged = {APPOINTMENTS.name: Merge.of(written, key)}
+    return Changes(refuse(released), merged=merged, details=written)

@@ -14,17 +14,16 @@ from wardbook.functions.documents import (
     BODY,
     json_has,
     json_is_object,
-    json_members,
     json_scalar,
     json_set,
-    with_editable,
+    verbatim_members,
     with_parsed,
 )
 from wardbook.functions.generated import with_generated
 from wardbook.functions.text import loose
 from wardbook.functions.values import any_of, comparison_key, misfits, stored_value
 from wardbook.operators.joins import matching, per_key
-from wardbook.operators.merge import merge
+from wardbook.operators.merge import Merge
 from wardbook.operators.ordered import hot_groups, last_before, with_running
 from wardbook.schema import CHANGE_LOG, COLLECTIONS, NOTES, PATIENTS, TABLES, Field
 from wardbook.sources.database import REJECT_REASON, Changes, Database, accepted
@@ -52,7 +51,7 @@ def update_where(
     """Set columns on the rows that match `predicate`; a row that would break a rule stays as it is.
 
     The outcomes are the matching rows with their new values. On a collection, both the predicate
-    and the assignments may read `BODY`, so `json_set` can patch the `document`. The rules for new
+    and the assignments may read `BODY`, and `json_set` can patch the `document`. The rules for new
     rows only (required keys, billable visits) do not apply. A unique value has to be free before
     the update, so two rows cannot swap theirs. Keys change through `change_keys` instead.
     """
@@ -60,8 +59,7 @@ def update_where(
     if unknown := set(assignments) - set(declared.columns[1:]):
         raise ValueError(f"cannot assign to {', '.join(sorted(unknown))} of {table}")
     fields = [declared[name] for name in assignments]
-    current = db.complete(table)
-    current = with_editable(current, "document", BODY) if declared in COLLECTIONS else current
+    current = db.documents(table) if declared in COLLECTIONS else db[table]
     new_values = (assignments.get(name, F.col(name)).alias(name) for name in declared.columns)
     rows = current.where(predicate).select(*new_values, F.struct(*assignments).alias("_before"))
 
@@ -75,8 +73,8 @@ def update_where(
 
     outcomes = pin_as_table(rows.drop("_before"))
     changed = accepted(outcomes).withColumns({name: stored(name) for name in assignments})
-    merged = merge(db.complete(table), with_generated(changed, table), declared.key)
-    return Changes(outcomes.drop(STORED), rewritten={table: merged})
+    merge = Merge.of(with_generated(changed, table), declared.key)
+    return Changes(outcomes.drop(STORED), merged={table: merge})
 
 
 def _newly_claimed(field: Field) -> Column:
@@ -104,11 +102,11 @@ def update_patients(db: Database, log: DataFrame) -> Changes:
         name: F.when(F.isnull(column), F.col(name)).otherwise(F.col(f"{column}.value"))
         for name, column in _ASSIGNED.items()
     }
-    patients = db[PATIENTS.name].join(net, "patient_id", "left").withColumns(final)
+    updated = pin_as_table(db[PATIENTS.name].join(net, "patient_id").withColumns(final))
     return Changes(
         outcomes.drop(*_ASSIGNED.values()),
-        rewritten={PATIENTS.name: patients.select(db[PATIENTS.name].columns)},
-        details=net.select("patient_id", "updates_applied"),
+        merged={PATIENTS.name: Merge.of(updated, PATIENTS.key)},
+        details=updated.select("patient_id", "updates_applied"),
     )
 
 
@@ -154,11 +152,11 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
     patches = statements(log, "patch", [NOTES]).withColumn("_note", loose("text_key"))
     notes = db[NOTES.name].select(*NOTES.columns, loose(NOTES.key).alias("_note"))
     targets = matching(notes, pin_as_table(per_key(patches, ["_note"])))
-    targets = pin(with_editable(targets, "document", BODY))
+    targets = pin(with_parsed(targets, "document", BODY))
     patchable = per_key(targets, ["_note"], F.bool_or(json_is_object(BODY)).alias("_patchable"))
     outcomes = pin(
         refuse(
-            with_editable(patches.join(patchable, "_note", "left"), "payload", PAYLOAD),
+            with_parsed(patches.join(patchable, "_note", "left"), "payload", PAYLOAD),
             (has_malformed_payload(), rules.MALFORMED),
             (rules.breaks_generated_column(NOTES, PAYLOAD), rules.INVALID_VALUE),
             (F.isnull("_patchable"), rules.UNKNOWN_DOCUMENT),
@@ -168,13 +166,13 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
     patched = (
         targets.where(json_is_object(BODY))
         .join(_net_patches(accepted(outcomes)), "_note")
-        .withColumn("document", json_set(BODY, F.col("_members")))
+        .withColumn("document", json_set("document", F.col("_members")))
         .select(*NOTES.columns, "patches_applied")
     )
     patched = pin_as_table(with_generated(patched, NOTES.name))
     return Changes(
         outcomes.select(*log.columns, REJECT_REASON),
-        rewritten={NOTES.name: merge(db.complete(NOTES.name), patched, NOTES.key)},
+        merged={NOTES.name: Merge.of(patched, NOTES.key)},
         details=patched,
     )
 
@@ -182,7 +180,7 @@ def patch_clinical_notes(db: Database, log: DataFrame) -> Changes:
 def _net_patches(patches: DataFrame) -> DataFrame:
     """Per note, `patches_applied` and in `_members` the last value that each key was given."""
     # An empty patch yields one row without a key, so that it still counts as applied.
-    member = F.posexplode_outer(json_members(PAYLOAD)).alias("place", "key", "value")
+    member = F.posexplode_outer(verbatim_members("payload")).alias("place", "key", "value")
     last_values = (
         patches.select("_note", CHANGE_LOG.order, member)
         .groupBy("_note", "key")

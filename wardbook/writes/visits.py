@@ -1,7 +1,8 @@
 """What happens at a visit: completing and billing it, and saving its note and lab results.
 
 Outcomes carry `visit`, a struct with the ids of the appointment that a call acted on. `details`
-has the bills or documents that were written, with the `last_request` applied to each.
+has the bills or documents that were written, with the `last_request` applied to each. Given the
+`journal` of earlier batches, a call that arrives late does not overwrite what a newer one wrote.
 """
 
 from __future__ import annotations
@@ -17,12 +18,19 @@ from wardbook.functions.documents import json_embed, json_object, with_parsed
 from wardbook.functions.generated import with_generated
 from wardbook.functions.text import loose
 from wardbook.functions.values import any_of, stored_value
-from wardbook.operators.joins import per_key, stack, with_match
-from wardbook.operators.merge import FIRST_REQUEST, merge, upserted_rows
+from wardbook.operators.joins import looked_up, per_key, stack, with_match, within_range
+from wardbook.operators.merge import FIRST_REQUEST, Merge, upserted_rows
 from wardbook.operators.ranking import next_id, number_rows
 from wardbook.schema import APPOINTMENTS, BILLING, CALLS, COMPLETED, LABS, NOTES, PENDING, Table
 from wardbook.session import concurrently
-from wardbook.sources.database import ASSIGNED_ID, Changes, Database, accepted
+from wardbook.sources.database import (
+    ASSIGNED_ID,
+    REJECT_REASON,
+    WRITTEN_KEY,
+    Changes,
+    Database,
+    accepted,
+)
 from wardbook.sources.scratch import pin, pin_as_table
 from wardbook.writes.bookings import calls_to, run_bookings
 from wardbook.writes.screening import refuse
@@ -41,25 +49,27 @@ _OWNERS = ["patient_id", "doctor_id", "appointment_id"]
 _RESULTS = "_results"
 
 
-def complete_visits(db: Database, calls: DataFrame) -> Changes:
+def complete_visits(db: Database, calls: DataFrame, journal: DataFrame | None = None) -> Changes:
     """Run the `complete_visit` calls: mark each visit Completed and write a Pending bill for it.
 
     Any appointment can be completed, and completing one again overwrites its bill, even if paid.
     """
-    return _complete(db, with_visit(db, calls_to(calls, COMPLETE)))
+    return _complete(db, with_visit(db, calls_to(calls, COMPLETE)), journal)
 
 
-def save_clinical_notes(db: Database, calls: DataFrame) -> Changes:
+def save_clinical_notes(
+    db: Database, calls: DataFrame, journal: DataFrame | None = None
+) -> Changes:
     """Run the `save_clinical_note` calls: each replaces the whole note of its appointment."""
-    return _save_notes(db, with_visit(db, calls_to(calls, SAVE_NOTE)))
+    return _save_notes(db, with_visit(db, calls_to(calls, SAVE_NOTE)), journal)
 
 
-def save_lab_results(db: Database, calls: DataFrame) -> Changes:
+def save_lab_results(db: Database, calls: DataFrame, journal: DataFrame | None = None) -> Changes:
     """Run the `save_lab_result` calls: each replaces the result filed under its lab id.
 
     A lab stays with its first appointment, even if a later call names another.
     """
-    return _save_labs(db, with_visit(db, calls_to(calls, SAVE_LAB)))
+    return _save_labs(db, with_visit(db, calls_to(calls, SAVE_LAB)), journal)
 
 
 def replay_visit_calls(
@@ -80,14 +90,14 @@ def replay_visit_calls(
     located = pin(_with_visit_by_then(db, calls_to(calls, *steps), accepted(booked), journal))
 
     def run(procedure: str) -> Changes:
-        return steps[procedure](db, located.where(F.col("procedure_name") == procedure))
+        return steps[procedure](db, located.where(F.col("procedure_name") == procedure), journal)
 
     bills, notes, labs = concurrently(db.spark, run, steps)
     new_appointments = _marked_completed(bookings.inserted[APPOINTMENTS.name], bills.details)
     return Changes(
         stack([booked, bills.outcomes, notes.outcomes, labs.outcomes]),
         inserted={**bookings.inserted, APPOINTMENTS.name: new_appointments},
-        rewritten={**bills.rewritten, **notes.rewritten, **labs.rewritten},
+        merged={**bills.merged, **notes.merged, **labs.merged},
     )
 
 
@@ -152,7 +162,7 @@ def judge_completions(calls: DataFrame) -> DataFrame:
     )
 
 
-def written_bills(db: Database, completions: DataFrame) -> DataFrame:
+def _written_bills(db: Database, completions: DataFrame) -> DataFrame:
     """The bills that accepted completions create or overwrite, new ones numbered in call order."""
     wanted = completions.select(
         CALLS.order,
@@ -165,20 +175,51 @@ def written_bills(db: Database, completions: DataFrame) -> DataFrame:
         utc_day("called_at").alias("billing_date"),
     )
     billing, kept = db[BILLING.name], ["bill_id", "patient_id", "appointment_id"]
-    bills = upserted_rows(billing, wanted, F.col("appointment_id"), CALLS.order, kept)
+    nearby = within_range(billing, wanted.select("appointment_id"))
+    bills = upserted_rows(nearby, wanted, F.col("appointment_id"), CALLS.order, kept)
     start = next_id(billing, BILLING.key)
     bills = number_rows(bills, "_new_id", FIRST_REQUEST, F.isnull("bill_id"), start)
     return bills.withColumn("bill_id", F.coalesce("bill_id", "_new_id")).drop("_new_id")
 
 
-def _complete(db: Database, calls: DataFrame) -> Changes:
-    outcomes = pin(judge_completions(calls))
-    bills = written_bills(db, accepted(outcomes))
-    rewritten = {
-        APPOINTMENTS.name: _marked_completed(db[APPOINTMENTS.name], bills),
-        BILLING.name: merge(db[BILLING.name], bills, BILLING.key),
+def _complete(db: Database, calls: DataFrame, journal: DataFrame | None) -> Changes:
+    visit_id = F.col(f"{VISIT}.appointment_id")
+    outcomes = pin(_with_written_key(judge_completions(calls), BILLING, visit_id))
+    bills = pin_as_table(_written_bills(db, _not_overtaken(outcomes, journal)))
+    unfinished = db[APPOINTMENTS.name].where(~F.col("status").eqNullSafe(COMPLETED))
+    finished = looked_up(unfinished, bills.select("appointment_id"))
+    finished = pin_as_table(finished.withColumn("status", F.lit(COMPLETED)))
+    merged = {
+        APPOINTMENTS.name: Merge.of(finished, APPOINTMENTS.key),
+        BILLING.name: Merge.of(bills, BILLING.key),
     }
-    return Changes(outcomes, rewritten=rewritten, details=bills)
+    return Changes(outcomes, merged=merged, details=bills)
+
+
+def written_key(table: Table, key: Column) -> Column:
+    """How the journal names the bill (by its appointment) or the document that a call wrote."""
+    return F.concat(F.lit(f"{table.name}="), key.cast("string"))
+
+
+def _with_written_key(outcomes: DataFrame, table: Table, key: Column) -> DataFrame:
+    if_accepted = F.when(F.isnull(REJECT_REASON), written_key(table, key))
+    return outcomes.withColumn(WRITTEN_KEY, if_accepted)
+
+
+def last_writers(journal: DataFrame) -> DataFrame:
+    """For each `written_key` in the journal, the `last_call_id` that wrote it."""
+    written = journal.where(F.isnotnull(WRITTEN_KEY))
+    return per_key(written, [WRITTEN_KEY], F.max(CALLS.order).alias("last_call_id"))
+
+
+def _not_overtaken(outcomes: DataFrame, journal: DataFrame | None) -> DataFrame:
+    """The accepted calls whose row no newer call wrote. Only the journal's newer part is read."""
+    calls = accepted(outcomes)
+    if journal is None:
+        return calls
+    newer = journal.where(F.col(CALLS.order) > calls.agg(F.min(CALLS.order)).scalar())
+    compared = calls.join(last_writers(newer), WRITTEN_KEY, "left")
+    return pin(compared.where("last_call_id is null or call_id > last_call_id"))
 
 
 def _marked_completed(appointments: DataFrame, bills: DataFrame) -> DataFrame:
@@ -191,14 +232,12 @@ def _too_long(arguments: str, widths: Mapping[str, int]) -> Column:
     return any_of(F.length(f"{arguments}.{name}") > width for name, width in widths.items())
 
 
-def _save_notes(db: Database, calls: DataFrame) -> Changes:
+def _save_notes(db: Database, calls: DataFrame, journal: DataFrame | None) -> Changes:
     note, rate = F.col("note"), F.col("note.heart_rate_bpm")
-    outcomes = pin(
-        refuse(
-            calls,
-            (F.isnull(VISIT), rules.UNKNOWN_APPOINTMENT_FOR_NOTE),
-            (rate.isNull() | (rate < 0) | _too_long("note", _NOTE_WIDTHS), rules.INVALID_VALUE),
-        )
+    outcomes = refuse(
+        calls,
+        (F.isnull(VISIT), rules.UNKNOWN_APPOINTMENT_FOR_NOTE),
+        (rate.isNull() | (rate < 0) | _too_long("note", _NOTE_WIDTHS), rules.INVALID_VALUE),
     )
     document = json_object(
         subjective=note["subjective"],
@@ -209,7 +248,7 @@ def _save_notes(db: Database, calls: DataFrame) -> Changes:
     )
     note_id = F.concat(F.lit(NOTE_ID_PREFIX), F.col(f"{VISIT}.appointment_id").cast("string"))
     columns = {"note_id": note_id, "visit_date": utc_day("called_at"), "document": document}
-    return _save(db, NOTES, outcomes, columns)
+    return _save(db, NOTES, outcomes, columns, journal)
 
 
 def judge_lab_calls(calls: DataFrame) -> DataFrame:
@@ -224,8 +263,8 @@ def judge_lab_calls(calls: DataFrame) -> DataFrame:
     ).drop(_RESULTS)
 
 
-def _save_labs(db: Database, calls: DataFrame) -> Changes:
-    outcomes = pin(judge_lab_calls(calls))
+def _save_labs(db: Database, calls: DataFrame, journal: DataFrame | None) -> Changes:
+    outcomes = judge_lab_calls(calls)
     lab = F.col("lab")
     review = json_object(status=lab["status"], findings=lab["findings"])
     columns = {
@@ -234,17 +273,21 @@ def _save_labs(db: Database, calls: DataFrame) -> Changes:
         "test_date": utc_day("called_at"),
         "document": json_embed(review, "results", lab["results_text"]),
     }
-    return _save(db, LABS, outcomes, columns)
+    return _save(db, LABS, outcomes, columns, journal)
 
 
 def _save(
-    db: Database, collection: Table, outcomes: DataFrame, columns: Mapping[str, Column]
+    db: Database,
+    collection: Table,
+    outcomes: DataFrame,
+    columns: Mapping[str, Column],
+    journal: DataFrame | None,
 ) -> Changes:
     """Upsert documents by loosely compared key; an existing one keeps its key and its owners."""
     name, key = collection.name, collection.key
+    outcomes = pin(_with_written_key(outcomes, collection, loose(columns[key])))
     values = (value.alias(column) for column, value in columns.items())
-    wanted = accepted(outcomes).select(CALLS.order, f"{VISIT}.*", *values)
+    wanted = _not_overtaken(outcomes, journal).select(CALLS.order, f"{VISIT}.*", *values)
     written = upserted_rows(db[name], wanted, loose(key), CALLS.order, [key, *_OWNERS])
     written = pin_as_table(with_generated(written, name))
-    merged = merge(db.complete(name), written, key)
-    return Changes(outcomes, rewritten={name: merged}, details=written)
+    return Changes(outcomes, merged={name: Merge.of(written, key)}, details=written)
