@@ -2,6 +2,10 @@
 
 A stage takes the session, the documents that the stage before kept, and the folder of the input
 tables. All but the last return documents with the columns they came with.
+
+Null and empty texts go in the first stage. Long texts are read in full. A null id, language or
+source is a value like any other, except that a row without an id is nobody's duplicate. Repeated
+rows share their fate. Extra columns pass through under any name, and no documents give no rows.
 """
 
 from __future__ import annotations
