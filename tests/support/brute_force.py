@@ -38,7 +38,8 @@ def audit_incoming_values(clinic):
         if not is_object(line["payload"]):
             faults = {name: faults[name] for name in faults if name in (*line, table.key)}
             faults["payload"] = "malformed"
-        yield from (line | {"column_name": c, "fault": f} for c, f in faults.items() if f)
+        place = {"line_id": line["line_id"], "table_name": table.name}
+        yield from (place | {"column_name": c, "fault": f} for c, f in faults.items() if f)
 
 
 def audit_incoming_keys(clinic):

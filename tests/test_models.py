@@ -256,7 +256,7 @@ def test_long_complaints_and_those_in_the_middle_of_a_clause_are_found(spark):
     ]
     topics = complaints.note_topics(database(spark, clinical_notes=notes))
     found = dict(topics.select("complaint", "notes").collect())
-    assert {long: 40, "a dry cough": 40, complaints.NO_COMPLAINT: 1}.items() <= found.items()
+    assert found == {long: 40, "a dry cough": 40, complaints.NO_COMPLAINT: 1}
 
 
 @pytest.mark.parametrize(

@@ -105,6 +105,7 @@ def discover_complaints(texts: DataFrame, min_share: float) -> list[str]:
         phrases = pin(_varied_phrases(starts, counted + 1, longest, min_uses))
         whole = phrases.where(
             (F.col("complete") >= F.greatest(F.lit(min_uses), _MIN_SHARE_COMPLETE * F.col("uses")))
+            & (F.col("complete_after") >= _MIN_LEAD_INS)
             & (F.col("commonest") <= _MAX_SHARE_OF_ONE_LEAD_IN * F.col("complete"))
         )
         complaints += [row.phrase for row in whole.select("phrase").collect()]
@@ -114,11 +115,14 @@ def discover_complaints(texts: DataFrame, min_share: float) -> list[str]:
 
 
 def _starts(clauses: DataFrame, longest: int) -> DataFrame:
-    """Per word of a clause: the `lead_in` before it, and `longest` + 1 `words` from it on."""
+    """Per word of a clause: the `lead_in` before it, and `longest` + 1 `words` from it on.
+
+    All numbers are the same lead-in, or else a unit such as "times a day" would look varied.
+    """
     at = F.col("at")
     return clauses.select("*", F.posexplode("words").alias("at", "word")).select(
         "uses",
-        F.get("words", at - 1).alias("lead_in"),
+        F.regexp_replace(F.get("words", at - 1), "[0-9]+", "0").alias("lead_in"),
         F.slice("words", at + 1, longest + 1).alias("words"),
     )
 
@@ -131,7 +135,7 @@ def _varied_phrases(starts: DataFrame, shortest: int, longest: int, min_uses: in
     """The frequent phrases of these lengths that have varied lead-ins.
 
     A use is `complete` if the clause ends there, or if it has several words and cannot grow.
-    `commonest` is the most complete uses after any one lead-in.
+    That happens after `complete_after` lead-ins, and at most `commonest` times after any one.
     """
     length = F.col("length")
     lengths = F.sequence(F.lit(shortest), F.least(F.array_size("words"), F.lit(longest)))
@@ -154,6 +158,7 @@ def _varied_phrases(starts: DataFrame, shortest: int, longest: int, min_uses: in
             *sums,
             F.sum("complete").alias("complete"),
             F.max("complete").alias("commonest"),
+            F.count("complete").alias("complete_after"),
             F.count("*").alias("lead_ins"),
         )
         .where((F.col("uses") >= min_uses) & (F.col("lead_ins") >= _MIN_LEAD_INS))

@@ -206,14 +206,17 @@ class Snapshot:
     def _merge(self, name: str, merge: Merge) -> TableFiles:
         """Rewrite the files that hold one of the merge's keys, and list the others as they are."""
         entry, stored = self.tables[name], self.read(name)
-        touched = set()
-        if entry.parts:
+        files = [_path_of(unquote(file)) for file in stored.inputFiles()]
+        adds_rows = merge.rows is not None and not merge.rows.isEmpty()
+        if not files or (adds_rows and len(files) == 1):
+            touched = set(files)
+        else:
             placed = stored.select(*merge.keys.columns, "_metadata.file_path")
             found = looked_up(placed, merge.keys).select("file_path").distinct()
             touched = {_path_of(unquote(file)) for (file,) in found.collect()}
-        if not touched and (merge.rows is None or merge.rows.isEmpty()):
+        if not touched and not adds_rows:
             return entry
-        kept, stale = self._without_files(entry.parts, stored.inputFiles(), touched)
+        kept, stale = self._without_files(entry.parts, files, touched)
         rows = merge(read_files(self.spark, self._located(stale), stored.schema, entry.file_format))
         part = self._save(name, clustered(rows, entry.sorted_by), entry.file_format)
         return replace(entry, parts=[*kept, part])
@@ -226,7 +229,7 @@ class Snapshot:
         named = {_path_of(part if ":/" in part else f"{root}/{part}"): part for part in parts}
         opened = {path.rpartition("/")[0] for path in touched}
         kept, stale = {}, {}
-        for path in (_path_of(unquote(file)) for file in files):
+        for path in files:
             folder, _, file_name = path.rpartition("/")
             if path in named or folder not in opened:
                 part = named.get(path) or named[folder]
