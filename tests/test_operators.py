@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -142,15 +143,15 @@ def test_savepoints_resolve_across_blocks_of_a_long_transaction(spark):
     traced = trace_transactions(frame(spark, "change_log", log), block_size=5)
     released = traced.where(is_released())
     expected = [change for _, _, live in run_transactions(log).values() for change in live]
-    assert_same_rows(released.select("change_id"), expected)
+    assert_same_rows(released.select("change_id"), expected, "change_id")
 
 
-def test_nested_savepoints_make_nearly_linear_work(spark):
+def test_a_nested_savepoint_costs_the_logarithm_of_the_blocks_it_crosses(spark):
     def probes(savepoints):
         marks = spark.range(savepoints).selectExpr("0L as first", "id div 512 as last")
         return later_ranges(marks).count()
 
-    assert probes(1_000_000) < 5 * probes(250_000) < 12_000_000
+    assert all(probes(count) < count * math.log2(count / 512) for count in (40_000, 1_000_000))
 
 
 def test_a_hot_group_gets_as_many_slices_as_it_needs(spark, tiny_tasks):

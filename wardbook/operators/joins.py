@@ -38,19 +38,19 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
 
-def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose value in the first column of `keys` lies between its least and greatest there.
+def in_range_of(keys: DataFrame) -> Column:
+    """Whether the first column of `keys` holds a value between its least and greatest there.
 
     The bounds reach the Parquet scan, which then skips files and pages by their statistics.
     """
     column = keys.columns[0]
     least, greatest = (keys.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return rows.where((F.col(column) >= least) & (F.col(column) <= greatest))
+    return (F.col(column) >= least) & (F.col(column) <= greatest)
 
 
 def looked_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`matching`, for pinned `keys` that tend to lie close together in a large table."""
-    return matching(within_range(rows, keys), keys)
+    return matching(rows.where(in_range_of(keys)), keys)
 
 
 def without(rows: DataFrame, *key_lists: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.dates import utc_day
 from wardbook.functions.text import loose
-from wardbook.operators.joins import within_range
+from wardbook.operators.joins import in_range_of
 from wardbook.operators.merge import Merge
+from wardbook.operators.ranking import next_id
 from wardbook.reports.labs import NEEDS_REVIEW
 from wardbook.schema import APPOINTMENTS, BILLING, CALLS, LABS
 from wardbook.sources.database import WRITTEN_KEY, Database, accepted
@@ -42,11 +43,19 @@ def merge_completions(calls: DataFrame, database: str, every: str | None = None)
 
     Each batch is a run of `complete_visits`, with the same journal and quarantine. So neither
     applies a call that the other has, and an older call that arrives late overwrites no newer one.
+    A batch reads only its own range of appointments, and the bills from the highest known id on.
     """
+    highest_bill = -(2**63)
 
     def on_batch(snapshot: Snapshot, batch: DataFrame) -> dict[str, Write]:
-        nearby = within_range(snapshot.read(APPOINTMENTS.name), batch.select("appointment_id"))
-        tables = {APPOINTMENTS.name: nearby, BILLING.name: snapshot.read(BILLING.name)}
+        nonlocal highest_bill
+        bills, bill_id = snapshot.read(BILLING.name), F.col(BILLING.key)
+        highest_bill = next_id(bills.where(bill_id >= highest_bill), BILLING.key) - 1
+        is_near = in_range_of(batch.select("appointment_id"))
+        tables = {
+            APPOINTMENTS.name: snapshot.read(APPOINTMENTS.name).where(is_near),
+            BILLING.name: bills.where(is_near | (bill_id >= highest_bill)),
+        }
         changes = complete_visits(
             Database.from_frames(snapshot.spark, tables),
             undecided(snapshot, CALLS, batch),

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import stack, within_range, without
+from wardbook.operators.joins import in_range_of, stack, without
 from wardbook.operators.merge import Merge
 from wardbook.schema import Feed
 from wardbook.sources.database import (
@@ -47,7 +47,7 @@ def undecided(snapshot: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
     """The rows of a feed that the journal does not know."""
     if (journal := read_journal(snapshot, feed)) is None:
         return rows
-    return without(rows, within_range(journal, rows.select(feed.order)).select(feed.order))
+    return without(rows, journal.select(feed.order).where(in_range_of(rows.select(feed.order))))
 
 
 def bookkeeping(feed: Feed, outcomes: DataFrame) -> dict[str, Write]:

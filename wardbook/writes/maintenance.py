@@ -97,14 +97,19 @@ def replay_maintenance_log(db: Database, log: DataFrame) -> Changes:
         gone = _with_removal(db, table, log, keys).where(F.col("removed_at") < _NEVER)
         return table, pin_as_table(gone.select(table.key, "removed_at"))
 
-    settle(PATIENTS)
-    settle(APPOINTMENTS)
-    removed |= concurrently(db.spark, removed_rows, (BILLING, *COLLECTIONS))
-    settle(DOCTORS)
-    settle(DEPARTMENTS)
+    def settle_the_others() -> None:
+        settle(APPOINTMENTS)
+        removed.update(concurrently(db.spark, removed_rows, (BILLING, *COLLECTIONS)))
+        settle(DOCTORS)
+        settle(DEPARTMENTS)
 
-    updated = updates.update_patients(db, _by_origin(log, keys[PATIENTS]))
-    patched = updates.patch_clinical_notes(db, log)
+    settle(PATIENTS)
+    independent = (
+        lambda: updates.update_patients(db, _by_origin(log, keys[PATIENTS])),
+        lambda: updates.patch_clinical_notes(db, log),
+        settle_the_others,
+    )
+    updated, patched, _ = concurrently(db.spark, lambda job: job(), independent)
     edits = {PATIENTS: updated.merged[PATIENTS.name].rows, NOTES: patched.merged[NOTES.name].rows}
     moved = {table.key: _net_moves(keys[table]) for table in _MOVABLE}
 

@@ -18,7 +18,7 @@ from wardbook.functions.documents import json_embed, json_object, with_parsed
 from wardbook.functions.generated import with_generated
 from wardbook.functions.text import loose
 from wardbook.functions.values import any_of, stored_value
-from wardbook.operators.joins import looked_up, per_key, stack, with_match, within_range
+from wardbook.operators.joins import in_range_of, looked_up, per_key, stack, with_match
 from wardbook.operators.merge import FIRST_REQUEST, Merge, upserted_rows
 from wardbook.operators.ranking import next_id, number_rows
 from wardbook.schema import APPOINTMENTS, BILLING, CALLS, COMPLETED, LABS, NOTES, PENDING, Table
@@ -175,7 +175,7 @@ def _written_bills(db: Database, completions: DataFrame) -> DataFrame:
         utc_day("called_at").alias("billing_date"),
     )
     billing, kept = db[BILLING.name], ["bill_id", "patient_id", "appointment_id"]
-    nearby = within_range(billing, wanted.select("appointment_id"))
+    nearby = billing.where(in_range_of(wanted.select("appointment_id")))
     bills = upserted_rows(nearby, wanted, F.col("appointment_id"), CALLS.order, kept)
     start = next_id(billing, BILLING.key)
     bills = number_rows(bills, "_new_id", FIRST_REQUEST, F.isnull("bill_id"), start)
