@@ -37,10 +37,11 @@ from wardbook.llm.shingles import (
 )
 from wardbook.llm.tasks import TextReader, map_texts
 from wardbook.operators.components import connected_components
-from wardbook.operators.joins import per_key, stack
+from wardbook.operators.joins import matching, per_key, stack
 from wardbook.sources.scratch import pin_as_table
 
 _TOKEN_BYTES = 2
+_NODE = ["node", "fingerprint"]
 _CHECKED = ["node", "links", "reaches"]
 
 
@@ -108,10 +109,9 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
         .groupBy("fingerprint", "size")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
-    first_copies = beside_texts(nodes.select(F.col("node").alias("doc_id")))
-    searched = sketches.join(first_copies, "doc_id", "left_semi")
-    trees = _candidate_trees(searched.withColumnRenamed("doc_id", "node"), paths)
-    neighbourhoods = connected_components(trees)
+    first_copies = matching(sketches.withColumnRenamed("doc_id", "node"), nodes.select(_NODE))
+    searched = pin_as_table(first_copies.dropDuplicates(_NODE))
+    neighbourhoods = connected_components(_candidate_trees(searched, paths))
     checked = pin_as_table(_check_exactly(docs, nodes.join(neighbourhoods, "node"), paths))
 
     components = connected_components(checked.select("node", "reaches"))
@@ -152,11 +152,14 @@ def _sketcher(paths: ChosenPaths) -> TextReader:
 
 def _candidate_trees(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges `(node, reaches)` that connect every pair which some run finds similar."""
-    frontier = sets.select(F.explode("buckets").alias("bucket"), "node", "sketch")
+    frontier = sets.select(F.explode("buckets").alias("bucket"), "node")
     small = []
-    for _ in range(paths.max_depth):
+    for depth in range(paths.max_depth):
         sizes = per_key(frontier, ["bucket"], F.count("*").alias("n"), F.min("node").alias("first"))
         shared = frontier.join(sizes.where("n > 1").hint("shuffle_hash"), "bucket")
+        if depth == 0:
+            # Most sets are alone in all their first buckets, so sketches join only the others.
+            shared = shared.join(sets.select("node", "sketch"), "node")
         is_large = (F.col("n") > paths.bucket_rows).cast("int")
         level = pin_as_table(shared.withColumn("large", is_large), split_by="large")
         small.append(level.where("large = 0").select("bucket", "node", "sketch"))
@@ -222,7 +225,7 @@ def _check_exactly(docs: DataFrame, members: DataFrame, paths: ChosenPaths) -> D
     def check_tile(key: tuple, tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, key[1].as_py(), key[2].as_py(), paths.threshold)
 
-    texts = docs.join(beside_texts(members), F.col("doc_id") == F.col("node"))
+    texts = docs.join(beside_texts(members), F.col("doc_id") == F.col("node")).distinct()
     sets = map_texts(texts, lambda: shingle, "found binary, shingles binary", members.columns)
     return (
         sets.where("found = fingerprint")
