@@ -40,7 +40,10 @@ def _with_fitted(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame
     """Add `fitted`, the sum of the effects in steps; a level that was never seen adds nothing."""
     rows = rows.withColumn("fitted", F.lit(0))
     for factor, table in effects.items():
-        rows = rows.join(table, factor, "left")
+        if factor == "overall":
+            rows = rows.withColumn("effect", table.select("effect").scalar())
+        else:
+            rows = rows.join(table, factor, "left")
         rows = rows.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect")
     return rows
 

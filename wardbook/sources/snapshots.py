@@ -227,14 +227,16 @@ class Snapshot:
         """What is left of `parts` without the `touched` ones of their `files`, and those files."""
         root = Folder(self.spark, self.root).uri
         named = {_path_of(part if ":/" in part else f"{root}/{part}"): part for part in parts}
-        opened = {path.rpartition("/")[0] for path in touched}
-        kept, stale = {}, {}
+        if not touched <= set(files):
+            raise RuntimeError(f"rows were read from unlisted files: {touched - set(files)}")
+
+        def owner(path: str) -> str:
+            return path if path in named else owner(path.rpartition("/")[0])
+
+        opened, kept, stale = set(map(owner, touched)), {}, {}
         for path in files:
-            folder, _, file_name = path.rpartition("/")
-            if path in named or folder not in opened:
-                part = named.get(path) or named[folder]
-            else:
-                part = f"{named[folder]}/{file_name}"
+            part = named[whole := owner(path)]
+            part += path.removeprefix(whole) if whole in opened else ""
             (stale if path in touched else kept)[part] = None
         return list(kept), list(stale)
 
