@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "It's 12.5%  off,   isn't it?\n\n\tWe'll see...  ",
-    "Ünï cödé İstanbul ΟΔΟΣ straße ǅ é 한국어 日本語 😀👩‍👩‍👧",
-    "no\xa0break em　wide\x85next\x1cfile\x00nul\x01one​zero",
+    "Ünï cödé İstanbul ΟΔΟΣ straße ǅ é 한국어 日本語 😀👩\u200d👩\u200d👧",
+    "no\xa0break em\u3000wide\x85next\x1cfile\x00nul\x01one\u200bzero",
     "a<|endoftext|>b  <|endoftext|> <|startoftext|>\n<|ENDOFTEXT|>",
     "x" * 3000,
 ]

@@ -35,7 +35,7 @@ def filled(pieces, capacity):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
 def test_the_sequences_give_back_every_document(spark, name):
     chance = random.Random(2)
-    parts = [*"ab ZéİΣ\n'.,!1\xa0\x1f😀́", "'s", "<|endoftext|>"]
+    parts = [*"ab ZéİΣ\n'.,!1\xa0\x1f😀\u0301", "'s", "<|endoftext|>"]
     noise = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(1500)]
     texts = [*ODD_TEXTS, *noise, prose(chance, 20_000)]
     packed = pack_documents(corpus(spark, texts), tokenizer_path(name), end_id=2, capacity=256)

@@ -27,7 +27,7 @@ def counted(docs, path):
 
 def test_odd_random_and_long_texts_count_as_the_tokenizer_counts_them(spark, path):
     chance = random.Random(1)
-    parts = [*"ab Zé\n\t'.,!1\xa0\x1f😀́", "'s", "'ll", "  ", "<|endoftext|>", " the"]
+    parts = [*"ab Zé\n\t'.,!1\xa0\x1f😀\u0301", "'s", "'ll", "  ", "<|endoftext|>", " the"]
     noise = ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(3000)]
     texts = [*ODD_TEXTS, *noise, prose(chance, 200_000)]
     assert counted(corpus(spark, texts), path) == expected(path, texts)

@@ -20,7 +20,7 @@ from wardbook.llm.tasks import Memo, TextReader, map_texts
 from wardbook.llm.vocabulary import PreTokens, added_strings, load_tokenizer
 
 # Unicode's White_Space characters. No pre-token runs from another character into one of them.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]*")
 
 
