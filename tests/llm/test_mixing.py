@@ -83,9 +83,8 @@ def test_whole_documents_come_in_shuffled_shards_whatever_the_partitioning(spark
 
     mixed = mix.documents(docs)
     assert mixed.columns == docs.columns
-    written = [row.doc_id for row in mixed.collect()]
-    assert len(written) == len(draws)
-    assert all(str(ids)[1:-1] in str(written) for ids in shards.values())
+    written = mixed.selectExpr("doc_id", "spark_partition_id()").collect()
+    assert written == [(draw.doc_id, draw.shard) for draw in draws]
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert set(plan_mix(docs.repartition(7), **settings).draws.collect()) == set(draws)
 

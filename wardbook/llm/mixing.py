@@ -30,6 +30,8 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 MAX_SOURCES = 200_000
 # NumPy draws from fewer than 10⁹ items, so blocks grow once there would be more than this.
 _MAX_BLOCKS = 500_000_000
+# A shard is written by one task, so shards grow once there would be more than this.
+_MAX_SHARDS = 500_000
 _SOURCES = "source:string,stream:int,source_size:long,target:double,quota:long,slices:int"
 
 
@@ -41,10 +43,12 @@ class Mix:
         sizes: `doc_id`, `source`, `size` (words), `source_size` and `target` per document.
         draws: One row each time the mix takes a document: `doc_id`, `source`, `epoch` (from 0),
             `words` (how many it takes), and its `shard` and `position` there (from 0).
+        shards: How many shards there are.
     """
 
     sizes: DataFrame
     draws: DataFrame
+    shards: int
 
     def ledger(self) -> DataFrame:
         """`sizes` with the words `taken` of each document, its `n_draws` and its `first_shard`."""
@@ -57,12 +61,13 @@ class Mix:
         return ledger.drop("identity").fillna(0, ["taken", "n_draws"])
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, once per draw, shard by shard in their shuffled order."""
+        """The rows of `docs`, once per draw. Each partition is a shard in its shuffled order."""
         source = F.xxhash64("source").alias("source")
         places = pin_as_table(self.draws.select("doc_id", source, "shard", "position"))
         rows = docs.select("doc_id", source, F.struct("*").alias("row"))
         same = [rows[name].eqNullSafe(places[name]) for name in ("doc_id", "source")]
-        placed = rows.join(beside_texts(places), same).repartition("shard")
+        shard = F.col("shard").cast("int")
+        placed = rows.join(beside_texts(places), same).repartitionById(self.shards, shard)
         return placed.sortWithinPartitions("shard", "position").select("row.*")
 
 
@@ -115,7 +120,7 @@ def plan_mix(
 
     quotas = [stream["quota"] for stream in streams]
     block_words = max(block_words, math.ceil(sum(quotas) / _MAX_BLOCKS))
-    shards = max(1, math.ceil(sum(quotas) / shard_words))
+    shards = min(_MAX_SHARDS, sum(quotas) // shard_words + 1)
     blocks = deal_blocks(spark, [-(-quota // block_words) for quota in quotas], shards, seed)
     draws = _draws(planned, whole_documents, seed)
     shuffled = Window.partitionBy("shard").orderBy(
@@ -127,6 +132,7 @@ def plan_mix(
         .join(blocks, ["stream", "block"])
         .withColumn("position", F.row_number().over(shuffled) - 1)
         .select("doc_id", "source", "epoch", "words", "shard", "position"),
+        shards,
     )
 
 
