@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table of a few numbers per row is broadcast up to this many rows, which is about 100 MB.
-_BROADCAST_ROWS = 2_000_000
+# A table of a few numbers per row is broadcast up to this many rows, which is about 60 MB.
+_BROADCAST_ROWS = 500_000
 
 
 def beside_texts(numbers: DataFrame) -> DataFrame:
@@ -18,8 +18,13 @@ def beside_texts(numbers: DataFrame) -> DataFrame:
 
 
 def hashed_sample(rows: DataFrame, size: int, *key: Column | str) -> DataFrame:
-    """Up to `size` rows, chosen by the hash of `key`, so that partitioning has no say."""
-    return rows.orderBy(F.xxhash64(*key)).limit(size)
+    """Up to `size` rows, chosen by the hash of `key`, so that partitioning has no say.
+
+    Only hashes low enough to have a chance are ranked, or else every task would offer `size` rows.
+    """
+    rank = F.xxhash64(*key)
+    chance = (2 * size + 100) / max(rows.agg(F.approx_count_distinct(rank)).first()[0], 1)
+    return rows.where(rank / 2.0**64 + 0.5 <= chance).orderBy(rank).limit(size)
 
 
 def slot(slots: Column | int, *key: Column | str) -> Column:
