@@ -25,9 +25,13 @@ from tokenizers import Tokenizer
 from wardbook.llm.frames import slot
 from wardbook.llm.tasks import BatchReader, Memo, map_text_batches
 from wardbook.llm.vocabulary import MARKS, PreTokens, load_tokenizer
+from wardbook.operators.joins import matching, stack, without
+from wardbook.operators.ordered import count_before, hot_groups, with_running
 from wardbook.sources.scratch import pin_as_table
 
 _ID_BYTES = 4
+# Up to so many copies of a piece share a pool; more are spread over all pools.
+_FEW_COPIES = 16
 _PLACEMENT = "sequence_id long, offset long, sequence_cost double"
 # Only a tokenizer that drops white space encodes this alike as a whole and word by word.
 _PROBE = " The  first\tline,\nthen ÉTÉ: it's 12 (or 3.5)!? \r\n"
@@ -101,11 +105,20 @@ def assign_sequences(
         placed = (ids, offsets, [costs[sequence] for sequence in sequences])
         return pa.table([*pool.columns, *map(pa.array, placed)], schema.names)
 
-    # The copies of a repeated piece are numbered, so that they spread over the pools as well.
-    copies = pieces.groupBy(pieces.columns).agg(F.count("*").alias("_copies"))
-    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    pool = slot(pools, "doc_id", "start", "_copy").alias("_pool")
-    return numbered.select(*pieces.columns, pool).groupBy("_pool").applyInArrow(pack_pool, schema)
+    pool = slot(pools, "_piece", "_copy").alias("_pool")
+    pooled = _with_copy_numbers(pieces).select(*pieces.columns, pool)
+    return pooled.groupBy("_pool").applyInArrow(pack_pool, schema)
+
+
+def _with_copy_numbers(pieces: DataFrame) -> DataFrame:
+    """Add a `_piece` hash, and tell the copies of a much repeated piece apart by `_copy`."""
+    keyed = pieces.withColumns({"_piece": F.xxhash64("doc_id", "start"), "_copy": F.lit(0)})
+    often = keyed.groupBy("_piece").count().where(F.col("count") > _FEW_COPIES).select("_piece")
+    if (often := pin_as_table(often)).isEmpty():
+        return keyed
+    copies, number = matching(keyed, often), {"_copy": count_before()}
+    hot = hot_groups(copies.select("_piece"))
+    return stack([without(keyed, often), with_running(copies, ["_piece"], ["length"], number, hot)])
 
 
 def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
