@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.llm import queries
 from wardbook.llm.jaccard_join import drop_near_duplicates
 from wardbook.llm.mixing import plan_mix
-from wardbook.llm.quality import QualityModel, select_documents
+from wardbook.llm.quality import select_documents
 from wardbook.llm.secret_samples import labelled_samples
 from wardbook.llm.secret_scan import RandomnessModel, redact_secrets
 from wardbook.sources.scratch import pin_as_table
@@ -28,8 +28,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, learned from the folder's `labels`, takes for junk or toxic."""
-    ratings = queries.graded_ratings(queries.read(spark, sf_dir, "labels"))
-    return select_documents(docs, QualityModel.fit(docs, ratings), min_grade=queries.CLEAN)
+    return select_documents(docs, queries.quality_model(spark, sf_dir), min_grade=queries.CLEAN)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

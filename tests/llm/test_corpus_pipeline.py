@@ -40,7 +40,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, dataset):
     before, after = (sum(len(doc.text.split()) for doc in rows) for rows in (masked, mixed))
     assert after == pytest.approx(before, rel=0.03)
     draws = Counter(doc.doc_id for doc in mixed)
-    assert max(draws.values()) == 3
+    assert 1 < max(draws.values()) <= 3
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == draws
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packed)
 

@@ -42,6 +42,12 @@ def graded_ratings(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier learned from a folder's `labels` and the `documents` that they rate."""
+    ratings = graded_ratings(read(spark, folder, "labels"))
+    return QualityModel.fit(read(spark, folder, "documents"), ratings)
+
+
 def repeating_weights(sources: Sequence[Source]) -> dict[Source, int]:
     """The `SOURCE_WEIGHTS`, over and over, for sources in their order."""
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
@@ -61,8 +67,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected grade, and whether it is more likely clean than not."""
     docs = read(spark, folder, "documents")
-    model = QualityModel.fit(docs, graded_ratings(read(spark, folder, "labels")))
-    return grade_documents(docs, model, min_grade=CLEAN)
+    return grade_documents(docs, quality_model(spark, folder), min_grade=CLEAN)
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
