@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, table, with_clashes, words
-from wardbook.llm import queries
+from wardbook.llm import exact_links, queries
 from wardbook.llm.jaccard_join import ChosenPaths, drop_near_duplicates, similarity_classes
 
 
@@ -48,7 +48,7 @@ def test_crowded_buckets_and_many_tiles_lose_no_link(spark, tiny_tasks):
     texts += [long, edited(chance, long, 200), long[:20_000]]
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE ", " ".join(hot).upper()]
     chance.shuffle(texts)
-    paths = ChosenPaths(bucket_rows=8, max_depth=4, tile_rows=30, tile_shingles=25_000)
+    paths = ChosenPaths(bucket_rows=8, task_rows=40, max_depth=4, tile_rows=30, tile_shingles=9999)
     result = similarity_classes(corpus(spark, texts), paths)
     assert found(result) == brute_force(dict(enumerate(texts)))
 
@@ -64,10 +64,23 @@ def test_pairs_at_the_threshold_reach_the_recall_and_none_below_is_linked(spark,
     assert not any(result[at][1] for at in range(1200, 1600))
 
 
+def test_a_third_of_the_rows_as_close_copies_needs_no_tile(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("close copies were compared pair by pair")
+
+    monkeypatch.setattr(exact_links, "_links_in_tile", refuse)
+    chance = random.Random(22)
+    hot = words(chance, 150)
+    texts = [words(chance, 30) if at % 3 else edited(chance, hot, 1) for at in range(9000)]
+    docs = corpus(spark, map(" ".join, texts))
+    result = found(similarity_classes(docs, ChosenPaths(task_rows=1000)))
+    assert result == {at: (at, 0) if at % 3 else (0, 2999) for at in range(9000)}
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = " ".join(words(random.Random(6), 50))
-    rows = [(1, text), (1, text), (2, text + " more"), (2, text + " else"), (None, text), (3, None)]
-    docs = table(spark, [*rows, (4, None), (5, text)], "doc_id long, text string")
+    rows = [(1, text), (1, text.upper()), (2, text + " more"), (2, text + " else"), (None, text)]
+    docs = table(spark, [*rows, (3, None), (4, None), (5, text)], "doc_id long, text string")
     docs = with_clashes(docs, "node", "fingerprint", "class_id", "component")
     assert sorted(map(tuple, similarity_classes(docs).collect())) == [
         (1, 1, 2, 1),

@@ -5,12 +5,13 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 1. Equal sets are folded into one, and each set is reduced to a sketch of sampled tokens.
 2. A run starts with all sets in one bucket. A bucket that is too large samples sketch positions,
    on average 1 / threshold of them, and splits on the tokens that its sets have there.
-3. Small buckets are compared by brute force on their sketches.
+3. Small buckets are compared by brute force on their sketches. A large one whose sets are mostly
+   alike is passed on whole, because it would never fall apart.
 4. There are as many runs as a pair right at the threshold needs for the target recall.
 
 Buckets pass on spanning trees instead of pairs. The trees join up into neighbourhoods, and an exact
-check on the whole shingle sets then counts every link inside a neighbourhood, tile by tile. So no
-false link is reported, and a large group of near copies never turns into rows of pairs.
+check on the whole shingle sets then counts every link inside a neighbourhood. So no false link is
+reported, and a large group of near copies never turns into rows of pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -26,23 +27,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.exact_links import count_links
 from wardbook.llm.frames import beside_texts, every_slot, slot
 from wardbook.llm.shingles import (
     SKETCH_SIZE,
     Shingling,
     fingerprint,
     first_connected,
-    overlaps,
     sampled_tokens,
 )
 from wardbook.llm.tasks import TextReader, map_texts
 from wardbook.operators.components import connected_components
-from wardbook.operators.joins import matching, per_key, stack
+from wardbook.operators.joins import matching, per_key, stack, without
+from wardbook.operators.ranking import top_per_key
 from wardbook.sources.scratch import pin_as_table
 
 _TOKEN_BYTES = 2
 _NODE = ["node", "fingerprint"]
-_CHECKED = ["node", "links", "reaches"]
+_DRAWS = 8
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,7 @@ class ChosenPaths:
         threshold: The similarity from which two documents are linked.
         recall: The least probability of finding a link, which more similar pairs far exceed.
         bucket_rows: Buckets of up to so many sets are compared by brute force.
+        task_rows: Buckets of up to so many sets are split further inside one task.
         max_depth: A bucket that is still large after so many splits goes to the exact check whole.
         tile_rows, tile_shingles: About how many sets and shingles one side of a tile holds.
     """
@@ -61,7 +64,8 @@ class ChosenPaths:
     recall: float = 0.995
     shingling: Shingling = Shingling()
     bucket_rows: int = 250
-    max_depth: int = 6
+    task_rows: int = 4096
+    max_depth: int = 12
     tile_rows: int = 500
     tile_shingles: int = 1_000_000
     seed: int = 0
@@ -80,7 +84,7 @@ class ChosenPaths:
             missed = by_one_branch**branches * (1 - extra + extra * by_one_branch)
         return math.ceil(math.log(0.9 * (1 - self.recall), missed)) if missed else 1
 
-    @property
+    @cached_property
     def min_agreement(self) -> int:
         """The equal sketch tokens that make a candidate, at the last tenth of the misses."""
         same, size = self.threshold, SKETCH_SIZE
@@ -99,7 +103,7 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     are left out. A repeated id counts once; if its texts differ, their hash picks one. Other
     columns are ignored, and no rows give no rows.
     """
-    docs = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     columns = "fingerprint binary, size long, buckets array<long>, sketch binary"
     sketches = pin_as_table(map_texts(docs, partial(_sketcher, paths), columns))
     chosen = sketches.groupBy("doc_id").agg(F.min(F.struct("fingerprint", "size")).alias("set"))
@@ -112,7 +116,10 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     first_copies = matching(sketches.withColumnRenamed("doc_id", "node"), nodes.select(_NODE))
     searched = pin_as_table(first_copies.dropDuplicates(_NODE))
     neighbourhoods = connected_components(_candidate_trees(searched, paths))
-    checked = pin_as_table(_check_exactly(docs, nodes.join(neighbourhoods, "node"), paths))
+    members = pin_as_table(nodes.join(neighbourhoods, "node"))
+    whole = _whole_sets(docs, members, paths.shingling)
+    tile_size = (paths.tile_rows, paths.tile_shingles)
+    checked = pin_as_table(count_links(whole, paths.threshold, *tile_size))
 
     components = connected_components(checked.select("node", "reaches"))
     names = per_key(components, ["component"], F.min("node").alias("class_id"))
@@ -151,49 +158,104 @@ def _sketcher(paths: ChosenPaths) -> TextReader:
 
 
 def _candidate_trees(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Edges `(node, reaches)` that connect every pair which some run finds similar."""
+    """Edges `(node, reaches)` that connect every pair which some run finds similar.
+
+    Buckets are split across the cluster until they fit a task, and from there on inside the task.
+    """
     frontier = sets.select(F.explode("buckets").alias("bucket"), "node")
-    small = []
-    for depth in range(paths.max_depth):
+    fitting, unsplit = [], []
+    for depth in range(1, paths.max_depth + 1):
         sizes = per_key(frontier, ["bucket"], F.count("*").alias("n"), F.min("node").alias("first"))
         shared = frontier.join(sizes.where("n > 1").hint("shuffle_hash"), "bucket")
-        if depth == 0:
+        if depth == 1:
             # Most sets are alone in all their first buckets, so sketches join only the others.
             shared = shared.join(sets.select("node", "sketch"), "node")
-        is_large = (F.col("n") > paths.bucket_rows).cast("int")
+        is_large = (F.col("n") > paths.task_rows).cast("int")
         level = pin_as_table(shared.withColumn("large", is_large), split_by="large")
-        small.append(level.where("large = 0").select("bucket", "node", "sketch"))
-        large = level.where("large = 1")
-        if large.isEmpty():
+        fitting.append(level.where("large = 0").withColumn("depth", F.lit(depth)))
+        if (large := level.where("large = 1")).isEmpty():
             break
-        frontier = _split(large, paths)
-    leaves = stack(small).repartition("bucket").sortWithinPartitions("bucket", "node")
-    trees = leaves.mapInArrow(partial(_brute_force, paths.min_agreement), "node long, reaches long")
-    return trees.union(large.select("node", "first"))
+        dense = beside_texts(pin_as_table(_dense_buckets(large, paths.threshold)))
+        unsplit.append(matching(large, dense))
+        if (large := without(large, dense)).isEmpty():
+            break
+        frontier = _split(large, paths.threshold)
+    buckets = stack(fitting).select("bucket", "depth", "node", "sketch").repartition("bucket")
+    trees = buckets.sortWithinPartitions("bucket", "node").mapInArrow(
+        partial(_trees_in_buckets, paths), "node long, reaches long"
+    )
+    return trees.union(stack([*unsplit, large]).select("node", "first"))
+
+
+def _is_dense(sample: np.ndarray, threshold: float) -> bool:
+    """Whether sampled sketches are so alike that splitting their bucket would hardly shrink it.
+
+    Splits multiply the rows by about the root of the mean similarity over `threshold`, so they stop
+    gaining at `threshold`². One more factor allows for the noise of the sample.
+    """
+    pairs = np.triu_indices(len(sample), 1)
+    return bool((sample[pairs[0]] == sample[pairs[1]]).mean() >= threshold**3)
+
 
+def _dense_buckets(large: DataFrame, threshold: float) -> DataFrame:
+    def judge(sample: pa.Table) -> pa.Table:
+        return sample.select(["bucket"])[: int(_is_dense(_sketches(sample), threshold))]
 
-def _split(large: DataFrame, paths: ChosenPaths) -> DataFrame:
+    samples = top_per_key(large, ["bucket"], _DRAWS, F.xxhash64("bucket", "node"))
+    return samples.groupBy("bucket").applyInArrow(judge, "bucket long")
+
+
+def _split(large: DataFrame, threshold: float) -> DataFrame:
     """Send each set down its bucket's branches, by its token at each sampled position."""
     chance = slot(1 << 20, "bucket", F.lit("branches")) / (1 << 20)
-    branched = large.withColumn("branch", every_slot(F.floor(chance + 1 / paths.threshold)))
+    branched = large.withColumn("branch", every_slot(F.floor(chance + 1 / threshold)))
     position = slot(SKETCH_SIZE, "bucket", "branch")
     token = F.substr(F.col("sketch"), position * _TOKEN_BYTES + 1, F.lit(_TOKEN_BYTES))
     return branched.select(F.xxhash64("bucket", "branch", token).alias("bucket"), "node", "sketch")
 
 
-def _brute_force(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all sketches of each bucket, and link every set to the first that it reaches."""
+def _sketches(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH_SIZE)
+
+
+def _trees_in_buckets(
+    paths: ChosenPaths, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in _whole_buckets(batches):
-        buckets, nodes = rows["bucket"].to_numpy(), rows["node"].to_numpy()
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint16)
-        sketches = sketches.reshape(-1, SKETCH_SIZE)
-        starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-        reaches = np.empty_like(nodes)
-        for low, high in zip(starts, [*starts[1:], len(nodes)]):
-            bucket = sketches[low:high]
-            agreement = (bucket[:, None] == bucket).sum(axis=2, dtype=np.uint8)
-            reaches[low:high] = nodes[low + first_connected(agreement >= min_agreement)[0]]
-        yield pa.record_batch({"node": nodes, "reaches": reaches}).filter(nodes != reaches)
+        buckets, depths, nodes = (rows[name].to_numpy() for name in ("bucket", "depth", "node"))
+        sketches, edges = _sketches(rows), []
+        for members in _runs(np.arange(len(nodes)), buckets):
+            path = [int(buckets[members[0]]) % 2**63, *range(1, depths[members[0]])]
+            edges += _trees(sketches, members, path, paths)
+        node, reaches = nodes[np.unique(np.hstack(edges or [np.zeros((2, 0), int)]), axis=1)]
+        yield pa.record_batch({"node": node, "reaches": reaches}).filter(node != reaches)
+
+
+def _trees(
+    sketches: np.ndarray, members: np.ndarray, path: list[int], paths: ChosenPaths
+) -> Iterator[np.ndarray]:
+    """The `members` of the bucket at `path`, each above the first member that it reaches."""
+    bucket = sketches[members]
+    if len(members) <= paths.bucket_rows:
+        agreement = (bucket[:, None] == bucket).sum(axis=2, dtype=np.uint8)
+        yield np.stack([members, members[first_connected(agreement >= paths.min_agreement)[0]]])
+        return
+    random = np.random.default_rng(path)
+    sample = random.choice(bucket, min(_DRAWS, len(bucket)), replace=False)
+    if len(path) == paths.max_depth or _is_dense(sample, paths.threshold):
+        yield np.stack([members, np.full_like(members, members[0])])
+        return
+    branches = int(random.random() + 1 / paths.threshold)
+    for branch, tokens in enumerate(bucket.T[random.integers(SKETCH_SIZE, size=branches)], 1):
+        order = np.argsort(tokens, kind="stable")
+        for child in _runs(members[order], tokens[order]):
+            yield from _trees(sketches, child, [*path, branch], paths)
+
+
+def _runs(members: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """The groups of two or more `members` that have the same of the sorted `keys`."""
+    groups = np.split(members, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    return [group for group in groups if len(group) > 1]
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,54 +271,14 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _check_exactly(docs: DataFrame, members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Per tile and linked set: its `links` there, copies counted, and a set that it `reaches`.
-
-    A neighbourhood is cut into blocks of bounded size, and a tile is two of its blocks.
-    """
-    needed = F.greatest(F.count("*") / paths.tile_rows, F.sum("size") / paths.tile_shingles)
-    blocks = per_key(members, ["component"], F.ceil(needed).alias("blocks"))
-    members = pin_as_table(members.join(blocks, "component").drop("size"))
+def _whole_sets(docs: DataFrame, members: DataFrame, shingling: Shingling) -> DataFrame:
+    """The `members` with their `shingles`, which are made anew rather than kept for every text."""
 
     def shingle(text: str) -> Iterator[tuple]:
-        shingles = paths.shingling(text)
-        yield fingerprint(shingles), shingles.tobytes()
-
-    def check_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, key[1].as_py(), key[2].as_py(), paths.threshold)
-
-    texts = docs.join(beside_texts(members), F.col("doc_id") == F.col("node")).distinct()
-    sets = map_texts(texts, lambda: shingle, "found binary, shingles binary", members.columns)
-    return (
-        sets.where("found = fingerprint")
-        .withColumns({"block": slot(F.col("blocks"), "node"), "other": every_slot("blocks")})
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("component", "low", "high", "block", "node", "copies", "shingles")
-        .groupBy("component", "low", "high")
-        .applyInArrow(check_tile, "node long, links long, reaches long")
-    )
-
+        shingles = shingling(text)
+        yield fingerprint(shingles), shingles.view(np.int64)
 
-def _links_in_tile(tile: pa.Table, low: int, high: int, threshold: float) -> pa.Table:
-    def side(block: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        rows = np.flatnonzero(tile["block"].to_numpy() == block)
-        nodes, firsts = np.unique(tile["node"].to_numpy()[rows], return_index=True)
-        sets = [np.frombuffer(tile["shingles"][at].as_buffer(), np.uint64) for at in rows[firsts]]
-        return nodes.astype(np.int64), tile["copies"].to_numpy()[rows[firsts]], sets
-
-    nodes, copies, sets = left = side(low)
-    other_nodes, other_copies, other_sets = left if low == high else side(high)
-    if not sets or not other_sets:
-        return pa.table(dict.fromkeys(_CHECKED, nodes[:0]))
-    shared = overlaps(sets, None if low == high else other_sets)
-    either = np.add.outer([*map(len, sets)], [*map(len, other_sets)]) - shared
-    linked = shared / either >= threshold
-    if low == high:
-        np.fill_diagonal(linked, True)
-        listed, links, reached = nodes, linked @ copies - copies, first_connected(linked)[0]
-    else:
-        listed = np.append(nodes, other_nodes)
-        links = np.append(linked @ other_copies, copies @ linked)
-        reached = np.concatenate(first_connected(linked))
-    found = links > 0
-    return pa.table([listed[found], links[found], nodes[reached[found]]], _CHECKED)
+    texts = docs.join(beside_texts(members), F.col("doc_id") == F.col("node"))
+    sets = map_texts(texts, lambda: shingle, "found binary, shingles array<long>", members.columns)
+    own = sets.where("found = fingerprint").drop("found", "fingerprint")
+    return pin_as_table(own.dropDuplicates(["node"]))
