@@ -39,7 +39,7 @@ def edited(chance, original, edits):
     return copy
 
 
-def test_crowded_buckets_and_many_tiles_lose_no_link(spark, tiny_tasks):
+def test_crowded_buckets_and_many_tiles_lose_no_link(spark, tiny_tasks, no_broadcasts):
     chance = random.Random(4)
     hot, passage, link, long = (words(chance, count) for count in (120, 60, 100, 30_000))
     texts = [edited(chance, hot, chance.randint(0, 3)) for _ in range(150)]
@@ -77,7 +77,7 @@ def test_a_third_of_the_rows_as_close_copies_needs_no_tile(spark, monkeypatch):
     assert result == {at: (at, 0) if at % 3 else (0, 2999) for at in range(9000)}
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark):
+def test_repeated_rows_null_ids_and_clashing_columns(spark, no_broadcasts):
     text = " ".join(words(random.Random(6), 50))
     rows = [(1, text), (1, text.upper()), (2, text + " more"), (2, text + " else"), (None, text)]
     docs = table(spark, [*rows, (3, None), (4, None), (5, text)], "doc_id long, text string")

@@ -89,7 +89,7 @@ def test_whole_documents_come_in_shuffled_shards_whatever_the_partitioning(spark
     assert set(plan_mix(docs.repartition(7), **settings).draws.collect()) == set(draws)
 
 
-def test_repeated_rows_null_ids_and_no_rows(spark):
+def test_repeated_rows_null_ids_and_no_rows(spark, no_broadcasts):
     docs = table(spark, [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s")], DOCS)
     mix = plan_mix(docs, {"s": 1}, share=2)
     assert {(row.doc_id, row.size, row.taken) for row in mix.ledger().collect()} == {
