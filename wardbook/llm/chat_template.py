@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wardbook.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from wardbook.llm.expressions import excerpts, let, sums_before
 
+PART_POSITIONS = 4096
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -96,7 +98,7 @@ def format_chats(
     records: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     layouts: Mapping[str, Layout] = LAYOUTS,
-    part_positions: int = 4096,
+    part_positions: int = PART_POSITIONS,
 ) -> DataFrame:
     """Format `records(conv_id, position, record)`, each JSON text with one turn or many.
 
