@@ -8,6 +8,7 @@ aggregation and hash joins, and can be written to Parquet or held in streaming s
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 from itertools import chain, filterfalse
 
@@ -43,17 +44,20 @@ def _unaccenting() -> tuple[str, str, str]:
     return "".join(bases), "".join(bases.values()), "".join(marks)
 
 
-def folded(text: Column | str) -> Column:
-    """`text` in lower case, without accents and with Hangul syllables spelled out."""
+def _unaccented(text: Column | str) -> Column:
     accented, bases, marks = _unaccenting()
     lowered = F.lower(text)
+    is_ascii = F.length(text) == F.octet_length(text)
     # `translate` drops the characters for which it has no replacement.
-    unaccented = F.translate(lowered, accented + marks, bases)
-    return (
-        F.when(F.length(text) == F.octet_length(text), lowered)
-        .when(~lowered.rlike(_SYLLABLE), unaccented)
-        .otherwise(F.array_join(F.transform(F.split(unaccented, ""), _jamo), ""))
-    )
+    return F.when(is_ascii, lowered).otherwise(F.translate(lowered, accented + marks, bases))
+
+
+def folded(text: Column | str) -> Column:
+    """`text` in lower case, without accents and with Hangul syllables spelled out."""
+    unaccented = _unaccented(text)
+    spelled_out = F.array_join(F.transform(F.split(unaccented, ""), _jamo), "")
+    has_syllables = (F.length(text) < F.octet_length(text)) & F.rlike(text, F.lit(_SYLLABLE))
+    return F.when(has_syllables, spelled_out).otherwise(unaccented)
 
 
 def _jamo(character: Column) -> Column:
@@ -69,6 +73,14 @@ def loose(text: Column | str) -> Column:
     return F.rtrim(folded(text))
 
 
+def loose_among(text: Column | str, constants: Iterable[str]) -> Column:
+    """A key that equals the `loose_literal` of any of `constants` exactly where `loose` does.
+
+    Hangul cannot match ASCII constants, and leaving it alone keeps a plan in generated code.
+    """
+    return F.rtrim(_unaccented(text)) if all(map(str.isascii, constants)) else loose(text)
+
+
 def loose_literal(text: str) -> str:
     """`loose` for a constant."""
     table = {} if text.isascii() else str.maketrans(*_unaccenting())
@@ -93,12 +105,13 @@ def define_sql_functions(spark: SparkSession) -> None:
 
 def loosely_equals(text: Column | str, constant: str) -> Column:
     """Whether `text` equals `constant`, ignoring case, accents and trailing spaces."""
-    return loose(text) == loose_literal(constant)
+    return loose_among(text, [constant]) == loose_literal(constant)
 
 
 def loosely_contains(text: Column | str, part: str) -> Column:
     """Whether `part` occurs in `text`, ignoring case and accents."""
-    return folded(text).contains(folded(F.lit(part)))
+    fold = _unaccented if part.isascii() else folded
+    return fold(text).contains(fold(F.lit(part)))
 
 
 def full_name() -> Column:

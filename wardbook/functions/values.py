@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardbook.functions.text import loose, loose_literal
+from wardbook.functions.text import loose, loose_among, loose_literal
 from wardbook.schema import Field, Kind, Table
 
 # The accepted spellings. Spark's casts are more lenient, so a text has to match before its cast.
@@ -33,7 +33,7 @@ def stored_value(field: Field, text: Column) -> Column:
         return F.when(F.length(text) <= field.width, text)
     if field.kind is Kind.ENUM:
         spellings = [F.lit(s) for choice in field.choices for s in (loose_literal(choice), choice)]
-        return F.try_element_at(F.create_map(*spellings), loose(text))
+        return F.try_element_at(F.create_map(*spellings), loose_among(text, field.choices))
     return parse_as(field.kind, text)
 
 

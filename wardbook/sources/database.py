@@ -112,8 +112,7 @@ class Database:
     def gains_columns(self, name: str, changes: Changes) -> bool:
         """Whether `changes` bring generated columns to a collection that still lacks them."""
         lacking = set(missing_generated(self[name], name))
-        new_rows = changes.new_rows(name)
-        return any(lacking & set(rows.columns) and not rows.isEmpty() for rows in new_rows)
+        return any(lacking & set(rows.columns) for rows in changes.new_rows(name))
 
     def apply(self, changes: Changes) -> Database:
         """The database as it would be after `changes`; this one stays as it is."""

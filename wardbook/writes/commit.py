@@ -72,7 +72,7 @@ def commit(
     db = Database.from_snapshot(snapshot)
 
     def write(name: str) -> Write:
-        if db.gains_columns(name, changes):
+        if db.gains_columns(name, changes) and not stack(changes.new_rows(name)).isEmpty():
             return Replace(db.apply(changes)[name])
         if name not in changes.merged:
             return Append(changes.inserted[name])

@@ -18,7 +18,7 @@ from wardbook.functions.documents import json_embed, json_object, with_parsed
 from wardbook.functions.generated import with_generated
 from wardbook.functions.text import loose
 from wardbook.functions.values import any_of, stored_value
-from wardbook.operators.joins import in_range_of, looked_up, per_key, stack, with_match
+from wardbook.operators.joins import matching, per_key, stack, with_match
 from wardbook.operators.merge import FIRST_REQUEST, Merge, upserted_rows
 from wardbook.operators.ranking import next_id, number_rows
 from wardbook.schema import APPOINTMENTS, BILLING, CALLS, COMPLETED, LABS, NOTES, PENDING, Table
@@ -175,8 +175,7 @@ def _written_bills(db: Database, completions: DataFrame) -> DataFrame:
         utc_day("called_at").alias("billing_date"),
     )
     billing, kept = db[BILLING.name], ["bill_id", "patient_id", "appointment_id"]
-    nearby = billing.where(in_range_of(wanted.select("appointment_id")))
-    bills = upserted_rows(nearby, wanted, F.col("appointment_id"), CALLS.order, kept)
+    bills = upserted_rows(billing, wanted, F.col("appointment_id"), CALLS.order, kept)
     start = next_id(billing, BILLING.key)
     bills = number_rows(bills, "_new_id", FIRST_REQUEST, F.isnull("bill_id"), start)
     return bills.withColumn("bill_id", F.coalesce("bill_id", "_new_id")).drop("_new_id")
@@ -186,11 +185,10 @@ def _complete(db: Database, calls: DataFrame, journal: DataFrame | None) -> Chan
     visit_id = F.col(f"{VISIT}.appointment_id")
     outcomes = pin(_with_written_key(judge_completions(calls), BILLING, visit_id))
     bills = pin_as_table(_written_bills(db, _not_overtaken(outcomes, journal)))
-    unfinished = db[APPOINTMENTS.name].where(~F.col("status").eqNullSafe(COMPLETED))
-    finished = looked_up(unfinished, bills.select("appointment_id"))
-    finished = pin_as_table(finished.withColumn("status", F.lit(COMPLETED)))
+    billed = bills.select(APPOINTMENTS.key)
+    finished = matching(db[APPOINTMENTS.name], billed).withColumn("status", F.lit(COMPLETED))
     merged = {
-        APPOINTMENTS.name: Merge.of(finished, APPOINTMENTS.key),
+        APPOINTMENTS.name: Merge(billed, finished),
         BILLING.name: Merge.of(bills, BILLING.key),
     }
     return Changes(outcomes, merged=merged, details=bills)
