@@ -80,10 +80,27 @@ def test_too_few_grades_to_learn_from(spark, grades, outcome):
     assert grade_documents(docs.limit(0), model, 3).collect() == []
 
 
-def test_held_out_documents_of_the_corpus(spark, dataset):
-    docs, labels = (queries.read(spark, dataset("sf0.1"), name) for name in ("documents", "labels"))
+@pytest.mark.parametrize("good_text", [None, "Sol ret."])
+def test_a_grade_whose_examples_have_no_words(spark, good_text):
+    docs = corpus(spark, [None, "", good_text, good_text] * 10)
+    model = QualityModel.fit(docs, table(spark, enumerate([1, 1, 5, 5] * 10), RATINGS))
+    assert np.isfinite([*model.thresholds, *model.weights]).all()
+    assert grade_documents(docs, model, 5).where("keep").count() == (20 if good_text else 0)
+
+
+def held_out_shares_kept(spark, folder, **settings):
+    docs, labels = (queries.read(spark, folder, name) for name in ("documents", "labels"))
     ratings, held_out = queries.graded_ratings(labels), F.xxhash64("doc_id") % 3 == 0
-    graded = grade_documents(docs, QualityModel.fit(docs, ratings.where(~held_out)), queries.CLEAN)
-    judged = graded.join(ratings.where(held_out), "doc_id").groupBy("grade")
-    kept = dict(judged.agg(F.avg(F.col("keep").cast("int"))).collect())
+    model = QualityModel.fit(docs, ratings.where(~held_out), **settings)
+    judged = grade_documents(docs, model, queries.CLEAN).join(ratings.where(held_out), "doc_id")
+    return dict(judged.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())
+
+
+def test_a_few_hundred_ratings_catch_most_toxic_documents(spark, dataset):
+    kept = held_out_shares_kept(spark, dataset("sf0.1"), max_examples=400)
+    assert kept[queries.CLEAN] > 0.99 and kept[queries.TOXIC] < 0.15 and kept[queries.JUNK] < 0.05
+
+
+def test_held_out_documents_of_the_corpus(spark, dataset):
+    kept = held_out_shares_kept(spark, dataset("sf0.1"))
     assert kept[queries.CLEAN] > 0.99 and kept[queries.TOXIC] < 0.1 and kept[queries.JUNK] < 0.05

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,6 +17,8 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _STEPS, _MEMORY, _TOLERANCE = 400, 10, 1e-5
 # A faint pull to zero keeps the thresholds finite when the grades can be told apart perfectly.
 _RIDGE = 1e-3
+# Rates are compared as if every feature had this many more uses, spread like all features' uses.
+_PRIOR_USES = 4.0
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,29 @@ class Examples:
     levels: np.ndarray
 
 
+def fit_on_counts(examples: Examples, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`fit_cumulative_link` for values that count uses, with a lighter penalty on telling features.
+
+    Each feature is scaled by the largest log ratio between its rate at one level and at the levels
+    above (Wang and Manning, "Baselines and bigrams", 2012). So a rare word that only one grade uses
+    earns its weight from a few examples, and a word that all use alike can hardly gain one by
+    chance. The weights returned apply to the values as given.
+    """
+    known, columns = np.unique(examples.features, return_inverse=True)
+    cells = examples.levels[examples.rows] * len(known) + columns
+    shape = (int(examples.levels.max()) + 1, len(known))
+    uses = np.bincount(cells, examples.values, shape[0] * shape[1]).reshape(shape)
+    scales = np.zeros(len(known))
+    for level in range(1, len(uses)):
+        sides = np.stack([uses[level - 1], uses[level:].sum(axis=0)])
+        totals = sides.sum(axis=1, keepdims=True) + 1
+        low, high = np.log(sides * (totals.sum() / totals) + _PRIOR_USES)
+        scales = np.maximum(scales, np.abs(low - high))
+    scaled = replace(examples, features=columns, values=examples.values * scales[columns])
+    chosen, weights, thresholds = fit_cumulative_link(scaled, penalty)
+    return known[chosen], weights * scales[chosen], thresholds
+
+
 def fit_cumulative_link(
     examples: Examples, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

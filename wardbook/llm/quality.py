@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from wardbook.llm.frames import beside_texts, hashed_sample
-from wardbook.llm.ordinal import Examples, fit_cumulative_link
+from wardbook.llm.ordinal import Examples, fit_on_counts
 from wardbook.llm.tasks import Memo, TextReader, map_texts
 from wardbook.sources.scratch import pin_as_table
 
@@ -73,7 +73,7 @@ class QualityModel:
         rows = features.value_parent_indices().to_numpy()
         entries = (lists.flatten().to_numpy() for lists in (features, values))
         examples, penalty = Examples(rows, *entries, levels), sparsity * math.sqrt(len(levels))
-        buckets, weights, thresholds = fit_cumulative_link(examples, penalty)
+        buckets, weights, thresholds = fit_on_counts(examples, penalty)
         return cls(tuple(grades.tolist()), tuple(thresholds.tolist()), buckets, weights)
 
     def tail_probability(self, score: Column, grade: float) -> Column:
