@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support.clinic import run_transactions
 from tests.support.folders import assert_same_rows, frame
-from wardbook.operators import ordered
+from wardbook.operators import contention, ordered
 from wardbook.operators.components import connected_components
 from wardbook.operators.contention import condition, settle
 from wardbook.operators.itemsets import frequent_itemsets
@@ -101,6 +101,32 @@ def test_settle_replays_many_chains_of_moves_side_by_side(spark, configure):
     assert sorted(row.seq for row in verdicts if row.blocked_by is None) == expected
 
 
+def test_one_long_chain_costs_few_passes_over_the_rest(spark, configure, monkeypatch):
+    configure(MAX_GROUP_ROWS, 100)
+    passes, parallel_pass = [], contention._parallel_pass
+    monkeypatch.setattr(
+        contention, "_parallel_pass", lambda rows: passes.append(rows) or parallel_pass(rows)
+    )
+    draw = random.Random(6)
+    held, spare, moves, expected = set(range(1, 150)), 0, [], []
+    for turn in range(1400):
+        old, new = draw.sample(range(150), 2)
+        if old != spare and draw.random() < 0.9:
+            new = spare
+        moves.append((str(old), str(new)))
+        if old in held and new not in held:
+            held, spare = held ^ {old, new}, old
+            expected.append(turn)
+
+    old, new = F.col("old"), F.col("new")
+    requests = table(spark, seq=range(len(moves)), **dict(zip(("old", "new"), zip(*moves))))
+    needs = [condition(old, old != "0"), condition(new, new == "0")]
+    verdicts = settle(requests, "seq", needs).collect()
+    assert sorted(row.seq for row in verdicts) == list(range(len(moves)))
+    assert sorted(row.seq for row in verdicts if row.blocked_by is None) == expected
+    assert len(passes) <= 6
+
+
 @pytest.mark.parametrize("limit", [40, 100_000])
 def test_components_of_a_path_a_star_and_pairs(spark, configure, limit):
     configure(MAX_GROUP_ROWS, limit)

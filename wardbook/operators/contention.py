@@ -12,14 +12,14 @@ import math
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.components import connected_components
-from wardbook.operators.joins import per_key, stack, without
+from wardbook.operators.joins import per_key, stack, with_match, without
 from wardbook.operators.ordered import count_before, hot_groups, with_running
 from wardbook.session import max_group_rows
-from wardbook.sources.scratch import pin, pin_as_table
+from wardbook.sources.scratch import pin, pin_as_table, scratch_folder
 
 BLOCKED_BY = "blocked_by"
 
@@ -45,14 +45,15 @@ def settle(requests: DataFrame, order: str, conditions: list[Column]) -> DataFra
     most of a batch at once, and all rivals for a hot key in the pass after its winner. What is left
     are the tails of chains, which are sequential by nature. Once they fit a task, they are replayed
     in order there. If they are larger and shrink only slowly, each chain is replayed on its own,
-    side by side with the others and a task's worth at a time.
+    side by side with the others and a task's worth at a time. Twice as much is replayed after each
+    pass as after the one before, so a chain of n requests costs about log(n) passes over the rest.
 
     `order` must be unique, and every request needs a condition with a key.
     """
     task_rows = max_group_rows(requests.sparkSession)
     undecided = requests.select(F.col(order).alias("turn"), F.inline(F.array(*conditions)))
     undecided = undecided.where(F.isnotnull("key"))
-    verdicts, chains, left_before = [], None, math.inf
+    verdicts, chains, left_before, stretches = [], None, math.inf, 1
     while True:
         passed = pin(_parallel_pass(undecided))
         decided, waiting = passed.where("decided"), passed.where("not decided")
@@ -68,8 +69,9 @@ def settle(requests: DataFrame, order: str, conditions: list[Column]) -> DataFra
             chains = _chains(undecided)
         if chains is not None:
             queue = pin(_queued(undecided).join(chains, F.xxhash64("turn") == F.col("node")))
-            replayed = _replayed(_heads(queue, task_rows).repartition("chain"))
+            replayed = _replayed_in_stretches(_heads(queue, stretches, task_rows))
             verdicts.append(replayed)
+            stretches *= 2
             undecided = pin_as_table(_after(without(queue, replayed.select("turn")), replayed))
         left_before = left
     return stack(v.select(F.col("turn").alias(order), "conditions", BLOCKED_BY) for v in verdicts)
@@ -131,11 +133,43 @@ def _chains(undecided: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "chain")
 
 
-def _heads(queue: DataFrame, length: int) -> DataFrame:
-    """The first `length` requests of every chain."""
+def _heads(queue: DataFrame, stretches: int, length: int) -> DataFrame:
+    """The first `stretches` of every chain, each `stretch` of `length` requests stored apart."""
     hot = hot_groups(queue.select("chain"))
     ranked = with_running(queue, ["chain"], ["turn"], {"ahead": count_before()}, hot)
-    return ranked.where(F.col("ahead") < length)
+    numbered = ranked.withColumn("stretch", F.floor(F.col("ahead") / length))
+    return pin_as_table(numbered.where(F.col("stretch") < stretches), split_by="stretch")
+
+
+def _replayed_in_stretches(heads: DataFrame) -> DataFrame:
+    """Decide one stretch after the other, reading and writing only that stretch's own keys.
+
+    A key that ends a stretch in its reversed state is handed on to the next stretch that uses it.
+    """
+    spark, last = heads.sparkSession, heads.agg(F.max("stretch")).first()[0]
+    if not last:
+        return _replayed(heads.repartition("chain"))
+    uses = heads.select("stretch", F.explode("conditions.key").alias("key")).distinct()
+    next_use = F.lead("stretch").over(Window.partitionBy("key").orderBy("stretch"))
+    routes = pin_as_table(uses.withColumn("due", next_use).dropna(), split_by="stretch")
+    handed_on, decided = scratch_folder(spark, "keys"), scratch_folder(spark, "verdicts")
+    reversed_keys = routes.select("key").limit(0)
+    for number in range(last + 1):
+        is_current = F.col("stretch") == number
+        needs = heads.where(is_current).select("chain", "turn", F.inline("conditions"))
+        needs = with_match(needs, "reversed", reversed_keys)
+        needs = needs.withColumn("met", F.col("met") != F.col("reversed"))
+        queue = needs.groupBy("chain", "turn").agg(_gathered_conditions())
+        verdicts = _replayed(queue.repartition("chain"))
+        verdicts.write.parquet(decided, mode="append")
+        if number < last:
+            flips = reversed_keys.union(_flips(verdicts, "turn").select("key"))
+            odd = flips.groupBy("key").count().where("count % 2 = 1")
+            onward = odd.join(routes.where(is_current), "key").select("key", "due")
+            onward.write.parquet(handed_on, mode="append", partitionBy="due")
+            waiting = spark.read.schema(onward.schema).parquet(handed_on)
+            reversed_keys = waiting.where(F.col("due") == number + 1).select("key")
+    return spark.read.schema(verdicts.schema).parquet(decided)
 
 
 def _replayed(queue: DataFrame) -> DataFrame:
