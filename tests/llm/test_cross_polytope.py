@@ -6,6 +6,7 @@ import pytest
 from tests.llm.support import table, vector_table, with_clashes
 from wardbook.llm import queries
 from wardbook.llm.cross_polytope import HashTables, hadamard, nearest_neighbours
+from wardbook.llm.vectors import leading_copies
 
 
 def recall_of(rows, vectors, asked, k=10):
@@ -36,11 +37,12 @@ def test_probes_start_at_the_own_bucket_ignore_length_and_never_repeat():
     assert (np.sort(probed.reshape(50, -1)) == np.arange(3 * 64)).all()
 
 
-def test_clustered_vectors_need_few_probes_and_a_hot_vector_is_tiled(spark):
+@pytest.mark.parametrize("spread", [0, 1e-4])
+def test_clustered_vectors_need_few_probes_beside_a_hot_group(spark, spread):
     chance = np.random.default_rng(18)
     vectors = chance.normal(size=(60, 24))[chance.integers(60, size=3000)]
     vectors = (vectors + chance.normal(0, 0.2, vectors.shape)) * chance.uniform(0.8, 1.2, (3000, 1))
-    vectors[::3] = vectors[0]
+    vectors[::3] = vectors[0] + chance.normal(0, spread, (1000, 24))
     rows = vector_table(spark, vectors)
     result = nearest_neighbours(
         rows, rows.where("vec_id % 10 = 0"), bucket_rows=8, trial_queries=60, tile_rows=200
@@ -49,6 +51,12 @@ def test_clustered_vectors_need_few_probes_and_a_hot_vector_is_tiled(spark):
     assert result.probes <= 8 and result.measured_recall >= 0.96
 
 
+def test_a_hot_vector_is_represented_by_its_smallest_distinct_ids(spark):
+    rows = vector_table(spark, [[1.0, 2.0] if at % 3 == 0 else [at // 2, 0.0] for at in range(90)])
+    kept = leading_copies(rows.union(rows.where("vec_id = 0")), k=3, crowd=8).collect()
+    assert sorted(row.vec_id for row in kept) == [at for at in range(90) if at % 3 or at <= 9]
+
+
 def test_unusable_vectors_ties_repeated_rows_and_fewer_rows_than_k(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]

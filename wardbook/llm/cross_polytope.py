@@ -27,6 +27,7 @@ from wardbook.llm.vectors import (
     finite_vectors,
     first_k,
     in_blocks,
+    leading_copies,
     ranked,
     search_tiles,
 )
@@ -120,7 +121,8 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. The score is the Euclidean
     distance of the original vectors, ties go to the smaller id, and no query finds its own id. Up
     to `trial_queries` queries are first answered by brute force, to find the fewest probes that
-    reach `recall`. A query whose buckets hold fewer than `k` rows is compared with all rows.
+    reach `recall`. A query whose buckets hold fewer than `k` rows is compared with all rows. Equal
+    vectors that would overfill a bucket are represented by the only ones an answer can hold.
 
     Rows without an id, and vectors that are null, zero or hold a null or non-finite component, take
     no part. Shorter vectors are padded with zeros, repeated rows count once, and an empty table
@@ -130,6 +132,7 @@ def nearest_neighbours(
         finite_vectors(rows).where(F.exists("embedding", lambda x: x != 0))
         for rows in (vectors, queries)
     )
+    vectors = leading_copies(vectors, k, bucket_rows)
     hashing = HashTables.sized(*count_and_width(vectors, queries), tables, bucket_rows, seed)
     trials = hashed_sample(queries, trial_queries, "vec_id").toArrow()
     probes, measured = _fewest_probes(hashing, *_true_pairs(vectors, trials, k, hashing), recall)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.frames import every_slot, slot
-from wardbook.operators.joins import per_key
+from wardbook.operators.joins import matching, per_key, without
+from wardbook.operators.ranking import top_per_key
 from wardbook.sources.scratch import pin_as_table
 
 _BLOCK_ROWS = 1024
@@ -23,6 +24,21 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
+def leading_copies(rows: DataFrame, k: int, crowd: int) -> DataFrame:
+    """`rows`, with a vector that over `crowd` rows share represented by its k + 1 smallest ids.
+
+    Equal vectors tie, ties go to the smaller id and a query passes over only its own. So the `k`
+    nearest of any query stay the same, and a hot vector costs no more than an ordinary bucket.
+    """
+    hashed = rows.withColumn("copy_of", F.xxhash64("embedding"))
+    often = hashed.groupBy("copy_of").count().where(F.col("count") > crowd).select("copy_of")
+    if (often := pin_as_table(often)).isEmpty():
+        return rows
+    leading = top_per_key(matching(hashed, often).distinct(), ["embedding"], k + 1, "vec_id")
+    others = without(hashed, often).select(rows.columns)
+    return others.union(pin_as_table(leading.select(rows.columns)))
+
+
 def count_and_width(*tables: DataFrame) -> tuple[int, int]:
     """The rows of the first table, and the most components of any vector (at least 1)."""
     sizes = [rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in tables]
