@@ -27,9 +27,9 @@ ORDINARY = """
 """.split()
 
 
-def patterned(text):
+def patterned(text, whole_matches=False):
     spans = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -89,7 +89,25 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, model):
 def test_the_query_lists_and_digests_the_spans(spark, dataset):
     result = by_id(queries.secret_findings(spark, dataset("sf0.1")))
     for doc in queries.read(spark, dataset("sf0.1"), "documents").collect():
-        spans, row = patterned(doc.text), result[doc.doc_id]
+        spans, row = patterned(doc.text, whole_matches=True), result[doc.doc_id]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert row[1:4] == tuple(sum(s[2] == kind for s in spans) for kind, *_ in PATTERNS)
         assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "😀 Token=abcdef": "assign:2:14",
+        "password=short": "",
+        f'"api_key": "AKIA{"Q" * 16}"': "assign:1:32,access:12:32",
+        f"secret={'0' * 24} passwd : x.y.z.w": "assign:0:31,hex:7:31,assign:32:48",
+        f"{'0' * 23}apikey=abcdef": "hex:0:24,assign:23:36",
+        "token=q7ZxK2mWv9RbT4nYc8LdP3sH": "assign:0:30",
+        None: "",
+    }
+    corpus(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(cases.values())
+    for row in rows:
+        assert row[1:4] == tuple(row.spans.count(kind) for kind, *_ in PATTERNS)
+        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()

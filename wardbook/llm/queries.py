@@ -89,7 +89,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets: counts by kind, a digest of the patterned ones, and all spans."""
     docs = read(spark, folder, "documents")
-    scanned = scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
+    scanned = scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs)), whole_matches=True)
 
     def count(kind: str) -> Column:
         found = F.filter("secrets", lambda span: span["kind"] == kind)

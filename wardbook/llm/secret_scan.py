@@ -86,16 +86,19 @@ class RandomnessModel:
         return F.try_divide(evidence, F.length(token) - 1)
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """`docs` with `secrets`, an array of `(start, end, kind)`; nothing is shuffled.
 
     Spans count code points from 0, end exclusive. They are ordered by start and then by kind as in
     `RULES`, with `random` last. Matches of one rule do not overlap, those of different rules may,
-    and a random token with which a rule's span begins is not listed again. Null and empty texts
+    and a random token with which a rule's secret begins is not listed again. Null and empty texts
     have no secrets, long ones are read in full, and each row stands alone whatever its id. A column
     already named `secrets` is replaced.
+
+    A span covers the secret alone. With `whole_matches` it covers all that its rule matched, so an
+    assignment starts at its name, such as `token`.
     """
-    return docs.withColumn("secrets", _secrets(whole_text(), model))
+    return docs.withColumn("secrets", _secrets(whole_text(), model, whole_matches))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
@@ -116,7 +119,7 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET
     return docs.withColumn("text", let(_secrets(whole_text(), model), redacted))
 
 
-def _secrets(text: Column, model: RandomnessModel) -> Column:
+def _secrets(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     unpatterned = Rule(RANDOM, f"()({_TOKEN_CHARACTER}{{{model.min_length},}})", model.min_length)
     kinds = F.lit([rule.kind for rule in (*RULES, unpatterned)])
     random = F.filter(
@@ -134,8 +137,12 @@ def _secrets(text: Column, model: RandomnessModel) -> Column:
             )
             return (span["rank"] < len(RULES)) | ~known
 
+        def widened(span: Column) -> Column:
+            return span.withField("start", span["start"] - span["lead"])
+
+        news = F.filter(spans, is_news)
         return F.transform(
-            F.filter(spans, is_news),
+            F.sort_array(F.transform(news, widened)) if whole_matches else news,
             lambda span: F.struct(
                 span["start"].alias("start"),
                 span["end"].alias("end"),
@@ -147,23 +154,26 @@ def _secrets(text: Column, model: RandomnessModel) -> Column:
 
 
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
-    """A rule's `(start, rank, end, value)`s. Marks around each secret cut the text in one pass."""
+    """A rule's secrets as `(start, rank, end, value, lead)`, where `lead` is the length of group 1.
+
+    Marks around both groups cut the text in one pass, so every third part is a secret.
+    """
     unmarked = F.replace(text, F.lit(_MARK), F.lit(_NOT_THE_MARK))
-    marked = F.regexp_replace(unmarked, rule.pattern, f"$1{_MARK}$2{_MARK}")
+    marked = F.regexp_replace(unmarked, rule.pattern, f"{_MARK}$1{_MARK}$2{_MARK}")
 
     def located(parts: Column) -> Column:
-        spans = F.zip_with(
+        spans = F.transform(
             sums_before(F.transform(parts, lambda part: F.length(part))),
-            parts,
-            lambda start, part: F.struct(
+            lambda start, at: F.struct(
                 start.alias("start"),
                 F.lit(rank).alias("rank"),
-                (start + F.length(part)).alias("end"),
-                part.alias("value"),
+                (start + F.length(F.get(parts, at))).alias("end"),
+                F.get(parts, at).alias("value"),
+                F.length(F.get(parts, at - 1)).alias("lead"),
             ),
         )
         return F.filter(
-            spans, lambda span, at: (at % 2 == 1) & (span["end"] - span["start"] >= rule.min_length)
+            spans, lambda span, at: (at % 3 == 2) & (span["end"] - span["start"] >= rule.min_length)
         )
 
     found = let(F.split(marked, _MARK), located)
