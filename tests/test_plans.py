@@ -17,7 +17,8 @@ from tests.support.clinic import BUSINESS, COLLECTIONS, TODAY, Clinic, attempt
 from tests.support.folders import assert_same_rows, dicts, read_folder, run_sql, write_folder
 from tests.support.values import ABSENT, generated_columns, loose, parse, text_at
 from wardbook import Database, cli
-from wardbook.plans import build, export, feeds, loading, queries, upkeep
+from wardbook.operators.joins import with_match
+from wardbook.plans import build, export, feeds, loading, queries, trials, upkeep
 from wardbook.restatements import restatements
 from wardbook.schema import CALLS, CHANGE_LOG, DELIVERY, TABLES, Kind
 from wardbook.sources.snapshots import Snapshot
@@ -324,6 +325,36 @@ def test_a_new_purge_pattern_takes_effect_without_new_statements(spark, crowded,
     assert Database.open(spark, target)["clinical_notes"].isEmpty()
 
 
+def test_counting_orphans_piles_no_rows_on_one_join_key(spark, tmp_path, monkeypatch):
+    visits = [{"appointment_id": n, "patient_id": 1 if n < 50 else 2} for n in range(53)]
+    owners = [(1, 0), (1, 50), (2, 1), (2, 51), (2, 52), (None, None)]
+    data = {
+        "patients": [{"patient_id": n} for n in range(40)],
+        "appointments": [*visits, {"appointment_id": 99, "patient_id": 99}],
+        "treatment_records": [
+            {"treatment_id": f"tr_{n}", "patient_id": patient, "appointment_id": visit}
+            for n, (patient, visit) in enumerate(owners)
+        ],
+        "change_log": [{"change_id": 1, "op": "purge", "table_name": "patients", "patient_id": 2}],
+    }
+    piles = []
+
+    def measured(rows, flag, keys):
+        piles.append(rows.groupBy(keys.columns).count().agg(F.max("count")).first()[0])
+        return with_match(rows, flag, keys)
+
+    monkeypatch.setattr(trials, "with_match", measured)
+    assert sorted(trials.purge_without_cascade(spark, write_folder(tmp_path, data)).collect()) == [
+        ("appointments", 3, 51, 1),
+        ("billing", 0, 0, 0),
+        ("clinical_notes", 0, 0, 0),
+        ("lab_results", 0, 0, 0),
+        ("patients", 1, 39, 0),
+        ("treatment_records", 0, 6, 4),
+    ]
+    assert max(piles) <= 3
+
+
 def test_duplicates_merge_into_their_smallest_id_once(spark, folder, tmp_path, monkeypatch):
     target = loading.link_database(spark, folder, str(tmp_path)).root
     monkeypatch.setattr(loading, "trial_database", lambda *_: target)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.documents import BODY, json_text
 from wardbook.functions.generated import HEART_RATE
-from wardbook.functions.values import any_of
 from wardbook.operators.joins import stack, with_match
 from wardbook.operators.merge import LAST_REQUEST
 from wardbook.plans import feeds
@@ -222,18 +221,27 @@ def purge_without_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, the rows that the logged purge removed and left, and the orphans among those."""
     _, after = _trial(spark, data_dir, CHANGE_LOG, feeds.purge_without_cascade)
     tables = (PATIENTS, *children(PATIENTS))
-    parents = (PATIENTS, APPOINTMENTS)
-
-    def pointers(table: Table) -> DataFrame:
-        keys = (parent.key for parent in parents if table in children(parent))
-        return after[table.name].select(F.lit(table.name).alias("table_name"), *keys)
-
-    rows = stack(map(pointers, tables))
-    for parent in parents:
-        rows = with_match(rows, parent.name, after[parent.name].select(parent.key))
-    orphaned = any_of(F.isnotnull(parent.key) & ~F.col(parent.name) for parent in parents)
-    left = rows.groupBy("table_name").agg(
-        F.count("*").alias("rows_left"), F.count_if(orphaned).alias("orphans_left")
+    orphaned = F.col("orphaned")
+
+    def pointers(table: Table, *parents: Table) -> DataFrame:
+        labels = F.lit(table.name).alias("table_name"), F.lit(False).alias("orphaned")
+        return after[table.name].select(*labels, *(parent.key for parent in parents))
+
+    def checked(rows: DataFrame, parent: Table) -> DataFrame:
+        rows = with_match(rows, "_found", after[parent.name].select(parent.key))
+        dangles = F.isnotnull(parent.key) & ~F.col("_found")
+        return rows.withColumn("orphaned", orphaned | dangles).drop("_found", parent.key)
+
+    # Equal join keys, nulls included, meet in one task, and rows this narrow compress too well for
+    # Spark to split it. So only the tables that refer to appointments are joined to them, and rows
+    # are counted per patient before they are joined to the patients.
+    of_visits = stack(pointers(table, PATIENTS, APPOINTMENTS) for table in children(APPOINTMENTS))
+    of_visits = checked(of_visits, APPOINTMENTS)
+    rows = stack([pointers(PATIENTS), pointers(APPOINTMENTS, PATIENTS), of_visits])
+    tallies = checked(rows.groupBy(rows.columns).count(), PATIENTS)
+    left = tallies.groupBy("table_name").agg(
+        F.sum("count").alias("rows_left"),
+        F.sum(F.when(orphaned, F.col("count"))).alias("orphans_left"),
     )
     removed = (F.col("records") - F.col("rows_left")).alias("rows_removed")
     before = row_counts(Database.from_folder(spark, data_dir), tables)
